@@ -1,0 +1,29 @@
+"""Putting a group's totals beside its rows without moving the group into one task."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which a null key matches a null key, as it does in ``groupBy``."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def with_scalars(frame: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame to every row, as a scalar subquery."""
+    return frame.withColumn("_scalars", one_row.select(F.struct("*")).scalar()).select(*frame.columns, "_scalars.*")
+
+
+def with_totals(frame: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each group of ``keys``, or over the whole frame if there are none.
+
+    A window would sort each group on a single task. An aggregate combines before the shuffle instead.
+    """
+    totals = frame.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return join_null_safe(frame, totals, keys, "left") if keys else with_scalars(frame, totals)
