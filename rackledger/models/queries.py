@@ -1 +1,46 @@
+"""Entry points that train a model, write a report on it, and return its results."""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from rackledger.fleet import Fleet
+from rackledger.models import profiles
+from rackledger.models.breach_risk import predict_breaches
+from rackledger.models.demand import predict_demand
+from rackledger.models.latency import predict_latency
+from rackledger.models.training import classification_scores, regression_errors
+from rackledger.service.rules import judge_usage
+from rackledger.sources.outputs import OutputFolder
+
+
+def hourly_demand_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each pool's GPU demand as predicted a day ahead, over the test period. Writes the test errors."""
+    fleet = Fleet.open(spark, data_dir)
+    predictions = predict_demand(fleet.usage_with_repeats, fleet.pools, fleet.usage_span)
+    errors = regression_errors(predictions, "actual_gpus", model="predicted_gpus", baseline="baseline_gpus")
+    OutputFolder.at(spark, output_dir, "models").csv("demand_model_errors", errors)
+    return predictions
+
+
+def latency_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Inference latency as predicted from load and hardware, over the test period. Writes the test errors."""
+    fleet = Fleet.open(spark, data_dir)
+    predictions = predict_latency(fleet.usage, fleet.pools, fleet.usage_span)
+    errors = regression_errors(predictions, "actual_ms", model="predicted_ms", baseline="baseline_ms")
+    OutputFolder.at(spark, output_dir, "models").csv("latency_model_errors", errors)
+    return predictions
+
+
+def sla_breach_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each pool's risk of a breach in the coming hour, over the test period. Writes the test scores."""
+    fleet = Fleet.open(spark, data_dir)
+    predictions = predict_breaches(judge_usage(fleet.usage_with_repeats, fleet.pools, fleet.rules), fleet.usage_span)
+    scores = classification_scores(predictions, "breached", model="risk", baseline="previous_breached")
+    OutputFolder.at(spark, output_dir, "models").csv("breach_risk_scores", scores)
+    return predictions
+
+
+def pool_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 6) -> DataFrame:
+    """Pools clustered by their daily utilization shape. Writes each cluster's mean profile and size."""
+    grouped = profiles.group_profiles(profiles.daily_profiles(Fleet.open(spark, data_dir).usage), clusters)
+    groups = OutputFolder.at(spark, output_dir, "models").parquet("profile_clusters", profiles.describe_groups(grouped))
+    return profiles.assign_clusters(grouped, groups)

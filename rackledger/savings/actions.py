@@ -73,8 +73,8 @@ def _action(name: str, monthly: Column, condition: Column, effort: Effort, assum
 def _options(surplus: DataFrame, migrations: DataFrame, placement: DataFrame, rules: DataFrame, span: DataFrame):
     """The running, unguarded, rented pools with their monthly cost and the share of it that each lever saves."""
     list_cost = F.col("savings_usd") / (1 - F.col("target_unit_cost_usd") / F.col("current_unit_cost_usd"))
-    migration = F.struct(list_cost.alias("size"), "target_model", ratio("savings_usd", list_cost).alias("share"))
-    by_model = migrations.groupBy("pool_id").agg(F.max(migration).alias("migration"))
+    migration = F.struct(list_cost.alias("size"), "target_model", ratio("savings_usd", list_cost).alias("model_share"))
+    by_model = migrations.groupBy("pool_id").agg(F.max(migration).alias("main_work")).select("pool_id", "main_work.*")
 
     gpus, moves = F.col("gpus"), F.col("decision") == "move"
     price_after = ratio(total(gpus * F.col("target_hourly_price_usd")), total(gpus * F.col("hourly_price_usd")))
@@ -112,10 +112,10 @@ def plan_actions(
     cost = F.col("monthly_cost_usd")
     remaining = cost * (1 - F.col("surplus_share"))
     scale_down = F.lit("allocation follows demand and keeps the spare capacity of the service rule")
-    benchmark = F.format_string("workload benchmarked on %s", "migration.target_model")
+    benchmark = F.format_string("workload benchmarked on %s", "target_model")
     clear = F.format_string("quota and data clearance in %s", "target_regions")
     release = _action("release_surplus", cost - remaining, scale_down, assumed.release, assumed)
-    migrate = _action("migrate_gpu_model", remaining * F.col("migration.share"), benchmark, assumed.migrate, assumed)
+    migrate = _action("migrate_gpu_model", remaining * F.col("model_share"), benchmark, assumed.migrate, assumed)
     move = _action("move_region", remaining * F.col("move_share"), clear, assumed.move, assumed)
 
     actions = (
