@@ -1,13 +1,15 @@
 """Entry points of the audit. Those that audit the files as delivered export a Parquet folder to CSV first."""
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.audit import completeness, issues, matching, passes, profile, uniqueness, validity
 from rackledger.fleet import Fleet
+from rackledger.operators.reshape import stack
 from rackledger.operators.sampling import stratified_sample
-from rackledger.schema import BILLING, EVENTS, INVENTORY, SLA, TABLES, USAGE, Table
+from rackledger.schema import BILLING, EVENTS, INVENTORY, SLA, TABLES, USAGE, Table, table_named
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.tables import as_csv_folder, require_declared_header
 
@@ -120,3 +122,115 @@ def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of hours in which a pool was in service and sent no telemetry."""
     fleet = Fleet.open(spark, data_dir)
     return completeness.silent_hours(fleet.reported_instants, fleet.pools, fleet.usage_span)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of raw rows in each table."""
+    return profile.row_counts(Fleet.open(spark, data_dir).raw_tables())
+
+
+def table_preview(spark: SparkSession, data_dir: str, table: str = INVENTORY.name, rows: int = 10) -> DataFrame:
+    """The first raw rows of a table, by its key."""
+    return profile.preview(Fleet.open(spark, data_dir).raw(table_named(table)), rows)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blank values in every column of every table."""
+    raw = Fleet.open(spark, data_dir).raw_tables()
+    return stack(validity.run_checks(raw[table], table, validity.blank_checks(table.columns)) for table in raw)
+
+
+def enum_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every enum column, with its rows and whether it is allowed, to find misspellings."""
+    return validity.enum_values(Fleet.open(spark, data_dir).raw_tables())
+
+
+def pk_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many key texts each table repeats."""
+    return passes.duplicate_key_counts(Fleet.open(spark, data_dir).raw_tables())
+
+
+def business_duplicate_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated pool hours, split into retries of one record and hours with several records."""
+    return uniqueness.duplicate_kinds(Fleet.open(spark, data_dir).raw(USAGE))
+
+
+def repeated_id_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether usage rows that share a record id also share their content."""
+    return uniqueness.repeated_id_payloads(Fleet.open(spark, data_dir).raw(USAGE))
+
+
+def conflict_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether different records of one pool hour agree."""
+    return uniqueness.rival_payloads(uniqueness.rival_groups(Fleet.open(spark, data_dir).raw(USAGE)))
+
+
+def conflict_status_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry statuses found in pool hours whose records disagree."""
+    return uniqueness.rival_status_mixes(uniqueness.rival_groups(Fleet.open(spark, data_dir).raw(USAGE)))
+
+
+def missing_by_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank metrics per workload, where a metric that doesn't apply is blank throughout."""
+    usage = Fleet.open(spark, data_dir).raw(USAGE)
+    return completeness.blanks_by(usage, "workload_type", completeness.WORKLOAD_METRICS)
+
+
+def missing_by_charge_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank ids, hours and rates per charge type."""
+    billing = Fleet.open(spark, data_dir).raw(BILLING)
+    return completeness.blanks_by(billing, "charge_type", completeness.CHARGE_DETAILS)
+
+
+def missing_by_telemetry_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank core metrics per telemetry status."""
+    return completeness.core_metric_blanks(Fleet.open(spark, data_dir).raw(USAGE))
+
+
+def missing_team_inferable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing lines without a team, and how many of them the inventory can give one."""
+    fleet = Fleet.open(spark, data_dir)
+    return completeness.recoverable_teams(fleet.raw(BILLING), fleet.raw(INVENTORY))
+
+
+def contract_by_procurement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing lines with and without a contract, per procurement model."""
+    return completeness.contract_presence(Fleet.open(spark, data_dir).raw(BILLING))
+
+
+def events_missing_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that name no team or no product."""
+    return completeness.events_without_scope(Fleet.open(spark, data_dir).raw(EVENTS))
+
+
+def usage_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least and greatest readable value of each usage metric."""
+    checks = validity.range_checks([*passes.CORE_METRICS, *passes.SERVICE_METRICS])
+    return validity.run_checks(Fleet.open(spark, data_dir).raw(USAGE), USAGE, checks)
+
+
+def billing_arithmetic(spark: SparkSession, data_dir: str, tolerance: float | str = "0.01") -> DataFrame:
+    """How many lines have a net further than ``tolerance`` from gross minus discount."""
+    check = validity.formula_check(Decimal(str(tolerance)))
+    return validity.run_checks(Fleet.open(spark, data_dir).raw(BILLING), BILLING, check)
+
+
+def nonstandard_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pool and team ids of usage and billing aren't in their normal form."""
+    raw = Fleet.open(spark, data_dir).raw_tables(USAGE, BILLING)
+    return stack(validity.run_checks(raw[table], table, validity.id_format_checks(passes.JOIN_IDS)) for table in raw)
+
+
+def time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last instant of the telemetry, and its number of UTC months."""
+    return validity.usage_time_range(Fleet.open(spark, data_dir).raw(USAGE))
+
+
+def pool_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the distinct pools in usage and billing the inventory knows."""
+    return passes.pool_matches(Fleet.open(spark, data_dir).raw_tables(USAGE, BILLING, INVENTORY))
+
+
+def row_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many usage and billing rows join to the inventory, before and after normalizing their pool."""
+    return passes.row_matches(Fleet.open(spark, data_dir).raw_tables(USAGE, BILLING, INVENTORY))

@@ -1,14 +1,22 @@
-"""The two rules that clean hourly telemetry: exact repeats collapse, and revisions replace originals."""
+"""The two rules that clean hourly telemetry: exact repeats collapse, and revisions replace originals.
+
+Neither uses a window over the business key, which would put a retry storm, or all rows without a key, into one
+task. Repeats collapse in an aggregate and revisions apply through a join, and Spark can split both.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import add_normalized_ids, normalized
 from rackledger.schema import REVISION_SUFFIX, USAGE, Kind
+from rackledger.sources.workspace import materialize
 
 # What a usage row is an observation of.
 BUSINESS_KEY = ("timestamp_utc", "resource_pool_id_normalized")
 
+# The most repeated record ids that are broadcast, at eight bytes each.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def is_revision() -> Column:
     return F.coalesce(F.col("usage_record_id_normalized").endswith(REVISION_SUFFIX), F.lit(False))
@@ -18,40 +26,68 @@ def has_business_key() -> Column:
     return F.col("timestamp_utc").isNotNull() & F.col("resource_pool_id_normalized").isNotNull()
 
 
-def _match_originals_to_revisions(typed: DataFrame, how: str) -> DataFrame:
-    instant, pool = (F.col(column) for column in BUSINESS_KEY)
-    revised = typed.where(is_revision()).select(instant.alias("revised_at"), pool.alias("revised_pool")).distinct()
-    return typed.join(revised, (instant == F.col("revised_at")) & (pool == F.col("revised_pool")) & ~is_revision(), how)
+def revised_keys(typed: DataFrame) -> DataFrame:
+    """The business keys that have a revision."""
+    return typed.where(is_revision()).select(*BUSINESS_KEY).distinct()
+
+
+def _by_revision(rows: DataFrame, revised: DataFrame, superseded: bool) -> DataFrame:
+    # Spark would push an anti join below the parsing of the key, and so parse every key twice.
+    marked = rows.join(revised.withColumn("revised", F.lit(True)), list(BUSINESS_KEY), "left")
+    is_superseded = F.col("revised").isNotNull() & ~is_revision()
+    return marked.where(is_superseded if superseded else ~is_superseded).select(rows.columns)
 
 
 def apply_revisions(typed: DataFrame) -> DataFrame:
     """Drop the originals of each business key that has a revision. Rows without a whole key all stay."""
-    return _match_originals_to_revisions(typed, "left_anti")
+    return _by_revision(typed, revised_keys(typed), superseded=False)
 
 
 def superseded_rows(typed: DataFrame) -> DataFrame:
     """The rows that ``apply_revisions`` drops."""
-    return _match_originals_to_revisions(typed, "left_semi")
+    return _by_revision(typed, revised_keys(typed), superseded=True)
 
 
-def count_copies(typed: DataFrame) -> DataFrame:
-    """Collapse rows that agree in every typed value, counting their ``copies``. Differently spelt ids differ."""
+def _split_off_suspects(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the rows into those that surely occur once and those that have to be compared.
+
+    Only a row that shares its record id can be a repeat, and a pass over that one column finds those. The others
+    then skip the shuffle, and are parsed only in the columns that a query reads. If the shared ids are too many to
+    broadcast, all rows are compared.
+    """
+    record = F.xxhash64(USAGE.key)
+    shared = materialize(typed.groupBy(record.alias("shared_id")).count().where(F.col("count") > 1).drop("count"))
+    if shared.count() > MAX_BROADCAST_IDS:
+        return typed.limit(0), typed
+    is_shared = record == F.col("shared_id")
+    return typed.join(F.broadcast(shared), is_shared, "left_anti"), typed.join(F.broadcast(shared), is_shared, "left_semi")
+
+
+def _compare(rows: DataFrame) -> DataFrame:
     # Normalized ids follow from the source ids, and are cheaper to derive again than to shuffle.
     derivable = [column for column in USAGE.columns_of(Kind.ID) if normalized(column) not in BUSINESS_KEY]
-    compared = typed.drop(*map(normalized, derivable))
+    compared = rows.drop(*map(normalized, derivable))
     counted = compared.groupBy(compared.columns).agg(F.count("*").alias("copies"))
-    return add_normalized_ids(counted, derivable).select(*typed.columns, "copies")
+    return add_normalized_ids(counted, derivable).select(*rows.columns, "copies")
 
 
 def drop_exact_repeats(typed: DataFrame) -> DataFrame:
-    return count_copies(typed).drop("copies")
+    """Collapse rows that agree in every typed value. Differently spelt ids are different values."""
+    return _compare(typed).drop("copies")
+
+
+def count_copies(typed: DataFrame) -> DataFrame:
+    """Like ``drop_exact_repeats``, with the number of ``copies`` that each row stands for."""
+    single, suspects = _split_off_suspects(typed)
+    return single.withColumn("copies", F.lit(1)).unionByName(_compare(suspects))
 
 
 def clean_usage(typed: DataFrame) -> DataFrame:
     """Apply both rules to typed usage. Input order doesn't matter, and cleaning twice changes nothing.
 
-    The rules commute, and this order shuffles the table once: where the revised keys are too many to
-    broadcast, the repeats collapse within the join's partitions. A window over the business key would put
-    a retry storm, or all rows without a key, into one task; a join lets Spark split them.
+    The rules commute, and this order shuffles a row at most once: where the revised keys are too many to
+    broadcast, the repeats collapse within the partitions of the join.
     """
-    return drop_exact_repeats(apply_revisions(typed))
+    revised = revised_keys(typed)
+    single, suspects = (_by_revision(rows, revised, superseded=False) for rows in _split_off_suspects(typed))
+    return single.unionByName(drop_exact_repeats(suspects))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rackledger.cleaning.billing import has_valid_period
 from rackledger.functions.dates import days_spanned, month_label
+from rackledger.functions.numeric import total
+from rackledger.functions.parsing import to_month
+from rackledger.operators.reshape import fan_out
 
 PERIOD = ("usage_start_date", "usage_end_date")
 
@@ -64,6 +67,23 @@ def monthly_cost(ledger: DataFrame, *keys: str) -> DataFrame:
     return restated.groupBy("usage_month", *keys).agg(F.sum(monthly_part("net_cost_usd")).alias("cost_usd"))
 
 
+def compare_month_bases(ledger: DataFrame) -> DataFrame:
+    """Per month: the cost invoiced in it, the cost of the usage in it, and the part of that invoiced in another."""
+    invoiced, used, cost = month_label(to_month("invoice_month")), F.col("usage_month"), F.col("cost_usd")
+    sides = fan_out([{"month": invoiced, "by_invoice": True}, {"month": used, "by_invoice": False}])
+    by_invoice = F.col("by_invoice")
+    return (
+        monthly_cost(ledger, "invoice_month")
+        .select(cost, (~invoiced.eqNullSafe(used)).alias("shifted"), sides)
+        .groupBy("month")
+        .agg(
+            total(cost, by_invoice).alias("invoiced_usd"),
+            total(cost, ~by_invoice).alias("used_usd"),
+            total(cost, ~by_invoice & F.col("shifted")).alias("invoiced_elsewhere_usd"),
+        )
+    )
+
+
 def daily_cost(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``cost_usd`` per key and ``day``. Lines without a valid period have no day and are left out."""
     return (

@@ -30,6 +30,11 @@ def team_cost_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.growth(Fleet.open(spark, data_dir).ledger, "team_id")
 
 
+def running_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ledger per invoice month, with growth and running total."""
+    return ledger.growth(Fleet.open(spark, data_dir).charges.where(is_ledger_line()))
+
+
 def team_cost_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The team by month cost matrix for finance, exported as Parquet and CSV."""
     output = OutputFolder.at(spark, output_dir, "costs")
@@ -53,6 +58,11 @@ def usage_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.restate_lines(Fleet.open(spark, data_dir).ledger)
 
 
+def invoice_vs_usage_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost by invoice and by usage side by side, which explains why two reports on one month differ."""
+    return periods.compare_month_bases(Fleet.open(spark, data_dir).charges.where(is_ledger_line()))
+
+
 def monthly_cost_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write monthly cost and GPU hours by five dimensions, and check each level of subtotals against the ledger."""
     fleet = Fleet.open(spark, data_dir)

@@ -67,6 +67,16 @@ class Fleet:
         """Every source row with its declared types and normalized ids."""
         return prepare(self._read(table), table)
 
+    def create_views(self) -> None:
+        """Offer the views for analysis to Spark SQL, under their names here."""
+        for name in ("usage", "billing", "ledger", "pools", "rules", "events"):
+            getattr(self, name).createOrReplaceTempView(name)
+
+    def create_raw_views(self) -> None:
+        """Offer the source text to Spark SQL, under the tables' names."""
+        for table, frame in self.raw_tables().items():
+            frame.createOrReplaceTempView(table.name)
+
     @cached_property
     def clean_usage(self) -> DataFrame:
         return clean_usage(self.typed(USAGE))

@@ -35,6 +35,11 @@ def cost_forecast_scenarios(
     return OutputFolder.at(spark, output_dir, "forecast").csv_reports(reports)["cost_forecast"]
 
 
+def forecast_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's cost in three and six months: as last month's, as a three-month mean, and along its trend."""
+    return trends.baselines(trends.team_cost_history(Fleet.open(spark, data_dir).ledger))
+
+
 def cost_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the cost trend would have done in the past, beside last month's cost and a three-month mean."""
     return trends.backtest(trends.team_cost_history(Fleet.open(spark, data_dir).ledger))

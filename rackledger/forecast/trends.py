@@ -62,14 +62,26 @@ def cost_scenarios(history: DataFrame, growth: Mapping[str, float] = MONTHLY_GRO
     )
 
 
+def _by_method(known: Column) -> Column:
+    """One row per ``method``, with its ``forecast`` at ``horizon`` from the ``known`` months and their ``line``."""
+    recent = F.slice(F.reverse(known), 1, _MEAN_MONTHS)
+    forecasts = {"naive": recent[0], "mean3": array_sum(recent) / F.size(recent), "trend": _projected("line")}
+    return fan_out({"method": name, "forecast": forecast} for name, forecast in forecasts.items())
+
+
+def baselines(history: DataFrame, horizons: Sequence[int] = (3, 6)) -> DataFrame:
+    """Each team's future cost by each of the methods that ``backtest`` judges."""
+    costs = F.col("cost_usd")
+    return (
+        _per_horizon(history.withColumn("line", fit_line(costs)), horizons)
+        .select("team_id", "horizon", "forecast_month", _by_method(costs))
+        .withColumnRenamed("forecast", "forecast_usd")
+    )
+
+
 def backtest(history: DataFrame) -> DataFrame:
     """Errors of the trend and two baselines, each forecasting from every past month with what was known by then."""
     origin, horizon, known = F.col("origin"), F.col("horizon"), F.col("known")
-    methods = {
-        "naive": F.element_at(known, -1),
-        "mean3": array_sum(F.slice(known, -_MEAN_MONTHS, _MEAN_MONTHS)) / _MEAN_MONTHS,
-        "trend": _projected("line"),
-    }
     error = F.abs(F.col("forecast") - F.col("actual"))
     return (
         history.withColumn("origin", F.explode(F.sequence(F.lit(1), F.size("cost_usd"))))
@@ -79,7 +91,7 @@ def backtest(history: DataFrame) -> DataFrame:
         .withColumn("horizon", F.explode(F.lit(list(BACKTEST_HORIZONS))))
         .where(origin + horizon <= F.size("cost_usd"))
         .withColumn("actual", F.element_at("cost_usd", origin + horizon))
-        .select("*", fan_out({"method": name, "forecast": forecast} for name, forecast in methods.items()))
+        .select("team_id", "horizon", "actual", _by_method(known))
         .groupBy("team_id", "method", "horizon")
         .agg(
             F.count("*").alias("forecasts"),

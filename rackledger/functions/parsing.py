@@ -53,7 +53,8 @@ def to_month(column: str) -> Column:
 def to_instant(column: str) -> Column:
     """An ISO 8601 date and time to the second or finer. Without an offset it is in the session's zone, UTC."""
     text = F.col(column)
-    return F.when(text.rlike(rf"\A *+{_INSTANT} *+\z"), text.try_cast("timestamp"))
+    # 'Z' names the session's zone, and looking a zone up is the dearest part of the cast.
+    return F.when(text.rlike(rf"\A *+{_INSTANT} *+\z"), F.replace(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def to_boolean(column: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.convert import prepare
 from rackledger.cleaning.feed import malformed_lines, parse_feed, usable_rows
 from rackledger.cleaning.usage import clean_usage
-from rackledger.fleet import usage_for_analysis
+from rackledger.fleet import Fleet, usage_for_analysis
 from rackledger.functions.numeric import total
 from rackledger.operators.reshape import stack
 from rackledger.operators.totals import with_totals
@@ -21,11 +21,11 @@ from rackledger.sources.workspace import materialize
 from rackledger.usage.utilization import monthly_summary
 
 
-def open_usage_table(output: OutputFolder, history: DataFrame) -> StoredTable:
-    """The stored cleaned usage. The first run starts it with the cleaned ``history``, later ones don't read that."""
-    table = StoredTable(output.path_of(USAGE.name), history, "timestamp_utc")
+def open_usage_table(output: OutputFolder, fleet: Fleet) -> StoredTable:
+    """The stored cleaned usage. The first run starts it from the fleet's usage, which later ones don't read."""
+    table = StoredTable(output.path_of(USAGE.name), fleet.typed(USAGE), "timestamp_utc")
     if table.version == 0:
-        table.append(history)
+        table.append(fleet.clean_usage)
     return table
 
 

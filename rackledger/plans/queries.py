@@ -46,7 +46,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 3) -> DataFrame:
     """Merge newly delivered telemetry into the stored cleaned usage table, and return that table."""
     output = OutputFolder.at(spark, output_dir, "usage")
-    table = incremental.open_usage_table(output, Fleet.open(spark, data_dir).clean_usage)
+    table = incremental.open_usage_table(output, Fleet.open(spark, data_dir))
     incremental.merge_deliveries(table, read_feed(spark, data_dir), output, increments)
     return table.read()
 
@@ -54,7 +54,7 @@ def usage_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str
 def monthly_usage_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the stored monthly usage summary from the deliveries, and show how it was restated."""
     output = OutputFolder.at(spark, output_dir, "usage")
-    table = incremental.open_usage_table(output, Fleet.open(spark, data_dir).clean_usage)
+    table = incremental.open_usage_table(output, Fleet.open(spark, data_dir))
     incremental.refresh_summary(table, output)
     incremental.merge_deliveries(table, read_feed(spark, data_dir), output, increments=1)
     return incremental.restatement(incremental.refresh_summary(table, output))

@@ -168,6 +168,11 @@ EVENTS = Table(
 
 TABLES = (USAGE, BILLING, INVENTORY, SLA, EVENTS)
 
+
+def table_named(name: str) -> Table:
+    return {table.name: table for table in TABLES}[name]
+
+
 # Telemetry as it is delivered: one row per unparsed line of a CSV file.
 FEED_NAME = "usage_feed"
 FEED_SCHEMA = "line_id bigint, delivery_id bigint, received_at timestamp, line_text string"
@@ -190,3 +195,28 @@ QUEUED_WORKLOADS = ("Batch", "Training")
 STANDBY_ROLES = ("WarmStandby", "DR")
 # The most critical priority tier.
 CRITICAL_TIER = "P0"
+
+# The values that each enum column may hold, in whichever table it stands.
+ENUMS = {
+    "workload_type": ("Inference", *QUEUED_WORKLOADS),
+    "volume_unit": ("requests", "k_pages", "jobs"),
+    "telemetry_status": ("complete", "partial", "late"),
+    "charge_type": (*CAPACITY_CHARGES, *HOURLESS_CHARGES, UNUSED_COMMITMENT),
+    "procurement_model": (*COMMITTED_MODELS, *UNCOMMITTED_MODELS),
+    "currency": ("USD",),
+    "failover_role": ("Primary", *STANDBY_ROLES, "None"),
+    "environment": ("Production", "Research", "Development"),
+    "priority_tier": ("P0", "P1", "P2", "P3"),
+    "event_type": (
+        "Launch",
+        "Customer",
+        "Campaign",
+        "TrainingRun",
+        "Incident",
+        "Migration",
+        "Procurement",
+        "Pricing",
+        "Capacity",
+    ),
+    "severity": ("info", "low", "medium", "high", "critical"),
+}

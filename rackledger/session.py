@@ -8,6 +8,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A lookup too big to broadcast is hashed per partition, which spares the facts a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A filter that Spark infers on a parsed column is pushed below the parsing, and so repeats it.
+    "spark.sql.constraintPropagation.enabled": "false",
     # Text columns compress well and are costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Unlike the legacy INT96, this type has statistics that time filters can skip on.
@@ -16,6 +18,15 @@ _TUNING = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# These can be set only before a session starts.
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    # The queries share their parsing code, which the default of 100 classes would evict between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of each column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session. The time zone is always set, because hours, days and months are cut in UTC."""
@@ -28,7 +39,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a configured session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("rackledger").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("rackledger").config(map=_STARTUP | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -19,9 +19,9 @@ _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, replacing an earlier one."""
-    frame.write.csv(path, mode="overwrite", timestampFormat=_INSTANT_FORMAT, **_DIALECT)
+def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files, each with a header."""
+    frame.write.csv(path, mode=mode, timestampFormat=_INSTANT_FORMAT, **_DIALECT)
 
 
 def read_csv(

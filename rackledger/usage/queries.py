@@ -22,6 +22,11 @@ def weighted_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.simple_and_weighted(Fleet.open(spark, data_dir).usage)
 
 
+def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of cleaned usage rows that have each metric, per month and workload."""
+    return utilization.coverage_by_workload(Fleet.open(spark, data_dir).usage)
+
+
 def weekly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utilization by weekday and hour for each region and workload."""
     fleet = Fleet.open(spark, data_dir)
