@@ -71,7 +71,10 @@ def _action(name: str, monthly: Column, condition: Column, effort: Effort, assum
 
 
 def _options(surplus: DataFrame, migrations: DataFrame, placement: DataFrame, rules: DataFrame, span: DataFrame):
-    """The running, unguarded, rented pools with their monthly cost and the share of it that each lever saves."""
+    """The running, unguarded, rented pools with their monthly cost and the share of it that each lever saves.
+
+    A pool is guarded too if its service is critical in another region, whose load it may have to take over.
+    """
     list_cost = F.col("savings_usd") / (1 - F.col("target_unit_cost_usd") / F.col("current_unit_cost_usd"))
     migration = F.struct(list_cost.alias("size"), "target_model", ratio("savings_usd", list_cost).alias("model_share"))
     by_model = migrations.groupBy("pool_id").agg(F.max(migration).alias("main_work")).select("pool_id", "main_work.*")
@@ -80,6 +83,7 @@ def _options(surplus: DataFrame, migrations: DataFrame, placement: DataFrame, ru
     price_after = ratio(total(gpus * F.col("target_hourly_price_usd")), total(gpus * F.col("hourly_price_usd")))
     by_region = placement.groupBy("pool_id").agg(
         (1 - price_after).alias("move_share"),
+        F.bool_or(F.col("decision") == "redundancy").alias("redundant"),
         F.array_join(F.sort_array(F.collect_set(F.when(moves, F.col("target_region")))), ", ").alias("target_regions"),
     )
 
@@ -91,6 +95,7 @@ def _options(surplus: DataFrame, migrations: DataFrame, placement: DataFrame, ru
         with_rule(open_pools.withColumn("day", F.col("last_day")), rules)
         .join(by_model, "pool_id", "left")
         .join(by_region, "pool_id", "left")
+        .where(~F.col("redundant").eqNullSafe(True))
         .withColumn("monthly_cost_usd", positive("mean_allocated_gpus") * positive("effective_hourly_rate_usd") * HOURS_PER_MONTH)
         .withColumn("surplus_share", or_zero(clamp(ratio("surplus_gpu_hours", "allocated_gpu_hours"), 0.0, 1.0)))
     )

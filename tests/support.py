@@ -1,12 +1,15 @@
 """Running the SQL definitions, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.catalog import sql_definition
 from rackledger.schema import FEED_NAME, TABLES
@@ -58,3 +61,33 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
 
     for found_row, expected_row in zip(sorted(rows_of(found), key=order), sorted(rows_of(expected), key=order)):
         assert all(map(_close, found_row.values(), expected_row.values())), f"{found_row} != {expected_row}"
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def files_below(folder: str | Path) -> dict[Path, bytes]:
+    """Every file below a folder with its content, to show that something was left alone."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class Crash(Exception):
+    """Stands for a run that is stopped from outside."""
