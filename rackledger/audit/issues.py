@@ -10,7 +10,7 @@ from rackledger.audit.validity import is_nonstandard
 from rackledger.functions.numeric import total
 from rackledger.functions.parsing import to_instant
 from rackledger.functions.text import is_blank
-from rackledger.operators.reshape import fan_out, literal_rows, stack
+from rackledger.operators.reshape import fan_out, labelled, literal_rows, stack
 from rackledger.schema import BILLING, EVENTS, HOURLESS_CHARGES, QUEUED_WORKLOADS, UNCOMMITTED_MODELS, USAGE, Table
 
 # major: distorts results unless cleaned. noise: expected at a low rate. structural: a blank that is right.
@@ -52,23 +52,29 @@ def _row_issues(local_zone: str) -> dict[Table, dict[str, Column]]:
     }
 
 
+def _affected_rows(raw: DataFrame, table: Table, issues: Mapping[str, Column]) -> DataFrame:
+    figures = fan_out(
+        {"issue": issue, "id": F.min(F.when(F.col(issue), F.col(table.key))), "count": F.count_if(issue)}
+        for issue in issues
+    )
+    return raw.withColumns(issues).select(figures)
+
+
+def _affected_groups(usage: DataFrame) -> DataFrame:
+    groups = {"repeated_record_id": repeated_keys(usage, USAGE), "competing_records": competing_records(usage)}
+    return stack(
+        labelled(found.select(F.col(USAGE.key).alias("id"), "count"), issue=issue) for issue, found in groups.items()
+    )
+
+
 def issue_list(raw: Mapping[Table, DataFrame], local_zone: str = "+08:00") -> DataFrame:
     """One row per issue in ``GRADES``. 'local_month' counts the rows that ``local_zone`` puts in another month."""
-    tables = {**raw, USAGE: raw[USAGE].withColumn("instant", to_instant("timestamp_utc"))}
-    single_rows = [
-        tables[table]
-        .select(F.col(table.key).alias("id"), fan_out({"issue": issue, "found": test} for issue, test in issues.items()))
-        .where("found")
-        .select("issue", "id", F.lit(1).alias("count"))
-        for table, issues in _row_issues(local_zone).items()
-    ]
-    groups = {"repeated_record_id": repeated_keys(raw[USAGE], USAGE), "competing_records": competing_records(raw[USAGE])}
-    grouped_rows = [
-        frame.select(F.lit(issue).alias("issue"), F.col(USAGE.key).alias("id"), "count") for issue, frame in groups.items()
-    ]
-    grades = literal_rows(raw[USAGE].sparkSession, [{"issue": issue, "grade": grade} for issue, grade in GRADES.items()])
+    usage = raw[USAGE].withColumn("instant", to_instant("timestamp_utc"))
+    tables = {**raw, USAGE: usage}
+    rows = [_affected_rows(tables[table], table, issues) for table, issues in _row_issues(local_zone).items()]
+    grades = literal_rows(usage.sparkSession, [{"issue": issue, "grade": grade} for issue, grade in GRADES.items()])
     return (
-        stack([*single_rows, *grouped_rows, grades])
+        stack([*rows, _affected_groups(usage), grades])
         .groupBy("issue")
         .agg(F.max("grade").alias("grade"), total("count").alias("affected_rows"), F.min("id").alias("example_id"))
     )

@@ -31,7 +31,9 @@ JOIN_IDS = ("resource_pool_id", "team_id")
 def duplicate_key_counts(raw: RawTables) -> DataFrame:
     """Per table: the number of key texts that stand on several rows."""
     return stack(
-        validity.run_checks(uniqueness.repeated_keys(frame, table), table, {("duplicate_keys", table.key): F.count("*")})
+        validity.run_checks(
+            uniqueness.repeated_keys(frame, table), table, {("duplicate_keys", table.key): F.count("*")}
+        )
         for table, frame in raw.items()
     )
 

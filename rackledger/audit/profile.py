@@ -121,4 +121,5 @@ def describe_numbers(tables: Mapping[Table, DataFrame]) -> DataFrame:
         {"column": number, "table_name": table.name, "column_name": column}
         for number, (table, column) in enumerate(columns)
     ]
-    return literal_rows(cells.sparkSession, names).join(figures, "column", "left").drop("column").fillna(0, "value_count")
+    every_column = literal_rows(cells.sparkSession, names)
+    return every_column.join(figures, "column", "left").drop("column").fillna(0, "value_count")

@@ -12,6 +12,7 @@ from rackledger.operators.sampling import stratified_sample
 from rackledger.schema import BILLING, EVENTS, INVENTORY, SLA, TABLES, USAGE, Table, table_named
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.tables import as_csv_folder, require_declared_header
+from rackledger.sources.workspace import scratch_scope
 
 
 def _delivered_files(spark: SparkSession, data_dir: str, *tables: Table) -> passes.RawTables:
@@ -21,6 +22,7 @@ def _delivered_files(spark: SparkSession, data_dir: str, *tables: Table) -> pass
     return raw
 
 
+@scratch_scope()
 def _run_pass(spark: SparkSession, data_dir: str, output_dir: str | None, audit: Callable, *tables: Table) -> DataFrame:
     reports = audit(_delivered_files(spark, data_dir, *tables))
     result, *_ = OutputFolder.at(spark, output_dir, "audit").csv_reports(reports).values()
@@ -49,7 +51,7 @@ def audit_first_pass(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def audit_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit, pass two: what kind the repeats are, and how many rows match the inventory before and after normalizing."""
+    """Audit, pass two: what kind the repeats are, and how many more rows match the inventory once normalized."""
     return _run_pass(spark, data_dir, output_dir, passes.detail_pass, USAGE, BILLING, INVENTORY, EVENTS)
 
 

@@ -8,7 +8,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-AREAS = ("audit", "cleaning", "plans", "costs", "usage", "service", "events", "forecast", "savings", "models", "streaming")
+AREAS = (
+    "audit",
+    "cleaning",
+    "plans",
+    "costs",
+    "usage",
+    "service",
+    "events",
+    "forecast",
+    "savings",
+    "models",
+    "streaming",
+)
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 

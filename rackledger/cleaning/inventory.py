@@ -3,18 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.operators.joins import as_lookup
+
 POOL = "resource_pool_id_normalized"
 
 
 def pool_records(typed: DataFrame) -> DataFrame:
     """One row per normalized pool: that with the least raw id, whole. ``inventory_rows`` counts its rivals too."""
     winners = [F.min_by(column, "resource_pool_id").alias(column) for column in typed.columns if column != POOL]
-    return (
-        typed.where(F.col(POOL).isNotNull())
-        .groupBy(POOL)
-        .agg(*winners, F.count("*").alias("inventory_rows"))
-        .select(*typed.columns, "inventory_rows")
-    )
+    records = typed.where(F.col(POOL).isNotNull()).groupBy(POOL).agg(*winners, F.count("*").alias("inventory_rows"))
+    return as_lookup(records, POOL).select(*typed.columns, "inventory_rows")
 
 
 def in_service(day: Column) -> Column:

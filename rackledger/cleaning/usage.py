@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import add_normalized_ids, normalized
+from rackledger.operators.joins import as_lookup
 from rackledger.schema import REVISION_SUFFIX, USAGE, Kind
 from rackledger.sources.workspace import materialize
 
@@ -28,7 +29,7 @@ def has_business_key() -> Column:
 
 def revised_keys(typed: DataFrame) -> DataFrame:
     """The business keys that have a revision."""
-    return typed.where(is_revision()).select(*BUSINESS_KEY).distinct()
+    return as_lookup(typed.where(is_revision()).select(*BUSINESS_KEY).distinct(), "timestamp_utc")
 
 
 def _by_revision(rows: DataFrame, revised: DataFrame, superseded: bool) -> DataFrame:
@@ -60,7 +61,8 @@ def _split_off_suspects(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     if shared.count() > MAX_BROADCAST_IDS:
         return typed.limit(0), typed
     is_shared = record == F.col("shared_id")
-    return typed.join(F.broadcast(shared), is_shared, "left_anti"), typed.join(F.broadcast(shared), is_shared, "left_semi")
+    lookup = F.broadcast(shared)
+    return typed.join(lookup, is_shared, "left_anti"), typed.join(lookup, is_shared, "left_semi")
 
 
 def _compare(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.billing import has_valid_period
 from rackledger.costs.periods import monthly_cost
 from rackledger.functions.numeric import or_zero, percentage, positive, ratio, total
+from rackledger.operators.joins import join_null_safe, with_totals
 from rackledger.operators.reshape import fan_out, stack
-from rackledger.operators.totals import join_null_safe, with_totals
 from rackledger.schema import SHARED_PRODUCT
 from rackledger.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ def cost_cube(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -> DataFram
     dimensions = LEVELS["detail"]
     figures = ["cost_usd", "allocated_gpu_hours", "active_gpu_hours"]
     groups = fan_out(
-        {"level": level, **{column: F.col(column) if column in kept else F.lit(None).cast("string") for column in dimensions}}
+        {"level": level, **{column: F.when(F.lit(column in kept), F.col(column)) for column in dimensions}}
         for level, kept in LEVELS.items()
     )
     return (

@@ -7,6 +7,7 @@ from rackledger.cleaning.billing import has_valid_period
 from rackledger.costs.periods import monthly_part, split_by_month
 from rackledger.functions.numeric import clamp, percentage, positive, total
 from rackledger.operators.components import connected_components
+from rackledger.operators.joins import as_lookup
 from rackledger.schema import CAPACITY_CHARGES, COMMITTED_MODELS, UNUSED_COMMITMENT
 from rackledger.sources.workspace import materialize
 
@@ -20,7 +21,8 @@ _HOURS_BY_MODEL = {
 
 def _capacity_lines(billing: DataFrame) -> DataFrame:
     charge = F.col("charge_type")
-    return billing.where(charge.isin(*CAPACITY_CHARGES, UNUSED_COMMITMENT)).withColumn("memo", charge == UNUSED_COMMITMENT)
+    lines = billing.where(charge.isin(*CAPACITY_CHARGES, UNUSED_COMMITMENT))
+    return lines.withColumn("memo", charge == UNUSED_COMMITMENT)
 
 
 def coverage(billing: DataFrame, *keys: str) -> DataFrame:
@@ -71,7 +73,7 @@ def team_groups(pools: DataFrame) -> DataFrame:
     links = pools.dropna(subset=["team_id", "contract_id"]).groupBy("team_id", "contract_id")
     links = links.agg(total(positive("gpu_count")).alias("gpus"))
     anchors = links.groupBy("contract_id").agg(F.min("team_id").alias("anchor"))
-    links = materialize(links.join(anchors, "contract_id"))
+    links = materialize(links.join(as_lookup(anchors, "contract_id"), "contract_id"))
 
     components = connected_components(links.select("team_id", "anchor")).withColumnRenamed("node", "team_id")
     teams = materialize(
@@ -86,4 +88,4 @@ def team_groups(pools: DataFrame) -> DataFrame:
         F.sum("anchored").alias("group_contracts"),
         F.sum("gpus").alias("group_gpus"),
     )
-    return teams.select("team_id", "component").join(groups, "component").drop("component")
+    return teams.select("team_id", "component").join(as_lookup(groups, "component"), "component").drop("component")

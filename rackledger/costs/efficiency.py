@@ -67,14 +67,19 @@ def explain_cost_change(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -
     sums = [F.sum(figure).alias(figure) for figure in figures]
     cost, held, active = map(F.col, figures)
     model_rate = F.col("old_model_rate")
+    same_model_before = earlier_months(["team_id", "procurement_model"], "usage_month")
     months = (
         hours.join(monthly_cost(ledger, "pool_id"), _POOL_MONTH)
         .join(pools.select("pool_id", "team_id", "procurement_model"), "pool_id")
         .groupBy("team_id", "procurement_model", "usage_month")
         .agg(*sums)
-        .withColumn("old_model_rate", F.max(cost / held).over(earlier_months(["team_id", "procurement_model"], "usage_month")))
+        .withColumn("old_model_rate", F.max(cost / held).over(same_model_before))
         .groupBy("team_id", "usage_month")
-        .agg(*sums, total(held * model_rate).alias("at_old_rates"), total(held, model_rate.isNull()).alias("new_model_hours"))
+        .agg(
+            *sums,
+            total(held * model_rate).alias("at_old_rates"),
+            total(held, model_rate.isNull()).alias("new_model_hours"),
+        )
         .withColumns({f"old_{name}": F.max(name).over(earlier_months(["team_id"], "usage_month")) for name in figures})
     )
 
@@ -99,7 +104,7 @@ def explain_cost_change(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -
 
 def check_billed_hours(charges: DataFrame, usage: DataFrame) -> DataFrame:
     """Compare the GPU hours on each capacity line with those that telemetry metered for its pool and period."""
-    lines = charges.where(F.col("charge_type").isin(*CAPACITY_CHARGES) & F.col("pool_id").isNotNull() & has_valid_period())
+    lines = charges.where(F.col("charge_type").isin(*CAPACITY_CHARGES) & has_valid_period()).dropna(subset="pool_id")
     days = (
         usage.groupBy("pool_id", "hour")
         .agg(F.max("allocated_gpu_count").alias("cards"))
@@ -148,6 +153,7 @@ def idle_cost(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -> DataFram
         daily_cost(ledger.where(F.col("pool_id").isNotNull()), ["pool_id"])
         .join(activity, ["pool_id", "day"], "left")
         .join(pools.select("pool_id", "gpu_count"), "pool_id", "left")
-        .select("pool_id", "day", "cost_usd", or_zero("measured_rows").alias("measured_rows"), busy_share.alias("busy_share"))
+        .select("pool_id", "day", "cost_usd", "measured_rows", busy_share.alias("busy_share"))
+        .fillna(0, "measured_rows")
         .withColumn("idle_cost_usd", F.col("cost_usd") * (1 - F.col("busy_share")))
     )

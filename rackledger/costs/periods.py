@@ -30,7 +30,7 @@ def days_within(first_day: Column | str, last_day: Column | str) -> Column:
 
 
 def split_by_month(lines: DataFrame) -> DataFrame:
-    """One row per line and ``usage_month`` of its period, with the ``days`` in it. Both are null without a valid period."""
+    """One row per line and ``usage_month`` of its period, with the ``days`` in it. Without a period both are null."""
     first, last = (F.trunc(column, "month") for column in PERIOD)
     months = F.when(has_valid_period(), F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
     month = F.col("month_start")
@@ -89,7 +89,8 @@ def daily_cost(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         priced(ledger)
         .where(has_valid_period())
-        .select(*keys, (F.col("net_cost_usd") / period_days()).alias("cost_usd"), F.explode(F.sequence(*PERIOD)).alias("day"))
+        .withColumn("cost_usd", F.col("net_cost_usd") / period_days())
+        .withColumn("day", F.explode(F.sequence(*PERIOD)))
         .groupBy(*keys, "day")
         .agg(F.sum("cost_usd").alias("cost_usd"))
     )

@@ -5,7 +5,8 @@ WITH costs AS (
     GROUP BY ALL
 )
 SELECT pool_id, day, cost_usd, count(active_gpu_count) AS measured_rows,
-    if(measured_rows > 0 AND gpu_count > 0, least(greatest(avg(active_gpu_count) / gpu_count, 0), 1), NULL) AS busy_share,
+    if(measured_rows > 0 AND gpu_count > 0, least(greatest(avg(active_gpu_count) / gpu_count, 0), 1), NULL)
+        AS busy_share,
     cost_usd * (1 - busy_share) AS idle_cost_usd
 FROM costs LEFT JOIN usage_facts USING (pool_id, day) LEFT JOIN pool_facts USING (pool_id)
 GROUP BY pool_id, day, cost_usd, gpu_count

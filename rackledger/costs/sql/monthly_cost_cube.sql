@@ -13,5 +13,6 @@ SELECT usage_month,
     coalesce(sum(active_gpu_count), 0) AS active_gpu_hours
 FROM facts f LEFT JOIN pool_facts USING (pool_id)
 GROUP BY usage_month, GROUPING SETS (
-    (), f.team_id, product_id, region, gpu_model, workload_type, (f.team_id, product_id, region, gpu_model, workload_type)
+    (), f.team_id, product_id, region, gpu_model, workload_type,
+    (f.team_id, product_id, region, gpu_model, workload_type)
 )

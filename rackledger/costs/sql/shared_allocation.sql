@@ -1,7 +1,8 @@
 -- uses: product_months
 SELECT *, direct_usd + allocated_usd AS total_usd FROM (
     SELECT usage_month, product_id, driver_hours, direct_usd,
-        coalesce(shared * driver_hours / nullif(sum(driver_hours) OVER (PARTITION BY usage_month), 0), 0) AS allocated_usd
+        coalesce(shared * driver_hours / nullif(sum(driver_hours) OVER (PARTITION BY usage_month), 0), 0)
+            AS allocated_usd
     FROM product_months
 )
 UNION ALL

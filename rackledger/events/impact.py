@@ -9,8 +9,8 @@ from rackledger.cleaning.billing import has_valid_period
 from rackledger.costs.periods import PERIOD, days_within, period_days, priced
 from rackledger.events.scopes import PLACE, in_every_scope, scoped_events
 from rackledger.functions.numeric import total
+from rackledger.operators.joins import join_null_safe
 from rackledger.operators.reshape import fan_out, stack
-from rackledger.operators.totals import join_null_safe
 from rackledger.sources.workspace import materialize
 
 METRICS = ("active_gpu_count", "gpu_utilization_pct", "p95_latency_ms", "queue_time_seconds", "availability_pct")
@@ -70,7 +70,7 @@ def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame,
         .where(instant.between(F.col("first"), F.coalesce("last", instant)))
     )
 
-    means = [F.try_divide(F.sum(f"sum_{metric}"), F.sum(f"count_{metric}")).alias(f"avg_{metric}") for metric in METRICS]
+    means = [F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(f"avg_{name}") for name in METRICS]
     parts = stack([phases, whole_days, edge_instants])
     return parts.groupBy("event_id", "phase").agg(total("usage_rows").alias("usage_rows"), *means)
 
@@ -90,7 +90,11 @@ def cost_during_events(ledger: DataFrame, pools: DataFrame, events: DataFrame) -
 
     first_day, last_day = F.to_date("start"), F.to_date("end")
     period_start, period_end = map(F.col, PERIOD)
-    overlaps = [F.col("scope") == F.col("billed_scope"), period_end >= first_day, last_day.isNull() | (period_start <= last_day)]
+    overlaps = [
+        F.col("scope") == F.col("billed_scope"),
+        period_end >= first_day,
+        last_day.isNull() | (period_start <= last_day),
+    ]
     exposed = F.col("net_cost_usd") * days_within(first_day, last_day) / period_days()
     return (
         scoped_events(events)

@@ -11,8 +11,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.functions.numeric import total
 from rackledger.functions.text import is_blank
+from rackledger.operators.joins import as_lookup
 
 # Where a fact belongs. In an event's scope, null stands for any.
 PLACE = ["team_id", "product_id", "region"]
@@ -50,5 +50,6 @@ def with_open_events(facts: DataFrame, instant: str, events: DataFrame, keys: Se
         .groupBy("scope", instant)
         .agg(F.sum("count").alias("count"))
     )
-    counts = asking.join(answers, ["scope", instant]).groupBy(*keys).agg(total("count").alias("open_events"))
+    answered = asking.join(as_lookup(answers, instant), ["scope", instant])
+    counts = answered.groupBy(*keys).agg(F.sum("count").alias("open_events"))
     return facts.join(counts, list(keys), "left").fillna(0, "open_events")

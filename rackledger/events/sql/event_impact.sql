@@ -1,6 +1,7 @@
 -- uses: event_places
 WITH phases AS (
-    SELECT DISTINCT event_id, unnest(['before', 'during', if(ends IS NULL, 'during', 'after')]) AS phase FROM event_places
+    SELECT DISTINCT event_id, unnest(['before', 'during', if(ends IS NULL, 'during', 'after')]) AS phase
+    FROM event_places
 ), seen AS (
     SELECT event_id, u.*, if(timestamp_utc < starts, 'before', if(timestamp_utc > ends, 'after', 'during')) AS phase
     FROM usage_facts u LEFT JOIN pool_facts USING (pool_id)

@@ -12,5 +12,6 @@ WITH hours AS (
 )
 SELECT s.*,
     (SELECT count(*) FROM event_places
-     WHERE place IS NOT DISTINCT FROM [team_id, product_id, region] AND hour_start BETWEEN starts AND ends) AS open_events
+     WHERE place IS NOT DISTINCT
+     FROM [team_id, product_id, region] AND hour_start BETWEEN starts AND ends) AS open_events
 FROM scored s JOIN pool_facts USING (pool_id) WHERE round(abs(z_score), 6) > 4

@@ -13,8 +13,8 @@ from rackledger.events.scopes import PLACE, in_every_scope, scoped_events
 from rackledger.forecast.trends import HORIZONS
 from rackledger.functions.dates import days_in_month, month_label
 from rackledger.functions.numeric import at_least_zero, or_zero, positive, total
+from rackledger.operators.joins import with_scalars
 from rackledger.operators.reshape import stack
-from rackledger.operators.totals import with_scalars
 from rackledger.sources.workspace import materialize
 
 ONE_OFF_EVENTS = ("Incident", "Campaign")
@@ -41,7 +41,8 @@ def _event_days(events: DataFrame, span: DataFrame) -> DataFrame:
     """Per scope and day: whether a one-off event covers it, and whether a lasting change begins on it."""
     kind, starts = F.col("event_type"), F.to_date("start")
     one_off = kind.isin(*ONE_OFF_EVENTS) & F.col("end").isNotNull()
-    first, last = F.greatest(starts, "first_day"), F.least(F.when(one_off, F.to_date("end")).otherwise(starts), "last_day")
+    first = F.greatest(starts, "first_day")
+    last = F.least(F.when(one_off, F.to_date("end")).otherwise(starts), "last_day")
     settled = F.datediff("last_day", starts) >= SETTLING_DAYS
     return (
         with_scalars(scoped_events(events), span)
@@ -95,7 +96,9 @@ def _lines(history: DataFrame) -> DataFrame:
     )
 
 
-def event_adjusted(ledger: DataFrame, usage: DataFrame, pools: DataFrame, events: DataFrame, span: DataFrame) -> DataFrame:
+def event_adjusted(
+    ledger: DataFrame, usage: DataFrame, pools: DataFrame, events: DataFrame, span: DataFrame
+) -> DataFrame:
     """Each team's monthly cost and GPU hours after the ``span`` of history, beside what a plain trend would say.
 
     ``excluded_days`` and ``lasting_changes`` are summed over the team's series. A series with no ordinary day
@@ -111,12 +114,13 @@ def event_adjusted(ledger: DataFrame, usage: DataFrame, pools: DataFrame, events
         return at_least_zero(per_day) * days_in_month(month)
 
     plain = {figure: month_total(f"plain_{figure}") for figure in _FIGURES}
+    adjusted = {figure: F.coalesce(month_total(f"adjusted_{figure}"), plain[figure]) for figure in _FIGURES}
     return (
         lines.withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
         .withColumn("month", F.add_months(F.trunc("last_day", "month"), F.col("horizon")))
         .groupBy("team_id", "horizon", month_label(month).alias("forecast_month"))
         .agg(
-            *(F.sum(F.coalesce(month_total(f"adjusted_{name}"), plain[name])).alias(f"forecast_{name}") for name in _FIGURES),
+            *(F.sum(adjusted[name]).alias(f"forecast_{name}") for name in _FIGURES),
             *(F.sum(plain[name]).alias(f"unadjusted_{name}") for name in _FIGURES),
             F.sum("excluded_days").alias("excluded_days"),
             F.sum("lasting_changes").alias("lasting_changes"),

@@ -35,7 +35,8 @@ def _smooth(values: Column, alpha: Column) -> Column:
         rmse = F.sqrt(final["squares"] / F.size(later_days))
         return F.struct(F.round(rmse, 6).alias("score"), alpha.alias("alpha"), rmse.alias("rmse"), final.alias("final"))
 
-    return F.aggregate(later_days, state(mean, F.transform(first_week, lambda value: value - mean), F.lit(0.0)), step, fit)
+    start = state(mean, F.transform(first_week, lambda value: value - mean), F.lit(0.0))
+    return F.aggregate(later_days, start, step, fit)
 
 
 def team_daily_demand(usage: DataFrame, span: DataFrame, days_ahead: int = 28) -> DataFrame:

@@ -9,7 +9,8 @@ WITH facts AS (
     FROM (SELECT *, unnest((FROM usage_months)) AS month FROM (SELECT DISTINCT product_id, volume_unit FROM facts))
     LEFT JOIN facts USING (product_id, volume_unit, month) GROUP BY product_id, volume_unit, month
 ), projected AS (
-    SELECT product_id, volume_unit, horizon, max(month) + to_months(horizon) AS target, max(x) + horizon - avg(x) AS ahead,
+    SELECT product_id, volume_unit, horizon, max(month) + to_months(horizon) AS target,
+        max(x) + horizon - avg(x) AS ahead,
         avg(volume) + if(count(*) > 1, regr_slope(volume, x), 0) * ahead AS volume_rate,
         avg(hours) + if(count(*) > 1, regr_slope(hours, x), 0) * ahead AS hours_rate
     FROM (SELECT *, unnest(range(1, 7))::INT AS horizon FROM rates) GROUP BY product_id, volume_unit, horizon

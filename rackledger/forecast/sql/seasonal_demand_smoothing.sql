@@ -10,7 +10,8 @@ WITH RECURSIVE starts AS (
     SELECT team_id, unnest([0.1, 0.3, 0.5, 0.7, 0.9])::DOUBLE, 7, mean, [y - mean FOR y IN week], 0::DOUBLE
     FROM (SELECT team_id, avg(y) AS mean, list(y ORDER BY t) AS week FROM days WHERE t < 7 GROUP BY ALL)
     UNION ALL
-    SELECT team_id, alpha, t + 1, level + alpha * error, [terms[i + 1] + if(i = t % 7, 0.1 * error, 0) FOR i IN range(7)],
+    SELECT team_id, alpha, t + 1, level + alpha * error,
+        [terms[i + 1] + if(i = t % 7, 0.1 * error, 0) FOR i IN range(7)],
         squares + error * error
     FROM (SELECT *, y - level - terms[t % 7 + 1] AS error FROM states JOIN days USING (team_id, t))
 ), best AS (

@@ -9,9 +9,9 @@ from rackledger.cleaning.inventory import in_service
 from rackledger.costs.periods import monthly_cost
 from rackledger.functions.dates import day_of_hour, days_in_month, month_label, month_number, month_start
 from rackledger.functions.numeric import at_least_zero, positive, ratio, total
+from rackledger.operators.joins import with_scalars
 from rackledger.operators.reshape import fan_out, stack
 from rackledger.operators.series import array_sum, dense_series, fit_line, period_range, prediction_error, project
-from rackledger.operators.totals import with_scalars
 from rackledger.schema import COMMITTED_MODELS
 from rackledger.usage.capacity import simultaneous_demand
 
@@ -44,7 +44,7 @@ def _projected(line: str) -> Column:
 
 def team_cost_history(ledger: DataFrame) -> DataFrame:
     """Each team's ``cost_usd`` by usage month, over all the months that the ledger covers."""
-    costs = monthly_cost(ledger, "team_id").dropna(subset="usage_month").withColumn("period", month_number("usage_month"))
+    costs = monthly_cost(ledger, "team_id").withColumn("period", month_number("usage_month")).dropna(subset="period")
     return dense_series(costs.dropna(subset="team_id"), ["team_id"], ["cost_usd"], period_range(costs))
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.dates import HOURS_PER_DAY, hour_start
 from rackledger.functions.numeric import clamp, varies
-from rackledger.models.training import earlier_hours, fit_logistic, mark_test_period, same_hour_of_earlier_days
+from rackledger.models.training import earlier_hours, fit_logistic, same_hour_of_earlier_days, split_in_time
 from rackledger.service.compliance import is_breach
 from rackledger.service.rules import LIMITS
-from rackledger.sources.workspace import materialize
 
 
 def _judged_hours(judged: DataFrame) -> DataFrame:
@@ -33,6 +32,7 @@ def predict_breaches(judged: DataFrame, span: DataFrame) -> DataFrame:
     """
     breached = F.col("breached").cast("int")
     last_hour, last_day = earlier_hours(1, 1), earlier_hours(HOURS_PER_DAY, 1)
+    past_week = same_hour_of_earlier_days(7)
     history = {
         "previous_breached": F.max("breached").over(last_hour),
         "previous_pressure": F.max("pressure").over(last_hour),
@@ -44,15 +44,14 @@ def predict_breaches(judged: DataFrame, span: DataFrame) -> DataFrame:
     hours = (
         _judged_hours(judged)
         .withColumns(history)
-        .withColumn("usual_pressure", F.coalesce(F.avg("pressure").over(same_hour_of_earlier_days(7)), "recent_pressure"))
+        .withColumn("usual_pressure", F.coalesce(F.avg("pressure").over(past_week), "recent_pressure"))
         .dropna(subset="previous_breached")
     )
-    examples = materialize(mark_test_period(hours.drop("pressure", "load"), span))
+    training, test = split_in_time(hours.drop("pressure", "load"), span)
 
-    training = examples.where(~F.col("tested"))
     (both_outcomes,) = training.agg(varies("breached")).first()
     features = [F.col(name) for name in (*history, "usual_pressure")]
     risk = fit_logistic(training, features, breached) if both_outcomes else F.col("overall_rate")
-    return examples.where("tested").select(
+    return test.select(
         "pool_id", hour_start(F.col("hour")).alias("hour_start"), "breached", "previous_breached", risk.alias("risk")
     )

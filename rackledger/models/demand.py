@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.dates import HOURS_PER_DAY, day_of_hour, hour_start
 from rackledger.functions.numeric import at_least_zero
-from rackledger.models.training import earlier_hours, fit_linear, mark_test_period, same_hour_of_earlier_days
-from rackledger.sources.workspace import materialize
+from rackledger.models.training import earlier_hours, fit_linear, same_hour_of_earlier_days, split_in_time
 from rackledger.usage.capacity import hourly_demand
 
 _MONDAY, _SATURDAY = 0, 5
@@ -27,15 +26,14 @@ def predict_demand(usage: DataFrame, pools: DataFrame, span: DataFrame) -> DataF
         .withColumn("past_week", F.avg(demand).over(same_hour_of_earlier_days(7)))
         .withColumn("like_days", F.avg(demand).over(same_hour_of_earlier_days(14, weekend)))
     )
-    examples = materialize(mark_test_period(history.dropna(subset="yesterday"), span))
+    training, test = split_in_time(history.dropna(subset="yesterday"), span, lead_days=1)
 
     baseline, yesterday = F.col("baseline"), F.col("yesterday")
     turn_of_week = [yesterday * (weekday == day).cast("int") for day in (_MONDAY, _SATURDAY)]
     features = [baseline, yesterday, F.col("past_week"), F.coalesce("like_days", "past_week"), *turn_of_week]
-    training = examples.where(~F.col("tested"))
     # The weight keeps the largest pools from deciding the fit alone.
     predicted = baseline if training.isEmpty() else fit_linear(training, features, demand, weight=1 / (1 + baseline))
-    return examples.where("tested").select(
+    return test.select(
         "pool_id",
         hour_start(F.col("hour")).alias("hour_start"),
         demand.alias("actual_gpus"),

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.numeric import at_least_zero
-from rackledger.models.training import fit_linear, mark_test_period
-from rackledger.sources.workspace import materialize
+from rackledger.models.training import fit_linear, split_in_time
 from rackledger.usage.capacity import HARDWARE
 from rackledger.usage.utilization import has_plausible_utilization
 
@@ -33,15 +32,14 @@ def predict_latency(usage: DataFrame, pools: DataFrame, span: DataFrame) -> Data
         .join(pools.select("pool_id", *HARDWARE), "pool_id", "left")
         .select("usage_record_id", "timestamp_utc", "pool_id", "hour", "gpu_utilization_pct", latency, *HARDWARE)
     )
-    examples = materialize(mark_test_period(rows, span))
-    training = examples.where(~F.col("tested"))
+    training, test = split_in_time(rows, span)
 
     (baseline,) = training.agg(F.round(F.avg(latency), 9)).first()
     predicted = F.lit(None)
     if baseline is not None:
         load = [at_least_zero(F.col("gpu_utilization_pct") / 100 - knot) for knot in KNOTS]
         predicted = F.expm1(fit_linear(training, [*load, *_hardware_terms(training)], F.log1p(at_least_zero(latency))))
-    return examples.where("tested").select(
+    return test.select(
         "usage_record_id",
         "timestamp_utc",
         "pool_id",

@@ -39,7 +39,9 @@ def sla_breach_risk(spark: SparkSession, data_dir: str, output_dir: str | None =
     return predictions
 
 
-def pool_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 6) -> DataFrame:
+def pool_profile_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 6
+) -> DataFrame:
     """Pools clustered by their daily utilization shape. Writes each cluster's mean profile and size."""
     grouped = profiles.group_profiles(profiles.daily_profiles(Fleet.open(spark, data_dir).usage), clusters)
     groups = OutputFolder.at(spark, output_dir, "models").parquet("profile_clusters", profiles.describe_groups(grouped))

@@ -12,21 +12,28 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rackledger.functions.dates import HOURS_PER_DAY, day_of_hour
+from rackledger.operators.joins import with_scalars
 from rackledger.operators.running import with_running_counts
-from rackledger.operators.totals import with_scalars
+from rackledger.sources.workspace import materialize
 
 TEST_DAYS = 56
 
 # Just enough to keep features that move together from making the fit unstable.
 _RIDGE = 1e-4
+# Each is a pass over the training rows, and further ones hardly change how the risks rank.
+_LOGISTIC_ITERATIONS = 15
 # Tasks finish in any order, which moves a weight's last digits. Without them a rerun predicts the same.
 _WEIGHT_DECIMALS = 5
 
 
-def mark_test_period(examples: DataFrame, span: DataFrame) -> DataFrame:
-    """Add ``tested``: whether an example's ``hour`` lies in the last ``TEST_DAYS`` of the telemetry."""
-    tested = F.datediff("last_day", day_of_hour(F.col("hour"))) < TEST_DAYS
-    return with_scalars(examples, span.select("last_day")).select(*examples.columns, tested.alias("tested"))
+def split_in_time(examples: DataFrame, span: DataFrame, lead_days: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Compute the examples once, and return those for training and those of the telemetry's last ``TEST_DAYS``.
+
+    Training stops ``lead_days`` before the test period, for a model that predicts so far ahead.
+    """
+    age = F.datediff("last_day", day_of_hour(F.col("hour")))
+    aged = materialize(with_scalars(examples, span.select("last_day")).select(*examples.columns, age.alias("age")))
+    return aged.where(F.col("age") >= TEST_DAYS + lead_days), aged.where(F.col("age") < TEST_DAYS)
 
 
 def earlier_hours(oldest: int | None, newest: int, *alike: Column) -> WindowSpec:
@@ -54,7 +61,8 @@ def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, w
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The probability that ``label`` is true. Both outcomes must occur in ``training``."""
-    return 1 / (1 + F.exp(-_fit(LogisticRegression(tol=1e-4), training, features, label, F.lit(1.0))))
+    log_odds = _fit(LogisticRegression(maxIter=_LOGISTIC_ITERATIONS), training, features, label, F.lit(1.0))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def regression_errors(predictions: DataFrame, actual: str, **methods: str) -> DataFrame:
@@ -64,7 +72,11 @@ def regression_errors(predictions: DataFrame, actual: str, **methods: str) -> Da
     return (
         predictions.unpivot([], errors, "method", "error")
         .groupBy("method")
-        .agg(F.count(error).alias("examples"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"))
+        .agg(
+            F.count(error).alias("examples"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
     )
 
 

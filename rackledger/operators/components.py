@@ -1,8 +1,9 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.operators.joins import as_lookup
 from rackledger.operators.reshape import fan_out
 from rackledger.sources.workspace import materialize
 
@@ -10,15 +11,12 @@ from rackledger.sources.workspace import materialize
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours comes first in a pseudo-random order."""
 
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
 
     first = F.least(ranked("a"), ranked("b"))
-    return (
-        edges.select(fan_out({"node": F.col(end), "candidate": first} for end in "ab"))
-        .groupBy("node")
-        .agg(F.min("candidate")["leader"].alias("leader"))
-    )
+    candidates = edges.select(fan_out({"node": F.col(end), "candidate": first} for end in "ab"))
+    return as_lookup(candidates.groupBy("node").agg(F.min("candidate")["leader"].alias("leader")), "node")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

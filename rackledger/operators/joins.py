@@ -1,4 +1,4 @@
-"""Putting a group's totals beside its rows without moving the group into one task."""
+"""Putting lookups and totals beside rows, without moving a hot key's rows into one task."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def as_lookup(aggregated: DataFrame, key: str) -> DataFrame:
+    """Prepare the result of an aggregate for a join on its own ``key`` to rows that may be skewed.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle, and it would spare this
+    side the shuffle. Passing the key through a function that changes nothing hides how it is partitioned.
+    """
+    return aggregated.withColumn(key, F.least(key, key))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key, as it does in ``groupBy``."""
     aliases = {key: f"_right_{key}" for key in keys}

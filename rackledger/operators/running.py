@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackledger.operators.totals import join_null_safe
+from rackledger.operators.joins import join_null_safe
 from rackledger.sources.workspace import materialize
 
 
-def with_running_counts(frame: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def with_running_counts(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     """For each column in ``counts``, add its sum over the group (``_total``) and over its earlier rows (``_before``).
 
     ``order`` must tell a group's rows apart. The rows are cut into ranges of about equal size, so a hot group

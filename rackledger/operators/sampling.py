@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.functions.text import fingerprint
-from rackledger.operators.totals import join_null_safe
+from rackledger.operators.joins import join_null_safe
 
 _HASH_RANGE = 2**53
 
@@ -27,17 +27,19 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], size: int, seed:
     keys = [*strata, "_content"]
     rows = frame.withColumn("_content", fingerprint(*frame.columns))
     copy = F.col("_copy")
-    drawn_at = F.aggregate(F.sequence(F.lit(0), copy), F.lit(0.0), lambda time, earlier: time + _wait(seed, earlier))
+    all_waits = F.aggregate(F.sequence(F.lit(0), copy), F.lit(0.0), lambda time, earlier: time + _wait(seed, earlier))
     winners = (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*strata).orderBy(drawn_at, "_content", copy)))
+        .withColumn("_time", F.when(copy == 0, _wait(seed, copy)).otherwise(all_waits))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*strata).orderBy("_time", "_content", copy)))
         .where(F.col("_place") <= size)
         .groupBy(*keys)
         .agg(F.count("*").alias("_drawn"))
     )
     sizes = frame.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    sample = join_null_safe(rows, winners, keys).distinct().withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))
+    each_drawn_copy = F.explode(F.sequence(F.lit(1), "_drawn"))
+    sample = join_null_safe(rows, winners, keys).distinct().withColumn("_copy", each_drawn_copy)
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return join_null_safe(sample, sizes, strata).select(*frame.columns, "stratum_rows", weight.alias("weight"))

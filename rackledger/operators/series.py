@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rackledger.functions.dates import month_number
-from rackledger.operators.totals import with_scalars
+from rackledger.operators.joins import with_scalars
 
 
 def earlier_months(keys: Sequence[str], month: str, months: int = 1) -> WindowSpec:

@@ -112,7 +112,10 @@ def build_star_schema(fleet: Fleet, output: OutputFolder) -> DataFrame:
         return dict(zip(tables, for_each(output.spark, lambda name: output.parquet(name, tables[name]), tables)))
 
     def control_sums(tables: Tables) -> DataFrame:
-        return stack(labelled(tables[name].select(F.col(column).alias("amount")), fact=name) for name, column in _CONTROL_COLUMNS.items())
+        return stack(
+            labelled(tables[name].select(F.col(column).alias("amount")), fact=name)
+            for name, column in _CONTROL_COLUMNS.items()
+        )
 
     facts = write(_facts(fleet))
     dimensions = write(_dimensions(facts, materialize(fleet.pools)))

@@ -12,12 +12,12 @@ from rackledger.cleaning.feed import malformed_lines, parse_feed, usable_rows
 from rackledger.cleaning.usage import clean_usage
 from rackledger.fleet import Fleet, usage_for_analysis
 from rackledger.functions.numeric import total
+from rackledger.operators.joins import with_totals
 from rackledger.operators.reshape import stack
-from rackledger.operators.totals import with_totals
 from rackledger.schema import USAGE
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
-from rackledger.sources.workspace import materialize
+from rackledger.sources.workspace import materialize, scratch_scope
 from rackledger.usage.utilization import monthly_summary
 
 
@@ -38,12 +38,14 @@ def _cut_into_increments(lines: DataFrame, increments: int) -> DataFrame:
     return timed.select(*deliveries.columns, increment.alias("increment"))
 
 
+@scratch_scope()
 def merge_deliveries(table: StoredTable, feed: DataFrame, output: OutputFolder, increments: int = 3) -> None:
     """Merge the deliveries that aren't recorded as applied, oldest first, and quarantine their broken lines.
 
     A delivery is recorded after its rows are committed. A stop between the two only repeats a harmless merge.
     """
-    applied = StoredTable(output.path_of("applied_deliveries"), feed.select("delivery_id", "received_at"), "received_at")
+    deliveries = feed.select("delivery_id", "received_at")
+    applied = StoredTable(output.path_of("applied_deliveries"), deliveries, "received_at")
     pending = materialize(_cut_into_increments(feed.join(applied.read(), "delivery_id", "left_anti"), increments))
     due = sorted(row.increment for row in pending.select("increment").distinct().collect())
     if not due:

@@ -13,7 +13,7 @@ from rackledger.operators.reshape import labelled, stack
 from rackledger.schema import BILLING, EVENTS, INVENTORY, SLA, USAGE, Table
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.tables import has_table, writing_cleaned_layer
-from rackledger.sources.workspace import for_each, materialize
+from rackledger.sources.workspace import for_each, materialize, scratch_scope
 
 PUBLISHED = "published"
 
@@ -22,11 +22,12 @@ def _usage_dispositions(typed: DataFrame) -> DataFrame:
     distinct = materialize(count_copies(typed))
     kept = apply_revisions(distinct).withColumn("copies", F.lit(1))
     disposition = F.when(~has_business_key(), "no_key").when(F.col("count") > 1, "duplicate_key").otherwise(PUBLISHED)
-    judged = kept.join(materialize(contested_usage_keys(kept)), list(BUSINESS_KEY), "left")
+    contested = materialize(contested_usage_keys(kept))
+    judged = kept.join(contested, list(BUSINESS_KEY), "left").withColumn("disposition", disposition).drop("count")
 
     repeats = distinct.where(F.col("copies") > 1).withColumn("copies", F.col("copies") - 1)
     removed = stack([repeats, superseded_rows(distinct).withColumn("copies", F.lit(1))])
-    return stack([removed.withColumn("disposition", F.lit("removed")), judged.withColumn("disposition", disposition).drop("count")])
+    return stack([removed.withColumn("disposition", F.lit("removed")), judged])
 
 
 def _billing_dispositions(billing: DataFrame, records: DataFrame) -> DataFrame:
@@ -51,6 +52,7 @@ def _tally(table: Table, written: DataFrame) -> DataFrame:
     return labelled(counts, table_name=table.name)
 
 
+@scratch_scope()
 def publish_layer(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the cleaned layer and its quarantine, and account for every raw row from what was written.
 
@@ -84,4 +86,5 @@ def publish_layer(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
         held_back = dict(zip(judged, for_each(spark, quarantine, judged)))
 
     as_published = {"copies": F.lit(1), "disposition": F.lit(PUBLISHED)}
-    return stack(_tally(table, stack([published[table].withColumns(as_published), held_back[table]])) for table in judged)
+    written = {table: stack([published[table].withColumns(as_published), held_back[table]]) for table in judged}
+    return stack(_tally(table, rows) for table, rows in written.items())

@@ -7,13 +7,17 @@ from rackledger.plans import clean, dashboard, end_to_end, incremental, overview
 from rackledger.schema import BILLING, INVENTORY, TABLES, USAGE
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.tables import as_csv_folder, has_cleaned_layer, read_feed
+from rackledger.sources.workspace import scratch_scope
 
 
-def clean_tables_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def clean_tables_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Clean the five raw files into a CSV layer, and return what each table and rule lost or gained."""
     output = OutputFolder.at(spark, output_dir, "cleaned")
     output.require_apart_from(data_dir)
-    return clean.clean_tables(spark, as_csv_folder(spark, data_dir, TABLES), output.path, strict)
+    with scratch_scope():
+        return clean.clean_tables(spark, as_csv_folder(spark, data_dir, TABLES), output.path, strict)
 
 
 def clean_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,12 +32,18 @@ def business_overview_run(spark: SparkSession, data_dir: str, output_dir: str |
     if not has_cleaned_layer(spark, cleaned_dir):
         fleet, layer = Fleet.open(spark, data_dir), OutputFolder(spark, cleaned_dir)
         layer.require_apart_from(data_dir)
-        tables = {USAGE.name: fleet.clean_usage, BILLING.name: fleet.clean_billing, INVENTORY.name: fleet.typed(INVENTORY)}
+        tables = {
+            USAGE.name: fleet.clean_usage,
+            BILLING.name: fleet.clean_billing,
+            INVENTORY.name: fleet.typed(INVENTORY),
+        }
         clean.write_layer(layer, tables)
     return overview.export_overview(spark, cleaned_dir, output.path_of("reports"))
 
 
-def raw_to_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def raw_to_reports_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Audit, clean and report in one restartable run, and return the control totals."""
     return end_to_end.raw_to_reports(spark, data_dir, OutputFolder.at(spark, output_dir, "reports").path, strict)
 
@@ -43,7 +53,9 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.control_totals(Fleet.open(spark, data_dir))
 
 
-def usage_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 3) -> DataFrame:
+def usage_incremental_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 3
+) -> DataFrame:
     """Merge newly delivered telemetry into the stored cleaned usage table, and return that table."""
     output = OutputFolder.at(spark, output_dir, "usage")
     table = incremental.open_usage_table(output, Fleet.open(spark, data_dir))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.inventory import in_service
 from rackledger.functions.dates import days_spanned
 from rackledger.functions.numeric import at_least_zero, clamp, or_zero, positive, ratio, total
+from rackledger.operators.joins import with_scalars
 from rackledger.operators.running import with_running_counts
-from rackledger.operators.totals import with_scalars
 from rackledger.savings.placement import HOURS_PER_MONTH
 from rackledger.schema import COMMITTED_MODELS
 from rackledger.service.rules import with_rule
@@ -70,7 +70,9 @@ def _action(name: str, monthly: Column, condition: Column, effort: Effort, assum
     return F.when(savings > 0, details)
 
 
-def _options(surplus: DataFrame, migrations: DataFrame, placement: DataFrame, rules: DataFrame, span: DataFrame):
+def _options(
+    surplus: DataFrame, migrations: DataFrame, placement: DataFrame, rules: DataFrame, span: DataFrame
+) -> DataFrame:
     """The running, unguarded, rented pools with their monthly cost and the share of it that each lever saves.
 
     A pool is guarded too if its service is critical in another region, whose load it may have to take over.
@@ -87,6 +89,7 @@ def _options(surplus: DataFrame, migrations: DataFrame, placement: DataFrame, ru
         F.array_join(F.sort_array(F.collect_set(F.when(moves, F.col("target_region")))), ", ").alias("target_regions"),
     )
 
+    hourly_cost = positive("mean_allocated_gpus") * positive("effective_hourly_rate_usd")
     rented = F.col("procurement_model").isin("OnDemand", *COMMITTED_MODELS)
     open_pools = with_scalars(surplus, span).where(
         F.col("verdict").isin("achievable", "committed") & rented & in_service(F.col("last_day"))
@@ -96,7 +99,7 @@ def _options(surplus: DataFrame, migrations: DataFrame, placement: DataFrame, ru
         .join(by_model, "pool_id", "left")
         .join(by_region, "pool_id", "left")
         .where(~F.col("redundant").eqNullSafe(True))
-        .withColumn("monthly_cost_usd", positive("mean_allocated_gpus") * positive("effective_hourly_rate_usd") * HOURS_PER_MONTH)
+        .withColumn("monthly_cost_usd", hourly_cost * HOURS_PER_MONTH)
         .withColumn("surplus_share", or_zero(clamp(ratio("surplus_gpu_hours", "allocated_gpu_hours"), 0.0, 1.0)))
     )
 

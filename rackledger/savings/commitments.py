@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rackledger.cleaning.inventory import in_service
 from rackledger.functions.numeric import at_least_zero, clamp, or_zero, positive, total
+from rackledger.operators.joins import with_scalars
 from rackledger.operators.reshape import fan_out
-from rackledger.operators.totals import with_scalars
 from rackledger.schema import COMMITTED_MODELS
 from rackledger.usage.capacity import HARDWARE, simultaneous_demand
 

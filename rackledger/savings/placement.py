@@ -14,9 +14,9 @@ from rackledger.cleaning.inventory import in_service
 from rackledger.events.scopes import scoped_events, with_open_events
 from rackledger.functions.dates import HOURS_PER_DAY, hour_start
 from rackledger.functions.numeric import at_least_zero, or_zero, positive, total
+from rackledger.operators.joins import with_scalars
 from rackledger.operators.reshape import stack
 from rackledger.operators.running import with_running_counts
-from rackledger.operators.totals import with_scalars
 from rackledger.savings.surplus import GUARDING_EVENTS
 from rackledger.schema import CRITICAL_TIER, STANDBY_ROLES
 from rackledger.service.rules import rule_timeline
@@ -54,7 +54,8 @@ def _workloads(
         .groupBy("pool_id")
         .agg(F.ceil(F.avg("cards")).alias("gpus"))
     )
-    running = with_scalars(pools, span).where(in_service(F.col("last_day"))).withColumn("now", hour_start(F.col("last_hour")))
+    running = with_scalars(pools, span).where(in_service(F.col("last_day")))
+    running = running.withColumn("now", hour_start(F.col("last_hour")))
     guards = scoped_events(events).where(F.col("event_type").isin(*GUARDING_EVENTS))
 
     may_hold_customer_data = ~F.coalesce(F.col("environment").isin("Research", "Development"), F.lit(False))
@@ -83,7 +84,8 @@ def _markets(held: DataFrame, workloads: DataFrame, pools: DataFrame, events: Da
     now = hour_start(F.col("last_hour"))
     shortages = (
         with_scalars(scoped_events(events), span)
-        .where((F.col("event_type") == "Capacity") & F.col("scope.team_id").isNull() & F.col("scope.product_id").isNull())
+        .where(F.col("event_type") == "Capacity")
+        .where(F.col("scope.team_id").isNull() & F.col("scope.product_id").isNull())
         .where(now.between(F.col("start"), F.coalesce("end", now)))
         .select("scope.region", F.lit(True).alias("short"))
         .distinct()
@@ -138,7 +140,8 @@ def place_workloads(
     capacity shortage takes no cards.
     """
     span = materialize(span)
-    held = materialize(usage.groupBy("pool_id", "hour").agg(F.max(positive("allocated_gpu_count")).alias("cards")).dropna())
+    most_cards = F.max(positive("allocated_gpu_count")).alias("cards")
+    held = materialize(usage.groupBy("pool_id", "hour").agg(most_cards).dropna())
     workloads = materialize(_workloads(held, pools, rules, events, span, resident_regions))
     markets = materialize(_markets(held, workloads, pools, events, span))
 

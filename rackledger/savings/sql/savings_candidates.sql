@@ -3,7 +3,8 @@ WITH measured AS (
     SELECT pool_id, max(timestamp_utc) AS last_seen, bool_or(priority_tier = 'P0') AS critical,
         sum(greatest(allocated_gpu_count * (1 - coalesce(min_spare_capacity_pct, 0) / 100) - active_gpu_count, 0))
             AS surplus_gpu_hours
-    FROM judged_usage WHERE timestamp_utc IS NOT NULL AND allocated_gpu_count + active_gpu_count IS NOT NULL GROUP BY ALL
+    FROM judged_usage WHERE timestamp_utc IS NOT NULL AND allocated_gpu_count + active_gpu_count IS NOT NULL
+    GROUP BY ALL
 ), judged AS (
     SELECT pool_id, surplus_gpu_hours,
         (SELECT coalesce(sum(net_cost_usd), 0) FROM ledger_lines l WHERE l.pool_id = measured.pool_id) AS billed_usd,

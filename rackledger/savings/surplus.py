@@ -54,7 +54,8 @@ def price_surplus(surplus: DataFrame, ledger: DataFrame) -> DataFrame:
         or_zero("billed_usd").alias("billed_usd"),
         theoretical.alias("theoretical_usd"),
         "verdict",
-        *(or_zero(F.when(F.col("verdict") == kind, theoretical)).alias(f"{kind}_usd") for kind in ("achievable", "committed")),
+        F.when(F.col("verdict") == "achievable", theoretical).otherwise(0.0).alias("achievable_usd"),
+        F.when(F.col("verdict") == "committed", theoretical).otherwise(0.0).alias("committed_usd"),
     )
 
 

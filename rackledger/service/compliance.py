@@ -58,10 +58,17 @@ def breach_episodes(judged: DataFrame) -> DataFrame:
     hours = (
         judged.where(is_breach())
         .groupBy("pool_id", F.col("hour").alias("first_hour"))
-        .agg(*(F.max(F.when(F.col(f"{metric}_breach"), F.col(value))).alias(metric) for metric, (value, _) in LIMITS.items()))
+        .agg(
+            F.max(F.when(F.col("latency_breach"), F.col("p95_latency_ms"))).alias("latency"),
+            F.max(F.when(F.col("queue_breach"), F.col("queue_time_seconds"))).alias("queue"),
+        )
         .withColumn("last_hour", F.col("first_hour"))
     )
-    figures = [F.count("*").alias("hours"), F.max("latency").alias("max_latency_ms"), F.max("queue").alias("max_queue_seconds")]
+    figures = [
+        F.count("*").alias("hours"),
+        F.max("latency").alias("max_latency_ms"),
+        F.max("queue").alias("max_queue_seconds"),
+    ]
     episodes = merge_spans(hours, ["pool_id"], "first_hour", "last_hour", 1, *figures)
     return episodes.withColumns({end: hour_start(F.col(end)) for end in ("first_hour", "last_hour")})
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.functions.numeric import or_zero
+from rackledger.operators.joins import as_lookup
 from rackledger.operators.reshape import fan_out
 from rackledger.operators.spans import merge_spans
 
@@ -39,7 +40,7 @@ def rule_timeline(rules: DataFrame) -> DataFrame:
     first, so the work for a scope is bounded by the calendar and not by its number of rules.
     """
     since, until, changes = F.col("since"), F.col("until"), F.col("changes")
-    scope = Window.partitionBy(*SCOPE)
+    starts, ends = (F.collect_set(day).over(Window.partitionBy(*SCOPE)) for day in (since, until))
     periods = (
         rules.withColumn("since", F.unix_date("effective_from"))
         .withColumn("until", F.coalesce(F.unix_date("effective_to") + 1, F.lit(_NEVER)))
@@ -47,7 +48,7 @@ def rule_timeline(rules: DataFrame) -> DataFrame:
         .dropna(subset=SCOPE)
         .groupBy(*SCOPE, since, until)
         .agg(F.count("*").alias("rules"), F.min_by(F.struct(*TERMS), "sla_id").alias("rule"))
-        .withColumn("changes", F.sort_array(F.array_union(F.collect_set(since).over(scope), F.collect_set(until).over(scope))))
+        .withColumn("changes", F.sort_array(F.array_union(starts, ends)))
     )
     covered = F.sequence(F.array_position(changes, since), F.array_position(changes, until) - 1)
     stretch = F.col("stretch").cast("int")
@@ -84,7 +85,8 @@ def overlaps_and_gaps(rules: DataFrame) -> DataFrame:
 
 def with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``matching_rules`` and the winning rule's ``TERMS`` to rows that have a ``SCOPE`` and a ``day``."""
-    timeline = rule_timeline(rules).withColumnsRenamed({column: f"rule_{column}" for column in SCOPE})
+    timeline = as_lookup(rule_timeline(rules), "team_id")
+    timeline = timeline.withColumnsRenamed({column: f"rule_{column}" for column in SCOPE})
     same_scope = [F.col(column) == F.col(f"rule_{column}") for column in SCOPE]
     day = F.unix_date("day")
     matched = rows.join(timeline, [*same_scope, day >= F.col("since"), day < F.col("until")], "left")

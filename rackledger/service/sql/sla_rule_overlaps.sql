@@ -7,7 +7,8 @@ WITH usable AS (
         unnest(generate_series(min(effective_from), beyond, INTERVAL 1 DAY))::DATE AS day
     FROM usable GROUP BY scope
 ), judged AS (
-    SELECT d.*, CASE WHEN count(u.scope) > 1 THEN 'overlap' WHEN count(u.scope) = 0 AND day < beyond THEN 'gap' END AS kind
+    SELECT d.*,
+        CASE WHEN count(u.scope) > 1 THEN 'overlap' WHEN count(u.scope) = 0 AND day < beyond THEN 'gap' END AS kind
     FROM days d LEFT JOIN usable u ON u.scope = d.scope AND day BETWEEN effective_from AND coalesce(effective_to, day)
     GROUP BY d.scope, beyond, day
 ), runs AS (

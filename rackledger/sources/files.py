@@ -81,10 +81,23 @@ def create_atomically(spark: SparkSession, folder: str, name: str, text: str) ->
         raise FileExistsError(f"{join(folder, name)} was written by another run")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder below ``parent`` that goes away when the application ends."""
-    folder = join(parent, f"scratch-{uuid.uuid4().hex}")
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of a folder modification times a second apart, ascending with their names."""
     system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    latest = system.getFileStatus(location).getModificationTime()
+    for age, name in enumerate(reversed(list_names(spark, folder))):
+        system.setTimes(_resolve(spark, join(folder, name))[1], latest - 1000 * age, -1)
+
+
+class TemporaryFolder:
+    """A new folder with a random name below ``parent``. It goes away with the application, or when discarded."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"scratch-{uuid.uuid4().hex}")
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,8 +1,10 @@
 """Working space on the cluster's shared storage, where intermediate tables survive a lost executor."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -29,8 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder for files that are needed only until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A new shared folder that lasts until the end of the enclosing ``scratch_scope``, or else of the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made within a block or decorated function. No result may still read from them."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -47,5 +62,5 @@ def materialize(frame: DataFrame) -> DataFrame:
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small tables don't queue behind a large one."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in started]

@@ -7,7 +7,7 @@ from rackledger.cleaning.convert import prepare
 from rackledger.costs.ledger import invoice_totals
 from rackledger.fleet import billing_for_analysis
 from rackledger.functions.parsing import to_month
-from rackledger.operators.totals import join_null_safe
+from rackledger.operators.joins import join_null_safe
 from rackledger.schema import BILLING
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable

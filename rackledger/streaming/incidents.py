@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import prepare
 from rackledger.fleet import for_analysis
 from rackledger.functions.dates import hour_number
-from rackledger.operators.reshape import empty_like, stack
+from rackledger.operators.reshape import stack
 from rackledger.schema import EVENTS
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
@@ -25,7 +25,8 @@ def _incidents(raw_events: DataFrame) -> DataFrame:
     return (
         for_analysis(prepare(raw_events, EVENTS), EVENTS)
         .where(F.col("event_type") == "Incident")
-        .select(F.lit(True).alias("incident"), "event_id", "team_id", "product_id", F.col("start_timestamp_utc").alias("at"))
+        .withColumns({"incident": F.lit(True), "at": F.col("start_timestamp_utc")})
+        .select("incident", "event_id", "team_id", "product_id", "at")
         .dropna(subset=["team_id", "at"])
     )
 
@@ -42,8 +43,11 @@ def _readings(raw_usage: DataFrame) -> DataFrame:
     )
 
 
-def _extremes() -> list:
-    return [F.min("min_availability_pct").alias("min_availability_pct"), F.max("max_latency_ms").alias("max_latency_ms")]
+def _extremes() -> list[Column]:
+    return [
+        F.min("min_availability_pct").alias("min_availability_pct"),
+        F.max("max_latency_ms").alias("max_latency_ms"),
+    ]
 
 
 def _one_per_instant(matches: DataFrame) -> DataFrame:
@@ -63,7 +67,8 @@ def _match(with_incidents: DataFrame, with_readings: DataFrame) -> DataFrame:
     )
     readings = with_readings.where(F.col("pool_id").isNotNull()).drop("event_id").withColumn("hour", hour_number("at"))
     same_product = F.col("hit_product").isNull() | (F.col("hit_product") == F.col("product_id"))
-    return readings.join(incidents, ["team_id", "hour"]).where(same_product & F.col("at").between(F.col("first"), F.col("last")))
+    in_time = F.col("at").between(F.col("first"), F.col("last"))
+    return readings.join(incidents, ["team_id", "hour"]).where(same_product & in_time)
 
 
 def incident_telemetry_job(raw_usage: DataFrame, raw_events: DataFrame, output: OutputFolder) -> StreamJob:
@@ -74,7 +79,7 @@ def incident_telemetry_job(raw_usage: DataFrame, raw_events: DataFrame, output:
     """
     stream = stack([_incidents(raw_events), _readings(raw_usage)])
     arrived = StoredTable(output.path_of("incidents_and_readings"), stream, "at")
-    matches = StoredTable(output.path_of("matches"), _one_per_instant(_match(empty_like(stream), empty_like(stream))), "at")
+    matches = StoredTable(output.path_of("matches"), _one_per_instant(stream), "at")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived.append(batch, batch_id)

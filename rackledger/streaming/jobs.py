@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rackledger.session import configure
 from rackledger.sources import files
 from rackledger.sources.outputs import OutputFolder
+from rackledger.sources.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", self.output.path_of("checkpoint")).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -32,11 +33,16 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply_batch(batch, batch_id)
+
 
 def read_stream(output: OutputFolder, data_dir: str, name: str, schema: str, batches: int) -> DataFrame:
     """Stream a Parquet table's files, taking those that are there now in about ``batches`` batches.
 
-    A folder is watched in place. A table that is a single file is first split into parts below ``output``.
+    A folder is watched in place. A table that is a single file is first split into parts below ``output``,
+    which arrive in the order of its rows.
     """
     spark = configure(output.spark)
     path = files.join(data_dir, f"{name}.parquet")
@@ -45,5 +51,7 @@ def read_stream(output: OutputFolder, data_dir: str, name: str, schema: str, bat
         if not files.exists(spark, files.join(path, "_SUCCESS")):
             part_rows = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
             table.write.option("maxRecordsPerFile", part_rows).parquet(path, mode="overwrite")
+            files.date_in_name_order(spark, path)
     parts = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, math.ceil(parts / batches))).parquet(path)
+    files_per_batch = max(1, math.ceil(parts / batches))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -10,9 +10,9 @@ from rackledger.cleaning.usage import clean_usage, is_revision
 from rackledger.fleet import usage_for_analysis
 from rackledger.functions.dates import hour_number, month_label
 from rackledger.functions.text import fingerprint
+from rackledger.operators.joins import join_null_safe
 from rackledger.operators.reshape import empty_like
 from rackledger.operators.spans import merge_spans
-from rackledger.operators.totals import join_null_safe
 from rackledger.schema import USAGE
 from rackledger.service.compliance import breaches, worst_breaches
 from rackledger.service.rules import judge_usage
@@ -28,6 +28,8 @@ SATURATED_PCT = 90
 SESSION_GAP = timedelta(hours=2)
 MIN_SESSION_READINGS = 3
 
+_READING = ["pool_id", "timestamp_utc"]
+
 
 def typed_usage(raw: DataFrame) -> DataFrame:
     """Raw usage rows as analyses see them, before any cleaning rule."""
@@ -52,8 +54,8 @@ def _first_readings(raw: DataFrame) -> DataFrame:
 
 
 def _add_up_windows(parts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("usage_rows", "active_gpu_hours", "utilization_sum", "utilization_rows")]
-    return parts.groupBy("window_start", "team_id").agg(*sums)
+    figures = ("usage_rows", "active_gpu_hours", "utilization_sum", "utilization_rows")
+    return parts.groupBy("window_start", "team_id").agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def _window_parts(readings: DataFrame) -> DataFrame:
@@ -103,42 +105,49 @@ def sla_alerts_job(raw: DataFrame, pools: DataFrame, rules: DataFrame, output: O
     return StreamJob(output, raw, apply_batch, alerts.read)
 
 
+def _new_or_known(readings: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each pool and instant once, with its ``peak`` and whether it is ``new``."""
+    peaks = readings.groupBy(_READING).agg(F.max("gpu_utilization_pct").alias("peak"))
+    return peaks.join(seen.withColumn("new", F.lit(False)), _READING, "left").fillna(True, "new")
+
+
 def _session_pieces(instants: DataFrame) -> DataFrame:
     """One piece of session per pool and hour, which is shorter than the gap. Only new instants add readings."""
-    return instants.groupBy("pool_id", hour_number("timestamp_utc").alias("hour")).agg(
+    pieces = instants.groupBy("pool_id", hour_number("timestamp_utc").alias("hour")).agg(
         F.min("timestamp_utc").alias("session_start"),
         F.max("timestamp_utc").alias("session_end"),
-        F.count_if(F.col("known").isNull()).alias("readings"),
+        F.count_if("new").alias("readings"),
         F.max("peak").alias("peak_utilization_pct"),
-    ).drop("hour")
+    )
+    return pieces.drop("hour")
+
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    figures = [F.sum("readings").alias("readings"), F.max("peak_utilization_pct").alias("peak_utilization_pct")]
+    return merge_spans(pieces, ["pool_id"], "session_start", "session_end", SESSION_GAP, *figures)
 
 
 def saturation_sessions_job(raw: DataFrame, output: OutputFolder) -> StreamJob:
     """Maintain the stretches in which a pool runs close to full. A late reading may extend one, or join two."""
-    key = ["pool_id", "timestamp_utc"]
     utilization = F.col("gpu_utilization_pct")
-    saturated = typed_usage(raw).where(utilization.between(SATURATED_PCT, 100)).select(*key, utilization).dropna()
-    seen = StoredTable(output.path_of("saturated_instants"), saturated.select(key), "timestamp_utc")
-
-    def mark_known(readings: DataFrame, earlier: DataFrame) -> DataFrame:
-        peaks = readings.groupBy(key).agg(F.max(utilization).alias("peak"))
-        return peaks.join(earlier.withColumn("known", F.lit(True)), key, "left")
-
-    no_sessions = _session_pieces(mark_known(empty_like(saturated), seen.read([])))
+    saturated = typed_usage(raw).where(utilization.between(SATURATED_PCT, 100)).select(*_READING, utilization).dropna()
+    seen = StoredTable(output.path_of("saturated_instants"), saturated.select(_READING), "timestamp_utc")
+    no_sessions = _session_pieces(_new_or_known(empty_like(saturated), seen.read([])))
     sessions = StoredTable(output.path_of("sessions"), no_sessions, "session_end")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         readings = materialize(batch)
-        (earliest,) = readings.agg(month_label(F.min("timestamp_utc") - SESSION_GAP)).first()
-        if earliest is None:
+        (earliest_month,) = readings.agg(month_label(F.min("timestamp_utc") - SESSION_GAP)).first()
+        if earliest_month is None:
             return
-        instants = mark_known(readings, seen.read([month for month in seen.months() if month >= earliest]))
-        within_reach = [month for month in sessions.months() if month >= earliest]
+        within_reach = [month for month in seen.months() if month >= earliest_month]
+        instants = _new_or_known(readings, seen.read(within_reach))
         pieces = sessions.read(within_reach).unionByName(_session_pieces(instants))
-        figures = [F.sum("readings").alias("readings"), F.max("peak_utilization_pct").alias("peak_utilization_pct")]
-        merged = merge_spans(pieces, ["pool_id"], "session_start", "session_end", SESSION_GAP, *figures)
-        sessions.replace(within_reach, merged, batch_id)
-        seen.append(instants.where(F.col("known").isNull()), batch_id)
+        sessions.replace(within_reach, _join_pieces(pieces), batch_id)
+        seen.append(instants.where("new"), batch_id)
+
+    def result() -> DataFrame:
+        # Shorter sessions are stored too, since later readings may lengthen them.
+        return sessions.read().where(F.col("readings") >= MIN_SESSION_READINGS)
 
-    # Shorter sessions are stored too, since later readings may lengthen them.
-    return StreamJob(output, saturated, apply_batch, lambda: sessions.read().where(F.col("readings") >= MIN_SESSION_READINGS))
+    return StreamJob(output, saturated, apply_batch, result)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.dates import HOURS_PER_DAY, day_of_hour
 from rackledger.functions.numeric import at_least_zero, or_zero, positive, total
+from rackledger.operators.joins import with_scalars
 from rackledger.operators.reshape import fan_out, stack
-from rackledger.operators.totals import with_scalars
 
 HOURS_PER_YEAR = HOURS_PER_DAY * 365
 LARGE_POOL_GPUS = 24

@@ -5,6 +5,7 @@ WITH parts AS (
     SELECT hour_start::DATE AS day, region, gpu_model, hour(hour_start)::INT AS hour, round(sum(demand), 6) AS gpus
     FROM hourly_demand GROUP BY ALL
 )
-SELECT day, region, gpu_model, count(pool_id) AS pools_in_service, sum(greatest(gpu_count, 0))::BIGINT AS installed_gpus,
+SELECT day, region, gpu_model, count(pool_id) AS pools_in_service,
+    sum(greatest(gpu_count, 0))::BIGINT AS installed_gpus,
     max(gpus) AS peak_active_gpus, first(hour ORDER BY gpus DESC NULLS LAST, hour) AS peak_hour
 FROM parts GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: usage_facts
 WITH metrics AS (
     SELECT workload_type,
-        ['gpu_utilization_pct', 'memory_utilization_pct', 'p95_latency_ms', 'queue_time_seconds', 'availability_pct'] AS n,
+        ['gpu_utilization_pct', 'memory_utilization_pct', 'p95_latency_ms', 'queue_time_seconds', 'availability_pct']
+            AS n,
         [gpu_utilization_pct, memory_utilization_pct, p95_latency_ms, queue_time_seconds, availability_pct] AS v,
         unnest(range(1, 5)) AS a
     FROM usage_facts

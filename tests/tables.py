@@ -11,14 +11,19 @@ import pyarrow.parquet as pq
 from rackledger.schema import BILLING, FEED_NAME, TABLES, USAGE, Kind
 
 FEED = pa.schema(
-    {"line_id": pa.int64(), "delivery_id": pa.int64(), "received_at": pa.timestamp("us", "UTC"), "line_text": pa.string()}
+    {
+        "line_id": pa.int64(),
+        "delivery_id": pa.int64(),
+        "received_at": pa.timestamp("us", "UTC"),
+        "line_text": pa.string(),
+    }
 )
 START = datetime(2024, 1, 1)
 
 _serial = count(1)
 
 _ODD_VALUES = {
-    Kind.ID: ["", " ", "\t", " x_1　", "x 1"],
+    Kind.ID: ["", " ", "\t", " x_1\u3000", "x 1"],
     Kind.TEXT: ["", " ", 'a,"b"\nc'],
     Kind.INTEGER: ["", " ", "0", "-3", "8.0", " 1e1 ", "2.5", "1_0"],
     Kind.NUMBER: ["", " ", "0", "-0.0", "-2.5", "+.5", "1e2", "NaN", "12d", "1e999"],
@@ -129,7 +134,8 @@ def text_table(rows: list[dict], columns: list[str]) -> pa.Table:
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     for table in TABLES:
-        pq.write_table(text_table(rows.get(table.name, []), table.columns), folder / f"{table.name}.parquet")
+        texts = text_table(rows.get(table.name, []), table.columns)
+        pq.write_table(texts, folder / f"{table.name}.parquet", row_group_size=2000)
     pq.write_table(pa.Table.from_pylist(rows.get(FEED_NAME, []), FEED), folder / f"{FEED_NAME}.parquet")
     return str(folder)
 

@@ -15,7 +15,11 @@ def surviving_ids(spark, folder_of, rows) -> list[str]:
 
 def test_rows_with_equal_typed_values_collapse_but_differently_spelt_ids_do_not(spark, folder_of):
     row = usage_row(usage_record_id="A")
-    rewritten = row | {"allocated_gpu_count": "8.0", "timestamp_utc": "2024-01-01T09:00:00+09:00", "queue_time_seconds": ""}
+    rewritten = row | {
+        "timestamp_utc": "2024-01-01T09:00:00+09:00",
+        "allocated_gpu_count": "8.0",
+        "queue_time_seconds": "",
+    }
 
     assert surviving_ids(spark, folder_of, [row, row, rewritten, row | {"usage_record_id": "a"}]) == ["A", "a"]
 
@@ -28,7 +32,7 @@ def test_revisions_replace_originals_and_everything_else_stays(spark, folder_of)
         at(3): ["alone-R"],
         None: ["undated", "undated-R"],
     }
-    rows = [usage_row(usage_record_id=id_, timestamp_utc=instant) for instant, ids in ids_by_instant.items() for id_ in ids]
+    rows = [usage_row(usage_record_id=id_, timestamp_utc=time) for time, ids in ids_by_instant.items() for id_ in ids]
     rows.append(usage_row(usage_record_id="replaced-despite-spelling", resource_pool_id=" pool_1"))
 
     expected = sorted(row["usage_record_id"] for row in rows if "replaced" not in row["usage_record_id"])
@@ -128,8 +132,8 @@ def test_delivered_lines_are_split_strictly_and_broken_ones_quarantined(spark, f
     rest = "," * 15
     expected = {
         None: ("blank", None),
-        "﻿  ": ("blank", None),
-        f'﻿"usage_record_id"{rest}': ("header", None),
+        "\ufeff  ": ("blank", None),
+        f'\ufeff"usage_record_id"{rest}': ("header", None),
         f" a {rest}": ("ok", " a "),
         f'"a,""b"""{rest}': ("ok", 'a,"b"'),
         f'""{rest}': ("ok", None),
@@ -146,4 +150,5 @@ def test_delivered_lines_are_split_strictly_and_broken_ones_quarantined(spark, f
 
     assert [row[1:] for row in tuples_of(parsed, "line_id", "status", "usage_record_id")] == list(expected.values())
     quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "malformed_lines.parquet"))
-    assert tuples_of(quarantined, "line_text") == sorted((line,) for line in expected if expected[line][0] == "malformed")
+    malformed = [(line,) for line, (status, _) in expected.items() if status == "malformed"]
+    assert tuples_of(quarantined, "line_text") == sorted(malformed)

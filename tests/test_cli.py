@@ -24,7 +24,9 @@ def test_run_passes_parameters_and_saves_the_result(spark, folder_of, tmp_path):
     assert tuples_of(read_csv_by_header(spark, saved), "term", "occurrences") == [("a.b", "2")]
 
 
-@pytest.mark.parametrize(("view", "options", "team"), [("ledger", [], "TEAM-X"), ("cloud_billing", ["--raw"], "team_x")])
+@pytest.mark.parametrize(
+    ("view", "options", "team"), [("ledger", [], "TEAM-X"), ("cloud_billing", ["--raw"], "team_x")]
+)
 def test_sql_sees_cleaned_or_raw_views(spark, folder_of, capsys, view, options, team):
     folder = folder_of(cloud_billing=[billing_row(team_id="team_x")])
 

@@ -70,7 +70,8 @@ def test_a_new_customer_is_carried_forward_as_a_level(forecast):
 def test_steady_growth_goes_on_and_an_event_elsewhere_does_not_count(forecast):
     july = forecast["GROWTH", 1]
 
-    assert july["forecast_gpu_hours"] == pytest.approx(sum(map(GPUS_BY_TEAM["GROWTH"], range(DAYS, DAYS + JULY))), rel=0.05)
+    true_july = sum(map(GPUS_BY_TEAM["GROWTH"], range(DAYS, DAYS + JULY)))
+    assert july["forecast_gpu_hours"] == pytest.approx(true_july, rel=0.05)
     assert july["lasting_changes"] == 0
 
 

@@ -26,12 +26,14 @@ def unreadable(*texts) -> dict:
 
 CASES = {
     parsing.to_number: {"8": 8.0, " -2.5 ": -2.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0, "1e-2": 0.01}
-    | unreadable("NaN", "inf", "12d", "3f", "1_000", "1,5", "0x1p3", "1e999", "9" * 400, ".", "1.2.3", "1\n", "\t1", "１"),
+    | unreadable("NaN", "inf", "1e999", "9" * 400)
+    | unreadable("12d", "3f", "1_000", "1,5", "0x1p3", ".", "1.2.3", "1\n", "\t1", "１"),
     parsing.to_integer: {"8": 8, "8.0": 8, " -3 ": -3, "1e3": 1000, "9" * 15: 10**15 - 1, "007": 7}
     | unreadable("8.5", "1e15", "-1e15", "1e999", "8 cards", "NaN"),
     parsing.to_day: {"2024-02-29": date(2024, 2, 29), " 2023-01-31 ": date(2023, 1, 31), "9999-12-31": date.max}
     | unreadable("2023-02-29", "2023-05", "2023-5-1", "2023-05-01T00:00:00", "0000-01-01", "2023-05-01\n"),
-    parsing.to_month: {"2023-12": date(2023, 12, 1)} | unreadable("2023-13", "2023-00", " 2023-01", "2023-1", "2023-01-01"),
+    parsing.to_month: {"2023-12": date(2023, 12, 1)}
+    | unreadable("2023-13", "2023-00", " 2023-01", "2023-1", "2023-01-01"),
     parsing.to_instant: {
         "2023-03-01T05:00:00Z": datetime(2023, 3, 1, 5),
         " 2023-03-01 05:00:00 ": datetime(2023, 3, 1, 5),
@@ -48,9 +50,9 @@ CASES = {
         "2023-03-01T05:00:00 UTC",
         "17/08/2023 09:00",
     ),
-    parsing.to_boolean: {"true": True, "\tFALSE　": False} | unreadable("1", "yes", "t"),
-    normalize_id: {" pool_01 ": "POOL-01", " team-i\t": "TEAM-I", "a b　": "A B", "é_1": "É-1"}
-    | unreadable("\t　"),
+    parsing.to_boolean: {"true": True, "\tFALSE\u3000": False} | unreadable("1", "yes", "t"),
+    normalize_id: {" pool_01 ": "POOL-01", "\u00a0team-i\t": "TEAM-I", "a b\u3000": "A B", "é_1": "É-1"}
+    | unreadable("\t\u3000"),
     audit_id: {" pool_01 ": "POOL-01", "pool-01\t": "POOL-01\t"} | unreadable(),
     is_blank: {None: True, "": True, "  ": True, "\t": False, "None": False},
 }

@@ -13,8 +13,10 @@ TEST_PERIOD = "hour_start::DATE > (SELECT max(hour_start)::DATE FROM result) - 5
 LAST_HOUR = "2024-02-29T23:00:00Z"
 
 
-def report(spark, folder, name: str, figure: str) -> dict[str, float]:
-    return {row["method"]: float(row[figure]) for row in rows_of(read_csv_by_header(spark, str(folder / f"{name}.csv")))}
+def report(spark, folder, name: str, figure: str) -> tuple[float, float]:
+    rows = rows_of(read_csv_by_header(spark, str(folder / f"{name}.csv")))
+    figures = {row["method"]: float(row[figure]) for row in rows}
+    return figures["model"], figures["baseline"]
 
 
 def roc_auc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -51,12 +53,12 @@ def test_demand_model_beats_the_pools_mean_without_seeing_the_last_day(spark, da
         WHERE {TEST_PERIOD} AND (pool_id, hour_start - INTERVAL 1 DAY) IN (SELECT (pool_id, hour_start) FROM result)
     """
     found = predictions.toArrow().to_pandas()
-    model, baseline = ((found[column] - found.actual_gpus).abs().mean() for column in ("predicted_gpus", "baseline_gpus"))
+    model, baseline = ((found[name] - found.actual_gpus).abs().mean() for name in ("predicted_gpus", "baseline_gpus"))
     blind = queries.hourly_demand_model(spark, changed_from("2024-02-29T00:00:00Z", active_gpu_count="77"))
 
     assert_same_rows(predictions.drop("predicted_gpus"), sql_result("hourly_demand", data_dir, expected))
     assert found.predicted_gpus.between(0, 1000).all() and model <= 0.75 * baseline
-    assert report(spark, tmp_path, "demand_model_errors", "mae") == pytest.approx({"model": model, "baseline": baseline})
+    assert report(spark, tmp_path, "demand_model_errors", "mae") == pytest.approx((model, baseline))
     assert_same_rows(blind.drop("actual_gpus"), predictions.drop("actual_gpus"))
 
 
@@ -75,7 +77,7 @@ def test_latency_model_beats_the_mean_without_seeing_test_latencies(spark, data_
 
     assert_same_rows(predictions.drop("predicted_ms"), sql_result("usage_facts", data_dir, expected))
     assert found.predicted_ms.between(0, 100_000).all() and model <= 0.65 * baseline
-    assert report(spark, tmp_path, "latency_model_errors", "mae") == pytest.approx({"model": model, "baseline": baseline})
+    assert report(spark, tmp_path, "latency_model_errors", "mae") == pytest.approx((model, baseline))
     assert_same_rows(blind.drop("actual_ms"), predictions.drop("actual_ms"))
 
 
@@ -96,7 +98,7 @@ def test_breach_risk_beats_the_previous_hour_without_seeing_its_own(spark, data_
 
     assert_same_rows(predictions.drop("risk"), sql_result("judged_usage", data_dir, expected))
     assert found.risk.between(0, 1).all() and model >= 0.85 and model > baseline
-    assert report(spark, tmp_path, "breach_risk_scores", "roc_auc") == pytest.approx({"model": model, "baseline": baseline})
+    assert report(spark, tmp_path, "breach_risk_scores", "roc_auc") == pytest.approx((model, baseline))
     assert_same_rows(blind.drop("breached"), predictions.drop("breached"))
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from rackledger.errors import ReconciliationError
 from rackledger.operators.components import connected_components
+from rackledger.operators.joins import with_totals
 from rackledger.operators.reconcile import reconcile
 from rackledger.operators.reshape import literal_rows
 from rackledger.operators.running import exact_quantile, with_running_counts
 from rackledger.operators.sampling import stratified_sample
 from rackledger.operators.series import fit_line, project
 from rackledger.operators.spans import merge_spans
-from rackledger.operators.totals import with_totals
 from tests.support import rows_of, session_settings, tuples_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

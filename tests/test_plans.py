@@ -57,7 +57,9 @@ class TestCleaningJob:
             ("team_ids_inferred_from_inventory", "pipeline", 1),
         ]
         assert sorted(row["usage_record_id"] for row in written("resource_usage")) == ["A", "B-R"]
-        assert written("team_sla") == [{"sla_id": "rule_1", "interruptible_allowed": "false", "sla_id_normalized": "RULE-1"}]
+        assert written("team_sla") == [
+            {"sla_id": "rule_1", "interruptible_allowed": "false", "sla_id_normalized": "RULE-1"}
+        ]
         assert written("resource_inventory")[0]["rack"] == " r 7 "
         assert written("business_events")[0]["event_description"] == 'two\nlines, "quoted"'
         assert files_below(csv_dir) == inputs
@@ -97,7 +99,7 @@ def test_the_published_layer_is_valid_and_serves_analyses(spark, small_dir, tmp_
         Fleet.open(spark, str(tmp_path)).raw(USAGE)
 
 
-def test_a_stopped_run_resumes_without_redoing_stages_or_trusting_half_an_output(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_redoes_no_finished_stage_and_trusts_no_half_output(spark, small_dir, tmp_path, monkeypatch):
     write_csv = outputs.write_csv
 
     def stop_at_billing(frame, path):

@@ -24,7 +24,8 @@ def test_moves_save_as_much_as_the_best_of_all_assignments(spark):
         for region in "abcd"
     ]
     pools = [
-        {"pool_id": f"{model}-{number}", "region": chance.choice("abcd"), "gpu_model": model, "gpus": chance.randint(1, 4)}
+        {"pool_id": f"{model}-{number}", "gpu_model": model}
+        | {"region": chance.choice("abcd"), "gpus": chance.randint(1, 4)}
         for model in models
         for number in range(4)
     ]

@@ -60,7 +60,7 @@ def test_typed_values_survive_a_csv_file(spark, rough_dir, tmp_path):
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
 def test_a_file_with_byte_order_mark_and_windows_line_ends_is_read(spark, tmp_path, whole_file_bytes):
     path = tmp_path / "export.csv"
-    path.write_bytes('﻿a,b\r\n1,"x,y"\r\n,z\r\n'.encode())
+    path.write_bytes('\ufeffa,b\r\n1,"x,y"\r\n,z\r\n'.encode())
 
     assert read_csv_by_header(spark, str(path)).columns == ["a", "b"]
     assert tuples_of(read_csv(spark, str(path), "a string, b string", whole_file_bytes)) == [("1", "x,y"), (None, "z")]

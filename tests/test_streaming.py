@@ -56,7 +56,8 @@ def test_a_batch_replayed_after_its_first_commit_counts_once(spark, troubled_dir
     assert not resumed.isEmpty()
     assert_same_rows(resumed, sql_result(name, troubled_dir))
     if name == "stream_feed_health":
-        assert StoredTable(str(tmp_path / "quarantine"), read_feed(spark, troubled_dir), "received_at").read().count() == 3
+        quarantine = StoredTable(str(tmp_path / "quarantine"), read_feed(spark, troubled_dir), "received_at")
+        assert quarantine.read().count() == 3
 
 
 class Inbox:
@@ -95,5 +96,6 @@ def test_an_incident_finds_telemetry_that_came_before_it_and_after_it(spark, tmp
     assert matches() == []
     inbox.deliver(EVENTS, event_row(team_id="team_a", start_timestamp_utc=at(days=31)))
     assert matches() == [(1, 100.0)]
-    inbox.deliver(USAGE, usage_row(timestamp_utc=at(24, days=31), p95_latency_ms=900), usage_row(timestamp_utc=at(25, days=31)))
+    last_to_count = usage_row(timestamp_utc=at(24, days=31), p95_latency_ms=900)
+    inbox.deliver(USAGE, last_to_count, usage_row(timestamp_utc=at(25, days=31)))
     assert matches() == [(2, 900.0)]
