@@ -13,6 +13,7 @@ from rackledger.operators.joins import with_scalars
 from rackledger.operators.reshape import fan_out, stack
 from rackledger.operators.series import array_sum, dense_series, fit_line, period_range, prediction_error, project
 from rackledger.schema import COMMITTED_MODELS
+from rackledger.sources.workspace import materialize
 from rackledger.usage.capacity import simultaneous_demand
 
 HORIZONS = (1, 2, 3, 4, 5, 6)
@@ -44,8 +45,8 @@ def _projected(line: str) -> Column:
 
 def team_cost_history(ledger: DataFrame) -> DataFrame:
     """Each team's ``cost_usd`` by usage month, over all the months that the ledger covers."""
-    costs = monthly_cost(ledger, "team_id").withColumn("period", month_number("usage_month")).dropna(subset="period")
-    return dense_series(costs.dropna(subset="team_id"), ["team_id"], ["cost_usd"], period_range(costs))
+    costs = materialize(monthly_cost(ledger, "team_id").withColumn("period", month_number("usage_month")))
+    return dense_series(costs.dropna(), ["team_id"], ["cost_usd"], period_range(costs))
 
 
 def cost_scenarios(history: DataFrame, growth: Mapping[str, float] = MONTHLY_GROWTH) -> DataFrame:

@@ -23,13 +23,13 @@ LARGE_CLUSTER = {
 
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory) -> str:
-    """One pool hour holds a third of the usage, and its pool a third of the bills."""
+    """One pool hour holds a third of the usage, also once cleaned, and its pool a third of the bills."""
     chance = random.Random(4)
     owners = [{"resource_pool_id": f"POOL-{number}", "team_id": f"TEAM-{number}"} for number in range(400)]
     usage, lines = [], []
     for number in range(12_000):
         owner, hour = (owners[0], 0) if number % 3 == 0 else (chance.choice(owners), number)
-        record = f"OBS-{chance.random()}{'-R' * (number % 2)}"
+        record = f"OBS-{chance.random()}{'-R' * (number % 20 > 0)}"
         usage.append(usage_row(**owner, usage_record_id=record, timestamp_utc=at(hour), p95_latency_ms=chance.random()))
         lines.append(billing_row(resource_pool_id=owner["resource_pool_id"], team_id="", net_cost_usd=chance.random()))
     return write_tables(
