@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import add_normalized_ids, normalized
-from rackledger.operators.joins import as_lookup
 from rackledger.schema import REVISION_SUFFIX, USAGE, Kind
-from rackledger.sources.workspace import materialize
+from rackledger.sources.workspace import for_each, materialize
 
 # What a usage row is an observation of.
 BUSINESS_KEY = ("timestamp_utc", "resource_pool_id_normalized")
@@ -28,25 +27,21 @@ def has_business_key() -> Column:
 
 
 def revised_keys(typed: DataFrame) -> DataFrame:
-    """The business keys that have a revision."""
-    return as_lookup(typed.where(is_revision()).select(*BUSINESS_KEY).distinct(), "timestamp_utc")
+    """The business keys that have a revision. They are computed now, so that Spark joins them by their real size."""
+    return materialize(typed.where(is_revision()).select(*BUSINESS_KEY).distinct())
 
 
-def _by_revision(rows: DataFrame, revised: DataFrame, superseded: bool) -> DataFrame:
-    # Spark would push an anti join below the parsing of the key, and so parse every key twice.
-    marked = rows.join(revised.withColumn("revised", F.lit(True)), list(BUSINESS_KEY), "left")
-    is_superseded = F.col("revised").isNotNull() & ~is_revision()
-    return marked.where(is_superseded if superseded else ~is_superseded).select(rows.columns)
+def mark_superseded(typed: DataFrame, revised: DataFrame) -> DataFrame:
+    """Add ``superseded``: whether a row is an original of a ``revised`` key. A row without a whole key never is."""
+    # Unlike an anti join, this isn't pushed below the parsing of the key, where every key would be parsed twice.
+    marked = typed.join(revised.withColumn("revised", F.lit(True)), list(BUSINESS_KEY), "left")
+    return marked.select(*typed.columns, (F.col("revised").isNotNull() & ~is_revision()).alias("superseded"))
 
 
-def apply_revisions(typed: DataFrame) -> DataFrame:
-    """Drop the originals of each business key that has a revision. Rows without a whole key all stay."""
-    return _by_revision(typed, revised_keys(typed), superseded=False)
-
-
-def superseded_rows(typed: DataFrame) -> DataFrame:
-    """The rows that ``apply_revisions`` drops."""
-    return _by_revision(typed, revised_keys(typed), superseded=True)
+def apply_revisions(typed: DataFrame, revised: DataFrame | None = None) -> DataFrame:
+    """Drop the originals of each business key that has a revision among these rows, or else is in ``revised``."""
+    marked = mark_superseded(typed, revised_keys(typed) if revised is None else revised)
+    return marked.where(~F.col("superseded")).drop("superseded")
 
 
 def _split_off_suspects(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,6 +85,6 @@ def clean_usage(typed: DataFrame) -> DataFrame:
     The rules commute, and this order shuffles a row at most once: where the revised keys are too many to
     broadcast, the repeats collapse within the partitions of the join.
     """
-    revised = revised_keys(typed)
-    single, suspects = (_by_revision(rows, revised, superseded=False) for rows in _split_off_suspects(typed))
-    return single.unionByName(drop_exact_repeats(suspects))
+    preparations = [revised_keys, _split_off_suspects]
+    revised, (single, suspects) = for_each(typed.sparkSession, lambda prepare: prepare(typed), preparations)
+    return apply_revisions(single, revised).unionByName(drop_exact_repeats(apply_revisions(suspects, revised)))

@@ -3,6 +3,7 @@
 A plain trend reads a late campaign as growth, and reads a new customer as growth that goes on for ever. Here
 each team, product and region is a daily series. Days under a one-off event are left out of the fit. A lasting
 event starts a new level, the slope is measured only within levels, and the forecast starts from the last one.
+The slope counts only as far as it stands out from the series' scatter.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,8 @@ ONE_OFF_EVENTS = ("Incident", "Campaign")
 LASTING_EVENTS = ("Customer", "Launch", "Pricing")
 # A change this close to the end of history hasn't shown its new level over a whole week yet.
 SETTLING_DAYS = 7
-# Many short levels say little about a slope, so it is pulled towards 0 as if by this many level days.
-LEVEL_PRIOR_DAYS = 90
+# Pools come and go for weeks or months, so this many days of a series are worth one independent observation.
+DAYS_PER_OBSERVATION = 90
 
 _FIGURES = ("cost_usd", "gpu_hours")
 
@@ -69,30 +70,45 @@ def _history(facts: DataFrame, event_days: DataFrame) -> DataFrame:
     )
 
 
+def _shrunk_slope(x: Column, y: Column) -> Column:
+    """Aggregate over centred values: the least-squares slope, less the part of it that chance could explain."""
+    slope = F.try_divide(F.sum(x * y), F.sum(x * x))
+    explained = slope * F.sum(x * y)
+    by_chance = DAYS_PER_OBSERVATION * F.try_divide(F.sum(y * y) - explained, F.count(x))
+    return slope * at_least_zero(1 - F.try_divide(by_chance, explained))
+
+
+def _line(x: Column, y: Column, slope: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"), or_zero(slope).alias("slope"))
+
+
 def _lines(history: DataFrame) -> DataFrame:
     """Per series and figure: the adjusted and the plain line, each as a point and a slope."""
     x, ordinary = F.col("x"), ~F.col("one_off")
     level = Window.partitionBy(*PLACE, "level")
-    centred = history.withColumns(
-        {f"level_{name}": F.avg(F.when(ordinary, F.col(name))).over(level) for name in ("x", *_FIGURES)}
-    )
-    offset = F.when(ordinary, x - F.col("level_x"))
+    means = {f"level_{name}": F.avg(F.when(ordinary, F.col(name))).over(level) for name in ("x", *_FIGURES)}
 
-    def line(at: Column, value: Column, slope: Column) -> Column:
-        return F.struct(at.alias("x"), value.alias("y"), or_zero(slope).alias("slope"))
+    def centred(name: str) -> Column:
+        return F.when(ordinary, F.col(name) - F.col(f"level_{name}"))
 
     def last_level(name: str) -> Column:
         return F.max_by(f"level_{name}", F.when(ordinary, x))
 
     def adjusted(figure: str) -> Column:
-        moment = F.sum(offset * (F.col(figure) - F.col(f"level_{figure}")))
-        return line(last_level("x"), last_level(figure), moment / (F.sum(offset * offset) + LEVEL_PRIOR_DAYS**3 / 12))
-
-    return centred.groupBy(*PLACE, "last_day").agg(
-        *(adjusted(figure).alias(f"adjusted_{figure}") for figure in _FIGURES),
-        *(line(F.avg(x), F.avg(figure), F.regr_slope(figure, x)).alias(f"plain_{figure}") for figure in _FIGURES),
-        F.count_if("one_off").alias("excluded_days"),
-        F.max("level").alias("lasting_changes"),
+        return _line(last_level("x"), last_level(figure), _shrunk_slope(centred("x"), centred(figure)))
+
+    def plain(figure: str) -> Column:
+        return _line(F.avg(x), F.avg(figure), F.regr_slope(figure, x))
+
+    return (
+        history.withColumns(means)
+        .groupBy(*PLACE, "last_day")
+        .agg(
+            *(adjusted(figure).alias(f"adjusted_{figure}") for figure in _FIGURES),
+            *(plain(figure).alias(f"plain_{figure}") for figure in _FIGURES),
+            F.count_if("one_off").alias("excluded_days"),
+            F.max("level").alias("lasting_changes"),
+        )
     )
 
 

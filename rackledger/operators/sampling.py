@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.text import fingerprint
 from rackledger.operators.joins import join_null_safe
+from rackledger.sources.workspace import materialize
 
 _HASH_RANGE = 2**53
 
@@ -28,7 +29,7 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], size: int, seed:
     rows = frame.withColumn("_content", fingerprint(*frame.columns))
     copy = F.col("_copy")
     all_waits = F.aggregate(F.sequence(F.lit(0), copy), F.lit(0.0), lambda time, earlier: time + _wait(seed, earlier))
-    winners = (
+    winners = materialize(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.inventory import POOL
-from rackledger.cleaning.usage import BUSINESS_KEY, apply_revisions, count_copies, has_business_key, superseded_rows
+from rackledger.cleaning.usage import BUSINESS_KEY, count_copies, has_business_key, mark_superseded, revised_keys
 from rackledger.cleaning.validation import contested_usage_keys, find_violations, review
 from rackledger.fleet import Fleet
 from rackledger.functions.dates import month_label
@@ -19,15 +19,21 @@ PUBLISHED = "published"
 
 
 def _usage_dispositions(typed: DataFrame) -> DataFrame:
-    distinct = materialize(count_copies(typed))
-    kept = apply_revisions(distinct).withColumn("copies", F.lit(1))
-    disposition = F.when(~has_business_key(), "no_key").when(F.col("count") > 1, "duplicate_key").otherwise(PUBLISHED)
-    contested = materialize(contested_usage_keys(kept))
-    judged = kept.join(contested, list(BUSINESS_KEY), "left").withColumn("disposition", disposition).drop("count")
-
-    repeats = distinct.where(F.col("copies") > 1).withColumn("copies", F.col("copies") - 1)
-    removed = stack([repeats, superseded_rows(distinct).withColumn("copies", F.lit(1))])
-    return stack([removed.withColumn("disposition", F.lit("removed")), judged])
+    distinct = materialize(mark_superseded(count_copies(typed), revised_keys(typed)))
+    contested = materialize(contested_usage_keys(distinct.where(~F.col("superseded"))))
+    disposition = (
+        F.when(F.col("superseded"), "removed")
+        .when(~has_business_key(), "no_key")
+        .when(F.col("count") > 1, "duplicate_key")
+        .otherwise(PUBLISHED)
+    )
+    first_copies = distinct.join(contested, list(BUSINESS_KEY), "left").withColumns(
+        {"copies": F.lit(1), "disposition": disposition}
+    )
+    further_copies = distinct.where(F.col("copies") > 1).withColumns(
+        {"copies": F.col("copies") - 1, "disposition": F.lit("removed")}
+    )
+    return stack([first_copies, further_copies]).select(*typed.columns, "copies", "disposition")
 
 
 def _billing_dispositions(billing: DataFrame, records: DataFrame) -> DataFrame:

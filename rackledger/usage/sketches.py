@@ -7,22 +7,27 @@ SKETCHED_METRICS = ("gpu_utilization_pct", "p95_latency_ms", "queue_time_seconds
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 TRAILING_DAYS = 30
 
-# A quantile's rank is off by at most 1 / accuracy of the values.
-_QUANTILE_ACCURACY = 500
+# With a KLL sketch of this size, a quantile's rank is off by under 0.3% of the values 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 1024
 # 2 ** 14 buckets give distinct counts a standard error of 0.8%.
 _LOG2_BUCKETS = 14
 
 
 def metric_quantiles(usage: DataFrame) -> DataFrame:
-    """Median and tails of each metric per team: by month, and as month 'all' over the whole history."""
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Median and tails of each metric per team: by month and, from the merged monthly sketches, as month 'all'."""
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
     return (
-        usage.where(F.col("timestamp_utc").isNotNull())
-        .unpivot(["team_id", "usage_month"], SKETCHED_METRICS, "metric", "value")
-        .dropna(subset="value")
+        usage.groupBy("team_id", "usage_month")
+        .agg(*(F.kll_sketch_agg_double(metric, _QUANTILE_SKETCH_SIZE).alias(metric) for metric in SKETCHED_METRICS))
+        .dropna(subset="usage_month")
+        .unpivot(["team_id", "usage_month"], SKETCHED_METRICS, "metric", "sketch")
+        .where(F.kll_sketch_get_n_double("sketch") > 0)
         .withColumn("usage_month", F.explode(F.array("usage_month", F.lit("all"))))
         .groupBy("team_id", "usage_month", "metric")
-        .agg(F.count("*").alias("value_count"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .withColumns({name: estimates[index] for index, name in enumerate(QUANTILES)})
+        .drop("sketch")
     )
 
 

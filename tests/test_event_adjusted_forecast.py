@@ -1,9 +1,14 @@
 """The forecast on histories whose true future is known."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from rackledger import Fleet
+from rackledger.forecast.adjusted import event_adjusted
 from rackledger.forecast.queries import event_adjusted_forecast
-from tests.support import rows_of
+from tests.support import rows_of, sql_result, tuples_of
 from tests.tables import at, billing_row, event_row, on, pool_row, usage_row, write_tables
 
 # 1 January to 30 June. The first forecast is for July.
@@ -71,7 +76,7 @@ def test_steady_growth_goes_on_and_an_event_elsewhere_does_not_count(forecast):
     july = forecast["GROWTH", 1]
 
     true_july = sum(map(GPUS_BY_TEAM["GROWTH"], range(DAYS, DAYS + JULY)))
-    assert july["forecast_gpu_hours"] == pytest.approx(true_july, rel=0.05)
+    assert july["forecast_gpu_hours"] == pytest.approx(true_july)
     assert july["lasting_changes"] == 0
 
 
@@ -79,3 +84,18 @@ def test_steady_growth_goes_on_and_an_event_elsewhere_does_not_count(forecast):
 def test_an_event_that_leaves_too_little_history_changes_nothing(forecast, team):
     assert forecast[team, 1]["forecast_gpu_hours"] == pytest.approx(10 * JULY)
     assert forecast[team, 1]["lasting_changes"] == 0
+
+
+def test_on_held_out_months_it_errs_less_than_the_plain_trend(spark, data_dir):
+    fleet = Fleet.open(spark, data_dir)
+    first_half = fleet.usage_span.withColumn("last_day", F.last_day(F.add_months("last_day", -6)))
+    actual = Counter()
+    for *team_month, cost in tuples_of(sql_result("usage_month_cost", data_dir), "team_id", "usage_month", "cost_usd"):
+        actual[tuple(team_month)] += cost
+
+    forecasts = rows_of(event_adjusted(fleet.ledger, fleet.usage, fleet.pools, fleet.events, first_half))
+
+    def error(column: str) -> float:
+        return sum(abs(row[column] - actual[row["team_id"], row["forecast_month"]]) for row in forecasts)
+
+    assert error("forecast_cost_usd") < error("unadjusted_cost_usd")
