@@ -1,4 +1,4 @@
-"""Cost set against telemetry: cost per unit of work, the causes of its change, idle cost and billed hours.
+"""Cost set against telemetry: cost per unit of work, the causes of its change, idle cost and checks of the bill.
 
 Both sides are reduced to one row per pool and month, or pool and day, before they are joined.
 """
@@ -15,6 +15,8 @@ from rackledger.schema import CAPACITY_CHARGES
 
 # Billed hours this close to the metered ones count as equal.
 HOURS_TOLERANCE = 0.5
+# A charge within this fraction of the agreed one counts as equal, since rates and amounts are rounded.
+RATE_TOLERANCE = 0.01
 # An effect smaller than this is rounding, and is reported as 0.
 _NEGLIGIBLE_USD = 0.0001
 
@@ -48,6 +50,38 @@ def cost_per_unit(ledger: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
+def loaded_cost_per_unit(allocation: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each product's monthly cost per unit of work, without and with the shared cost that it is allocated.
+
+    Units can't be added, so a product's cost is divided among them by their active GPU hours. Cost in a month
+    without such hours stays on a row without a unit.
+    """
+    product_month = ["usage_month", "product_id"]
+    work = (
+        usage.groupBy(*product_month, "volume_unit")
+        .agg(
+            total(positive("active_gpu_count")).alias("gpu_hours"),
+            total(positive("business_volume")).alias("business_volume"),
+        )
+        .withColumn("share", F.try_divide("gpu_hours", F.sum("gpu_hours").over(Window.partitionBy(*product_month))))
+        .dropna(subset="share")
+    )
+    share = F.coalesce("share", F.lit(1.0))
+    return (
+        allocation.dropna(subset="product_id")
+        .join(work, product_month, "left")
+        .select(
+            *product_month,
+            "volume_unit",
+            or_zero("business_volume").alias("business_volume"),
+            (F.col("direct_usd") * share).alias("direct_usd"),
+            (F.col("total_usd") * share).alias("loaded_usd"),
+        )
+        .withColumn("direct_per_unit_usd", ratio("direct_usd", "business_volume"))
+        .withColumn("loaded_per_unit_usd", ratio("loaded_usd", "business_volume"))
+    )
+
+
 def _unless_negligible(effect: Column) -> Column:
     return F.when(F.abs(effect) < _NEGLIGIBLE_USD, 0.0).otherwise(effect)
 
@@ -143,6 +177,27 @@ def check_billed_hours(charges: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
+def check_billed_rates(charges: DataFrame, pools: DataFrame) -> DataFrame:
+    """Per pool and invoice month: what its hours were charged, against what they come to at its agreed rate."""
+    hours, net = F.col("billed_gpu_hours"), F.col("net_cost_usd")
+    excess, allowed = F.col("excess_usd"), RATE_TOLERANCE * F.abs("agreed_usd")
+    verdict = (
+        F.when(excess.isNull(), "unknown")
+        .when(excess > allowed, "overcharged")
+        .when(excess < -allowed, "undercharged")
+        .otherwise("match")
+    )
+    return (
+        charges.where(F.col("charge_type").isin(*CAPACITY_CHARGES) & hours.isNotNull() & net.isNotNull())
+        .groupBy("pool_id", "invoice_month")
+        .agg(F.sum(hours).alias("billed_gpu_hours"), F.sum(net).alias("billed_usd"))
+        .join(pools.select("pool_id", "effective_hourly_rate_usd"), "pool_id", "left")
+        .withColumn("agreed_usd", hours * positive("effective_hourly_rate_usd"))
+        .withColumn("excess_usd", F.col("billed_usd") - F.col("agreed_usd"))
+        .withColumn("verdict", verdict)
+    )
+
+
 def idle_cost(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -> DataFrame:
     """Each pool's daily cost and the part that paid for idle cards. A day without telemetry is unknown, not idle."""
     activity = usage.groupBy("pool_id", "day").agg(

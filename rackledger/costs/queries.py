@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.cleaning.billing import is_ledger_line
 from rackledger.costs import attribution, commitments, efficiency, ledger, periods
 from rackledger.fleet import Fleet
 from rackledger.operators.reconcile import reconcile
 from rackledger.sources.outputs import OutputFolder
 
 
+def _allocation_basis(fleet: Fleet) -> DataFrame:
+    return attribution.allocation_basis(fleet.ledger_charges, fleet.usage, fleet.pools)
+
+
 def cost_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's ledger cost and share of the total."""
     return ledger.by_team(Fleet.open(spark, data_dir).ledger)
@@ -17,12 +20,12 @@ def cost_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_by_procurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines, cost and share per procurement model."""
-    return ledger.by_procurement(Fleet.open(spark, data_dir).charges.where(is_ledger_line()))
+    return ledger.by_procurement(Fleet.open(spark, data_dir).ledger_charges)
 
 
 def monthly_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger cost per invoice month, and its change from month to month."""
-    return ledger.monthly_trend(Fleet.open(spark, data_dir).charges.where(is_ledger_line()))
+    return ledger.monthly_trend(Fleet.open(spark, data_dir).ledger_charges)
 
 
 def team_cost_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def team_cost_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger per invoice month, with growth and running total."""
-    return ledger.growth(Fleet.open(spark, data_dir).charges.where(is_ledger_line()))
+    return ledger.growth(Fleet.open(spark, data_dir).ledger_charges)
 
 
 def team_cost_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +48,7 @@ def team_cost_pivot(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def top_pools_per_month(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The costliest pools of each invoice month, with their share of it."""
-    return ledger.costliest_pools(Fleet.open(spark, data_dir).charges.where(is_ledger_line()), limit)
+    return ledger.costliest_pools(Fleet.open(spark, data_dir).ledger_charges, limit)
 
 
 def billing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def usage_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_vs_usage_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost by invoice and by usage side by side, which explains why two reports on one month differ."""
-    return periods.compare_month_bases(Fleet.open(spark, data_dir).charges.where(is_ledger_line()))
+    return periods.compare_month_bases(Fleet.open(spark, data_dir).ledger_charges)
 
 
 def monthly_cost_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +71,7 @@ def monthly_cost_cube(spark: SparkSession, data_dir: str, output_dir: str | None
     fleet = Fleet.open(spark, data_dir)
     output = OutputFolder.at(spark, output_dir, "costs")
     cube = output.parquet("monthly_cost_cube", attribution.cost_cube(fleet.ledger, fleet.usage, fleet.pools))
-    ledger_total = fleet.ledger.agg(F.sum("net_cost_usd").alias("cost_usd"))
+    ledger_total = fleet.ledger_charges.agg(F.sum("net_cost_usd").alias("cost_usd"))
     per_level = ledger_total.select(F.explode(F.lit(list(attribution.LEVELS))), "cost_usd")
     reconcile("the monthly cost table", cube.select("level", "cost_usd"), per_level, by=["level"])
     return cube
@@ -83,17 +86,17 @@ def cost_split_direct_shared(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_allocation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each product's direct and allocated cost, and check every month against the ledger."""
     fleet = Fleet.open(spark, data_dir)
-    allocated = attribution.allocate_shared(attribution.allocation_basis(fleet.ledger, fleet.usage, fleet.pools))
+    allocated = attribution.allocate_shared(_allocation_basis(fleet))
     table = OutputFolder.at(spark, output_dir, "costs").parquet("shared_allocation", allocated)
     monthly = table.select("usage_month", "total_usd")
-    reconcile("the allocation", monthly, periods.monthly_cost(fleet.ledger), by=["usage_month"])
+    reconcile("the allocation", monthly, periods.monthly_cost(fleet.ledger_charges), by=["usage_month"])
     return table
 
 
 def allocation_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a product's part of the shared cost depends on the allocation key."""
     fleet = Fleet.open(spark, data_dir)
-    return attribution.compare_allocation_keys(attribution.allocation_basis(fleet.ledger, fleet.usage, fleet.pools))
+    return attribution.compare_allocation_keys(_allocation_basis(fleet))
 
 
 def unattributable_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,13 +109,20 @@ def unattributable_costs(spark: SparkSession, data_dir: str, output_dir: str | N
 def unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost per unit of work, and whether cost and volume grow in step."""
     fleet = Fleet.open(spark, data_dir)
-    return efficiency.cost_per_unit(fleet.ledger, fleet.usage)
+    return efficiency.cost_per_unit(fleet.ledger_charges, fleet.usage)
+
+
+def loaded_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly cost per unit of work including its part of the shared cost, which a price must cover."""
+    fleet = Fleet.open(spark, data_dir)
+    allocation = attribution.allocate_shared(_allocation_basis(fleet))
+    return efficiency.loaded_cost_per_unit(allocation, fleet.usage)
 
 
 def cost_driver_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's monthly change in cost, split into demand, efficiency, procurement mix and rates."""
     fleet = Fleet.open(spark, data_dir)
-    return efficiency.explain_cost_change(fleet.ledger, fleet.usage, fleet.pools)
+    return efficiency.explain_cost_change(fleet.ledger_charges, fleet.usage, fleet.pools)
 
 
 def billed_vs_metered_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +131,16 @@ def billed_vs_metered_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return efficiency.check_billed_hours(fleet.charges, fleet.usage_with_repeats)
 
 
+def billed_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pool's hours were charged at the rate that the inventory has for it."""
+    fleet = Fleet.open(spark, data_dir)
+    return efficiency.check_billed_rates(fleet.charges, fleet.pools)
+
+
 def daily_idle_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pool's idle cards cost per day."""
     fleet = Fleet.open(spark, data_dir)
-    return efficiency.idle_cost(fleet.ledger, fleet.usage, fleet.pools)
+    return efficiency.idle_cost(fleet.ledger_charges, fleet.usage, fleet.pools)
 
 
 def procurement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

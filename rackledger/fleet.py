@@ -120,6 +120,11 @@ class Fleet:
         """All billing lines without a team, for analyses that need no inventory."""
         return for_analysis(self.typed(BILLING), BILLING).drop("team_id")
 
+    @cached_property
+    def ledger_charges(self) -> DataFrame:
+        """The ``charges`` that count as cost."""
+        return self.charges.where(is_ledger_line())
+
     @cached_property
     def billing(self) -> DataFrame:
         """All billing lines with their attributed team."""

@@ -139,7 +139,7 @@ def scorecard(fleet: Fleet) -> DataFrame:
     unused = coverage(fleet.charges).select("usage_month", F.col("unused_usd").alias("unused_commitment_usd"))
     quarter = earlier_months([], "usage_month", 3)
     return (
-        monthly_cost(fleet.ledger)
+        monthly_cost(fleet.ledger_charges)
         .dropna(subset="usage_month")
         .withColumn("previous_cost_usd", F.sum("cost_usd").over(earlier_months([], "usage_month")))
         .withColumn("forecast_usd", F.when(F.count("cost_usd").over(quarter) == 3, F.avg("cost_usd").over(quarter)))

@@ -22,7 +22,7 @@ def savings_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's surplus capacity, priced, and whether it is achievable, committed or needed."""
     fleet = Fleet.open(spark, data_dir)
     judged = judge_usage(fleet.usage, fleet.pools, fleet.rules)
-    return surplus.price_surplus(surplus.pool_surplus(judged, fleet.pools, fleet.events), fleet.ledger)
+    return surplus.price_surplus(surplus.pool_surplus(judged, fleet.pools, fleet.events), fleet.ledger_charges)
 
 
 def peak_shifting(spark: SparkSession, data_dir: str) -> DataFrame:

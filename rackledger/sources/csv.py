@@ -16,7 +16,7 @@ _DIALECT = {
 }
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # One task gets through a file of this size in seconds.
-_WHOLE_FILE_BYTES = 128 * 1024 * 1024
+_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:

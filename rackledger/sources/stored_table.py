@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from rackledger.sources import files
 
 Transform = Callable[[DataFrame], DataFrame]
 
+MAX_FOLDERS_PER_MONTH = 100
+
 
 class StoredTable:
     """Rows with the columns of ``like``, in folders by the month of ``time``. One writer at a time.
@@ -28,7 +31,8 @@ class StoredTable:
         self._folder = folder
         self._month = F.coalesce(month_label(time), F.lit("undated")).alias("month")
         self._commits = files.join(folder, "_commits")
-        self.version = sum(name.endswith(".json") for name in files.list_names(self._spark, self._commits))
+        commits = [name for name in files.list_names(self._spark, self._commits) if name.endswith(".json")]
+        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
         self._commit = self._read_commit(self.version)
 
     def has_applied(self, step: int | None) -> bool:
@@ -52,6 +56,7 @@ class StoredTable:
         return self._read_parts(self._read_commit(version)["parts"])
 
     def read_last_update(self) -> DataFrame:
+        """All the rows that the latest update wrote."""
         return self._read_parts([part for part in self._commit["parts"] if part["version"] == self.version])
 
     def replace(self, months: Collection[str], rows: DataFrame, step: int | None = None) -> None:
@@ -74,12 +79,16 @@ class StoredTable:
         self.version, self._commit = version, commit
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
-        self.replace([], rows, step)
+        """Add rows. A month that has come to be spread over many folders is gathered into one on the way."""
+        folders = Counter(part["month"] for part in self._commit["parts"])
+        scattered = [month for month, count in folders.items() if count >= MAX_FOLDERS_PER_MONTH]
+        self.replace(scattered, rows.select(self._like.columns).unionByName(self.read(scattered)), step)
 
     def merge(self, increment: DataFrame, combine: Transform, step: int | None = None) -> None:
         """Upsert: store what ``combine`` makes of the increment together with the stored rows of its months."""
-        months = self.months_of(increment)
-        self.replace(months, combine(self.read(months).unionByName(increment)), step)
+        if not self.has_applied(step):
+            months = self.months_of(increment)
+            self.replace(months, combine(self.read(months).unionByName(increment)), step)
 
     def refresh_from(self, source: "StoredTable", summarize: Transform) -> None:
         """Keep a month-by-month summary of ``source``, recomputing only the months that changed since last time."""

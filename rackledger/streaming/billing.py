@@ -1,33 +1,55 @@
 """Invoice totals from the stream of billing lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rackledger.cleaning.billing import clean_billing
+from rackledger.cleaning.billing import clean_billing, is_ledger_line
 from rackledger.cleaning.convert import prepare
-from rackledger.costs.ledger import invoice_totals
 from rackledger.fleet import billing_for_analysis
+from rackledger.functions.numeric import total
 from rackledger.functions.parsing import to_month
-from rackledger.operators.joins import join_null_safe
-from rackledger.schema import BILLING
+from rackledger.operators.reshape import empty_like
+from rackledger.schema import BILLING, UNUSED_COMMITMENT
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
 from rackledger.sources.workspace import materialize
 from rackledger.streaming.jobs import StreamJob
 
+_AMOUNTS = ("ledger_cost_usd", "credit_usd", "unused_commitment_usd")
+
+
+def _contributions(billing: DataFrame) -> DataFrame:
+    """What each line adds to the ledger, to the credits within it, and to the unused commitment outside it."""
+    charge, net = F.col("charge_type"), F.col("net_cost_usd")
+    return billing.select(
+        "invoice_month",
+        "team_id",
+        F.when(is_ledger_line(), 1).alias("ledger_rows"),
+        F.when(is_ledger_line(), net).alias("ledger_cost_usd"),
+        F.when(charge == "Credit", net).alias("credit_usd"),
+        F.when(charge == UNUSED_COMMITMENT, net).alias("unused_commitment_usd"),
+        F.col("recorded_at").alias("last_recorded_at"),
+    )
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    sums = [total(name).alias(name) for name in ("ledger_rows", *_AMOUNTS)]
+    return parts.groupBy("invoice_month", "team_id").agg(*sums, F.max("last_recorded_at").alias("last_recorded_at"))
+
 
 def ledger_totals_job(raw: DataFrame, pool_records: DataFrame, output: OutputFolder) -> StreamJob:
-    """Maintain each team's totals per invoice month. A late line updates its month, however old.
+    """Maintain each team's totals per invoice month. A late line updates its month, however old."""
+
+    def totals_of(lines: DataFrame) -> DataFrame:
+        return _add_up(_contributions(billing_for_analysis(clean_billing(prepare(lines, BILLING), pool_records))))
 
-    The state is one row per team and month, which Spark keeps. Each batch upserts the totals that changed.
-    """
-    totals = invoice_totals(billing_for_analysis(clean_billing(prepare(raw, BILLING), pool_records)))
-    table = StoredTable(output.path_of("ledger_totals"), totals, to_month("invoice_month"))
+    table = StoredTable(output.path_of("ledger_totals"), totals_of(empty_like(raw)), to_month("invoice_month"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch is what saves Spark's state, so a replayed batch has to be computed too.
-        changed = materialize(batch)
-        months = table.months_of(changed)
-        unchanged = join_null_safe(table.read(months), changed, ["invoice_month", "team_id"], "left_anti")
-        table.replace(months, unchanged.unionByName(changed), batch_id)
+        table.merge(materialize(totals_of(batch)), _add_up, batch_id)
+
+    def result() -> DataFrame:
+        # The stored sums aren't rounded, so that the cuts between batches can't matter.
+        return table.read().withColumns({name: F.round(name, 2) for name in _AMOUNTS})
 
-    return StreamJob(output, totals, apply_batch, table.read, output_mode="update")
+    return StreamJob(output, raw, apply_batch, result)

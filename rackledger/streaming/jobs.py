@@ -12,6 +12,9 @@ from rackledger.sources import files
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.workspace import scratch_scope
 
+# By default Spark ignores a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -21,11 +24,10 @@ class StreamJob:
     stream: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
-    output_mode: str = "append"
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        writer = self.stream.writeStream.foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", self.output.path_of("checkpoint")).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -54,4 +56,5 @@ def read_stream(output: OutputFolder, data_dir: str, name: str, schema: str, bat
             files.date_in_name_order(spark, path)
     parts = len(spark.read.schema(schema).parquet(path).inputFiles())
     files_per_batch = max(1, math.ceil(parts / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)

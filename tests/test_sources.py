@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from rackledger import Fleet
 from rackledger.audit.queries import fleet_orientation
 from rackledger.errors import HeaderError
-from rackledger.sources import files
+from rackledger.sources import files, stored_table
 from rackledger.sources.csv import read_csv, read_csv_by_header, write_csv
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
-from rackledger.sources.workspace import materialize, shared_folder
+from rackledger.sources.workspace import for_each, materialize, scratch_scope, shared_folder
 from tests.support import Crash, assert_same_rows, files_below, session_settings, tuples_of
 from tests.tables import text_table
 
@@ -93,6 +93,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(files.canonical(spark, path).startswith(shared) for path in written.inputFiles())
 
 
+def test_a_scratch_scope_discards_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+
+    with scratch_scope():
+        inside = [frame.inputFiles()[0] for frame in for_each(spark, materialize, [spark.range(3)] * 2)]
+        assert all(files.exists(spark, path) for path in inside)
+
+    assert not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
@@ -129,6 +140,15 @@ class TestStoredTable:
         assert reopen().read(["2024-01"]).inputFiles() == january
         assert before.items() <= files_below(tmp_path).items()
 
+    def test_a_month_that_is_appended_to_often_is_gathered(self, rows, reopen, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_MONTH", 2)
+
+        for amount in range(3):
+            reopen().append(rows((1, amount)))
+
+        assert_same_rows(reopen().read(), rows((1, 0), (1, 1), (1, 2)))
+        assert len({path.rpartition("/")[0] for path in reopen().read().inputFiles()}) == 1
+
     def test_rows_written_without_a_commit_are_never_seen(self, rows, reopen, monkeypatch):
         def stop(*_):
             raise Crash

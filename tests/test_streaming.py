@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, and wherever a run is stopped."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -69,8 +70,12 @@ class Inbox:
             (folder / f"{table.name}.parquet").mkdir(parents=True)
 
     def deliver(self, table, *rows: dict) -> None:
-        path = self.folder / f"{table.name}.parquet" / f"{next(self.numbers)}.parquet"
+        """Each file is dated a month before the last one, as if copied in from an archive."""
+        number = next(self.numbers)
+        path = self.folder / f"{table.name}.parquet" / f"{number}.parquet"
         pq.write_table(text_table(list(rows), table.columns), path)
+        dated = path.stat().st_mtime - number * 30 * 24 * 3600
+        os.utime(path, (dated, dated))
 
 
 def test_a_late_reading_joins_two_sessions_across_a_months_end(spark, tmp_path):
