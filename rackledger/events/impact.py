@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.billing import has_valid_period
 from rackledger.costs.periods import PERIOD, days_within, period_days, priced
 from rackledger.events.scopes import PLACE, in_every_scope, scoped_events
+from rackledger.functions.dates import TICK
 from rackledger.functions.numeric import total
 from rackledger.operators.joins import join_null_safe
 from rackledger.operators.reshape import fan_out, stack
@@ -15,13 +16,11 @@ from rackledger.sources.workspace import materialize
 
 METRICS = ("active_gpu_count", "gpu_utilization_pct", "p95_latency_ms", "queue_time_seconds", "availability_pct")
 
-_TICK = timedelta(microseconds=1)
-
 
 def _phases(events: DataFrame, margin: timedelta) -> DataFrame:
     """Each event's phases as closed ranges of instants. One that lasts has a null ``last`` and no 'after'."""
     start, end = F.col("start"), F.col("end")
-    ranges = {"before": (start - margin, start - _TICK), "during": (start, end), "after": (end + _TICK, end + margin)}
+    ranges = {"before": (start - margin, start - TICK), "during": (start, end), "after": (end + TICK, end + margin)}
     phases = fan_out({"phase": phase, "first": first, "last": last} for phase, (first, last) in ranges.items())
     return (
         scoped_events(events)

@@ -11,8 +11,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.dates import TICK
+from rackledger.functions.numeric import total
 from rackledger.functions.text import is_blank
-from rackledger.operators.joins import as_lookup
+from rackledger.operators.reshape import fan_out, stack
+from rackledger.operators.running import with_running_counts
 
 # Where a fact belongs. In an event's scope, null stands for any.
 PLACE = ["team_id", "product_id", "region"]
@@ -37,19 +40,19 @@ def in_every_scope(facts: DataFrame) -> DataFrame:
 def with_open_events(facts: DataFrame, instant: str, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``open_events``: how many ``scoped_events`` cover a fact's place at its ``instant``, ends included.
 
-    ``keys`` identify a fact. Events are counted once per scope and instant, however many facts ask for it.
+    ``keys`` identify a fact. No fact meets an event: the answer is a running count of a scope's starts and ends.
     """
     asking = in_every_scope(facts)
-    at = F.col(instant)
-    periods = events.groupBy("scope", "start", "end").count()
-    answers = (
-        asking.select("scope", instant)
-        .distinct()
-        .join(periods, "scope")
-        .where(at.between(F.col("start"), F.coalesce("end", at)))
+    changes = fan_out([{instant: F.col("start"), "opened": 1}, {instant: F.col("end") + TICK, "opened": -1}])
+    moments = (
+        stack([events.select("scope", changes), asking.select("scope", instant)])
+        .dropna(subset=instant)
         .groupBy("scope", instant)
-        .agg(F.sum("count").alias("count"))
+        .agg(total("opened").alias("opened"))
+    )
+    counts = (
+        asking.join(with_running_counts(moments, ["scope"], [instant], ["opened"]), ["scope", instant])
+        .groupBy(*keys)
+        .agg(F.sum(F.col("opened_before") + F.col("opened")).alias("open_events"))
     )
-    answered = asking.join(as_lookup(answers, instant), ["scope", instant])
-    counts = answered.groupBy(*keys).agg(F.sum("count").alias("open_events"))
     return facts.join(counts, list(keys), "left").fillna(0, "open_events")

@@ -1,11 +1,15 @@
 """Calendar expressions. They rely on the session's time zone being UTC."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
+# The least difference between two instants.
+TICK = timedelta(microseconds=1)
 
 
 def month_label(moment: Column | str) -> Column:

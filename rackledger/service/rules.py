@@ -13,6 +13,7 @@ from rackledger.operators.reshape import fan_out
 from rackledger.operators.spans import merge_spans
 
 SCOPE = ["team_id", "product_id", "workload_type", "region"]
+# The id comes first, so that rules compare by it.
 TERMS = [
     "sla_id",
     "priority_tier",
@@ -33,28 +34,41 @@ LIMITS = {
 _NEVER = 10_000_000
 
 
+def _by_start_day(rules: DataFrame) -> DataFrame:
+    """Flatten the versions that ``took_effect`` on the same day: they thin out, piece by piece, as each one ends."""
+    longest_first = Window.partitionBy(*SCOPE, "took_effect").orderBy(F.desc("until"))
+    return (
+        rules.withColumn("took_effect", F.unix_date("effective_from"))
+        .withColumn("until", F.coalesce(F.unix_date("effective_to") + 1, F.lit(_NEVER)))
+        .where(F.col("took_effect") < F.col("until"))
+        .dropna(subset=SCOPE)
+        .groupBy(*SCOPE, "took_effect", "until")
+        .agg(F.count("*").alias("rules"), F.min(F.struct(*TERMS)).alias("rule"))
+        .withColumns(
+            {
+                "since": F.coalesce(F.lead("until").over(longest_first), "took_effect"),
+                "rules": F.sum("rules").over(longest_first),
+                "rule": F.min("rule").over(longest_first),
+            }
+        )
+    )
+
+
 def rule_timeline(rules: DataFrame) -> DataFrame:
     """Per scope and stretch of day numbers [``since``, ``until``): its ``matching_rules`` and the winning ``rule``.
 
-    The version that took effect last wins, and among those the least id. Versions with the same dates are merged
-    first, so the work for a scope is bounded by the calendar and not by its number of rules.
+    The version that took effect last wins, and among those the least id. A stretch meets one candidate per start
+    day, so the calendar bounds the work for a scope, however many rules it has.
     """
     since, until, changes = F.col("since"), F.col("until"), F.col("changes")
     starts, ends = (F.collect_set(day).over(Window.partitionBy(*SCOPE)) for day in (since, until))
-    periods = (
-        rules.withColumn("since", F.unix_date("effective_from"))
-        .withColumn("until", F.coalesce(F.unix_date("effective_to") + 1, F.lit(_NEVER)))
-        .where(since < until)
-        .dropna(subset=SCOPE)
-        .groupBy(*SCOPE, since, until)
-        .agg(F.count("*").alias("rules"), F.min_by(F.struct(*TERMS), "sla_id").alias("rule"))
-        .withColumn("changes", F.sort_array(F.array_union(starts, ends)))
-    )
     covered = F.sequence(F.array_position(changes, since), F.array_position(changes, until) - 1)
     stretch = F.col("stretch").cast("int")
     return (
-        periods.withColumn("stretch", F.explode(covered))
-        .withColumns({"took_effect": since, "since": changes[stretch - 1], "until": changes[stretch]})
+        _by_start_day(rules)
+        .withColumn("changes", F.sort_array(F.array_union(starts, ends)))
+        .withColumn("stretch", F.explode(covered))
+        .withColumns({"since": changes[stretch - 1], "until": changes[stretch]})
         .groupBy(*SCOPE, since, until)
         .agg(F.sum("rules").alias("matching_rules"), F.max_by("rule", "took_effect").alias("rule"))
     )
