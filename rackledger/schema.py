@@ -170,7 +170,10 @@ TABLES = (USAGE, BILLING, INVENTORY, SLA, EVENTS)
 
 
 def table_named(name: str) -> Table:
-    return {table.name: table for table in TABLES}[name]
+    by_name = {table.name: table for table in TABLES}
+    if name not in by_name:
+        raise ValueError(f"there is no table {name}, only {', '.join(by_name)}")
+    return by_name[name]
 
 
 # Telemetry as it is delivered: one row per unparsed line of a CSV file.

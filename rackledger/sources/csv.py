@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rackledger.sources import files
@@ -44,6 +45,11 @@ def read_csv_by_header(spark: SparkSession, path: str, types: Mapping[str, str]
     return read_csv(spark, path, schema)
 
 
+def stream_csv(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The CSV files that arrive in a folder. Each is read whole, and its header checked against the schema."""
+    return reader.csv(folder, enforceSchema=False, multiLine=True, **_DIALECT)
+
+
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
     leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
     return not spark.read.text(path).where(F.col("value").contains('"') & leaves_quote_open).isEmpty()

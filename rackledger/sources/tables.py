@@ -66,6 +66,7 @@ def require_declared_header(frame: DataFrame, table: Table) -> None:
 
 def as_csv_folder(spark: SparkSession, folder: str, tables: Sequence[Table]) -> str:
     """A folder with the raw tables as CSV: ``folder`` itself if it is one, else an export of it."""
+    require_raw_folder(spark, folder)
     paths = locate(configure(spark), folder, [table.name for table in tables])
     if all(path.endswith(".csv") for path in paths):
         return folder
@@ -84,8 +85,11 @@ def has_cleaned_layer(spark: SparkSession, folder: str) -> bool:
 
 
 def require_raw_folder(spark: SparkSession, folder: str) -> None:
-    """Keep the remains of a stopped cleaning run from being read as source tables."""
-    if files.exists(spark, files.join(folder, _STATUS_FILE)):
+    """Keep a cleaned layer, or the remains of a stopped cleaning run, from being read as source tables."""
+    status = files.read_text(spark, files.join(folder, _STATUS_FILE))
+    if status == _COMPLETE:
+        raise DataError(f"{folder} holds a cleaned layer, and this job needs the raw tables")
+    if status is not None:
         raise DataError(f"{folder} holds a half-written cleaned layer; run the cleaning job again")
 
 

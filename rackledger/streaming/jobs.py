@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackledger.session import configure
 from rackledger.sources import files
+from rackledger.sources.csv import read_csv, stream_csv
 from rackledger.sources.outputs import OutputFolder
+from rackledger.sources.tables import locate, require_raw_folder
 from rackledger.sources.workspace import scratch_scope
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
@@ -40,21 +42,30 @@ class StreamJob:
             self.apply_batch(batch, batch_id)
 
 
+def _split_into_parts(table: DataFrame, folder: str, batches: int) -> None:
+    """Write parts that arrive in the order of the rows, enough to give each core one per batch."""
+    spark = table.sparkSession
+    part_rows = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+    table.write.option("maxRecordsPerFile", part_rows).parquet(folder, mode="overwrite")
+    files.date_in_name_order(spark, folder)
+
+
 def read_stream(output: OutputFolder, data_dir: str, name: str, schema: str, batches: int) -> DataFrame:
-    """Stream a Parquet table's files, taking those that are there now in about ``batches`` batches.
+    """Stream a raw table's files, taking those that are there now in about ``batches`` batches.
 
-    A folder is watched in place. A table that is a single file is first split into parts below ``output``,
-    which arrive in the order of its rows.
+    A folder is watched in place. A table that is a single file is first split into parts below ``output``.
     """
     spark = configure(output.spark)
-    path = files.join(data_dir, f"{name}.parquet")
+    require_raw_folder(spark, data_dir)
+    (path,) = locate(spark, data_dir, [name])
+    table = read_csv(spark, path, schema) if path.endswith(".csv") else spark.read.schema(schema).parquet(path)
     if not files.is_folder(spark, path):
-        table, path = spark.read.schema(schema).parquet(path), output.child("arrivals").path_of(name)
-        if not files.exists(spark, files.join(path, "_SUCCESS")):
-            part_rows = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-            table.write.option("maxRecordsPerFile", part_rows).parquet(path, mode="overwrite")
-            files.date_in_name_order(spark, path)
-    parts = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = max(1, math.ceil(parts / batches))
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+        arrivals = output.child("arrivals")
+        parts = arrivals.path_of(f"{name}.parquet")
+        if not files.exists(spark, files.join(parts, "_SUCCESS")):
+            _split_into_parts(table, parts, batches)
+        return read_stream(output, arrivals.path, name, schema, batches)
+
+    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return stream_csv(reader, path) if path.endswith(".csv") else reader.parquet(path)

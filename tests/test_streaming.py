@@ -12,7 +12,7 @@ from rackledger.catalog import queries_of
 from rackledger.schema import EVENTS, USAGE
 from rackledger.sources import files
 from rackledger.sources.stored_table import StoredTable
-from rackledger.sources.tables import read_feed
+from rackledger.sources.tables import as_csv_folder, read_feed
 from rackledger.streaming import queries
 from tests.support import Crash, assert_same_rows, sql_result, tuples_of
 from tests.tables import at, billing_row, event_row, feed_row, pool_row, rule_row, text_table, usage_row, write_tables
@@ -61,6 +61,12 @@ def test_a_batch_replayed_after_its_first_commit_counts_once(spark, troubled_dir
         assert quarantine.read().count() == 3
 
 
+def test_a_folder_of_csv_files_streams_like_parquet(spark, small_dir):
+    exports = as_csv_folder(spark, small_dir, [USAGE])
+
+    assert_same_rows(queries.stream_clean_usage(spark, exports), sql_result("clean_usage", small_dir))
+
+
 class Inbox:
     """A data folder into which files keep arriving."""
 
