@@ -44,22 +44,6 @@ def apply_revisions(typed: DataFrame, revised: DataFrame | None = None) -> DataF
     return marked.where(~F.col("superseded")).drop("superseded")
 
 
-def _split_off_suspects(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the rows into those that surely occur once and those that have to be compared.
-
-    Only a row that shares its record id can be a repeat, and a pass over that one column finds those. The others
-    then skip the shuffle, and are parsed only in the columns that a query reads. If the shared ids are too many to
-    broadcast, all rows are compared.
-    """
-    record = F.xxhash64(USAGE.key)
-    shared = materialize(typed.groupBy(record.alias("shared_id")).count().where(F.col("count") > 1).drop("count"))
-    if shared.count() > MAX_BROADCAST_IDS:
-        return typed.limit(0), typed
-    is_shared = record == F.col("shared_id")
-    lookup = F.broadcast(shared)
-    return typed.join(lookup, is_shared, "left_anti"), typed.join(lookup, is_shared, "left_semi")
-
-
 def _compare(rows: DataFrame) -> DataFrame:
     # Normalized ids follow from the source ids, and are cheaper to derive again than to shuffle.
     derivable = [column for column in USAGE.columns_of(Kind.ID) if normalized(column) not in BUSINESS_KEY]
@@ -68,6 +52,21 @@ def _compare(rows: DataFrame) -> DataFrame:
     return add_normalized_ids(counted, derivable).select(*rows.columns, "copies")
 
 
+def _compare_shared_ids(typed: DataFrame) -> DataFrame | None:
+    """What ``_compare`` gives, from comparing only rows that share a record id. None if those ids are too many.
+
+    A pass over that one column finds them. All other rows skip the shuffle, and are parsed only in the columns
+    that a query reads. Two ids with one hash merely have their rows compared needlessly.
+    """
+    record = F.xxhash64(USAGE.key)
+    shared = materialize(typed.groupBy(record.alias("shared_id")).count().where(F.col("count") > 1).drop("count"))
+    if shared.count() > MAX_BROADCAST_IDS:
+        return None
+    lookup, is_shared = F.broadcast(shared), record == F.col("shared_id")
+    compared = materialize(_compare(typed.join(lookup, is_shared, "left_semi")))
+    return typed.join(lookup, is_shared, "left_anti").withColumn("copies", F.lit(1)).unionByName(compared)
+
+
 def drop_exact_repeats(typed: DataFrame) -> DataFrame:
     """Collapse rows that agree in every typed value. Differently spelt ids are different values."""
     return _compare(typed).drop("copies")
@@ -75,16 +74,14 @@ def drop_exact_repeats(typed: DataFrame) -> DataFrame:
 
 def count_copies(typed: DataFrame) -> DataFrame:
     """Like ``drop_exact_repeats``, with the number of ``copies`` that each row stands for."""
-    single, suspects = _split_off_suspects(typed)
-    return single.withColumn("copies", F.lit(1)).unionByName(_compare(suspects))
+    counted = _compare_shared_ids(typed)
+    return _compare(typed) if counted is None else counted
 
 
 def clean_usage(typed: DataFrame) -> DataFrame:
-    """Apply both rules to typed usage. Input order doesn't matter, and cleaning twice changes nothing.
-
-    The rules commute, and this order shuffles a row at most once: where the revised keys are too many to
-    broadcast, the repeats collapse within the partitions of the join.
-    """
-    preparations = [revised_keys, _split_off_suspects]
-    revised, (single, suspects) = for_each(typed.sparkSession, lambda prepare: prepare(typed), preparations)
-    return apply_revisions(single, revised).unionByName(drop_exact_repeats(apply_revisions(suspects, revised)))
+    """Apply both rules to typed usage. Input order doesn't matter, and cleaning twice changes nothing."""
+    revised, counted = for_each(typed.sparkSession, lambda step: step(typed), [revised_keys, _compare_shared_ids])
+    if counted is None:
+        # The rules commute. In this order one shuffle serves both: repeats collapse within the join's partitions.
+        return drop_exact_repeats(apply_revisions(typed, revised))
+    return apply_revisions(counted.drop("copies"), revised)
