@@ -3,9 +3,10 @@
 Rules for columns that a table lacks are skipped, and columns that the dictionary lacks pass through.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 
 from rackledger.functions.parsing import read_as
@@ -18,26 +19,24 @@ def normalized(column: str) -> str:
     return f"{column}_normalized"
 
 
-# Every query starts with these expressions, and building one takes dozens of calls into the JVM.
+# Every query starts with these expressions, and building one takes dozens of calls into the context's JVM.
 @cache
-def _converted(column: str, kind: Kind) -> Column:
-    return read_as(column, kind)
-
-
-@cache
-def _normalized_id(column: str) -> Column:
-    return normalize_id(column)
+def _built_once(context: SparkContext, build: Callable[..., Column], *arguments: object) -> Column:
+    return build(*arguments)
 
 
 def convert_types(raw: DataFrame, table: Table) -> DataFrame:
     """Give each column its declared type. Unreadable and empty values become null."""
-    present = set(raw.columns)
-    return raw.withColumns({name: _converted(name, kind) for name, kind in table.kinds.items() if name in present})
+    context = raw.sparkSession.sparkContext
+    declared = [column for column in raw.columns if column in table.kinds]
+    return raw.withColumns({column: _built_once(context, read_as, column, table.kinds[column]) for column in declared})
 
 
 def add_normalized_ids(frame: DataFrame, ids: Iterable[str]) -> DataFrame:
     """Add ``<column>_normalized`` beside each of the id columns."""
-    return frame.withColumns({normalized(column): _normalized_id(column) for column in ids if column in frame.columns})
+    context = frame.sparkSession.sparkContext
+    present = [column for column in ids if column in frame.columns]
+    return frame.withColumns({normalized(column): _built_once(context, normalize_id, column) for column in present})
 
 
 def prepare(raw: DataFrame, table: Table) -> DataFrame:

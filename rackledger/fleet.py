@@ -39,7 +39,11 @@ def billing_for_analysis(cleaned: DataFrame) -> DataFrame:
 
 
 class Fleet:
-    """Lazy views of a fleet's tables. A table is opened only when a view needs it."""
+    """Views of a fleet's tables. A table is opened only when a view needs it.
+
+    The first use of a cleaned usage view runs short jobs that find the repeats and revisions. Their results are
+    kept, so run many analyses on one ``Fleet``, and open a new one when the files have changed.
+    """
 
     def __init__(self, read: Callable[[Table], DataFrame]):
         """``read`` returns a source table with every column as text."""

@@ -66,7 +66,9 @@ def publish_layer(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     events are published too if the input has them, so that every analysis can run on the layer.
     """
     output = OutputFolder(spark, output_dir)
-    output.require_apart_from(input_dir)
+    held_back_folder = output.child("quarantine")
+    for folder in (output, held_back_folder):
+        folder.require_apart_from(input_dir)
     fleet = Fleet.open(spark, input_dir)
     judged = {
         USAGE: _usage_dispositions(fleet.typed(USAGE)),
@@ -85,7 +87,7 @@ def publish_layer(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
         return output.parquet(table.name, layer[table])
 
     def quarantine(table: Table) -> DataFrame:
-        return output.child("quarantine").parquet(table.name, judged[table].where(~passes))
+        return held_back_folder.parquet(table.name, judged[table].where(~passes))
 
     with writing_cleaned_layer(spark, output.path):
         published = dict(zip(layer, for_each(spark, publish, layer)))

@@ -2,9 +2,8 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timezone
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -64,9 +63,8 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing the printed text would mix up the plans of concurrent tests."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from rackledger.catalog import all_queries
@@ -16,6 +18,12 @@ def test_list_describes_every_query(capsys):
     assert described == list(all_queries())
 
 
+def test_the_documentation_names_every_query():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+
+    assert [name for name in all_queries() if f"| `{name}` |" not in documented] == []
+
+
 def test_run_passes_parameters_and_saves_the_result(spark, folder_of, tmp_path):
     folder = folder_of(business_events=[event_row(event_description="A.b, a.B and axb")])
     saved = str(tmp_path / "hits.csv")
