@@ -1,5 +1,8 @@
 """Spark session settings that the library relies on."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Applied only where the session has no value of its own.
@@ -28,12 +31,34 @@ _STARTUP = {
 }
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings for which the session has no value of its own."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the actions within a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: value for key, value in settings.items() if value != before[key]}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session. The time zone is always set, because hours, days and months are cut in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in _TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    set_defaults(spark, _TUNING)
     return spark
 
 
