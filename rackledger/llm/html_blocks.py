@@ -9,12 +9,12 @@ from typing import NamedTuple
 from zlib import crc32
 
 # HTML elements, by what they mean for a page's text.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_SIBLINGS = frozenset("dd dt li td th tr".split())
-_PARAGRAPHS = frozenset("address caption figcaption h1 h2 h3 h4 h5 h6 p pre summary".split()) | _SIBLINGS
-_CONTAINERS = frozenset("article blockquote body center details div dl fieldset figure main ol section table ul".split())
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title".split())
+_FURNITURE = set("aside dialog footer form header menu nav".split())
+_SIBLINGS = set("dd dt li td th tr".split())
+_PARAGRAPHS = set("address caption figcaption h1 h2 h3 h4 h5 h6 p pre summary".split()) | _SIBLINGS
+_CONTAINERS = set("article blockquote body center details div dl fieldset figure main ol section table ul".split())
 _BLOCKS = _FURNITURE | _PARAGRAPHS | _CONTAINERS | {"br", "hr"}
 
 # Words in an id, class or role by which sites mark what surrounds an article.

@@ -27,7 +27,7 @@ from rackledger.operators.joins import as_lookup, join_null_safe
 
 _PARITY_WORDS = 8
 _PIVOT_GROWTH = 64
-_SIGNED = "set_id binary, size long, tokens array<long>, prefixes array<array<long>>, rarer array<long>"
+_SIGNATURE = "prefixes array<array<long>>, rarer array<long>, parity array<long>"
 
 
 def _with_signatures(shared: DataFrame, percent: int, orders: int) -> DataFrame:
@@ -52,7 +52,8 @@ def _with_signatures(shared: DataFrame, percent: int, orders: int) -> DataFrame:
             yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "prefixes", "rarer", "parity"])
 
     hopeful = shared.where(100 * F.size("tokens").cast("long") >= percent * F.col("size"))
-    return hopeful.mapInArrow(sign, f"{_SIGNED}, parity array<long>").withColumn("node", F.monotonically_increasing_id())
+    signed = hopeful.mapInArrow(sign, f"set_id binary, size long, tokens array<long>, {_SIGNATURE}")
+    return signed.withColumn("node", F.monotonically_increasing_id())
 
 
 def _postings(sets: DataFrame) -> DataFrame:

@@ -173,7 +173,8 @@ def _spread_contexts(output: DataFrame, folder: str, per_shard: int) -> HashTabl
         hashes = contexts["context"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
         rows = np.stack([contexts[name].to_numpy()[order] for name in _FIGURES], axis=1)
-        return _output(shard=[contexts["shard"][0].as_py()], file=[write_shard(folder, hashes=hashes[order], rows=rows)])
+        name = write_shard(folder, hashes=hashes[order], rows=rows)
+        return _output(shard=[contexts["shard"][0].as_py()], file=[name])
 
     summed = parts.groupBy("context").agg(*(F.sum(name).alias(name) for name in _FIGURES))
     sharded = summed.withColumn("shard", F.shiftright(F.shiftrightunsigned("context", 32) * shards, 32))
@@ -184,11 +185,11 @@ def _spread_contexts(output: DataFrame, folder: str, per_shard: int) -> HashTabl
 def discounts_from(count_of_counts: list[int]) -> tuple[float, float, float]:
     """Chen and Goodman's discounts for counts of 1, 2 and more. Where the data give none, half of each count."""
     if all(count_of_counts):
-        ones, twos = count_of_counts[:2]
+        ones, twos, threes, fours = count_of_counts
         base = ones / (ones + 2 * twos)
-        found = [count - (count + 1) * base * count_of_counts[count] / count_of_counts[count - 1] for count in (1, 2, 3)]
+        found = 1 - 2 * base * twos / ones, 2 - 3 * base * threes / twos, 3 - 4 * base * fours / threes
         if min(found) > 0:
-            return tuple(found)
+            return found
     return 0.5, 1.0, 1.5
 
 

@@ -1,4 +1,4 @@
-"""Locality-sensitive hashing by 2-stable projections (Datar et al., 2004), with query-directed probes (Lv et al., 2007).
+"""Hashing by 2-stable projections (Datar et al., 2004), with query-directed probes (Lv et al., 2007).
 
 These hashes keep Euclidean neighbours together. One further coordinate puts all rows on the unit sphere and is 0 for
 queries, after which the largest inner product is the least distance (Neyshabur and Srebro, 2015).
@@ -19,7 +19,7 @@ _MAX_PROBES = 128
 
 @dataclass(frozen=True)
 class StableHashes:
-    """``tables`` of ``hashes`` slots each, of which a query visits ``probes`` buckets. Without hashes, search is exact."""
+    """``tables`` of ``hashes`` slots each, where a query visits ``probes`` buckets. No hashes means exact search."""
 
     dimensions: int
     largest_norm: float

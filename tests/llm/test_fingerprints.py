@@ -38,7 +38,7 @@ def test_the_table_grows_with_the_edit_and_not_with_the_text(monkeypatch, change
 
 def test_two_snapshots_are_compared_by_their_fingerprints(spark):
     same = list(enumerate(ODD_TEXTS))
-    old = documents_of(spark, [*same, (20, "kept\ngone"), (20, "kept\ngone"), (21, None), (22, "only old"), (None, "a")])
+    old = documents_of(spark, [*same, *[(20, "kept\ngone")] * 2, (21, None), (22, "only old"), (None, "a")])
     new = documents_of(spark, [*same, (20, "kept\nnew théme"), (21, ""), (None, "a")])
 
     found = tuples_of(compare_versions(with_clashes(old, "old", "changes"), new))

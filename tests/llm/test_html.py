@@ -16,7 +16,8 @@ from tests.llm.support import prose, stored_rows, with_clashes
 from tests.support import tuples_of
 
 # All pages here are made up for the tests.
-UNMARKED = """<div><div>Welcome to the Daily Example, est. 1901</div><div>Home</div><div>World</div><div>Sport</div></div>
+UNMARKED = """<div><div>Welcome to the Daily Example, est. 1901</div>
+<div>Home</div><div>World</div><div>Sport</div></div>
 <div><h1>{title}</h1><p>{first}</p><p>Sign up for our letter, it is free.</p><p>{second}</p></div>
 <div>All rights reserved by the Daily Example and its many owners, page {number}</div>"""
 
@@ -91,7 +92,7 @@ def test_a_template_without_telling_markup_goes_in_every_slice_and_shared_passag
 def test_nulls_copies_long_pages_and_clashing_columns(spark):
     story, long_text = "the same story on many pages of the site", prose(random.Random(0), 60_000)
     copies = [(n, "http://a.example.org", f"<nav>{n}</nav><article>{story}</article>") for n in range(6)]
-    others = [(7, None, f"<p>{story}")] * 6 + [(8, "no url", None), (9, "http://b.example.org", long_text), (None, "", "")]
+    others = [(7, None, f"<p>{story}")] * 6 + [(8, "no url", None), (9, "//b.example.org", long_text), (None, "", "")]
 
     found = extract_main_text(with_clashes(pages_of(spark, copies + others), "host", "slice", "text"))
 

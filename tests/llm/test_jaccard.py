@@ -20,7 +20,7 @@ def components_of_all_pairs(texts: list[str | None], width: int, percent: int) -
     ]
     component = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if component[a] != component[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             kept, merged = sorted((component[a], component[b]))
             component = [kept if label == merged else label for label in component]
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in range(len(texts))]

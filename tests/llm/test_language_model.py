@@ -63,7 +63,8 @@ def test_the_query_agrees_with_plain_models_and_beats_single_words_on_held_out_t
         base = sum(math.log10((count + 0.1) / (total + 0.1 * (len(counts) + 1))) for count in own)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), np.count_nonzero(own), total)
         assert row["base_score"] == pytest.approx(base)
-    assert [row["score"] for row in found] == pytest.approx(plain_scores(training, [texts[n] for n in sorted(texts)], 3))
+    expected = plain_scores(training, [texts[doc_id] for doc_id in sorted(texts)], 3)
+    assert [row["score"] for row in found] == pytest.approx(expected)
     unseen = [row for row in found if row["held_out"]]
     assert len(unseen) == len(texts) - len(training)
     assert sum(row["score"] - row["base_score"] for row in unseen) > 0.1 * sum(row["n_tokens"] for row in unseen)
@@ -92,5 +93,5 @@ def test_a_stored_model_of_odd_texts_in_small_shards(spark, small_dir, tmp_path,
 def test_a_model_of_no_documents(spark):
     model = fit_language_model(documents_of(spark, []))
 
-    assert tuples_of(score_texts(documents_of(spark, [(None, "a b")]), model).select("likelihood.*")) == [(3, 0, 0, 0, 1)]
+    assert score_texts(documents_of(spark, [(None, "a b")]), model).first().likelihood == (3, 0, 0, 0, 1)
     assert score_texts(documents_of(spark, []), model).collect() == []

@@ -49,8 +49,9 @@ def test_probes_come_in_the_order_of_their_distance_from_the_query():
 
 def test_the_query_reaches_its_recall(spark, data_dir):
     rows = sorted(stored_rows(data_dir, "embeddings"), key=lambda row: row["vec_id"])
+    matrix = np.array([row["embedding"] for row in rows])
 
-    assert recall_of(tuples_of(nearest_vectors(spark, data_dir)), np.array([row["embedding"] for row in rows]), 20) >= 0.9
+    assert recall_of(tuples_of(nearest_vectors(spark, data_dir)), matrix, 20) >= 0.9
 
 
 def test_uneven_norms_and_a_crowded_bucket_in_small_tiles(spark):
@@ -65,7 +66,7 @@ def test_uneven_norms_and_a_crowded_bucket_in_small_tiles(spark):
 
 
 def test_unusable_vectors_ties_repeats_and_fewer_candidates_than_asked_for(spark):
-    unusable = [(5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [np.nan, 1]), (10, [1, -np.inf]), (None, [1, 1])]
+    unusable = [*enumerate([None, [], [0, -0.0], [1, None], [np.nan, 1], [1, -np.inf]], 5), (None, [1, 1])]
     usable = [(0, [1, 2]), (1, [2, 0]), (1, [2, 0]), (2, [2]), (3, [-1, -1]), (4, [0, 3])]
     vectors = with_clashes(vectors_of(spark, usable + unusable), "cell", "score", "rank", "query_id")
 

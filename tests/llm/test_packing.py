@@ -85,11 +85,12 @@ def test_odd_and_repeated_documents_come_back_out_of_the_sequences(spark):
     pieces = cut_into_pieces(with_clashes(documents_of(spark, rows), "ids", "length"), capacity=512)
     placed = pack_pieces(with_clashes(pieces, "piece_id", "offset", "part"), capacity=512).pieces
 
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
 
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     expected = {doc_id: [*ids_of(text), 2] for doc_id, text in rows}
-    for doc_id, start, length, sequence, offset in tuples_of(placed, "doc_id", "start", "length", "sequence_id", "offset"):
-        assert sequences[sequence][offset : offset + length] == expected[doc_id][start : start + length]
+    for row in placed.collect():
+        assert sequences[row.sequence_id][row.offset :][: row.length] == expected[row.doc_id][row.start :][: row.length]
     assert sum(map(len, sequences.values())) == sum(len(expected[doc_id]) for doc_id, _ in rows)
     assert set(tuples_of(placed, "piece_id", "part")) == {("mine", "mine")}
 

@@ -27,7 +27,8 @@ def test_forward_backward_agrees_with_summing_over_all_labellings(coupling):
         weights = np.exp(labels @ log_odds + coupling * (labels[:, 1:] == labels[:, :-1]).sum(axis=1))
         expected.extend(weights @ labels / weights.sum())
 
-    assert line_marginals(np.concatenate(chains), coupling, offsets_of(list(map(len, chains)))) == pytest.approx(expected)
+    offsets = offsets_of(list(map(len, chains)))
+    assert line_marginals(np.concatenate(chains), coupling, offsets) == pytest.approx(expected)
 
 
 def test_the_gradient_is_the_slope_of_the_loss():

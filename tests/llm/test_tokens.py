@@ -20,7 +20,7 @@ DEFINITION = read_tokenizer()
 TOKENIZER = Tokenizer.from_str(DEFINITION)
 ENCODER = CachedEncoder(DEFINITION)
 WIDE_BLANKS = [chr(code) for code in (0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000)]
-FRAGMENTS = [*" \n\n\t\r\x0b\x1c\x00\x7f'',.!<|_@[1a", "  ", "s", "re", "ll", "The", "é", "漢", "<|endoftext|>", *WIDE_BLANKS]
+FRAGMENTS = [*" \n\n\t\r\x0b\x1c\x00\x7f'',.!<|_@[1a", "  ", "s", "re", "ll", "The", "é", "漢", "<|endoftext|>"]
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -33,7 +33,7 @@ def encode(encoder: CachedEncoder, texts: list[str]) -> list[list[int]]:
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + WIDE_BLANKS)).map("".join) | st.text(), min_size=1, max_size=4))
 def test_cutting_at_pre_tokens_never_changes_the_ids(texts):
     assert encode(ENCODER, texts) == list(map(ids_of, texts))
 
