@@ -23,7 +23,7 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that is left with only white space goes. One that loses nothing stays as it is, even if null or empty.
     """
-    texts = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
+    texts = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     cleaned = apply_bitmaps(texts, keep_bitmaps(docs, keep_first=True))
     untouched, row = F.col("n_dropped") == 0, F.col("row")
     if "n_chars" in docs.columns:
