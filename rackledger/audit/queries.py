@@ -5,13 +5,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackledger.audit import completeness, issues, matching, passes, profile, uniqueness, validity
+from rackledger.audit import completeness, issues, matching, passes, profile, treatments, uniqueness, validity
 from rackledger.fleet import Fleet
 from rackledger.operators.reshape import stack
 from rackledger.operators.sampling import stratified_sample
 from rackledger.schema import BILLING, EVENTS, INVENTORY, SLA, TABLES, USAGE, Table, table_named
 from rackledger.sources.outputs import OutputFolder
-from rackledger.sources.tables import as_csv_folder, require_declared_header
+from rackledger.sources.tables import as_csv_folder, require_declared_header, require_raw_folder
 from rackledger.sources.workspace import scratch_scope
 
 
@@ -71,6 +71,14 @@ def audit_issue_list(spark: SparkSession, data_dir: str, output_dir: str | None
     return OutputFolder.at(spark, output_dir, "audit").csv("audit_issue_list", found)
 
 
+def audit_treatment_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How to treat each audit issue, and how many cost, utilization, service and growth figures depend on that."""
+    require_raw_folder(spark, data_dir)
+    fleet = Fleet.open(spark, data_dir)
+    impact = treatments.treatment_impact(fleet.typed(USAGE), fleet.clean_billing)
+    return OutputFolder.at(spark, output_dir, "audit").csv("audit_treatment_impact", impact)
+
+
 def audit_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rows_per_stratum: int = 200, seed: int = 0
 ) -> DataFrame:
@@ -120,6 +128,12 @@ def usage_inventory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.inventory_conflicts(fleet.usage, fleet.pools)
 
 
+def billing_inventory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing lines that disagree with the inventory on team, contract, procurement model or lifetime."""
+    fleet = Fleet.open(spark, data_dir)
+    return matching.billing_conflicts(fleet.typed(BILLING), fleet.pools)
+
+
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of hours in which a pool was in service and sent no telemetry."""
     fleet = Fleet.open(spark, data_dir)

@@ -3,32 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.csv import csv_fields, without_byte_order_mark
 from rackledger.functions.text import is_blank
 from rackledger.schema import USAGE
 
-# A field is wholly quoted, with two quotes standing for one, or holds no quote at all. Spark's from_csv
-# forgives stray and unclosed quotes, which is just what has to be found here.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WHOLE_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_BYTE_ORDER_MARK = "\ufeff"
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _fields(line: Column) -> Column:
-    """A line's fields, or null if it is badly quoted. Most lines have no quote and need no pattern."""
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    well_quoted = F.when(line.rlike(_WHOLE_LINE), F.transform(as_written, _unquoted))
-    return F.when(line.contains('"'), well_quoted).otherwise(F.split(line, ","))
-
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add each line's ``status`` (blank, malformed, header or ok) and, if it is ok, its fields as raw text."""
-    text = F.col("line_text")
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     status = (
         F.when(is_blank("line"), "blank")
         .when(~F.array_size("fields").eqNullSafe(len(USAGE.columns)), "malformed")
@@ -41,8 +22,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         return F.when((F.col("status") == "ok") & (field != ""), field)
 
     return (
-        feed.withColumn("line", unmarked)
-        .withColumn("fields", _fields(F.col("line")))
+        feed.withColumn("line", without_byte_order_mark(F.col("line_text")))
+        .withColumn("fields", csv_fields(F.col("line")))
         .withColumn("status", status)
         .select(*feed.columns, "status", *(value(position).alias(name) for position, name in enumerate(USAGE.columns)))
     )

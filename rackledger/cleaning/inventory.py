@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.operators.joins import as_lookup
+from rackledger.operators.joins import as_lookup, with_scalars
 
 POOL = "resource_pool_id_normalized"
 
@@ -18,3 +18,8 @@ def pool_records(typed: DataFrame) -> DataFrame:
 def in_service(day: Column) -> Column:
     """Whether a pool record is in service on a day. Without a start date it never is."""
     return (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= day))
+
+
+def running_pools(pools: DataFrame, span: DataFrame) -> DataFrame:
+    """The records with cards in service on the last day of the ``span``, which they get the columns of."""
+    return with_scalars(pools, span).where(in_service(F.col("last_day")) & (F.col("gpu_count") > 0))

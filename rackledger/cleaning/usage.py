@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import add_normalized_ids, normalized
 from rackledger.schema import REVISION_SUFFIX, USAGE, Kind
-from rackledger.sources.workspace import for_each, materialize
+from rackledger.sources.workspace import materialize
 
 # What a usage row is an observation of.
 BUSINESS_KEY = ("timestamp_utc", "resource_pool_id_normalized")
 
-# The most repeated record ids that are broadcast, at eight bytes each.
-MAX_BROADCAST_IDS = 4_000_000
-
 
 def is_revision() -> Column:
     return F.coalesce(F.col("usage_record_id_normalized").endswith(REVISION_SUFFIX), F.lit(False))
@@ -31,20 +28,18 @@ def revised_keys(typed: DataFrame) -> DataFrame:
     return materialize(typed.where(is_revision()).select(*BUSINESS_KEY).distinct())
 
 
-def mark_superseded(typed: DataFrame, revised: DataFrame) -> DataFrame:
-    """Add ``superseded``: whether a row is an original of a ``revised`` key. A row without a whole key never is."""
+def _mark_superseded(typed: DataFrame) -> DataFrame:
     # Unlike an anti join, this isn't pushed below the parsing of the key, where every key would be parsed twice.
-    marked = typed.join(revised.withColumn("revised", F.lit(True)), list(BUSINESS_KEY), "left")
+    marked = typed.join(revised_keys(typed).withColumn("revised", F.lit(True)), list(BUSINESS_KEY), "left")
     return marked.select(*typed.columns, (F.col("revised").isNotNull() & ~is_revision()).alias("superseded"))
 
 
-def apply_revisions(typed: DataFrame, revised: DataFrame | None = None) -> DataFrame:
-    """Drop the originals of each business key that has a revision among these rows, or else is in ``revised``."""
-    marked = mark_superseded(typed, revised_keys(typed) if revised is None else revised)
-    return marked.where(~F.col("superseded")).drop("superseded")
+def apply_revisions(typed: DataFrame) -> DataFrame:
+    """Drop the originals of each business key that has a revision. A row without a whole key always stays."""
+    return _mark_superseded(typed).where(~F.col("superseded")).drop("superseded")
 
 
-def _compare(rows: DataFrame) -> DataFrame:
+def _count_copies(rows: DataFrame) -> DataFrame:
     # Normalized ids follow from the source ids, and are cheaper to derive again than to shuffle.
     derivable = [column for column in USAGE.columns_of(Kind.ID) if normalized(column) not in BUSINESS_KEY]
     compared = rows.drop(*map(normalized, derivable))
@@ -52,36 +47,17 @@ def _compare(rows: DataFrame) -> DataFrame:
     return add_normalized_ids(counted, derivable).select(*rows.columns, "copies")
 
 
-def _compare_shared_ids(typed: DataFrame) -> DataFrame | None:
-    """What ``_compare`` gives, from comparing only rows that share a record id. None if those ids are too many.
-
-    A pass over that one column finds them. All other rows skip the shuffle, and are parsed only in the columns
-    that a query reads. Two ids with one hash merely have their rows compared needlessly.
-    """
-    record = F.xxhash64(USAGE.key)
-    shared = materialize(typed.groupBy(record.alias("shared_id")).count().where(F.col("count") > 1).drop("count"))
-    if shared.count() > MAX_BROADCAST_IDS:
-        return None
-    lookup, is_shared = F.broadcast(shared), record == F.col("shared_id")
-    compared = materialize(_compare(typed.join(lookup, is_shared, "left_semi")))
-    return typed.join(lookup, is_shared, "left_anti").withColumn("copies", F.lit(1)).unionByName(compared)
-
-
 def drop_exact_repeats(typed: DataFrame) -> DataFrame:
     """Collapse rows that agree in every typed value. Differently spelt ids are different values."""
-    return _compare(typed).drop("copies")
+    return _count_copies(typed).drop("copies")
 
 
-def count_copies(typed: DataFrame) -> DataFrame:
-    """Like ``drop_exact_repeats``, with the number of ``copies`` that each row stands for."""
-    counted = _compare_shared_ids(typed)
-    return _compare(typed) if counted is None else counted
+def trace_rules(typed: DataFrame) -> DataFrame:
+    """Every distinct row with what the rules make of it: its number of ``copies``, and whether it is ``superseded``."""
+    return _count_copies(_mark_superseded(typed))
 
 
 def clean_usage(typed: DataFrame) -> DataFrame:
     """Apply both rules to typed usage. Input order doesn't matter, and cleaning twice changes nothing."""
-    revised, counted = for_each(typed.sparkSession, lambda step: step(typed), [revised_keys, _compare_shared_ids])
-    if counted is None:
-        # The rules commute. In this order one shuffle serves both: repeats collapse within the join's partitions.
-        return drop_exact_repeats(apply_revisions(typed, revised))
-    return apply_revisions(counted.drop("copies"), revised)
+    # The rules commute. In this order one shuffle serves both: repeats collapse within the join's partitions.
+    return drop_exact_repeats(apply_revisions(typed))

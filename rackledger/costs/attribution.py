@@ -11,6 +11,8 @@ from rackledger.operators.reshape import fan_out, stack
 from rackledger.schema import SHARED_PRODUCT
 from rackledger.sources.workspace import materialize
 
+SHARED_CLASSES = ("shared_overhead", "shared_platform")
+
 _DIMENSIONS = {
     "team": "team_id",
     "product": "product_id",
@@ -44,7 +46,8 @@ def cost_cube(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -> DataFram
     )
 
 
-def _classified(ledger: DataFrame, pools: DataFrame) -> DataFrame:
+def classified(ledger: DataFrame, pools: DataFrame) -> DataFrame:
+    """Add the product of each line's pool, and its ``cost_class``."""
     product = F.col("product_id")
     cost_class = (
         F.when(F.col("pool_id").isNull(), "shared_overhead")
@@ -57,17 +60,22 @@ def _classified(ledger: DataFrame, pools: DataFrame) -> DataFrame:
 
 def split_by_class(ledger: DataFrame, pools: DataFrame) -> DataFrame:
     """Each team's monthly cost as direct, shared platform, shared overhead or unattributable."""
-    costs = monthly_cost(_classified(ledger, pools), "team_id", "cost_class")
+    costs = monthly_cost(classified(ledger, pools), "team_id", "cost_class")
     months = with_totals(costs, ["usage_month"], month_usd=F.sum("cost_usd"))
     return months.select(*costs.columns, percentage("cost_usd", "month_usd").alias("month_share_pct"))
 
 
+def driver_usage(usage: DataFrame) -> DataFrame:
+    """The usage by which shared cost is divided: that of a known month, for a product other than the shared one."""
+    return usage.where(F.col("timestamp_utc").isNotNull() & (F.col("product_id") != SHARED_PRODUCT))
+
+
 def allocation_basis(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -> DataFrame:
     """Per month and product: its direct cost and GPU hours. The null product holds the month's other cost."""
     cost_class, product = F.col("cost_class"), F.col("product_id")
-    lines = _classified(ledger, pools).withColumn("product_id", F.when(cost_class == "direct", product))
+    lines = classified(ledger, pools).withColumn("product_id", F.when(cost_class == "direct", product))
     hours = (
-        usage.where(F.col("timestamp_utc").isNotNull() & (product != SHARED_PRODUCT))
+        driver_usage(usage)
         .groupBy("usage_month", "product_id")
         .agg(
             F.sum(positive("active_gpu_count")).alias("driver_hours"),
@@ -82,7 +90,7 @@ def allocation_basis(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -> D
             total("driver_hours").alias("driver_hours"),
             total("allocated_hours").alias("allocated_hours"),
             total("cost_usd", cost_class == "direct").alias("direct_usd"),
-            total("cost_usd", cost_class.isin("shared_overhead", "shared_platform")).alias("shared_usd"),
+            total("cost_usd", cost_class.isin(*SHARED_CLASSES)).alias("shared_usd"),
             total("cost_usd", cost_class == "unattributable").alias("unattributable_usd"),
             (F.count("cost_usd") > 0).alias("has_cost"),
         )

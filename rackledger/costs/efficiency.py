@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.billing import has_valid_period
 from rackledger.costs.periods import PERIOD, daily_cost, monthly_cost, period_days, split_by_month
 from rackledger.functions.dates import HOURS_PER_DAY, day_of_hour, month_label
-from rackledger.functions.numeric import clamp, or_zero, positive, ratio, total
+from rackledger.functions.numeric import clamp, or_zero, positive, ratio, significant, total
 from rackledger.operators.series import earlier_months
 from rackledger.schema import CAPACITY_CHARGES
 
@@ -17,8 +17,6 @@ from rackledger.schema import CAPACITY_CHARGES
 HOURS_TOLERANCE = 0.5
 # A charge within this fraction of the agreed one counts as equal, since rates and amounts are rounded.
 RATE_TOLERANCE = 0.01
-# An effect smaller than this is rounding, and is reported as 0.
-_NEGLIGIBLE_USD = 0.0001
 
 _POOL_MONTH = ["usage_month", "pool_id"]
 
@@ -82,10 +80,6 @@ def loaded_cost_per_unit(allocation: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
-def _unless_negligible(effect: Column) -> Column:
-    return F.when(F.abs(effect) < _NEGLIGIBLE_USD, 0.0).otherwise(effect)
-
-
 def explain_cost_change(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -> DataFrame:
     """Split each team's change in monthly cost into four effects that add up to it.
 
@@ -132,7 +126,7 @@ def explain_cost_change(ledger: DataFrame, usage: DataFrame, pools: DataFrame) -
         "usage_month",
         old_cost.alias("previous_cost_usd"),
         cost,
-        *(_unless_negligible(effect).alias(name) for name, effect in effects.items()),
+        *(significant(effect).alias(name) for name, effect in effects.items()),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.costs import attribution, commitments, efficiency, ledger, periods
+from rackledger.costs import attribution, chargeback, commitments, efficiency, ledger, periods
 from rackledger.fleet import Fleet
 from rackledger.operators.reconcile import reconcile
 from rackledger.sources.outputs import OutputFolder
@@ -93,6 +93,16 @@ def shared_allocation(spark: SparkSession, data_dir: str, output_dir: str | None
     return table
 
 
+def team_chargeback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each team's monthly charge, with shared cost and idle commitments, checked against the ledger."""
+    fleet = Fleet.open(spark, data_dir)
+    charges = chargeback.charge_teams(fleet.billing, fleet.ledger, fleet.usage, fleet.pools)
+    table = OutputFolder.at(spark, output_dir, "costs").parquet("team_chargeback", charges)
+    monthly = table.select("usage_month", "total_usd")
+    reconcile("the chargeback", monthly, periods.monthly_cost(fleet.ledger_charges), by=["usage_month"])
+    return table
+
+
 def allocation_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a product's part of the shared cost depends on the allocation key."""
     fleet = Fleet.open(spark, data_dir)

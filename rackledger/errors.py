@@ -9,6 +9,10 @@ class HeaderError(DataError):
     """A CSV header doesn't agree with the data dictionary."""
 
 
+class MalformedCsvError(DataError):
+    """A CSV file can't be read without guessing where its rows or fields end."""
+
+
 class ReconciliationError(DataError):
     """A derived table doesn't add up to the figures that it was derived from."""
 

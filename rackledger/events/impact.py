@@ -37,11 +37,6 @@ def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame,
     looked at instant by instant, again as totals of the scope, so no event is ever paired with usage rows.
     """
     phases = _phases(events, timedelta(days=margin_days))
-    rows = materialize(
-        usage.where(F.col("timestamp_utc").isNotNull())
-        .join(pools.select("pool_id", "region"), "pool_id", "left")
-        .select(*PLACE, "day", "timestamp_utc", *METRICS)
-    )
     partials = {
         "usage_rows": F.count("*"),
         **{f"sum_{metric}": F.sum(metric) for metric in METRICS},
@@ -51,7 +46,13 @@ def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame,
     of_partials = [F.sum(name).alias(name) for name in partials]
 
     day, instant = F.col("day"), F.col("timestamp_utc")
-    place_days = in_every_scope(rows.groupBy(*PLACE, "day").agg(*of_rows))
+    place_instants = materialize(
+        usage.where(instant.isNotNull())
+        .join(pools.select("pool_id", "region"), "pool_id", "left")
+        .groupBy(*PLACE, day, instant)
+        .agg(*of_rows)
+    )
+    place_days = in_every_scope(place_instants.groupBy(*PLACE, "day").agg(*of_partials))
     whole_days = (
         place_days.groupBy("scope", "day")
         .agg(*of_partials)
@@ -62,9 +63,9 @@ def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame,
     edges = phases.withColumn("day", F.explode(F.array_distinct(F.array("first_day", "last_day"))))
     wanted = place_days.select(*PLACE, "day", "scope").join(edges, ["scope", "day"], "left_semi")
     edge_instants = (
-        join_null_safe(rows, wanted, [*PLACE, "day"])
+        join_null_safe(place_instants, wanted, [*PLACE, "day"])
         .groupBy("scope", "day", instant)
-        .agg(*of_rows)
+        .agg(*of_partials)
         .join(edges, ["scope", "day"])
         .where(instant.between(F.col("first"), F.coalesce("last", instant)))
     )

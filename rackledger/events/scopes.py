@@ -26,7 +26,7 @@ def scoped_events(events: DataFrame) -> DataFrame:
     start, end = F.col("start_timestamp_utc"), F.col("end_timestamp_utc")
     scope = F.struct("team_id", "product_id", F.when(~is_blank("region"), F.col("region")).alias("region"))
     return events.where(start <= F.coalesce(end, start)).select(
-        "event_id", "event_type", scope.alias("scope"), start.alias("start"), end.alias("end")
+        "event_id", "event_type", "open_ended", scope.alias("scope"), start.alias("start"), end.alias("end")
     )
 
 

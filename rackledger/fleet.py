@@ -12,10 +12,11 @@ from rackledger.cleaning.inventory import pool_records
 from rackledger.cleaning.usage import apply_revisions, clean_usage
 from rackledger.errors import DataError
 from rackledger.functions.dates import hour_number, month_label
-from rackledger.functions.text import empty_to_null
+from rackledger.functions.text import empty_to_null, is_blank
 from rackledger.schema import BILLING, EVENTS, INVENTORY, SLA, TABLES, USAGE, Kind, Table
 from rackledger.session import configure
 from rackledger.sources.tables import has_cleaned_layer, read_cleaned, read_raw, require_raw_folder
+from rackledger.sources.workspace import for_each, materialize
 
 
 def for_analysis(prepared: DataFrame, table: Table) -> DataFrame:
@@ -41,13 +42,19 @@ def billing_for_analysis(cleaned: DataFrame) -> DataFrame:
 class Fleet:
     """Views of a fleet's tables. A table is opened only when a view needs it.
 
-    The first use of a cleaned usage view runs short jobs that find the repeats and revisions. Their results are
+    The first use of a CSV table parses it, and that of a cleaned usage view finds the revisions. These results are
     kept, so run many analyses on one ``Fleet``, and open a new one when the files have changed.
     """
 
     def __init__(self, read: Callable[[Table], DataFrame]):
-        """``read`` returns a source table with every column as text."""
-        self._read = cache(read)
+        """``read`` returns a source table with every column as text. Its session is set to UTC."""
+
+        def read_configured(table: Table) -> DataFrame:
+            frame = read(table)
+            configure(frame.sparkSession)
+            return frame
+
+        self._read = cache(read_configured)
 
     @staticmethod
     def open(spark: SparkSession, folder: str) -> "Fleet":
@@ -65,12 +72,19 @@ class Fleet:
 
     def raw_tables(self, *tables: Table) -> dict[Table, DataFrame]:
         """``raw`` for the given tables, or for all five."""
-        return {table: self.raw(table) for table in tables or TABLES}
+        tables = tables or TABLES
+        return dict(zip(tables, for_each(SparkSession.active(), self.raw, tables)))
 
     def typed(self, table: Table) -> DataFrame:
         """Every source row with its declared types and normalized ids."""
         return prepare(self._read(table), table)
 
+    def cleaned_once(self) -> "Fleet":
+        """The same tables as a cleaned layer in scratch space, for a job of many analyses."""
+        cleaned = {USAGE: self.clean_usage, BILLING: self.clean_billing}
+        cleaned |= {table: self.typed(table) for table in TABLES if table not in cleaned}
+        return CleanedFleet(dict(zip(cleaned, for_each(SparkSession.active(), materialize, cleaned.values()))).get)
+
     def create_views(self) -> None:
         """Offer the views for analysis to Spark SQL, under their names here."""
         for name in ("usage", "billing", "ledger", "pools", "rules", "events"):
@@ -151,7 +165,9 @@ class Fleet:
 
     @cached_property
     def events(self) -> DataFrame:
-        return for_analysis(self.typed(EVENTS), EVENTS)
+        """Every event. It is ``open_ended`` if its end was left blank, and not if that is merely unreadable."""
+        marked = self._read(EVENTS).withColumn("open_ended", is_blank("end_timestamp_utc"))
+        return for_analysis(prepare(marked, EVENTS), EVENTS)
 
 
 class CleanedFleet(Fleet):
@@ -163,6 +179,9 @@ class CleanedFleet(Fleet):
     def typed(self, table: Table) -> DataFrame:
         return self._read(table)
 
+    def cleaned_once(self) -> Fleet:
+        return self
+
     @cached_property
     def clean_usage(self) -> DataFrame:
         return self._read(USAGE)
@@ -174,3 +193,8 @@ class CleanedFleet(Fleet):
     @cached_property
     def usage_with_repeats(self) -> DataFrame:
         return self.usage
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The layer doesn't keep why an end is missing, so no event is known to be ``open_ended``."""
+        return for_analysis(self.typed(EVENTS), EVENTS).withColumn("open_ended", F.lit(False))

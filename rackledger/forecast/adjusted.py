@@ -3,7 +3,8 @@
 A plain trend reads a late campaign as growth, and reads a new customer as growth that goes on for ever. Here
 each team, product and region is a daily series. Days under a one-off event are left out of the fit. A lasting
 event starts a new level, the slope is measured only within levels, and the forecast starts from the last one.
-The slope counts only as far as it stands out from the series' scatter.
+The slope, and the step to that last level, count as far as they stand out from the series' scatter. So a clear
+change is carried forward from its very first day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +21,8 @@ from rackledger.sources.workspace import materialize
 
 ONE_OFF_EVENTS = ("Incident", "Campaign")
 LASTING_EVENTS = ("Customer", "Launch", "Pricing")
-# A change this close to the end of history hasn't shown its new level over a whole week yet.
-SETTLING_DAYS = 7
+# How long a one-off event is taken to last if its end can't be read. One that is left open has a lasting effect.
+UNKNOWN_DURATION_DAYS = 7
 # Pools come and go for weeks or months, so this many days of a series are worth one independent observation.
 DAYS_PER_OBSERVATION = 90
 
@@ -41,16 +42,16 @@ def _daily_facts(ledger: DataFrame, usage: DataFrame, pools: DataFrame, span: Da
 def _event_days(events: DataFrame, span: DataFrame) -> DataFrame:
     """Per scope and day: whether a one-off event covers it, and whether a lasting change begins on it."""
     kind, starts = F.col("event_type"), F.to_date("start")
-    one_off = kind.isin(*ONE_OFF_EVENTS) & F.col("end").isNotNull()
+    one_off = kind.isin(*ONE_OFF_EVENTS) & ~F.col("open_ended")
+    ends = F.coalesce(F.to_date("end"), starts + (UNKNOWN_DURATION_DAYS - 1))
     first = F.greatest(starts, "first_day")
-    last = F.least(F.when(one_off, F.to_date("end")).otherwise(starts), "last_day")
-    settled = F.datediff("last_day", starts) >= SETTLING_DAYS
+    last = F.least(F.when(one_off, ends).otherwise(starts), "last_day")
     return (
         with_scalars(scoped_events(events), span)
         .where(kind.isin(*ONE_OFF_EVENTS, *LASTING_EVENTS) & (first <= last))
         .withColumn("day", F.explode(F.sequence(first, last)))
         .groupBy("scope", "day")
-        .agg(F.bool_or(one_off).alias("one_off"), F.bool_or(~one_off & settled).alias("change"))
+        .agg(F.bool_or(one_off).alias("one_off"), F.bool_or(~one_off).alias("change"))
     )
 
 
@@ -87,21 +88,29 @@ def _lines(history: DataFrame) -> DataFrame:
     x, ordinary = F.col("x"), ~F.col("one_off")
     level = Window.partitionBy(*PLACE, "level")
     means = {f"level_{name}": F.avg(F.when(ordinary, F.col(name))).over(level) for name in ("x", *_FIGURES)}
+    current = F.col("level") == F.col("last_level")
 
     def centred(name: str) -> Column:
         return F.when(ordinary, F.col(name) - F.col(f"level_{name}"))
 
-    def last_level(name: str) -> Column:
-        return F.max_by(f"level_{name}", F.when(ordinary, x))
+    def last_level(name: str, among: Column = ordinary) -> Column:
+        return F.max_by(f"level_{name}", F.when(among, x))
 
     def adjusted(figure: str) -> Column:
-        return _line(last_level("x"), last_level(figure), _shrunk_slope(centred("x"), centred(figure)))
+        slope = or_zero(_shrunk_slope(centred("x"), centred(figure)))
+        earlier = ordinary & ~current
+        carried_on = last_level(figure, earlier) + slope * (last_level("x") - last_level("x", earlier))
+        step = last_level(figure) - carried_on
+        noise = F.try_divide(F.avg(F.pow(centred(figure), 2)), F.count_if(ordinary & current))
+        doubt = or_zero(step * F.try_divide(noise, noise + step * step))
+        return _line(last_level("x"), last_level(figure) - doubt, slope)
 
     def plain(figure: str) -> Column:
         return _line(F.avg(x), F.avg(figure), F.regr_slope(figure, x))
 
     return (
         history.withColumns(means)
+        .withColumn("last_level", F.max(F.when(ordinary, F.col("level"))).over(Window.partitionBy(*PLACE)))
         .groupBy(*PLACE, "last_day")
         .agg(
             *(adjusted(figure).alias(f"adjusted_{figure}") for figure in _FIGURES),

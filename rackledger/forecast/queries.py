@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.fleet import Fleet
 from rackledger.forecast import adjusted, smoothing, trends
-from rackledger.operators.reshape import literal_rows
+from rackledger.forecast.assumptions import forecast_assumptions
+from rackledger.forecast.scenarios import demand_and_capacity
+from rackledger.planning import Planning
+from rackledger.savings.procurement import procurement_outlook
 from rackledger.sources.outputs import OutputFolder
 
 
+def _publish(subject: str, forecast: DataFrame, growth: Mapping[str, float], output_dir: str | None) -> DataFrame:
+    spark, name = forecast.sparkSession, f"{subject}_forecast"
+    reports = {name: forecast, f"{name}_assumptions": forecast_assumptions(spark, subject, growth)}
+    return OutputFolder.at(spark, output_dir, "forecast").csv_reports(reports)[name]
+
+
 def cost_forecast_scenarios(
     spark: SparkSession,
     data_dir: str,
@@ -17,22 +26,33 @@ def cost_forecast_scenarios(
     growth: Mapping[str, float] = trends.MONTHLY_GROWTH,
 ) -> DataFrame:
     """Write each team's cost for the next six months under each growth scenario, and the assumptions behind it."""
-    assumptions = [
-        {
-            "scenario": scenario,
-            "monthly_growth_factor": float(factor),
-            "history": "ledger cost by usage month, 0 in months without cost",
-            "method": "least-squares line, not below 0, times the factor for each month ahead",
-            "range": f"{trends.RANGE_WIDTH} standard errors of prediction on either side",
-        }
-        for scenario, factor in growth.items()
-    ]
     history = trends.team_cost_history(Fleet.open(spark, data_dir).ledger)
-    reports = {
-        "cost_forecast": trends.cost_scenarios(history, growth),
-        "cost_forecast_assumptions": literal_rows(spark, assumptions),
-    }
-    return OutputFolder.at(spark, output_dir, "forecast").csv_reports(reports)["cost_forecast"]
+    return _publish("cost", trends.cost_scenarios(history, growth), growth, output_dir)
+
+
+def demand_capacity_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    growth: Mapping[str, float] = trends.MONTHLY_GROWTH,
+) -> DataFrame:
+    """Write volume, GPU hours and peak cards under each growth scenario, with ranges, capacity gaps and past errors."""
+    fleet = Fleet.open(spark, data_dir)
+    forecast = demand_and_capacity(fleet.usage, fleet.pools, fleet.usage_span, growth)
+    return _publish("demand", forecast, growth, output_dir)
+
+
+def procurement_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    growth: Mapping[str, float] = trends.MONTHLY_GROWTH,
+    planning_dir: str | None = None,
+) -> DataFrame:
+    """Write six months of cost and idle commitment if expiring commitments are renewed, left to lapse or resized."""
+    fleet, terms = Fleet.open(spark, data_dir), Planning(spark, planning_dir or data_dir).latest_terms
+    outlook = procurement_outlook(fleet.usage_with_repeats, fleet.pools, terms, fleet.usage_span, growth)
+    return _publish("procurement", outlook, growth, output_dir)
 
 
 def forecast_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

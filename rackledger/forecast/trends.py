@@ -10,7 +10,7 @@ from rackledger.costs.periods import monthly_cost
 from rackledger.functions.dates import day_of_hour, days_in_month, month_label, month_number, month_start
 from rackledger.functions.numeric import at_least_zero, positive, ratio, total
 from rackledger.operators.joins import with_scalars
-from rackledger.operators.reshape import fan_out, stack
+from rackledger.operators.reshape import fan_out, per_scenario, stack
 from rackledger.operators.series import array_sum, dense_series, fit_line, period_range, prediction_error, project
 from rackledger.schema import COMMITTED_MODELS
 from rackledger.sources.workspace import materialize
@@ -23,10 +23,16 @@ MONTHLY_GROWTH = {"low": 0.97, "base": 1.0, "high": 1.03}
 RANGE_WIDTH = 1.96
 
 BACKTEST_HORIZONS = (1, 3, 6)
+# A backtest forecasts only once it knows this many months.
+FIRST_ORIGIN = 3
 _MEAN_MONTHS = 3
 
+PRODUCT_UNIT = ["product_id", "volume_unit"]
+TEAM_REGION = ["team_id", "region"]
+DEMAND_MEASURES = {"volume": "business_volume", "gpu_hours": "active_gpu_count"}
 
-def _per_horizon(frame: DataFrame, horizons: Sequence[int]) -> DataFrame:
+
+def per_horizon(frame: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """One row per ``horizon`` after ``last_period``, with its ``forecast_month`` and that month's ``first_day``."""
     return (
         frame.withColumn("horizon", F.explode(F.lit(list(horizons))))
@@ -49,20 +55,26 @@ def team_cost_history(ledger: DataFrame) -> DataFrame:
     return dense_series(costs.dropna(), ["team_id"], ["cost_usd"], period_range(costs))
 
 
-def cost_scenarios(history: DataFrame, growth: Mapping[str, float] = MONTHLY_GROWTH) -> DataFrame:
-    """Each team's cost along its trend under each scenario, with a range from the scatter about that trend."""
-    horizon, forecast, margin = F.col("horizon"), F.col("forecast_usd"), F.col("margin")
-    scale = F.pow("factor", horizon)
+def with_scenarios(horizons: DataFrame, values: str, growth: Mapping[str, float], unit: Column | int = 1) -> DataFrame:
+    """Per ``scenario``: the ``forecast`` along the trend of a series, times ``unit``, and bounds from its scatter."""
+    horizon, forecast, margin = F.col("horizon"), F.col("forecast"), F.col("margin")
+    scale = F.pow("factor", horizon) * unit
     return (
-        _per_horizon(history.withColumn("line", fit_line(F.col("cost_usd"))), HORIZONS)
-        .withColumn("error", prediction_error(F.col("cost_usd"), F.col("line"), horizon))
-        .select("*", fan_out({"scenario": name, "factor": float(factor)} for name, factor in growth.items()))
-        .withColumns({"forecast_usd": _projected("line") * scale, "margin": RANGE_WIDTH * F.col("error") * scale})
-        .withColumns({"lower_usd": at_least_zero(forecast - margin), "upper_usd": forecast + margin})
-        .select("team_id", "scenario", "horizon", "forecast_month", "forecast_usd", "lower_usd", "upper_usd")
+        horizons.withColumn("line", fit_line(F.col(values)))
+        .withColumn("error", prediction_error(F.col(values), F.col("line"), horizon))
+        .select("*", per_scenario(growth))
+        .withColumns({"forecast": _projected("line") * scale, "margin": RANGE_WIDTH * F.col("error") * scale})
+        .withColumns({"lower_bound": at_least_zero(forecast - margin), "upper_bound": forecast + margin})
     )
 
 
+def cost_scenarios(history: DataFrame, growth: Mapping[str, float] = MONTHLY_GROWTH) -> DataFrame:
+    """Each team's cost along its trend under each scenario, with a range from the scatter about that trend."""
+    names = {"forecast": "forecast_usd", "lower_bound": "lower_usd", "upper_bound": "upper_usd"}
+    forecasts = with_scenarios(per_horizon(history, HORIZONS), "cost_usd", growth)
+    return forecasts.select("team_id", "scenario", "horizon", "forecast_month", *names).withColumnsRenamed(names)
+
+
 def _by_method(known: Column) -> Column:
     """One row per ``method``, with its ``forecast`` at ``horizon`` from the ``known`` months and their ``line``."""
     recent = F.slice(F.reverse(known), 1, _MEAN_MONTHS)
@@ -74,7 +86,7 @@ def baselines(history: DataFrame, horizons: Sequence[int] = (3, 6)) -> DataFrame
     """Each team's future cost by each of the methods that ``backtest`` judges."""
     costs = F.col("cost_usd")
     return (
-        _per_horizon(history.withColumn("line", fit_line(costs)), horizons)
+        per_horizon(history.withColumn("line", fit_line(costs)), horizons)
         .select("team_id", "horizon", "forecast_month", _by_method(costs))
         .withColumnRenamed("forecast", "forecast_usd")
     )
@@ -86,7 +98,7 @@ def backtest(history: DataFrame) -> DataFrame:
     error = F.abs(F.col("forecast") - F.col("actual"))
     return (
         history.withColumn("origin", F.explode(F.sequence(F.lit(1), F.size("cost_usd"))))
-        .where(origin >= _MEAN_MONTHS)
+        .where(origin >= FIRST_ORIGIN)
         .withColumn("known", F.slice("cost_usd", 1, origin))
         .withColumn("line", fit_line(known))
         .withColumn("horizon", F.explode(F.lit(list(BACKTEST_HORIZONS))))
@@ -103,48 +115,56 @@ def backtest(history: DataFrame) -> DataFrame:
     )
 
 
-def product_demand(usage: DataFrame, span: DataFrame) -> DataFrame:
-    """Volume and GPU hours per product and unit. Trends are fitted to daily rates, so a short month is no dip."""
-    series = ["product_id", "volume_unit"]
-    sources = {"forecast_volume": "business_volume", "forecast_gpu_hours": "active_gpu_count"}
+def demand_history(usage: DataFrame, span: DataFrame) -> DataFrame:
+    """The ``DEMAND_MEASURES`` of each product and unit by month, as daily rates, so that a short month is no dip."""
     days = days_in_month(month_start(F.col("period")))
-    rates = (
-        usage.dropna(subset=[*series, "timestamp_utc"])
-        .withColumn("period", month_number("day"))
-        .groupBy(*series, "period")
-        .agg(*((total(positive(source).cast("double")) / days).alias(name) for name, source in sources.items()))
-    )
-    history = dense_series(rates, series, list(sources), _usage_months(span))
-    lines = history.withColumns({name: fit_line(F.col(name)) for name in sources})
-    forecasts = [(_projected(name) * days_in_month("first_day")).alias(name) for name in sources]
-    return _per_horizon(lines, HORIZONS).select(*series, "horizon", "forecast_month", *forecasts)
+    rates = [(total(positive(source).cast("double")) / days).alias(name) for name, source in DEMAND_MEASURES.items()]
+    dated = usage.dropna(subset=[*PRODUCT_UNIT, "timestamp_utc"]).withColumn("period", month_number("day"))
+    months = dated.groupBy(*PRODUCT_UNIT, "period").agg(*rates)
+    return dense_series(months, PRODUCT_UNIT, list(DEMAND_MEASURES), _usage_months(span))
 
 
-def capacity_gaps(usage: DataFrame, pools: DataFrame, span: DataFrame, horizons: Sequence[int] = (3, 6)) -> DataFrame:
-    """Each team and region's projected peak against the cards, and the committed cards, that it will then have."""
-    group = ["team_id", "region"]
-    owned = pools.dropna(subset=group)
+def product_demand(usage: DataFrame, span: DataFrame) -> DataFrame:
+    """Volume and GPU hours per product and unit, along the trends of their daily rates."""
+    lines = demand_history(usage, span).withColumns({name: fit_line(F.col(name)) for name in DEMAND_MEASURES})
+    forecasts = [(_projected(name) * days_in_month("first_day")).alias(f"forecast_{name}") for name in DEMAND_MEASURES]
+    return per_horizon(lines, HORIZONS).select(*PRODUCT_UNIT, "horizon", "forecast_month", *forecasts)
+
+
+def peak_history(usage: DataFrame, pools: DataFrame, span: DataFrame) -> DataFrame:
+    """The ``peak`` of simultaneous demand in each month, for every team and region of the inventory."""
+    owned = pools.dropna(subset=TEAM_REGION)
     peaks = (
-        simultaneous_demand(usage, owned, group)
-        .groupBy(*group, month_number(day_of_hour(F.col("hour"))).alias("period"))
+        simultaneous_demand(usage, owned, TEAM_REGION)
+        .groupBy(*TEAM_REGION, month_number(day_of_hour(F.col("hour"))).alias("period"))
         .agg(F.max("demand").alias("peak"))
     )
-    history = dense_series(stack([peaks, owned.select(*group)]), group, ["peak"], _usage_months(span))
-    lines = history.select(*group, fit_line(F.col("peak")).alias("line"))
+    return dense_series(stack([peaks, owned.select(TEAM_REGION)]), TEAM_REGION, ["peak"], _usage_months(span))
+
 
+def installed_cards(pools: DataFrame, span: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """The cards, and the committed cards, that each team and region will have when a coming month begins."""
     serving = in_service(F.col("first_day"))
     committed = F.col("procurement_model").isin(*COMMITTED_MODELS)
-    forecast = F.col("forecast_peak_gpus")
     return (
-        _per_horizon(with_scalars(owned, _usage_months(span)), horizons)
-        .groupBy(*group, "horizon", "forecast_month")
+        per_horizon(with_scalars(pools.dropna(subset=TEAM_REGION), _usage_months(span)), horizons)
+        .groupBy(*TEAM_REGION, "horizon", "forecast_month")
         .agg(
             total(positive("gpu_count"), serving).alias("installed_gpus"),
             total(positive("gpu_count"), serving & committed).alias("committed_gpus"),
         )
-        .join(lines, group)
+    )
+
+
+def capacity_gaps(usage: DataFrame, pools: DataFrame, span: DataFrame, horizons: Sequence[int] = (3, 6)) -> DataFrame:
+    """Each team and region's projected peak against its ``installed_cards``."""
+    lines = peak_history(usage, pools, span).select(*TEAM_REGION, fit_line(F.col("peak")).alias("line"))
+    forecast = F.col("forecast_peak_gpus")
+    return (
+        installed_cards(pools, span, horizons)
+        .join(lines, TEAM_REGION)
         .withColumn("forecast_peak_gpus", _projected("line"))
-        .select(*group, "horizon", "forecast_month", forecast, "installed_gpus", "committed_gpus")
+        .select(*TEAM_REGION, "horizon", "forecast_month", forecast, "installed_gpus", "committed_gpus")
         .withColumn("shortfall_gpus", at_least_zero(forecast - F.col("installed_gpus")))
         .withColumn("idle_committed_gpus", at_least_zero(F.col("committed_gpus") - forecast))
     )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Charges and credits that cancel leave floating-point dust, far below any real amount.
 _DUST = 1e-9
+# Reports show a smaller difference of dollars or hours as none.
+NEGLIGIBLE = 0.0001
 
 
 def _column(value: Column | str) -> Column:
@@ -20,6 +22,16 @@ def positive(value: Column | str) -> Column:
     return F.when(_column(value) > 0, _column(value))
 
 
+def finite(value: Column | str) -> Column:
+    """The value unless it is infinite or not a number, else null."""
+    return F.when(F.abs(value) < float("inf"), _column(value))
+
+
+def significant(value: Column) -> Column:
+    """The value, or 0 where it is negligible in size. Null stays null."""
+    return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
+
+
 def at_least_zero(value: Column | str) -> Column:
     """Raise a negative value to zero. Unlike ``greatest``, this leaves null as it is."""
     return F.when(_column(value) < 0, 0).otherwise(_column(value))

@@ -1,23 +1,34 @@
 """How inference latency depends on load and hardware."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.numeric import at_least_zero
-from rackledger.models.training import fit_linear, split_in_time
+from rackledger.models.training import RIDGE, UNTIL_CONVERGED, split_in_time
 from rackledger.usage.capacity import HARDWARE
 from rackledger.usage.utilization import has_plausible_utilization
 
 # The loads at which the curve may bend. Latency is level at low load and climbs steeply near saturation.
 KNOTS = (0.0, 0.4, 0.6, 0.7, 0.8, 0.9, 0.95)
-# The commonest regions and models get a term of their own. Rarer ones, in practice misspelt, get the base curve.
-_HARDWARE_TERMS = 64
 
 
-def _hardware_terms(training: DataFrame) -> list[Column]:
-    counts = training.unpivot([], HARDWARE, "column", "value").dropna().groupBy("column", "value").count()
-    commonest = counts.orderBy(F.desc("count"), "column", "value").take(_HARDWARE_TERMS)
-    return [F.col(row.column).eqNullSafe(row.value) for row in commonest]
+def _fit_and_predict(training: DataFrame, test: DataFrame) -> DataFrame:
+    """Add ``prediction`` to the test rows. Every region and model of the training rows gets a term, however rare."""
+    load = array_to_vector(F.array(*(at_least_zero(F.col("gpu_utilization_pct") / 100 - knot) for knot in KNOTS)))
+    inputs = {"load": load} | {column: F.concat_ws("=", F.lit(column), column) for column in HARDWARE}
+    numbers, terms = ([f"{column}_{form}" for column in HARDWARE] for form in ("number", "terms"))
+    steps = [
+        StringIndexer(inputCols=HARDWARE, outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=terms),
+        VectorAssembler(inputCols=["load", *terms], outputCol="features"),
+        LinearRegression(regParam=RIDGE, maxIter=UNTIL_CONVERGED),
+    ]
+    labelled = training.withColumns(inputs).withColumn("label", F.log1p(at_least_zero("p95_latency_ms")))
+    return Pipeline(stages=steps).fit(labelled).transform(test.withColumns(inputs))
 
 
 def predict_latency(usage: DataFrame, pools: DataFrame, span: DataFrame) -> DataFrame:
@@ -35,15 +46,12 @@ def predict_latency(usage: DataFrame, pools: DataFrame, span: DataFrame) -> Data
     training, test = split_in_time(rows, span)
 
     (baseline,) = training.agg(F.round(F.avg(latency), 9)).first()
-    predicted = F.lit(None)
-    if baseline is not None:
-        load = [at_least_zero(F.col("gpu_utilization_pct") / 100 - knot) for knot in KNOTS]
-        predicted = F.expm1(fit_linear(training, [*load, *_hardware_terms(training)], F.log1p(at_least_zero(latency))))
+    test = test.withColumn("prediction", F.lit(None)) if baseline is None else _fit_and_predict(training, test)
     return test.select(
         "usage_record_id",
         "timestamp_utc",
         "pool_id",
         latency.alias("actual_ms"),
         F.lit(baseline).cast("double").alias("baseline_ms"),
-        at_least_zero(predicted.cast("double")).alias("predicted_ms"),
+        at_least_zero(F.expm1("prediction")).alias("predicted_ms"),
     )

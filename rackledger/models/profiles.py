@@ -1,16 +1,17 @@
 """Grouping pools by the shape of their day, which tells idle, steady, daytime and nightly capacity apart."""
 
-from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.functions.dates import HOURS_PER_DAY
+from rackledger.models.training import UNTIL_CONVERGED
 from rackledger.operators.series import array_sum
 from rackledger.sources.workspace import materialize
 from rackledger.usage.utilization import has_plausible_utilization
 
-_ITERATIONS_PER_SPLIT = 6
+_PROFILES_PER_TASK = 200_000
 
 
 def daily_profiles(usage: DataFrame) -> DataFrame:
@@ -27,11 +28,13 @@ def daily_profiles(usage: DataFrame) -> DataFrame:
 
 
 def group_profiles(profiles: DataFrame, clusters: int = 6) -> DataFrame:
-    """Add each profile's ``group``. Bisecting k-means draws no sample, so partitioning can't change the result."""
+    """Add each profile's ``group``. K-means runs until its centres no longer move."""
     points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
+    if not (count := points.count()):
         return points.drop("features").withColumn("group", F.lit(0))
-    model = BisectingKMeans(k=clusters, maxIter=_ITERATIONS_PER_SPLIT, seed=0, predictionCol="group").fit(points)
+    # The first centres are drawn partition by partition. A layout that follows from the pools alone fixes them.
+    laid_out = points.repartition(count // _PROFILES_PER_TASK + 1, "pool_id").sortWithinPartitions("pool_id")
+    model = KMeans(k=clusters, maxIter=UNTIL_CONVERGED, tol=1e-9, seed=0, predictionCol="group").fit(laid_out)
     return model.transform(points).drop("features")
 
 

@@ -17,11 +17,10 @@ from rackledger.operators.running import with_running_counts
 from rackledger.sources.workspace import materialize
 
 TEST_DAYS = 56
-
+# As the most iterations of a fit, this leaves it to the fit's tolerance when to stop.
+UNTIL_CONVERGED = 2**31 - 1
 # Just enough to keep features that move together from making the fit unstable.
-_RIDGE = 1e-4
-# Each is a pass over the training rows, and further ones hardly change how the risks rank.
-_LOGISTIC_ITERATIONS = 15
+RIDGE = 1e-4
 # Tasks finish in any order, which moves a weight's last digits. Without them a rerun predicts the same.
 _WEIGHT_DECIMALS = 5
 
@@ -49,7 +48,7 @@ def same_hour_of_earlier_days(days: int, *alike: Column) -> WindowSpec:
 def _fit(estimator, training: DataFrame, features: Sequence[Column], label: Column, weight: Column) -> Column:
     numbers = [feature.cast("double") for feature in features]
     rows = training.select(array_to_vector(F.array(*numbers)), label.cast("double"), weight)
-    model = estimator.setRegParam(_RIDGE).setWeightCol("weight").fit(rows.toDF("features", "label", "weight"))
+    model = estimator.setRegParam(RIDGE).setWeightCol("weight").fit(rows.toDF("features", "label", "weight"))
     terms = (round(float(factor), _WEIGHT_DECIMALS) * number for factor, number in zip(model.coefficients, numbers))
     return sum(terms, F.lit(round(model.intercept, _WEIGHT_DECIMALS)))
 
@@ -61,7 +60,7 @@ def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, w
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The probability that ``label`` is true. Both outcomes must occur in ``training``."""
-    log_odds = _fit(LogisticRegression(maxIter=_LOGISTIC_ITERATIONS), training, features, label, F.lit(1.0))
+    log_odds = _fit(LogisticRegression(maxIter=UNTIL_CONVERGED), training, features, label, F.lit(1.0))
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -17,6 +17,11 @@ def fan_out(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))
 
 
+def per_scenario(factors: Mapping[str, float]) -> Column:
+    """For use in ``select``: one row per ``scenario``, with its ``factor``."""
+    return fan_out({"scenario": name, "factor": float(factor)} for name, factor in factors.items())
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """A frame of a few labels or counters, built without starting a Python worker."""
     return spark.range(0, 1, numPartitions=1).select(fan_out(rows))

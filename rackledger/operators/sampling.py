@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.text import fingerprint
 from rackledger.operators.joins import join_null_safe
+from rackledger.session import temporary_settings
 from rackledger.sources.workspace import materialize
 
 _HASH_RANGE = 2**53
@@ -29,7 +30,7 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], size: int, seed:
     rows = frame.withColumn("_content", fingerprint(*frame.columns))
     copy = F.col("_copy")
     all_waits = F.aggregate(F.sequence(F.lit(0), copy), F.lit(0.0), lambda time, earlier: time + _wait(seed, earlier))
-    winners = materialize(
+    drawn = (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
@@ -39,6 +40,10 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], size: int, seed:
         .groupBy(*keys)
         .agg(F.count("*").alias("_drawn"))
     )
+    # Up to this threshold, each task passes on only its own earliest rows, so no stratum is sorted in one task.
+    early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(max(size, 1000))}
+    with temporary_settings(frame.sparkSession, early_limit):
+        winners = materialize(drawn)
     sizes = frame.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     each_drawn_copy = F.explode(F.sequence(F.lit(1), "_drawn"))
     sample = join_null_safe(rows, winners, keys).distinct().withColumn("_copy", each_drawn_copy)

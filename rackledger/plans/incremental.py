@@ -29,9 +29,8 @@ def open_usage_table(output: OutputFolder, fleet: Fleet) -> StoredTable:
     return table
 
 
-def _cut_into_increments(lines: DataFrame, increments: int) -> DataFrame:
+def _cut_into_increments(deliveries: DataFrame, increments: int) -> DataFrame:
     """Give each delivery its ``increment``, by cutting the time over which they came into equal parts."""
-    deliveries = lines.groupBy("delivery_id").agg(F.min("received_at").alias("received_at"))
     arrival = F.unix_seconds("received_at")
     timed = with_totals(deliveries, [], first=F.min(arrival), seconds=F.max(arrival) - F.min(arrival) + 1)
     increment = F.floor((arrival - F.col("first")) * increments / F.col("seconds"))
@@ -42,11 +41,13 @@ def _cut_into_increments(lines: DataFrame, increments: int) -> DataFrame:
 def merge_deliveries(table: StoredTable, feed: DataFrame, output: OutputFolder, increments: int = 3) -> None:
     """Merge the deliveries that aren't recorded as applied, oldest first, and quarantine their broken lines.
 
-    A delivery is recorded after its rows are committed. A stop between the two only repeats a harmless merge.
+    A delivery is recorded after its rows are committed. A stop between the two only repeats a harmless merge. The
+    record includes its number of lines, so a delivery that has grown since is merged again.
     """
-    deliveries = feed.select("delivery_id", "received_at")
+    deliveries = feed.groupBy("delivery_id").agg(F.min("received_at").alias("received_at"), F.count("*").alias("lines"))
     applied = StoredTable(output.path_of("applied_deliveries"), deliveries, "received_at")
-    pending = materialize(_cut_into_increments(feed.join(applied.read(), "delivery_id", "left_anti"), increments))
+    unrecorded = deliveries.join(applied.read(), ["delivery_id", "lines"], "left_anti")
+    pending = materialize(_cut_into_increments(unrecorded, increments))
     due = sorted(row.increment for row in pending.select("increment").distinct().collect())
     if not due:
         return

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.inventory import POOL
-from rackledger.cleaning.usage import BUSINESS_KEY, count_copies, has_business_key, mark_superseded, revised_keys
+from rackledger.cleaning.usage import BUSINESS_KEY, has_business_key, trace_rules
 from rackledger.cleaning.validation import contested_usage_keys, find_violations, review
 from rackledger.fleet import Fleet
 from rackledger.functions.dates import month_label
@@ -19,7 +19,7 @@ PUBLISHED = "published"
 
 
 def _usage_dispositions(typed: DataFrame) -> DataFrame:
-    distinct = materialize(mark_superseded(count_copies(typed), revised_keys(typed)))
+    distinct = materialize(trace_rules(typed))
     contested = materialize(contested_usage_keys(distinct.where(~F.col("superseded"))))
     disposition = (
         F.when(F.col("superseded"), "removed")

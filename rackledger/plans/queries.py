@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.fleet import Fleet
-from rackledger.plans import clean, dashboard, end_to_end, incremental, overview, publish
+from rackledger.plans import clean, dashboard, end_to_end, incremental, overview, publish, review
 from rackledger.schema import BILLING, INVENTORY, TABLES, USAGE
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.tables import as_csv_folder, has_cleaned_layer, read_feed
@@ -48,6 +48,13 @@ def raw_to_reports_run(
     return end_to_end.raw_to_reports(spark, data_dir, OutputFolder.at(spark, output_dir, "reports").path, strict)
 
 
+def management_review_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, planning_dir: str | None = None
+) -> DataFrame:
+    """Write chargeback, forecasts and the savings plan from one cleaned layer, and return their headline figures."""
+    return review.management_review(spark, data_dir, OutputFolder.at(spark, output_dir, "review").path, planning_dir)
+
+
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that any report on the same data has to agree with."""
     return overview.control_totals(Fleet.open(spark, data_dir))

@@ -1,138 +1,106 @@
-"""The findings on surplus, GPU models and regions as one ranked list of things to do.
+"""The pools' alternatives as one ranked list of things to do.
 
-The findings overlap: a released card can't also be moved, and a price in another region holds only for the
-present model. So a pool first releases its surplus, and then takes the better of a migration and a move, priced
-on the cost that is left. A pool's savings can therefore never exceed what it costs.
+A pool's alternatives overlap: an hour that is trimmed can't also be bought more cheaply. So each pool takes only its
+best one. That saves a share of its bill, and no dollar can be saved twice.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackledger.cleaning.inventory import in_service
-from rackledger.functions.dates import days_spanned
-from rackledger.functions.numeric import at_least_zero, clamp, or_zero, positive, ratio, total
-from rackledger.operators.joins import with_scalars
+from rackledger.cleaning.inventory import running_pools
+from rackledger.functions.numeric import at_least_zero
 from rackledger.operators.running import with_running_counts
-from rackledger.savings.placement import HOURS_PER_MONTH
-from rackledger.schema import COMMITTED_MODELS
+from rackledger.savings.commitments import DEMAND_SCENARIOS
+from rackledger.savings.options import HORIZON_DAYS, savings_until
+from rackledger.savings.sizing import capacity_risk
 from rackledger.service.rules import with_rule
 from rackledger.sources.workspace import materialize
 
-_DAYS_PER_MONTH = 365 / 12
 _RISKS = ["low", "medium", "high"]
 
 
-@dataclass(frozen=True)
-class Effort:
-    """What one kind of action takes."""
-
-    fixed_usd: float
-    usd_per_gpu: float
-    days: int
-    risk: str
-
-
-@dataclass(frozen=True)
-class PlanAssumptions:
-    """Planning figures that the tables don't hold. Replace the defaults with your own."""
-
-    horizon_days: int = 365
-    days_to_contract_renewal: int = 180
-    release: Effort = Effort(fixed_usd=200.0, usd_per_gpu=5.0, days=14, risk="low")
-    move: Effort = Effort(fixed_usd=1000.0, usd_per_gpu=25.0, days=45, risk="medium")
-    migrate: Effort = Effort(fixed_usd=2000.0, usd_per_gpu=50.0, days=60, risk="medium")
-
-
-def _action(name: str, monthly: Column, condition: Column, effort: Effort, assumed: PlanAssumptions) -> Column:
-    """One action on a pool as a struct that sorts by its net savings, or null if it saves nothing."""
-    under_contract = F.col("procurement_model").isin(*COMMITTED_MODELS)
-    start = F.col("last_day") + F.when(under_contract, assumed.days_to_contract_renewal).otherwise(1)
-    done = start + effort.days
-    saving_days = at_least_zero(days_spanned(done, F.least("end_date", F.col("last_day") + assumed.horizon_days)))
-    savings = monthly * saving_days / _DAYS_PER_MONTH
-    cost = effort.fixed_usd + effort.usd_per_gpu * F.col("mean_allocated_gpus")
-    renewal = F.when(under_contract, F.concat_ws(" ", F.lit("renewal of contract"), "contract_id"))
-    important = F.col("priority_tier").eqNullSafe("P1").cast("int")
-    risk = F.lit(_RISKS)[F.least(_RISKS.index(effort.risk) + important, F.lit(len(_RISKS) - 1))]
-    details = F.struct(
-        (savings - cost).alias("net_savings_usd"),
-        F.lit(name).alias("action"),
-        monthly.alias("monthly_savings_usd"),
-        savings.alias("savings_usd"),
-        cost.alias("implementation_cost_usd"),
-        F.concat_ws("; ", renewal, condition).alias("preconditions"),
-        start.alias("window_start"),
-        done.alias("window_end"),
-        risk.alias("service_risk"),
+def _preconditions() -> Column:
+    action, contract = F.col("action"), F.col("contract_id")
+    return (
+        F.when(action == "trim", "allocation follows demand and keeps the spare capacity of the service rule")
+        .when(action == "migrate", F.format_string("workload benchmarked on %s", "target_model"))
+        .when(action == "relocate", F.format_string("cards booked and data copied in %s", "target_regions"))
+        .when(action == "cancel", F.format_string("cancellation fee of contract %s approved", contract))
+        .otherwise(F.format_string("notice given before contract %s renews", contract))
     )
-    return F.when(savings > 0, details)
 
 
-def _options(
-    surplus: DataFrame, migrations: DataFrame, placement: DataFrame, rules: DataFrame, span: DataFrame
-) -> DataFrame:
-    """The running, unguarded, rented pools with their monthly cost and the share of it that each lever saves.
+def _context(sized: DataFrame, migrations: DataFrame, placement: DataFrame, ruled: DataFrame) -> DataFrame:
+    """Per running pool: its record and rule, its ``needs`` by scenario, and where it would migrate or move to.
 
-    A pool is guarded too if its service is critical in another region, whose load it may have to take over.
+    A pool that backs up a critical service in another region is left out, as it may have to take over that load.
     """
-    list_cost = F.col("savings_usd") / (1 - F.col("target_unit_cost_usd") / F.col("current_unit_cost_usd"))
-    migration = F.struct(list_cost.alias("size"), "target_model", ratio("savings_usd", list_cost).alias("model_share"))
-    by_model = migrations.groupBy("pool_id").agg(F.max(migration).alias("main_work")).select("pool_id", "main_work.*")
-
-    gpus, moves = F.col("gpus"), F.col("decision") == "move"
-    price_after = ratio(total(gpus * F.col("target_hourly_price_usd")), total(gpus * F.col("hourly_price_usd")))
-    by_region = placement.groupBy("pool_id").agg(
-        (1 - price_after).alias("move_share"),
-        F.bool_or(F.col("decision") == "redundancy").alias("redundant"),
-        F.array_join(F.sort_array(F.collect_set(F.when(moves, F.col("target_region")))), ", ").alias("target_regions"),
+    needs = sized.groupBy("pool_id").agg(
+        F.max("daily_cost_usd").alias("daily_cost_usd"),
+        F.map_from_entries(F.collect_list(F.struct("scenario", F.struct("peak_gpus", "needed_gpus")))).alias("needs"),
     )
-
-    hourly_cost = positive("mean_allocated_gpus") * positive("effective_hourly_rate_usd")
-    rented = F.col("procurement_model").isin("OnDemand", *COMMITTED_MODELS)
-    open_pools = with_scalars(surplus, span).where(
-        F.col("verdict").isin("achievable", "committed") & rented & in_service(F.col("last_day"))
-    )
-    return (
-        with_rule(open_pools.withColumn("day", F.col("last_day")), rules)
-        .join(by_model, "pool_id", "left")
-        .join(by_region, "pool_id", "left")
-        .where(~F.col("redundant").eqNullSafe(True))
-        .withColumn("monthly_cost_usd", hourly_cost * HOURS_PER_MONTH)
-        .withColumn("surplus_share", or_zero(clamp(ratio("surplus_gpu_hours", "allocated_gpu_hours"), 0.0, 1.0)))
+    cheapest_first = F.struct(F.col("target_unit_cost_usd") / F.col("current_unit_cost_usd"), "target_model")
+    models = migrations.groupBy("pool_id").agg(F.min(cheapest_first)["target_model"].alias("target_model"))
+    targets = F.collect_set(F.when(F.col("decision") == "move", F.col("target_region")))
+    regions = placement.groupBy("pool_id").agg(
+        F.bool_or(F.col("decision") == "redundancy").alias("redundant"),
+        F.array_join(F.sort_array(targets), ", ").alias("target_regions"),
     )
+    return ruled.join(needs, "pool_id").join(regions.where("NOT redundant"), "pool_id").join(models, "pool_id", "left")
 
 
 def plan_actions(
-    surplus: DataFrame,
+    options: DataFrame,
+    sized: DataFrame,
     migrations: DataFrame,
     placement: DataFrame,
+    pools: DataFrame,
     rules: DataFrame,
     span: DataFrame,
-    assumed: PlanAssumptions = PlanAssumptions(),
+    scenarios: Mapping[str, float] = DEMAND_SCENARIOS,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """The actions that pay for themselves within the horizon, by ``priority``: 1 has the highest net savings.
+    """Each pool's best action, if that pays for itself, by ``priority``: 1 has the highest net savings.
 
-    Takes the results of ``pool_surplus``, ``cheaper_models`` and ``place_workloads``. Savings run from the end of
-    an action's window to the end of the horizon or of the pool's life. The risk is a step higher for a P1 service.
+    Savings end with the horizon or with the pool's life. ``capacity_risk`` is that of the cards that are left. An
+    action holds in a scenario if it still pays there and leaves enough cards; more demand leaves less to trim. The
+    service risk rises by a step each for a change of hardware or region, a P1 service, and a capacity risk.
     """
-    cost = F.col("monthly_cost_usd")
-    remaining = cost * (1 - F.col("surplus_share"))
-    scale_down = F.lit("allocation follows demand and keeps the spare capacity of the service rule")
-    benchmark = F.format_string("workload benchmarked on %s", "target_model")
-    clear = F.format_string("quota and data clearance in %s", "target_regions")
-    release = _action("release_surplus", cost - remaining, scale_down, assumed.release, assumed)
-    migrate = _action("migrate_gpu_model", remaining * F.col("model_share"), benchmark, assumed.migrate, assumed)
-    move = _action("move_region", remaining * F.col("move_share"), clear, assumed.move, assumed)
-
-    actions = (
-        materialize(_options(surplus, migrations, placement, rules, span))
-        .withColumn("owner", F.coalesce("business_owner", "team_id", F.lit("unassigned")))
-        .select("pool_id", "team_id", "owner", cost, F.inline(F.array(release, F.greatest(migrate, move))))
-        .where(F.col("net_savings_usd") > 0)
+    action, share, cost = F.col("action"), F.col("saved_share"), F.col("implementation_cost_usd")
+    last_day = F.least("end_date", F.col("last_day") + horizon_days)
+
+    def risk_in(scenario: str) -> Column:
+        need = F.col("needs")[scenario]
+        return capacity_risk(need["peak_gpus"], need["needed_gpus"], F.col("gpus_after"))
+
+    def holds_in(scenario: str) -> Column:
+        left = F.when(action == "trim", at_least_zero(1 - (1 - share) * scenarios[scenario])).otherwise(share)
+        return (risk_in(scenario) == "none") & (savings_until(last_day, left) > cost)
+
+    concerns = action.isin("migrate", "relocate"), F.col("priority_tier").eqNullSafe("P1"), risk_in("base") != "none"
+    steps = F.least(sum(concern.cast("int") for concern in concerns), F.lit(len(_RISKS) - 1))
+    ruled = with_rule(running_pools(pools, span).withColumn("day", F.col("last_day")), rules)
+    best_first = Window.partitionBy("pool_id").orderBy(F.desc("net_savings_usd"), "action")
+    actions = materialize(
+        options.join(_context(sized, migrations, placement, ruled), "pool_id")
+        .withColumn("savings_usd", savings_until(last_day, share))
+        .withColumn("net_savings_usd", F.col("savings_usd") - cost)
+        .withColumn("choice", F.row_number().over(best_first))
+        .where((F.col("choice") == 1) & (F.col("net_savings_usd") > 0))
+        .select(
+            *("action", "pool_id", "team_id"),
+            F.coalesce("business_owner", "team_id", F.lit("unassigned")).alias("owner"),
+            *("daily_cost_usd", share, "gpus_after", "savings_usd", cost, "net_savings_usd"),
+            _preconditions().alias("preconditions"),
+            F.col("last_day").alias("window_start"),
+            "ready_date",
+            F.lit(_RISKS)[steps].alias("service_risk"),
+            risk_in("base").alias("capacity_risk"),
+            *(holds_in(scenario).alias(f"holds_in_{scenario}") for scenario in scenarios),
+        )
     )
     ordered = actions.withColumns({"best_first": -F.round("net_savings_usd", 2), "actions": F.lit(1)})
-    ranked = with_running_counts(ordered, [], ["best_first", "pool_id", "action"], ["actions"])
-    details = actions.drop("action").columns
-    return ranked.select((F.col("actions_before") + 1).alias("priority"), "action", *details)
+    ranked = with_running_counts(ordered, [], ["best_first", "pool_id"], ["actions"])
+    return ranked.select((F.col("actions_before") + 1).alias("priority"), *actions.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.inventory import in_service
 from rackledger.functions.numeric import at_least_zero, clamp, or_zero, positive, total
 from rackledger.operators.joins import with_scalars
-from rackledger.operators.reshape import fan_out
+from rackledger.operators.reshape import per_scenario
 from rackledger.schema import COMMITTED_MODELS
 from rackledger.usage.capacity import HARDWARE, simultaneous_demand
 
@@ -27,7 +27,7 @@ def _price_factors(pools: DataFrame) -> DataFrame:
     return pools.agg(factor("Reserved").alias("reserved_factor"), factor("SavingsPlan").alias("plan_factor"))
 
 
-def _with_cheapest_level(hours: DataFrame, keys: Sequence[str], need: str, unit_cost: str, name: str) -> DataFrame:
+def with_cheapest_level(hours: DataFrame, keys: Sequence[str], need: str, unit_cost: str, name: str) -> DataFrame:
     """Add the least whole level that minimizes ``level * unit_cost`` plus the sum of each hour's ``need`` above it.
 
     A unit pays off while more than ``unit_cost`` hours need it, so the best level is a quantile of the need, and
@@ -54,17 +54,20 @@ def _cost_of_holding(cards: str, demand: Column) -> Column:
     return F.max("price") * (F.max(F.col(cards) * F.col("card_cost")) + F.sum(_above(demand, cards)))
 
 
-def sized_demand(usage: DataFrame, pools: DataFrame, span: DataFrame) -> DataFrame:
-    """The hourly ``demand`` on rented cards per region and model, with the ``reserved_gpus`` that serve it best.
+def rented_pools(pools: DataFrame) -> DataFrame:
+    return pools.where(~F.col("procurement_model").eqNullSafe("Owned")).dropna(subset=HARDWARE)
+
+
+def rented_markets(pools: DataFrame, span: DataFrame) -> DataFrame:
+    """Per region and model: the list ``price`` of rented cards, and the ``current_gpus`` under commitment.
 
     ``card_cost`` and ``plan_cost`` are what holding one card, or one list dollar an hour, costs over the whole
     span, in hours at list price.
     """
-    rented = pools.where(~F.col("procurement_model").eqNullSafe("Owned")).dropna(subset=HARDWARE)
     committed_now = F.col("procurement_model").isin(*COMMITTED_MODELS) & in_service(F.col("last_day"))
     span_hours = or_zero(F.col("last_hour") - F.col("first_hour") + 1)
-    markets = (
-        with_scalars(with_scalars(rented, span), _price_factors(pools))
+    return (
+        with_scalars(with_scalars(rented_pools(pools), span), _price_factors(pools))
         .groupBy(*HARDWARE)
         .agg(
             F.avg(positive("hourly_list_price_usd")).alias("price"),
@@ -74,8 +77,13 @@ def sized_demand(usage: DataFrame, pools: DataFrame, span: DataFrame) -> DataFra
         )
         .dropna(subset="price")
     )
-    hours = markets.join(simultaneous_demand(usage, rented, HARDWARE), HARDWARE, "left").fillna(0.0, "demand")
-    return _with_cheapest_level(hours, HARDWARE, "demand", "card_cost", "reserved_gpus")
+
+
+def sized_demand(usage: DataFrame, pools: DataFrame, span: DataFrame) -> DataFrame:
+    """The hourly ``demand`` in each of the ``rented_markets``, with the ``reserved_gpus`` that serve it best."""
+    demand = simultaneous_demand(usage, rented_pools(pools), HARDWARE)
+    hours = rented_markets(pools, span).join(demand, HARDWARE, "left").fillna(0.0, "demand")
+    return with_cheapest_level(hours, HARDWARE, "demand", "card_cost", "reserved_gpus")
 
 
 def reserved_cards(sized: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def savings_plan(sized: DataFrame) -> DataFrame:
         F.max("plan_cost").alias("plan_cost"),
     )
     return (
-        _with_cheapest_level(hours, ["region"], "leftover", "plan_cost", cover)
+        with_cheapest_level(hours, ["region"], "leftover", "plan_cost", cover)
         .groupBy("region", cover)
         .agg(
             (F.max(F.col(cover) * F.col("plan_cost")) + F.sum(_above(leftover, cover))).alias("cost_with_plan_usd"),
@@ -110,7 +118,7 @@ def compare_scenarios(sized: DataFrame, scenarios: Mapping[str, float] = DEMAND_
     demand = F.col("demand") * F.col("factor")
     return (
         sized.withColumnRenamed("reserved_gpus", "proposed_gpus")
-        .select("*", fan_out({"scenario": name, "factor": float(factor)} for name, factor in scenarios.items()))
+        .select("*", per_scenario(scenarios))
         .groupBy(*HARDWARE, "scenario", "current_gpus", "proposed_gpus")
         .agg(
             F.max(demand).alias("peak_gpus"),

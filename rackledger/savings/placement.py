@@ -1,33 +1,37 @@
 """Moving running pools to regions where the same cards cost less.
 
-A move saves the price of the old region minus that of the new one. With costs of that form, the cheapest
-placement matches the dearest movable cards with the cheapest free ones for as long as that saves anything.
-Both are lined up by price with running counts, and a pool goes wherever its stretch overlaps a region's.
+Pools of one GPU model that stand in the same region and may go to the same others are alike. The number of these
+classes depends on the regions and models, and not on the size of the fleet. The cheapest flow of cards is found for
+the classes, and each class's pools are then lined up against its flows with running counts.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from itertools import groupby
+from operator import attrgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.cleaning.inventory import in_service
+from rackledger.cleaning.inventory import running_pools
 from rackledger.events.scopes import scoped_events, with_open_events
 from rackledger.functions.dates import HOURS_PER_DAY, hour_start
-from rackledger.functions.numeric import at_least_zero, or_zero, positive, total
+from rackledger.functions.numeric import or_zero, positive
 from rackledger.operators.joins import with_scalars
-from rackledger.operators.reshape import stack
+from rackledger.operators.reshape import literal_rows, stack
 from rackledger.operators.running import with_running_counts
+from rackledger.planning import Planning
 from rackledger.savings.surplus import GUARDING_EVENTS
+from rackledger.savings.transport import Demand, Offer, cheapest_flows
 from rackledger.schema import CRITICAL_TIER, STANDBY_ROLES
 from rackledger.service.rules import rule_timeline
 from rackledger.sources.workspace import materialize
 from rackledger.usage.capacity import HARDWARE, HOURS_PER_YEAR
 
 HOURS_PER_MONTH = HOURS_PER_YEAR / 12
-# A pool's size is the mean number of cards that it held over this many final days.
-RECENT_DAYS = 30
+SILENT_DAYS = 7
 
 _SERVICE = ["team_id", "product_id"]
+_CLASS = ["gpu_model", "region", "targets"]
 
 
 def _services(rules: DataFrame, span: DataFrame) -> DataFrame:
@@ -45,129 +49,117 @@ def _services(rules: DataFrame, span: DataFrame) -> DataFrame:
 
 
 def _workloads(
-    held: DataFrame, pools: DataFrame, rules: DataFrame, events: DataFrame, span: DataFrame, resident: Sequence[str]
+    reports: DataFrame, pools: DataFrame, rules: DataFrame, events: DataFrame, span: DataFrame, silent_days: int
 ) -> DataFrame:
-    """The pools running on the last day, with their ``gpus`` and, if they have to stay, the ``reason``."""
-    sizes = (
-        with_scalars(held, span)
-        .where(F.col("hour") > F.col("last_hour") - RECENT_DAYS * HOURS_PER_DAY)
-        .groupBy("pool_id")
-        .agg(F.ceil(F.avg("cards")).alias("gpus"))
-    )
-    running = with_scalars(pools, span).where(in_service(F.col("last_day")))
-    running = running.withColumn("now", hour_start(F.col("last_hour")))
+    """Every running pool with its ``gpus``, its region's list ``price`` and, if it has to stay, the ``reason``."""
+    prices = pools.groupBy(HARDWARE).agg(F.round(F.avg(positive("hourly_list_price_usd")), 6).alias("price"))
+    heard = reports.groupBy("pool_id").agg(F.max("hour").alias("last_heard"))
+    running = running_pools(pools, span).withColumn("now", hour_start(F.col("last_hour")))
     guards = scoped_events(events).where(F.col("event_type").isin(*GUARDING_EVENTS))
 
-    may_hold_customer_data = ~F.coalesce(F.col("environment").isin("Research", "Development"), F.lit(False))
-    bound_to_region = F.col("region").isin(list(resident)) | (may_hold_customer_data & (or_zero("ruled_regions") < 2))
+    silence = F.col("last_hour") - F.col("last_heard")
     reason = (
-        F.when(~F.col("procurement_model").eqNullSafe("OnDemand"), "committed")
-        .when(F.col("critical") | F.col("failover_role").isin(*STANDBY_ROLES), "redundancy")
-        .when(bound_to_region, "residency")
+        F.when(F.col("critical") | F.col("failover_role").isin(*STANDBY_ROLES), "redundancy")
+        .when(~F.col("procurement_model").eqNullSafe("OnDemand"), "committed")
+        .when(silence.isNull() | (silence >= silent_days * HOURS_PER_DAY), "silent")
         .when(F.col("open_events") > 0, "event")
     )
     return (
-        with_open_events(materialize(running.join(sizes, "pool_id")), "now", guards, ["pool_id"])
+        with_open_events(materialize(running.join(heard, "pool_id", "left")), "now", guards, ["pool_id"])
         .join(_services(rules, span), _SERVICE, "left")
-        .select("pool_id", *_SERVICE, *HARDWARE, "gpus", reason.alias("reason"))
+        .join(prices, HARDWARE, "left")
+        .select("pool_id", *_SERVICE, *HARDWARE, F.col("gpu_count").alias("gpus"), "price", reason.alias("reason"))
     )
 
 
-def _markets(held: DataFrame, workloads: DataFrame, pools: DataFrame, events: DataFrame, span: DataFrame) -> DataFrame:
-    """Per region and model: its ``price``, and as ``free`` cards those that it once supplied and now doesn't."""
-    peaks = (
-        held.join(pools, "pool_id")
-        .groupBy(*HARDWARE, "hour")
-        .agg(F.sum("cards").alias("cards"))
-        .select(*HARDWARE, "cards")
+def _with_targets(workloads: DataFrame, allowed: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add the ``targets``: the other regions that are approved for a pool's data and offer its model."""
+    approved = allowed.groupBy(_SERVICE).agg(F.collect_set("region").alias("approved"))
+    offered = offers.groupBy("gpu_model").agg(F.collect_set("region").alias("offered"))
+    elsewhere = F.array_except("approved", F.array("region"))
+    bound = F.when(or_zero(F.array_size(elsewhere)) == 0, "residency")
+    return (
+        workloads.join(approved, _SERVICE, "left")
+        .join(offered, "gpu_model", "left")
+        .withColumn("reason", F.coalesce("reason", bound))
+        .select(*workloads.columns, F.sort_array(F.array_intersect(elsewhere, "offered")).alias("targets"))
     )
+
+
+def _open_offers(supply: DataFrame, events: DataFrame, span: DataFrame) -> DataFrame:
     now = hour_start(F.col("last_hour"))
     shortages = (
         with_scalars(scoped_events(events), span)
         .where(F.col("event_type") == "Capacity")
         .where(F.col("scope.team_id").isNull() & F.col("scope.product_id").isNull())
         .where(now.between(F.col("start"), F.coalesce("end", now)))
-        .select("scope.region", F.lit(True).alias("short"))
-        .distinct()
-    )
-    return (
-        stack([peaks, workloads.select(*HARDWARE, "gpus"), pools.select(*HARDWARE, "hourly_list_price_usd")])
-        .groupBy(*HARDWARE)
-        .agg(
-            F.avg(positive("hourly_list_price_usd")).alias("price"),
-            at_least_zero(or_zero(F.max("cards")) - total("gpus")).alias("free"),
-        )
-        .dropna()
-        .join(shortages, "region", "left")
-        .select(*HARDWARE, "price", F.when(F.col("short"), 0).otherwise(F.col("free")).alias("free"))
-    )
-
-
-def cheapest_moves(movable: DataFrame, markets: DataFrame) -> DataFrame:
-    """How many ``gpus`` of each movable pool go to which ``target_region``, for the least total cost."""
-    queue = movable.join(markets.drop("free"), HARDWARE).withColumn("dearest_first", -F.col("price"))
-    queue = with_running_counts(queue, ["gpu_model"], ["dearest_first", "pool_id"], ["gpus"])
-    free_through = F.sum("free").over(Window.partitionBy("gpu_model").orderBy("price", "region"))
-    offers = markets.select(
-        "gpu_model",
-        F.col("region").alias("target_region"),
-        F.col("price").alias("target_price"),
-        (free_through - F.col("free")).alias("free_before"),
-        free_through.alias("free_through"),
+        .select("scope.region")
     )
-    overlap = F.least(F.col("gpus_before") + F.col("gpus"), "free_through") - F.greatest("gpus_before", "free_before")
+    return supply.join(shortages, "region", "left_anti")
+
+
+def cheapest_moves(movable: DataFrame, offers: DataFrame) -> DataFrame:
+    """How many ``gpus`` of each movable pool go to which ``target_region`` among its ``targets``, at the least cost."""
+    classes = movable.groupBy(*_CLASS, "price").agg(F.sum("gpus").alias("gpus")).dropna().collect()
+    markets = offers.collect()
+    stretches = []
+    for model, members in groupby(sorted(classes), attrgetter("gpu_model")):
+        members, placed = list(members), Counter()
+        on_offer = {market.region: Offer(market.free, market.price) for market in markets if market.gpu_model == model}
+        flows = cheapest_flows([Demand(member.gpus, member.price, member.targets) for member in members], on_offer)
+        for (index, region), cards in sorted(flows.items()):
+            target = {"target_region": region, "target_price": on_offer[region].price}
+            stretch = {"first_card": placed[index], "end_card": placed[index] + cards}
+            stretches.append({key: members[index][key] for key in _CLASS} | target | stretch)
+            placed[index] += cards
+    if not stretches:
+        return movable.limit(0).withColumns({"target_region": F.col("region"), "target_price": F.col("price")})
+
+    overlap = F.least(F.col("gpus_before") + F.col("gpus"), "end_card") - F.greatest("gpus_before", "first_card")
     return (
-        queue.join(offers, "gpu_model")
-        .where((F.col("target_price") < F.col("price")) & (overlap > 0))
+        with_running_counts(movable, _CLASS, ["pool_id"], ["gpus"])
+        .join(literal_rows(movable.sparkSession, stretches), _CLASS)
         .withColumn("gpus", overlap)
+        .where(F.col("gpus") > 0)
         .select(*movable.columns, "target_region", "target_price")
     )
 
 
 def place_workloads(
-    usage: DataFrame,
+    reports: DataFrame,
     pools: DataFrame,
     rules: DataFrame,
     events: DataFrame,
+    planning: Planning,
     span: DataFrame,
-    resident_regions: Sequence[str] = (),
+    silent_days: int = SILENT_DAYS,
 ) -> DataFrame:
     """Where the cards of every running pool should be: one row per pool and target region, with the ``decision``.
 
-    A pool stays if it is 'committed' (not bought on demand); for 'redundancy' (a standby, or part of a P0
-    service); for 'residency' (in one of ``resident_regions``, or in production for a service that has no rule in a
-    second region); or during an 'event'. Other cards 'move', or find 'no_cheaper_supply'. A region under a
-    capacity shortage takes no cards.
+    A pool stays for 'redundancy' (a standby, or part of a P0 service); if it is 'committed' (not bought on demand);
+    if it is 'silent' (no ``reports`` for ``silent_days``, so nobody knows what runs there); during an 'event'; or for
+    'residency' (no other region is approved). Other cards 'move', or find 'no_cheaper_supply'. Only cards that a
+    provider offers are free, and not in a region under a capacity shortage.
     """
     span = materialize(span)
-    most_cards = F.max(positive("allocated_gpu_count")).alias("cards")
-    held = materialize(usage.groupBy("pool_id", "hour").agg(most_cards).dropna())
-    workloads = materialize(_workloads(held, pools, rules, events, span, resident_regions))
-    markets = materialize(_markets(held, workloads, pools, events, span))
+    offers = materialize(_open_offers(planning.supply, events, span))
+    workloads = _workloads(reports, pools, rules, events, span, silent_days)
+    workloads = materialize(_with_targets(workloads, planning.allowed_regions, offers))
 
-    moves = cheapest_moves(workloads.where(F.col("reason").isNull()), markets)
+    moves = cheapest_moves(workloads.where(F.col("reason").isNull()), offers)
     departures = moves.select(workloads.columns).withColumn("gpus", -F.col("gpus"))
     stays = (
         stack([workloads, departures])
         .groupBy(workloads.drop("gpus").columns)
         .agg(F.sum("gpus").alias("gpus"))
         .where(F.col("gpus") > 0)
-        .withColumns({"target_region": F.col("region"), "decision": F.coalesce("reason", F.lit("no_cheaper_supply"))})
+        .withColumns({"target_region": F.col("region"), "target_price": F.col("price")})
+        .withColumn("decision", F.coalesce("reason", F.lit("no_cheaper_supply")))
     )
     saving = or_zero(F.col("gpus") * (F.col("price") - F.col("target_price")) * HOURS_PER_MONTH)
-    return (
-        stack([moves.withColumn("decision", F.lit("move")), stays])
-        .join(markets, HARDWARE, "left")
-        .select(
-            "pool_id",
-            *_SERVICE,
-            "gpu_model",
-            "region",
-            "target_region",
-            "gpus",
-            "decision",
-            F.col("price").alias("hourly_price_usd"),
-            F.coalesce("target_price", "price").alias("target_hourly_price_usd"),
-            saving.alias("monthly_savings_usd"),
-        )
+    return stack([moves.withColumn("decision", F.lit("move")), stays]).select(
+        *("pool_id", *_SERVICE, "gpu_model", "region", "target_region", "gpus", "decision"),
+        F.col("price").alias("hourly_price_usd"),
+        F.col("target_price").alias("target_hourly_price_usd"),
+        saving.alias("monthly_savings_usd"),
     )

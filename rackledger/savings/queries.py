@@ -1,16 +1,19 @@
 """Entry points for savings analyses."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.fleet import Fleet
+from rackledger.planning import Planning
 from rackledger.savings import commitments, surplus
-from rackledger.savings.actions import PlanAssumptions, plan_actions
 from rackledger.savings.migration import cheaper_models
-from rackledger.savings.placement import place_workloads
+from rackledger.savings.options import HORIZON_DAYS
+from rackledger.savings.placement import SILENT_DAYS, place_workloads
+from rackledger.savings.review import SavingsReview
+from rackledger.savings.sizing import size_pools
 from rackledger.service.rules import judge_usage
-from rackledger.sources.workspace import for_each, materialize
+from rackledger.sources.workspace import materialize_alone
 
 
 def _sized_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,27 +57,43 @@ def gpu_migration_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return cheaper_models(fleet.usage, fleet.pools)
 
 
-def cross_region_placement(spark: SparkSession, data_dir: str, resident_regions: Sequence[str] = ()) -> DataFrame:
-    """The cheapest regions for the running pools, given residency, supply and the redundancy of critical services."""
+def pool_capacity_risk(
+    spark: SparkSession, data_dir: str, scenarios: Mapping[str, float] = commitments.DEMAND_SCENARIOS
+) -> DataFrame:
+    """The cards that each running pool needs under lower and higher demand, whether it has them, and its daily cost."""
     fleet = Fleet.open(spark, data_dir)
-    usage = fleet.usage_with_repeats
-    return place_workloads(usage, fleet.pools, fleet.rules, fleet.events, fleet.usage_span, resident_regions)
+    usage, ledger = fleet.usage_with_repeats, fleet.ledger_charges
+    return size_pools(usage, ledger, fleet.pools, fleet.rules, fleet.usage_span, scenarios)
+
+
+def cross_region_placement(
+    spark: SparkSession, data_dir: str, planning_dir: str | None = None, silent_days: int = SILENT_DAYS
+) -> DataFrame:
+    """The cheapest regions for the running pools, given residency, supply and the redundancy of critical services."""
+    fleet, planning = Fleet.open(spark, data_dir), Planning(spark, planning_dir or data_dir)
+    reports = fleet.reported_instants
+    return place_workloads(reports, fleet.pools, fleet.rules, fleet.events, planning, fleet.usage_span, silent_days)
+
+
+def _review(spark: SparkSession, data_dir: str, planning_dir: str | None, **assumptions) -> SavingsReview:
+    fleet = Fleet.open(spark, data_dir).cleaned_once()
+    return SavingsReview(fleet, Planning(spark, planning_dir or data_dir), **assumptions)
+
+
+def action_options(
+    spark: SparkSession, data_dir: str, planning_dir: str | None = None, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """What each running pool can save of its bill by trimming, migrating, or cancelling or not renewing cards."""
+    return materialize_alone(spark, lambda: _review(spark, data_dir, planning_dir, horizon_days=horizon_days).options)
 
 
 def action_plan(
     spark: SparkSession,
     data_dir: str,
-    resident_regions: Sequence[str] = (),
-    assumptions: PlanAssumptions = PlanAssumptions(),
+    planning_dir: str | None = None,
+    scenarios: Mapping[str, float] = commitments.DEMAND_SCENARIOS,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Cost actions in order of net savings, each with its cost, preconditions, owner, window and risk."""
-    fleet = Fleet.open(spark, data_dir)
-    shared_inputs = [fleet.usage.drop("usage_record_id", "usage_record_id_normalized"), fleet.pools, fleet.usage_span]
-    usage, pools, span = for_each(spark, materialize, shared_inputs)
-    analyses = [
-        lambda: surplus.pool_surplus(judge_usage(usage, pools, fleet.rules), pools, fleet.events),
-        lambda: cheaper_models(usage, pools),
-        lambda: place_workloads(usage, pools, fleet.rules, fleet.events, span, resident_regions),
-    ]
-    findings = for_each(spark, lambda analyse: analyse(), analyses)
-    return plan_actions(*findings, fleet.rules, span, assumptions)
+    """Cost actions in order of net savings, each with its cost, preconditions, owner, window and risks."""
+    assumptions = {"scenarios": scenarios, "horizon_days": horizon_days}
+    return materialize_alone(spark, lambda: _review(spark, data_dir, planning_dir, **assumptions).plan)

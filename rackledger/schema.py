@@ -180,6 +180,14 @@ def table_named(name: str) -> Table:
 FEED_NAME = "usage_feed"
 FEED_SCHEMA = "line_id bigint, delivery_id bigint, received_at timestamp, line_text string"
 
+# What planners know beyond the exports. These tables are typed Parquet.
+PLANNING_SCHEMAS = {
+    "commitment_contracts": "term_id bigint, contract_id string, end_date date, cancellation_fee_usd double",
+    "data_residency": "team_id string, product_id string, allowed_regions array<string>",
+    "gpu_supply": "region string, gpu_model string, available_gpus bigint, hourly_price_usd double",
+    "action_costs": "estimate_id long, team_id string, action string, engineering_cost_usd double, duration_days long",
+}
+
 # The suffix of a normalized usage record id that marks a revision.
 REVISION_SUFFIX = "-R"
 # The product that stands for shared platform capacity.

@@ -11,8 +11,6 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A lookup too big to broadcast is hashed per partition, which spares the facts a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A filter that Spark infers on a parsed column is pushed below the parsing, and so repeats it.
-    "spark.sql.constraintPropagation.enabled": "false",
     # Text columns compress well and are costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Unlike the legacy INT96, this type has statistics that time filters can skip on.
@@ -21,8 +19,10 @@ _TUNING = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# These can be set only before a session starts.
+# For sessions of our own. These can be set only at the start, or could slow down a caller's other queries.
 _STARTUP = {
+    # A filter that Spark infers on a parsed column is pushed below the parsing, and so repeats it.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
     # The queries share their parsing code, which the default of 100 classes would evict between them.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,13 +1,21 @@
-"""Headed UTF-8 CSV as in RFC 4180. Values pass through unchanged, and only empty text is null."""
+"""Headed UTF-8 CSV as in RFC 4180. Values pass through unchanged, and only empty text is null.
 
-from collections.abc import Mapping
+Spark's own reader either can't keep line breaks within values, or takes a file's first line end for the only kind
+and silently runs other rows together. Files from elsewhere are therefore read as lines, which any number of tasks
+can share, and lines are joined again where a quote is open.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from rackledger.sources import files
+from rackledger.errors import HeaderError, MalformedCsvError
+from rackledger.functions.csv import csv_fields, without_byte_order_mark
+from rackledger.operators.running import with_running_counts
+from rackledger.sources.workspace import materialize
 
 _DIALECT = {
     "header": True,
@@ -16,8 +24,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# One task gets through a file of this size in seconds.
-_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_QUOTED_CHARS = 200
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -25,31 +32,74 @@ def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
     frame.write.csv(path, mode=mode, timestampFormat=_INSTANT_FORMAT, **_DIALECT)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, whole_file_bytes: int = _WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read a CSV file, or a folder of them. A file whose header disagrees with ``schema`` fails the read.
+def read_written_csv(spark: SparkSession, path: str, types: StructType | Mapping[str, str]) -> DataFrame:
+    """Read back what ``write_csv`` wrote, given its schema or the types of those columns that aren't text."""
+    if not isinstance(types, StructType):
+        types = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in spark.read.csv(path, **_DIALECT).columns)
+    return spark.read.csv(path, schema=types, enforceSchema=False, multiLine=True, mode="FAILFAST", **_DIALECT)
 
-    Spark can't split a file whose values may hold line breaks. Files above ``whole_file_bytes`` are therefore
-    searched for such values first, and are split among many tasks if they have none.
-    """
-    found = files.footprint(spark, path)
-    whole_files = found.size <= whole_file_bytes * found.files or _has_quoted_line_break(spark, path)
-    return spark.read.csv(path, schema=schema, enforceSchema=False, multiLine=whole_files, **_DIALECT)
+
+def csv_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of a file or folder, each with its ``file`` and the start of the ``block`` that a task reads it in."""
+    origin = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    return reader.text(path, lineSep="\n").select(*origin, F.col("value").alias("text"))
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read the columns that the header names. Nothing is inferred: a column not in ``types`` is text."""
-    header = spark.read.csv(path, **_DIALECT).columns
-    schema = ", ".join(f"`{column}` {(types or {}).get(column, 'string')}" for column in header)
-    return read_csv(spark, path, schema)
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines from each one that opens a quote to the next one that closes it."""
+    counted = with_running_counts(lines, ["file"], ["block", "line"], ["toggles"])
+    within_quote = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    joined = counted.where(within_quote).groupBy("file", F.shiftright("toggles_before", 1))
+    joined = joined.agg(F.array_join(parts["text"], "\n").alias("text"))
+    return counted.where(~within_quote).select("file", "text").unionByName(joined.select("file", "text"))
+
+
+def parse_csv(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Parse ``csv_lines`` once, into a scratch table of text with the ``columns`` that every file's header must name.
+
+    Lines may end in LF or CRLF, in any mix. Blank lines and repeats of the header are no rows. An unclosed or stray
+    quote, or a wrong number of fields, is an error, so that no row is ever lost or altered unnoticed.
+    """
+    text = F.col("text")
+    toggles = F.when(text.contains('"'), F.regexp_count(text, F.lit('"')) % 2).otherwise(0)
+    lines = lines.withColumns({"line": F.monotonically_increasing_id(), "toggles": toggles})
+    first_line = F.min_by(text, F.struct("block", "line"))
+    header = csv_fields(without_byte_order_mark(_without_return(first_line)))
+    by_file = lines.groupBy("file").agg(header.alias("header"), F.sum("toggles").alias("toggles"))
+    found = by_file.agg(
+        F.min(F.struct("header", "file")).alias("least"),
+        F.max(F.struct("header", "file")).alias("greatest"),
+        F.min(F.when(F.col("toggles") % 2 == 1, F.col("file"))).alias("unclosed"),
+        F.sum("toggles").alias("toggles"),
+    ).first()
+    if found.unclosed:
+        raise MalformedCsvError(f"{found.unclosed} has a quote that is never closed")
+    if not (columns := columns or found.least and found.least.header):
+        raise HeaderError("a CSV table has no readable header")
+    for names, file in filter(None, [found.least, found.greatest]):
+        if names != list(columns) or any("\r" in name for name in names):
+            raise HeaderError(f"{file} has the header {str(names)[:_QUOTED_CHARS]}, which doesn't fit the table")
 
+    record = _without_return(text)
+    fields = F.col("fields")
+    fault = F.when(~F.array_size(fields).eqNullSafe(len(columns)), F.struct("file", F.left(text, F.lit(_QUOTED_CHARS))))
+    values = [F.nullif(F.get(fields, position), F.lit("")).alias(name) for position, name in enumerate(columns)]
+    is_header = text.contains(columns[0]) & csv_fields(without_byte_order_mark(record)).eqNullSafe(F.lit(list(columns)))
+    rows = (_records(lines) if found.toggles else lines).where((record != "") & ~is_header)
+    parsed = materialize(rows.withColumn("fields", csv_fields(record)).select(*values, fault.alias("_fault")))
 
-def stream_csv(reader: DataStreamReader, folder: str) -> DataFrame:
-    """The CSV files that arrive in a folder. Each is read whole, and its header checked against the schema."""
-    return reader.csv(folder, enforceSchema=False, multiLine=True, **_DIALECT)
+    faults, example = parsed.agg(F.count("_fault"), F.min("_fault")).first()
+    if faults:
+        problem = f"{faults} record(s) are badly quoted or don't have {len(columns)} fields"
+        raise MalformedCsvError(f"{problem}, such as in {example[0]}: {example[1]!r}")
+    return parsed.drop("_fault")
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(path).where(F.col("value").contains('"') & leaves_quote_open).isEmpty()
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A CSV file, or a folder of them, with every column as text. See ``parse_csv``."""
+    return parse_csv(csv_lines(spark.read, path), columns)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.sources import files
-from rackledger.sources.csv import read_csv, write_csv
+from rackledger.sources.csv import read_written_csv, write_csv
 from rackledger.sources.workspace import for_each, shared_folder
 
 log = logging.getLogger(__name__)
@@ -44,13 +44,14 @@ class OutputFolder:
 
     def parquet(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         path = self.path_of(f"{name}.parquet")
-        frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+        balanced = frame.hint("rebalance", partition_by) if partition_by else frame
+        balanced.write.parquet(path, mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
     def csv(self, name: str, frame: DataFrame) -> DataFrame:
         path = self.path_of(f"{name}.csv")
         write_csv(frame, path)
-        return read_csv(self.spark, path, frame.schema)
+        return read_written_csv(self.spark, path, frame.schema)
 
     def csv_reports(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent reports side by side."""

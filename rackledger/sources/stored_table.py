@@ -1,4 +1,4 @@
-"""A Parquet table that is updated a few months at a time, and is never seen half updated."""
+"""A Parquet table that is updated a few days or months at a time, and is never seen half updated."""
 
 import json
 import uuid
@@ -8,28 +8,30 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.functions.dates import month_label
 from rackledger.operators.reshape import empty_like
 from rackledger.sources import files
 
 Transform = Callable[[DataFrame], DataFrame]
 
-MAX_FOLDERS_PER_MONTH = 100
+MAX_FOLDERS_PER_PERIOD = 100
+
+_LABELS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 class StoredTable:
-    """Rows with the columns of ``like``, in folders by the month of ``time``. One writer at a time.
+    """Rows with the columns of ``like``, in folders ``by`` the day or month of ``time``. One writer at a time.
 
-    An update writes its rows to a new folder, then commits a small file that lists the folders of every month.
-    Other months' files aren't touched, and a run that stops before the commit leaves the table as it was.
+    An update writes its rows to a new folder, then commits a small file that lists the folders of every period.
+    Other periods' files aren't touched, and a run that stops before the commit leaves the table as it was.
     An update may name a ``step``, such as a stream's batch id. A step that was committed before is skipped.
     """
 
-    def __init__(self, folder: str, like: DataFrame, time: Column | str):
+    def __init__(self, folder: str, like: DataFrame, time: Column | str, by: str = "month"):
         self._spark = like.sparkSession
         self._like = like
         self._folder = folder
-        self._month = F.coalesce(month_label(time), F.lit("undated")).alias("month")
+        self._by = by
+        self._period = F.coalesce(F.date_format(time, _LABELS[by]), F.lit("undated")).alias(by)
         self._commits = files.join(folder, "_commits")
         commits = [name for name in files.list_names(self._spark, self._commits) if name.endswith(".json")]
         self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
@@ -38,19 +40,20 @@ class StoredTable:
     def has_applied(self, step: int | None) -> bool:
         return step is not None and step <= self._commit["step"]
 
-    def months(self, changed_after: int = 0) -> list[str]:
-        """The months that hold rows, or only those that were written to after a version."""
-        return sorted({part["month"] for part in self._commit["parts"] if part["version"] > changed_after})
+    def periods(self, changed_after: int = 0) -> list[str]:
+        """The periods that hold rows, or only those that were written to after a version."""
+        return sorted({part["period"] for part in self._commit["parts"] if part["version"] > changed_after})
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The stored months that ``rows`` fall into."""
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The stored periods that ``rows`` fall into."""
         if not self._commit["parts"]:
             return []
-        return sorted({row.month for row in rows.select(self._month).distinct().collect()} & set(self.months()))
+        return sorted({row[0] for row in rows.select(self._period).distinct().collect()} & set(self.periods()))
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The table, or some months of it. Later updates don't change the returned frame."""
-        return self._read_parts([part for part in self._commit["parts"] if months is None or part["month"] in months])
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The table, or some periods of it. Later updates don't change the returned frame."""
+        parts = self._commit["parts"]
+        return self._read_parts([part for part in parts if periods is None or part["period"] in periods])
 
     def read_version(self, version: int) -> DataFrame:
         return self._read_parts(self._read_commit(version)["parts"])
@@ -59,41 +62,43 @@ class StoredTable:
         """All the rows that the latest update wrote."""
         return self._read_parts([part for part in self._commit["parts"] if part["version"] == self.version])
 
-    def replace(self, months: Collection[str], rows: DataFrame, step: int | None = None) -> None:
-        """Drop what ``months`` hold and add ``rows``, in one commit."""
+    def replace(self, periods: Collection[str], rows: DataFrame, step: int | None = None) -> None:
+        """Drop what ``periods`` hold and add ``rows``, in one commit."""
         if self.has_applied(step):
             return
         version = self.version + 1
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         path = files.join(self._folder, folder)
-        rows.select(*self._like.columns, self._month).write.parquet(path, partitionBy="month")
+        # Without this, every task would write a file of its own into every period.
+        balanced = rows.select(*self._like.columns, self._period).hint("rebalance", self._by)
+        balanced.write.parquet(path, partitionBy=self._by)
 
-        kept = [part for part in self._commit["parts"] if part["month"] not in months]
+        kept = [part for part in self._commit["parts"] if part["period"] not in periods]
         added = [
-            {"month": name.removeprefix("month="), "version": version, "path": files.join(folder, name)}
+            {"period": name.partition("=")[2], "version": version, "path": files.join(folder, name)}
             for name in files.list_names(self._spark, path)
-            if name.startswith("month=")
+            if name.startswith(f"{self._by}=")
         ]
         commit = {"step": self._commit["step"] if step is None else step, "parts": kept + added}
         files.create_atomically(self._spark, self._commits, f"{version}.json", json.dumps(commit))
         self.version, self._commit = version, commit
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
-        """Add rows. A month that has come to be spread over many folders is gathered into one on the way."""
-        folders = Counter(part["month"] for part in self._commit["parts"])
-        scattered = [month for month, count in folders.items() if count >= MAX_FOLDERS_PER_MONTH]
+        """Add rows. A period that has come to be spread over many folders is gathered into one on the way."""
+        folders = Counter(part["period"] for part in self._commit["parts"])
+        scattered = [period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD]
         self.replace(scattered, rows.select(self._like.columns).unionByName(self.read(scattered)), step)
 
     def merge(self, increment: DataFrame, combine: Transform, step: int | None = None) -> None:
-        """Upsert: store what ``combine`` makes of the increment together with the stored rows of its months."""
+        """Upsert: store what ``combine`` makes of the increment together with the stored rows of its periods."""
         if not self.has_applied(step):
-            months = self.months_of(increment)
-            self.replace(months, combine(self.read(months).unionByName(increment)), step)
+            periods = self.periods_of(increment)
+            self.replace(periods, combine(self.read(periods).unionByName(increment)), step)
 
     def refresh_from(self, source: "StoredTable", summarize: Transform) -> None:
-        """Keep a month-by-month summary of ``source``, recomputing only the months that changed since last time."""
-        months = source.months(changed_after=self._commit["step"])
-        self.replace(months, summarize(source.read(months)), step=source.version)
+        """Keep a summary of each period of ``source``, recomputing only those that changed since last time."""
+        periods = source.periods(changed_after=self._commit["step"])
+        self.replace(periods, summarize(source.read(periods)), step=source.version)
 
     def _read_commit(self, version: int) -> dict:
         if version == 0:

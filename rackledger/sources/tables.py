@@ -13,7 +13,7 @@ from rackledger.errors import DataError, HeaderError
 from rackledger.schema import FEED_NAME, FEED_SCHEMA, Table
 from rackledger.session import configure
 from rackledger.sources import files
-from rackledger.sources.csv import read_csv_by_header, write_csv
+from rackledger.sources.csv import read_csv, read_written_csv, write_csv
 from rackledger.sources.workspace import for_each, scratch_folder
 
 _STATUS_FILE = "_CLEANED_LAYER"
@@ -39,10 +39,10 @@ def locate(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
 
 
 def read_raw(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A source table with every column as text, so that no guess at a type can hide a fault."""
+    """A source table with every column as text, so that no guess at a type can hide a fault. CSV is parsed now."""
     (path,) = locate(spark, folder, [table.name])
     if path.endswith(".csv"):
-        return read_csv_by_header(spark, path)
+        return read_csv(spark, path)
     return spark.read.schema(table.text_schema).parquet(path)
 
 
@@ -50,7 +50,7 @@ def read_cleaned(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table of a cleaned layer, with the types that it was written with."""
     (path,) = locate(spark, folder, [table.name])
     if path.endswith(".csv"):
-        return read_csv_by_header(spark, path, {column: kind.spark_type for column, kind in table.kinds.items()})
+        return read_written_csv(spark, path, {column: kind.spark_type for column, kind in table.kinds.items()})
     return spark.read.parquet(path).drop("usage_month")
 
 

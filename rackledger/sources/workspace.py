@@ -53,9 +53,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table lets each reader prune columns, and tells the planner its real size.
     """
-    spark = frame.sparkSession
+    return materialize_alone(frame.sparkSession, lambda: frame)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and discard the scratch tables that led to it."""
     path = files.join(scratch_folder(spark), "rows")
-    frame.write.parquet(path)
+    with scratch_scope():
+        frame = build()
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Revisions and late rows come weeks after their hour and must still count, so no job sets a watermark. What a job
-has to remember about single rows lives in Parquet tables by month instead of executor state, and a batch reads
-only the months that it touches. Updates carry the batch's id, so a batch replayed after a restart counts once.
+has to remember about single rows lives in Parquet tables by day instead of executor state, and a batch reads and
+rewrites only the days that it reaches. Updates carry the batch's id, so a batch replayed after a restart counts once.
 """

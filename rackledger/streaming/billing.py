@@ -8,12 +8,11 @@ from rackledger.cleaning.convert import prepare
 from rackledger.fleet import billing_for_analysis
 from rackledger.functions.numeric import total
 from rackledger.functions.parsing import to_month
-from rackledger.operators.reshape import empty_like
 from rackledger.schema import BILLING, UNUSED_COMMITMENT
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
 from rackledger.sources.workspace import materialize
-from rackledger.streaming.jobs import StreamJob
+from rackledger.streaming.jobs import StreamJob, TableStream
 
 _AMOUNTS = ("ledger_cost_usd", "credit_usd", "unused_commitment_usd")
 
@@ -37,13 +36,13 @@ def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy("invoice_month", "team_id").agg(*sums, F.max("last_recorded_at").alias("last_recorded_at"))
 
 
-def ledger_totals_job(raw: DataFrame, pool_records: DataFrame, output: OutputFolder) -> StreamJob:
+def ledger_totals_job(raw: TableStream, pool_records: DataFrame, output: OutputFolder) -> StreamJob:
     """Maintain each team's totals per invoice month. A late line updates its month, however old."""
 
     def totals_of(lines: DataFrame) -> DataFrame:
         return _add_up(_contributions(billing_for_analysis(clean_billing(prepare(lines, BILLING), pool_records))))
 
-    table = StoredTable(output.path_of("ledger_totals"), totals_of(empty_like(raw)), to_month("invoice_month"))
+    table = StoredTable(output.path_of("ledger_totals"), totals_of(raw.like), to_month("invoice_month"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(materialize(totals_of(batch)), _add_up, batch_id)

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.feed import malformed_lines, parse_feed
 from rackledger.functions.dates import MICROS_PER_HOUR
 from rackledger.functions.parsing import to_instant
-from rackledger.operators.reshape import empty_like
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
 from rackledger.sources.workspace import materialize
-from rackledger.streaming.jobs import StreamJob
+from rackledger.streaming.jobs import StreamJob, TableStream
 
 LATE_AFTER_HOURS = 24
 
@@ -37,20 +36,23 @@ def _per_hour(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def feed_health_job(feed: DataFrame, output: OutputFolder) -> StreamJob:
+def _judged_lines(feed: DataFrame) -> DataFrame:
+    delay = (F.unix_micros("received_at") - F.unix_micros(to_instant("timestamp_utc"))) / MICROS_PER_HOUR
+    broken_text = F.when(F.col("status") == "malformed", F.col("line_text"))
+    judged = parse_feed(feed).withColumns({"delay_hours": delay, "line_text": broken_text})
+    return judged.select(*feed.columns, "status", "delay_hours")
+
+
+def feed_health_job(feed: TableStream, output: OutputFolder) -> StreamJob:
     """Maintain hourly figures on the delivered lines, and a quarantine of the malformed ones.
 
     Figures are also kept per delivery, so that one whose lines come in several batches still counts once.
     """
-    delay = (F.unix_micros("received_at") - F.unix_micros(to_instant("timestamp_utc"))) / MICROS_PER_HOUR
-    broken_text = F.when(F.col("status") == "malformed", F.col("line_text"))
-    stream = parse_feed(feed).withColumns({"delay_hours": delay, "line_text": broken_text})
-    stream = stream.select(*feed.columns, "status", "delay_hours")
-
-    no_deliveries = _per_delivery(empty_like(stream))
-    quarantine = StoredTable(output.path_of("quarantine"), malformed_lines(stream), "received_at")
-    deliveries = StoredTable(output.path_of("deliveries"), no_deliveries, "received_hour")
-    hours = StoredTable(output.path_of("hourly_health"), _per_hour(no_deliveries), "received_hour")
+    stream = feed.map(_judged_lines)
+    no_deliveries = _per_delivery(stream.like)
+    quarantine = StoredTable(output.path_of("quarantine"), malformed_lines(stream.like), "received_at", by="day")
+    deliveries = StoredTable(output.path_of("deliveries"), no_deliveries, "received_hour", by="day")
+    hours = StoredTable(output.path_of("hourly_health"), _per_hour(no_deliveries), "received_hour", by="day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch)

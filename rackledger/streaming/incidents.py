@@ -13,7 +13,7 @@ from rackledger.schema import EVENTS
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
 from rackledger.sources.workspace import materialize
-from rackledger.streaming.jobs import StreamJob
+from rackledger.streaming.jobs import StreamJob, TableStream
 from rackledger.streaming.telemetry import typed_usage
 
 # The telemetry around an incident's start that belongs to it.
@@ -71,21 +71,21 @@ def _match(with_incidents: DataFrame, with_readings: DataFrame) -> DataFrame:
     return readings.join(incidents, ["team_id", "hour"]).where(same_product & in_time)
 
 
-def incident_telemetry_job(raw_usage: DataFrame, raw_events: DataFrame, output: OutputFolder) -> StreamJob:
+def incident_telemetry_job(raw_usage: TableStream, raw_events: TableStream, output: OutputFolder) -> StreamJob:
     """Maintain the pools that reported around each incident, with their worst availability and latency.
 
     Both streams go into one stored table. Each side's new rows are then joined with all of the other side's
     rows that are near enough in time, so no match depends on the order of arrival.
     """
-    stream = stack([_incidents(raw_events), _readings(raw_usage)])
-    arrived = StoredTable(output.path_of("incidents_and_readings"), stream, "at")
-    matches = StoredTable(output.path_of("matches"), _one_per_instant(stream), "at")
+    stream = raw_events.map(_incidents).union(raw_usage.map(_readings))
+    arrived = StoredTable(output.path_of("incidents_and_readings"), stream.like, "at", by="day")
+    matches = StoredTable(output.path_of("matches"), _one_per_instant(stream.like), "at", by="day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived.append(batch, batch_id)
         new, at = arrived.read_last_update(), F.col("at")
-        reach = new.select(F.explode(F.array(at - AFTER_START, at + AFTER_START)).alias("at"))
-        nearby = arrived.read(arrived.months_of(reach))
+        reach = new.select(F.explode(F.sequence(F.to_date(at - AFTER_START), F.to_date(at + AFTER_START))).alias("at"))
+        nearby = arrived.read(arrived.periods_of(reach))
         found = _one_per_instant(stack([_match(new, nearby), _match(nearby, new)]))
         matches.merge(materialize(found), _one_per_instant, batch_id)
 

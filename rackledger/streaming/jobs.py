@@ -1,35 +1,69 @@
 """Reading a table as a stream, and running a job over it."""
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rackledger.errors import DataError
+from rackledger.operators.reshape import empty_like, stack
 from rackledger.session import configure
 from rackledger.sources import files
-from rackledger.sources.csv import read_csv, stream_csv
+from rackledger.sources.csv import csv_lines, parse_csv, read_csv
 from rackledger.sources.outputs import OutputFolder
+from rackledger.sources.stored_table import Transform
 from rackledger.sources.tables import locate, require_raw_folder
 from rackledger.sources.workspace import scratch_scope
 
+MAX_BATCH_BYTES = 8 << 30
+
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
 
+@dataclass(frozen=True)
+class TableStream:
+    """Rows with the columns of ``like``. If what ``arrives`` is lines of text, ``decode`` makes a batch into rows."""
+
+    arrives: DataFrame
+    like: DataFrame
+    decode: Transform | None = None
+
+    def rows(self, batch: DataFrame) -> DataFrame:
+        return self.decode(batch) if self.decode else batch
+
+    def map(self, step: Transform) -> "TableStream":
+        """Apply a step that works row by row: on the stream itself if possible, where it can prune the scan."""
+        if self.decode:
+            return TableStream(self.arrives, step(self.like), lambda batch: step(self.decode(batch)))
+        return TableStream(step(self.arrives), step(self.like))
+
+    def union(self, other: "TableStream") -> "TableStream":
+        sides = {"left": self, "right": other}
+
+        def decode(batch: DataFrame) -> DataFrame:
+            return stack(side.rows(batch.dropna(subset=name).select(f"{name}.*")) for name, side in sides.items())
+
+        arrives = stack(side.arrives.select(F.struct("*").alias(name)) for name, side in sides.items())
+        return TableStream(arrives, stack([self.like, other.like]), decode)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its batches, and how to read the table that this maintains."""
 
     output: OutputFolder
-    stream: DataFrame
+    stream: TableStream
     apply_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.foreachBatch(self._run_batch)
+        writer = self.stream.arrives.writeStream.foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", self.output.path_of("checkpoint")).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -39,33 +73,47 @@ class StreamJob:
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self.apply_batch(batch, batch_id)
-
-
-def _split_into_parts(table: DataFrame, folder: str, batches: int) -> None:
-    """Write parts that arrive in the order of the rows, enough to give each core one per batch."""
-    spark = table.sparkSession
+            self.apply_batch(self.stream.rows(batch), batch_id)
+
+
+@scratch_scope()
+def _split_into_parts(path: str, like: DataFrame, folder: str, batches: int) -> None:
+    """Copy a single file into parts that arrive in the order of its rows, enough to give each core one per batch."""
+    spark, note = like.sparkSession, files.join(folder, "_SOURCE")
+    footprint, copied = json.dumps(files.footprint(spark, path)), files.read_text(spark, note)
+    if copied == footprint:
+        return
+    if copied:
+        raise DataError(f"{path} has changed since the stream began; deliver new rows as further files in a folder")
+    is_csv = path.endswith(".csv")
+    table = read_csv(spark, path, like.columns) if is_csv else spark.read.schema(like.schema).parquet(path)
     part_rows = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
     table.write.option("maxRecordsPerFile", part_rows).parquet(folder, mode="overwrite")
     files.date_in_name_order(spark, folder)
+    files.write_text(spark, note, footprint)
 
 
-def read_stream(output: OutputFolder, data_dir: str, name: str, schema: str, batches: int) -> DataFrame:
-    """Stream a raw table's files, taking those that are there now in about ``batches`` batches.
+def read_stream(
+    output: OutputFolder, data_dir: str, name: str, schema: str, batches: int, max_bytes: int = MAX_BATCH_BYTES
+) -> TableStream:
+    """Stream a raw table's files in batches of at most ``max_bytes``, and a small table in about ``batches``.
 
-    A folder is watched in place. A table that is a single file is first split into parts below ``output``.
+    A folder is watched in place. A table that is a single file is split into parts below ``output``, and must not
+    change afterwards.
     """
     spark = configure(output.spark)
     require_raw_folder(spark, data_dir)
     (path,) = locate(spark, data_dir, [name])
-    table = read_csv(spark, path, schema) if path.endswith(".csv") else spark.read.schema(schema).parquet(path)
+    like = empty_like(spark.read.schema(schema).parquet())
     if not files.is_folder(spark, path):
-        arrivals = output.child("arrivals")
-        parts = arrivals.path_of(f"{name}.parquet")
-        if not files.exists(spark, files.join(parts, "_SUCCESS")):
-            _split_into_parts(table, parts, batches)
-        return read_stream(output, arrivals.path, name, schema, batches)
-
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return stream_csv(reader, path) if path.endswith(".csv") else reader.parquet(path)
+        parts = output.child("arrivals").path_of(f"{name}.parquet")
+        _split_into_parts(path, like, parts, batches)
+        path = parts
+
+    found = files.footprint(spark, path)
+    # Half a file more keeps files of slightly different size from spilling into a further batch.
+    share = math.ceil(found.size * (1 / batches + 0.5 / max(found.files, 1)))
+    reader = spark.readStream.options(maxBytesPerTrigger=min(share or max_bytes, max_bytes), maxFileAge=_ANY_AGE)
+    if path.endswith(".csv"):
+        return TableStream(csv_lines(reader, path), like, lambda lines: parse_csv(lines, like.columns))
+    return TableStream(reader.schema(schema).parquet(path), like)

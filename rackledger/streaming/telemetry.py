@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.convert import prepare
 from rackledger.cleaning.usage import clean_usage, is_revision
 from rackledger.fleet import usage_for_analysis
-from rackledger.functions.dates import hour_number, month_label
+from rackledger.functions.dates import hour_number
 from rackledger.functions.text import fingerprint
 from rackledger.operators.joins import join_null_safe
-from rackledger.operators.reshape import empty_like
 from rackledger.operators.spans import merge_spans
 from rackledger.schema import USAGE
 from rackledger.service.compliance import breaches, worst_breaches
@@ -19,7 +18,7 @@ from rackledger.service.rules import judge_usage
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
 from rackledger.sources.workspace import materialize
-from rackledger.streaming.jobs import StreamJob
+from rackledger.streaming.jobs import StreamJob, TableStream
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
@@ -36,12 +35,12 @@ def typed_usage(raw: DataFrame) -> DataFrame:
     return usage_for_analysis(prepare(raw, USAGE))
 
 
-def clean_usage_job(raw: DataFrame, output: OutputFolder) -> StreamJob:
-    """Maintain the cleaned usage table: each batch is cleaned together with the stored rows of its months."""
-    table = StoredTable(output.path_of(USAGE.name), prepare(raw, USAGE), "timestamp_utc")
+def clean_usage_job(raw: TableStream, output: OutputFolder) -> StreamJob:
+    """Maintain the cleaned usage table: each batch is cleaned together with the stored rows of its days."""
+    table = StoredTable(output.path_of(USAGE.name), prepare(raw.like, USAGE), "timestamp_utc", by="day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(prepare(batch, USAGE), clean_usage, batch_id)
+        table.merge(materialize(prepare(batch, USAGE)), clean_usage, batch_id)
 
     return StreamJob(output, raw, apply_batch, table.read)
 
@@ -69,16 +68,16 @@ def _window_parts(readings: DataFrame) -> DataFrame:
     return slides.withColumn("window_start", F.window("slide", WINDOW_LENGTH, WINDOW_SLIDE)["start"]).drop("slide")
 
 
-def rolling_utilization_job(raw: DataFrame, output: OutputFolder) -> StreamJob:
+def rolling_utilization_job(raw: TableStream, output: OutputFolder) -> StreamJob:
     """Maintain each team's GPU use over sliding windows, from first readings: no revisions, and retries once."""
     identity = ["timestamp_utc", "usage_record_id", "content"]
-    nothing = _first_readings(empty_like(raw))
-    seen = StoredTable(output.path_of("seen_readings"), nothing.select(identity), "timestamp_utc")
-    windows = StoredTable(output.path_of("windows"), _add_up_windows(_window_parts(nothing)), "window_start")
+    nothing = _first_readings(raw.like)
+    seen = StoredTable(output.path_of("seen_readings"), nothing.select(identity), "timestamp_utc", by="day")
+    windows = StoredTable(output.path_of("windows"), _add_up_windows(_window_parts(nothing)), "window_start", by="day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = _first_readings(batch)
-        earlier = seen.read(seen.months_of(readings))
+        readings = materialize(_first_readings(batch))
+        earlier = seen.read(seen.periods_of(readings))
         new = materialize(join_null_safe(readings, earlier, identity, "left_anti").distinct())
         # In this order, a replay after a stop between the two still finds the same readings new.
         windows.merge(_window_parts(new), _add_up_windows, batch_id)
@@ -91,13 +90,13 @@ def rolling_utilization_job(raw: DataFrame, output: OutputFolder) -> StreamJob:
     return StreamJob(output, raw, apply_batch, result)
 
 
-def sla_alerts_job(raw: DataFrame, pools: DataFrame, rules: DataFrame, output: OutputFolder) -> StreamJob:
+def sla_alerts_job(raw: TableStream, pools: DataFrame, rules: DataFrame, output: OutputFolder) -> StreamJob:
     """Maintain one alert per pool, hour and breached metric. A worse row updates an alert; none withdraws it."""
 
     def find_alerts(rows: DataFrame) -> DataFrame:
         return worst_breaches(breaches(judge_usage(typed_usage(rows), pools, rules)))
 
-    alerts = StoredTable(output.path_of("alerts"), find_alerts(empty_like(raw)), "hour_start")
+    alerts = StoredTable(output.path_of("alerts"), find_alerts(raw.like), "hour_start", by="day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         alerts.merge(materialize(find_alerts(batch)), worst_breaches, batch_id)
@@ -105,49 +104,45 @@ def sla_alerts_job(raw: DataFrame, pools: DataFrame, rules: DataFrame, output: O
     return StreamJob(output, raw, apply_batch, alerts.read)
 
 
-def _new_or_known(readings: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each pool and instant once, with its ``peak`` and whether it is ``new``."""
-    peaks = readings.groupBy(_READING).agg(F.max("gpu_utilization_pct").alias("peak"))
-    return peaks.join(seen.withColumn("new", F.lit(False)), _READING, "left").fillna(True, "new")
+def _saturated_readings(raw: DataFrame) -> DataFrame:
+    utilization = F.col("gpu_utilization_pct")
+    return typed_usage(raw).where(utilization.between(SATURATED_PCT, 100)).select(*_READING, utilization).dropna()
+
+
+def _one_per_instant(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(_READING).agg(F.max("gpu_utilization_pct").alias("gpu_utilization_pct"))
 
 
-def _session_pieces(instants: DataFrame) -> DataFrame:
-    """One piece of session per pool and hour, which is shorter than the gap. Only new instants add readings."""
-    pieces = instants.groupBy("pool_id", hour_number("timestamp_utc").alias("hour")).agg(
+def _join_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
+    figures = [F.sum("readings").alias("readings"), F.max("peak_utilization_pct").alias("peak_utilization_pct")]
+    return merge_spans(pieces, ["pool_id", *keys], "session_start", "session_end", SESSION_GAP, *figures)
+
+
+def _sessions_within_days(instants: DataFrame) -> DataFrame:
+    """An hour is shorter than the gap, so its readings are one piece of a session from the start."""
+    hours = instants.groupBy("pool_id", hour_number("timestamp_utc")).agg(
         F.min("timestamp_utc").alias("session_start"),
         F.max("timestamp_utc").alias("session_end"),
-        F.count_if("new").alias("readings"),
-        F.max("peak").alias("peak_utilization_pct"),
+        F.count("*").alias("readings"),
+        F.max("gpu_utilization_pct").alias("peak_utilization_pct"),
     )
-    return pieces.drop("hour")
-
+    return _join_pieces(hours.withColumn("day", F.to_date("session_start")), "day").drop("day")
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    figures = [F.sum("readings").alias("readings"), F.max("peak_utilization_pct").alias("peak_utilization_pct")]
-    return merge_spans(pieces, ["pool_id"], "session_start", "session_end", SESSION_GAP, *figures)
 
+def saturation_sessions_job(raw: TableStream, output: OutputFolder) -> StreamJob:
+    """Maintain the stretches in which a pool runs close to full. A late reading may extend one, or join two.
 
-def saturation_sessions_job(raw: DataFrame, output: OutputFolder) -> StreamJob:
-    """Maintain the stretches in which a pool runs close to full. A late reading may extend one, or join two."""
-    utilization = F.col("gpu_utilization_pct")
-    saturated = typed_usage(raw).where(utilization.between(SATURATED_PCT, 100)).select(*_READING, utilization).dropna()
-    seen = StoredTable(output.path_of("saturated_instants"), saturated.select(_READING), "timestamp_utc")
-    no_sessions = _session_pieces(_new_or_known(empty_like(saturated), seen.read([])))
-    sessions = StoredTable(output.path_of("sessions"), no_sessions, "session_end")
+    Sessions are stored cut at midnight, short ones too, so that a reading changes only its own day.
+    """
+    saturated = raw.map(_saturated_readings)
+    instants = StoredTable(output.path_of("saturated_instants"), saturated.like, "timestamp_utc", by="day")
+    sessions = StoredTable(output.path_of("sessions"), _sessions_within_days(saturated.like), "session_start", by="day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(batch)
-        (earliest_month,) = readings.agg(month_label(F.min("timestamp_utc") - SESSION_GAP)).first()
-        if earliest_month is None:
-            return
-        within_reach = [month for month in seen.months() if month >= earliest_month]
-        instants = _new_or_known(readings, seen.read(within_reach))
-        pieces = sessions.read(within_reach).unionByName(_session_pieces(instants))
-        sessions.replace(within_reach, _join_pieces(pieces), batch_id)
-        seen.append(instants.where("new"), batch_id)
+        instants.merge(materialize(batch), _one_per_instant, batch_id)
+        sessions.refresh_from(instants, _sessions_within_days)
 
     def result() -> DataFrame:
-        # Shorter sessions are stored too, since later readings may lengthen them.
-        return sessions.read().where(F.col("readings") >= MIN_SESSION_READINGS)
+        return _join_pieces(sessions.read()).where(F.col("readings") >= MIN_SESSION_READINGS)
 
     return StreamJob(output, saturated, apply_batch, result)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.functions.dates import HOURS_PER_DAY, day_of_hour
@@ -30,9 +30,14 @@ def run_rate(pools: DataFrame) -> DataFrame:
     )
 
 
+def pool_demand() -> Column:
+    """Aggregate over rows of one pool: the most active GPUs that it reported."""
+    return at_least_zero(F.max("active_gpu_count"))
+
+
 def hourly_demand(usage: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each known pool's ``demand`` per ``hour``, beside its record: the most active GPUs that it reported."""
-    peaks = usage.groupBy("pool_id", "hour").agg(at_least_zero(F.max("active_gpu_count")).alias("demand"))
+    """Each known pool's ``demand`` per ``hour``, beside its record."""
+    peaks = usage.groupBy("pool_id", "hour").agg(pool_demand().alias("demand"))
     return peaks.dropna().join(pools, "pool_id")
 
 
@@ -84,3 +89,29 @@ def capacity_and_peak(usage: DataFrame, pools: DataFrame, span: DataFrame) -> Da
             (-F.max("peak")["minus_hour"]).alias("peak_hour"),
         )
     )
+
+
+def period_end_load(usage: DataFrame, pools: DataFrame, closing_days: int = 3) -> DataFrame:
+    """Each team and workload's demand in the last days of months and of quarters, as a multiple of the usual.
+
+    Every pool is compared with its own ordinary days of the same weekday, so that neither the weekly rhythm nor pools
+    that come and go look like a rise.
+    """
+    day, hours, usual = F.col("day"), F.col("hours"), F.col("usual")
+    ordinary = F.datediff(F.last_day(day), day) >= closing_days
+    phase = F.when(ordinary, "ordinary").when(F.month(day) % 3 == 0, "quarter_end").otherwise("month_end")
+    weekday = Window.partitionBy("pool_id", F.weekday(day))
+    ordinary_sums = (F.sum(F.when(ordinary, F.col(name))).over(weekday) for name in ("demand", "hours"))
+    return (
+        hourly_demand(usage, pools)
+        .groupBy("pool_id", "team_id", "workload_type", day_of_hour(F.col("hour")).alias("day"))
+        .agg(F.count("*").alias("hours"), F.sum("demand").alias("demand"))
+        .withColumn("usual", F.try_divide(*ordinary_sums))
+        .groupBy("team_id", "workload_type", phase.alias("phase"))
+        .agg(
+            F.sum(hours).alias("pool_hours"),
+            F.sum("demand").alias("gpu_hours"),
+            total(hours, usual.isNotNull()).alias("compared_hours"),
+            F.try_divide(total("demand", usual.isNotNull()), F.sum(hours * usual)).alias("load_index"),
+        )
+    )

@@ -57,3 +57,9 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of pools that each product kept busy, per day and over the trailing 30 days."""
     return sketches.active_pools(Fleet.open(spark, data_dir).usage)
+
+
+def period_end_load(spark: SparkSession, data_dir: str, closing_days: int = 3) -> DataFrame:
+    """How much each team's load rises at month ends and quarter ends."""
+    fleet = Fleet.open(spark, data_dir)
+    return capacity.period_end_load(fleet.usage_with_repeats, fleet.pools, closing_days)

@@ -1,23 +1,21 @@
 """Running the SQL definitions, and comparing results."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rackledger.catalog import sql_definition
-from rackledger.schema import FEED_NAME, TABLES
+from rackledger.schema import FEED_NAME, PLANNING_SCHEMAS, TABLES
 
 
 def sql_result(name: str, data_dir: str | Path, select: str = "FROM result") -> pa.Table:
     """What a SQL definition gives on a folder of raw Parquet tables. ``select`` may query it further."""
     with duckdb.connect() as connection:
-        for table in [*(table.name for table in TABLES), FEED_NAME]:
+        for table in [*(table.name for table in TABLES), FEED_NAME, *PLANNING_SCHEMAS]:
             path = Path(data_dir) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(f"WITH result AS ({sql_definition(name)}) {select}").to_arrow_table()
@@ -67,21 +65,6 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def files_below(folder: str | Path) -> dict[Path, bytes]:
     """Every file below a folder with its content, to show that something was left alone."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

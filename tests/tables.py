@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rackledger.schema import BILLING, FEED_NAME, TABLES, USAGE, Kind
+from rackledger.schema import BILLING, FEED_NAME, PLANNING_SCHEMAS, TABLES, USAGE, Kind
 
 FEED = pa.schema(
     {
@@ -22,6 +22,8 @@ START = datetime(2024, 1, 1)
 
 _serial = count(1)
 
+_ARROW_TYPES = {"bigint": pa.int64(), "long": pa.int64(), "date": pa.date32(), "array<string>": pa.list_(pa.string())}
+
 _ODD_VALUES = {
     Kind.ID: ["", " ", "\t", " x_1\u3000", "x 1"],
     Kind.TEXT: ["", " ", 'a,"b"\nc'],
@@ -137,6 +139,9 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
         texts = text_table(rows.get(table.name, []), table.columns)
         pq.write_table(texts, folder / f"{table.name}.parquet", row_group_size=2000)
     pq.write_table(pa.Table.from_pylist(rows.get(FEED_NAME, []), FEED), folder / f"{FEED_NAME}.parquet")
+    for name, schema in PLANNING_SCHEMAS.items():
+        fields = [(column, _ARROW_TYPES.get(kind, kind)) for column, kind in map(str.split, schema.split(","))]
+        pq.write_table(pa.Table.from_pylist(rows.get(name, []), pa.schema(fields)), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -147,7 +152,7 @@ def read_rows(folder: str, name: str) -> list[dict]:
 def roughen(source: str, target: Path, seed: int = 0, share: float = 0.02) -> str:
     """Copy a data folder, spoiling a ``share`` of the cells, repeating some facts, and shuffling the rows."""
     chance = random.Random(seed)
-    tables = {FEED_NAME: read_rows(source, FEED_NAME)}
+    tables = {name: read_rows(source, name) for name in (FEED_NAME, *PLANNING_SCHEMAS)}
     for table in TABLES:
         rows = tables[table.name] = read_rows(source, table.name)
         if table in (USAGE, BILLING):

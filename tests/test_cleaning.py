@@ -1,12 +1,15 @@
 """The cleaning rules, the invariants of their result, and the parsing of delivered lines."""
 
+from datetime import datetime
+
 import pytest
 
 from rackledger import Fleet, errors
 from rackledger.cleaning import queries
 from rackledger.cleaning import usage as usage_rules
-from tests.support import assert_same_rows, plan_of, rows_of, session_settings, sql_result, tuples_of
-from tests.tables import at, billing_row, feed_row, pool_row, usage_row
+from rackledger.session import temporary_settings
+from tests.support import assert_same_rows, plan_of, rows_of, sql_result, tuples_of
+from tests.tables import at, billing_row, feed_row, pool_row, text_table, usage_row
 
 
 def surviving_ids(spark, folder_of, rows) -> list[str]:
@@ -47,15 +50,22 @@ def test_missing_and_unreadable_metrics_become_null_not_zero(spark, folder_of):
     assert tuples_of(cleaned, "p95_latency_ms", "gpu_utilization_pct", "availability_pct") == [(None, None, 140.0)]
 
 
+def test_a_fleet_of_given_frames_keeps_utc_in_a_session_of_another_zone(spark):
+    rows = [usage_row(timestamp_utc="2024-01-31T20:00:00Z")]
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Shanghai"}):
+        usage = Fleet(lambda table: spark.createDataFrame(text_table(rows, table.columns))).usage
+
+        assert tuples_of(usage, "timestamp_utc", "usage_month") == [(datetime(2024, 1, 31, 20), "2024-01")]
+
+
 def test_cleaning_twice_changes_nothing(spark, small_dir):
     once = Fleet.open(spark, small_dir).clean_usage
 
     assert_same_rows(usage_rules.clean_usage(once), once)
 
 
-def test_without_any_broadcast_the_result_is_the_same_and_rows_are_shuffled_once(spark, rough_dir, monkeypatch):
-    monkeypatch.setattr(usage_rules, "MAX_BROADCAST_IDS", 0)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def test_without_any_broadcast_the_result_is_the_same_and_rows_are_shuffled_once(spark, rough_dir):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         cleaned = queries.clean_usage(spark, rough_dir)
 
         assert "Broadcast" not in plan_of(cleaned)

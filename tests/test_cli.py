@@ -6,7 +6,7 @@ import pytest
 
 from rackledger.catalog import all_queries
 from rackledger.cli import main
-from rackledger.sources.csv import read_csv_by_header
+from rackledger.sources.csv import read_csv
 from tests.support import tuples_of
 from tests.tables import billing_row, event_row
 
@@ -29,7 +29,7 @@ def test_run_passes_parameters_and_saves_the_result(spark, folder_of, tmp_path):
     saved = str(tmp_path / "hits.csv")
 
     assert main(["run", "event_search", folder, "--set", 'terms=["a.b"]', "--save", saved]) == 0
-    assert tuples_of(read_csv_by_header(spark, saved), "term", "occurrences") == [("a.b", "2")]
+    assert tuples_of(read_csv(spark, saved), "term", "occurrences") == [("a.b", "2")]
 
 
 @pytest.mark.parametrize(

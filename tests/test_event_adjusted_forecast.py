@@ -19,7 +19,10 @@ GPUS_BY_TEAM = {
     "SPIKE": lambda day: 40 if 170 <= day <= 179 else 10,
     "STEP": lambda day: 30 if day >= 150 else 10,
     "GROWTH": lambda day: 10 + day / 10,
-    "FRESH": lambda day: 10,
+    "FRESH": lambda day: 20 if day >= DAYS - 2 else 10,
+    "WEEK": lambda day: (20 if day >= DAYS - 7 else 10) + day % 7 - 3,
+    "VAGUE": lambda day: 90 if 160 <= day <= 162 else 10,
+    "OPEN": lambda day: 20 if day >= 160 else 10,
     "ALWAYS": lambda day: 10,
 }
 EVENTS = [
@@ -27,6 +30,9 @@ EVENTS = [
     event_row(event_type="Customer", team_id="STEP", region="north", start_timestamp_utc=at(days=150)),
     event_row(event_type="Customer", team_id="GROWTH", region="elsewhere", start_timestamp_utc=at(days=150)),
     event_row(event_type="Pricing", team_id="FRESH", start_timestamp_utc=at(days=DAYS - 2)),
+    event_row(event_type="Pricing", team_id="WEEK", start_timestamp_utc=at(days=DAYS - 7)),
+    event_row(event_type="Incident", team_id="VAGUE", start_timestamp_utc=at(days=160), end_timestamp_utc="soon"),
+    event_row(event_type="Campaign", team_id="OPEN", start_timestamp_utc=at(days=160)),
     event_row(event_type="Incident", team_id="ALWAYS", start_timestamp_utc=at(days=-9), end_timestamp_utc=at(days=999)),
     event_row(event_type="Incident", start_timestamp_utc=at(days=9), end_timestamp_utc=at(days=8)),
     event_row(event_type="Launch", start_timestamp_utc="next week"),
@@ -80,8 +86,14 @@ def test_steady_growth_goes_on_and_an_event_elsewhere_does_not_count(forecast):
     assert july["lasting_changes"] == 0
 
 
-@pytest.mark.parametrize("team", ["FRESH", "ALWAYS"])
-def test_an_event_that_leaves_too_little_history_changes_nothing(forecast, team):
+@pytest.mark.parametrize("team", ["FRESH", "WEEK", "OPEN"])
+def test_a_lasting_change_is_carried_forward_however_recent(forecast, team):
+    assert forecast[team, 1]["forecast_cost_usd"] == pytest.approx(40 * JULY, rel=0.01)
+    assert forecast[team, 1]["lasting_changes"] == 1
+
+
+@pytest.mark.parametrize("team", ["VAGUE", "ALWAYS"])
+def test_an_incident_with_an_unreadable_end_or_without_any_ordinary_day_sets_no_level(forecast, team):
     assert forecast[team, 1]["forecast_gpu_hours"] == pytest.approx(10 * JULY)
     assert forecast[team, 1]["lasting_changes"] == 0
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rackledger.functions import parsing
 from rackledger.functions.text import WHITE_SPACE, audit_id, fingerprint, is_blank, normalize_id
-from tests.support import session_settings, tuples_of
+from rackledger.session import temporary_settings
+from tests.support import tuples_of
 from tests.tables import text_table
 
 
@@ -61,7 +62,7 @@ CASES = {
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("reader", CASES, ids=lambda reader: reader.__name__)
 def test_reads_what_is_well_formed_and_nothing_else(spark, reader, ansi):
-    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert read_all(spark, reader, CASES[reader]) == CASES[reader]
 
 

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from rackledger.models import queries
-from rackledger.sources.csv import read_csv_by_header
-from tests.support import assert_same_rows, rows_of, session_settings, sql_result, tuples_of
+from rackledger.session import temporary_settings
+from rackledger.sources.csv import read_csv
+from tests.support import assert_same_rows, rows_of, sql_result, tuples_of
 from tests.tables import at, pool_row, read_rows, rule_row, usage_row
 
 TEST_PERIOD = "hour_start::DATE > (SELECT max(hour_start)::DATE FROM result) - 56"
@@ -14,7 +15,7 @@ LAST_HOUR = "2024-02-29T23:00:00Z"
 
 
 def report(spark, folder, name: str, figure: str) -> tuple[float, float]:
-    rows = rows_of(read_csv_by_header(spark, str(folder / f"{name}.csv")))
+    rows = rows_of(read_csv(spark, str(folder / f"{name}.csv")))
     figures = {row["method"]: float(row[figure]) for row in rows}
     return figures["model"], figures["baseline"]
 
@@ -81,6 +82,17 @@ def test_latency_model_beats_the_mean_without_seeing_test_latencies(spark, data_
     assert_same_rows(blind.drop("actual_ms"), predictions.drop("actual_ms"))
 
 
+def test_latency_model_learns_the_rarest_of_many_gpu_models(spark, folder_of):
+    names = [f"M{number}" for number in range(80)]
+    readings = [(name, hour, 100) for name in names for hour in (0, 1)] + [("RARE", 0, 900), ("RARE", 2000, 900)]
+    usage = [usage_row(resource_pool_id=name, timestamp_utc=at(hour), p95_latency_ms=ms) for name, hour, ms in readings]
+    pools = [pool_row(resource_pool_id=name, gpu_model=name) for name in (*names, "RARE")]
+
+    predictions = queries.latency_model(spark, folder_of(resource_usage=usage, resource_inventory=pools))
+
+    assert tuples_of(predictions, "predicted_ms") == [(pytest.approx(900, rel=0.02),)]
+
+
 def test_breach_risk_beats_the_previous_hour_without_seeing_its_own(spark, data_dir, changed_from, tmp_path):
     predictions = queries.sla_breach_risk(spark, data_dir, str(tmp_path))
     expected = f"""
@@ -130,10 +142,12 @@ def test_clusters_explain_most_of_the_spread_whatever_the_partitioning(spark, da
     assert set(found.cluster) == set(range(6))
     assert list(found.mean_utilization_pct) == pytest.approx(points.mean(axis=1))
     assert list(found.distance) == pytest.approx(np.linalg.norm(points - centres, axis=1))
+    nearest = np.linalg.norm(points[:, None] - centres, axis=2).min(axis=1)
+    assert list(found.distance) == pytest.approx(nearest), "a converged fit leaves no pool nearer to another centre"
     assert (found.distance**2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
     written = spark.read.parquet(str(tmp_path / "profile_clusters.parquet"))
     assert dict(tuples_of(written, "cluster", "pools")) == found.cluster.value_counts().to_dict()
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(queries.pool_profile_clusters(spark, data_dir), clusters)
 
 

@@ -17,7 +17,8 @@ from rackledger.operators.running import exact_quantile, with_running_counts
 from rackledger.operators.sampling import stratified_sample
 from rackledger.operators.series import fit_line, project
 from rackledger.operators.spans import merge_spans
-from tests.support import rows_of, session_settings, tuples_of
+from rackledger.session import temporary_settings
+from tests.support import rows_of, tuples_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -31,7 +32,7 @@ def test_running_counts_and_quantiles_are_exact_for_a_group_that_spans_many_task
     sizes = {"hot": 900, "cold": 3, "single": 1, None: 40}
     rows = [(key, value / 7, chance.randint(1, 5)) for key, size in sizes.items() for value in range(size)]
 
-    with session_settings(spark, MANY_PARTITIONS):
+    with temporary_settings(spark, MANY_PARTITIONS):
         ranked = with_running_counts(frame_of(spark, rows, "key", "value", "n"), ["key"], ["value"], ["n"])
         quantiles = dict(tuples_of(ranked.groupBy("key").agg(exact_quantile("value", "n", 0.3).alias("q"))))
 

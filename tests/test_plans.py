@@ -14,10 +14,10 @@ from rackledger.plans.overview import export_overview
 from rackledger.schema import TABLES, USAGE
 from rackledger.service.queries import sla_compliance
 from rackledger.sources import outputs
-from rackledger.sources.csv import read_csv_by_header
+from rackledger.sources.csv import read_csv
 from rackledger.sources.stored_table import StoredTable
 from tests.support import Crash, assert_same_rows, files_below, rows_of, sql_result, tuples_of
-from tests.tables import at, feed_row, usage_row
+from tests.tables import at, billing_row, feed_row, usage_row
 
 # Made-up files that lack most of the declared columns.
 SPARSE_FILES = {
@@ -44,7 +44,7 @@ class TestCleaningJob:
         inputs, output = files_below(csv_dir), tmp_path / "cleaned"
 
         def written(name):
-            return rows_of(read_csv_by_header(spark, str(output / f"{name}.csv")))
+            return rows_of(read_csv(spark, str(output / f"{name}.csv")))
 
         clean_tables(spark, str(csv_dir), str(output))
         summary = clean_tables(spark, str(csv_dir), str(output), strict=True)
@@ -123,6 +123,16 @@ def test_a_stopped_run_redoes_no_finished_stage_and_trusts_no_half_output(spark,
     assert len(list((tmp_path / "reports").glob("*.csv"))) == 5
 
 
+def test_a_strict_rerun_validates_what_a_lax_run_let_through(spark, folder_of, tmp_path, monkeypatch):
+    for audit in ("first_pass", "detail_pass", "context_pass", "resolution_pass"):
+        monkeypatch.setattr(end_to_end.passes, audit, lambda raw: {})
+    folder = folder_of(cloud_billing=[billing_row(resource_pool_id="UNKNOWN")])
+    queries.raw_to_reports_run(spark, folder, str(tmp_path))
+
+    with pytest.raises(errors.UnknownBillingPoolError):
+        queries.raw_to_reports_run(spark, folder, str(tmp_path), strict=True)
+
+
 def test_finished_stages_are_redone_once_the_inputs_change(spark, tmp_path):
     ran = []
     stages = {name: lambda name=name: ran.append(name) for name in ("first", "second")}
@@ -170,6 +180,12 @@ class TestDeliveries:
         assert len(list(tmp_path.glob("resource_usage/*/month=2024-01"))) == 1
         assert files_below(tmp_path) == finished
 
+    def test_a_delivery_that_has_grown_is_merged_again(self, spark, folder_of, tmp_path):
+        for lines in (1, 2):
+            merged = queries.usage_incremental_merge(spark, folder_of(usage_feed=self.FEED[:lines]), str(tmp_path))
+
+        assert tuples_of(merged, "usage_record_id") == [("FEB-R",), ("MAR-R",)]
+
     def test_a_refresh_restates_only_touched_months_and_a_second_one_nothing(self, spark, folder, tmp_path):
         restated = queries.monthly_usage_refresh(spark, folder, str(tmp_path))
         finished = files_below(tmp_path)

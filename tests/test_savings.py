@@ -1,151 +1,201 @@
-"""Placement across regions, and the plan that combines all savings."""
+"""Sizing pools, placing them across regions, and the plan that combines all savings."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 from functools import cache
 
-import pyarrow as pa
 import pytest
 
+from rackledger.cli import main
+from rackledger.plans.queries import management_review_run
 from rackledger.savings import queries
-from rackledger.savings.placement import HOURS_PER_MONTH, cheapest_moves
-from tests.support import rows_of, tuples_of
-from tests.tables import at, event_row, on, pool_row, rule_row, usage_row, write_tables
+from rackledger.savings.placement import HOURS_PER_MONTH
+from rackledger.savings.transport import Demand, Offer, cheapest_flows
+from rackledger.sources.csv import read_csv
+from tests.support import files_below, rows_of, sql_result, tuples_of
+from tests.tables import at, billing_row, event_row, on, pool_row, rule_row, usage_row, write_tables
 
-PRICES = {"north": 4, "south": 2, "west": 1}
+TODAY = date(2024, 3, 1)
 
 
-def test_moves_save_as_much_as_the_best_of_all_assignments(spark):
-    chance = random.Random(3)
-    models = [f"M{number}" for number in range(25)]
-    markets = [
-        {"region": region, "gpu_model": model, "price": float(chance.randint(1, 6)), "free": chance.randint(0, 5)}
-        for model in models
-        for region in "abcd"
-    ]
-    pools = [
-        {"pool_id": f"{model}-{number}", "gpu_model": model}
-        | {"region": chance.choice("abcd"), "gpus": chance.randint(1, 4)}
-        for model in models
-        for number in range(4)
-    ]
-    price = {(market["gpu_model"], market["region"]): market["price"] for market in markets}
-    free = Counter({(market["gpu_model"], market["region"]): market["free"] for market in markets})
-
-    @cache
-    def best_saving(model: str, cards: str, room: str) -> float:
-        """Try every region with room, and staying, for the first card. Both texts have a letter per card."""
-        if not cards:
-            return 0
-        moving = [
-            price[model, cards[0]] - price[model, target] + best_saving(model, cards[1:], room.replace(target, "", 1))
-            for target in set(room)
-        ]
-        return max([best_saving(model, cards[1:], room), *moving])
-
-    moves = rows_of(cheapest_moves(*(spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (pools, markets))))
-
-    saved, taken, moved = Counter(), Counter(), Counter()
-    for move in moves:
-        model = move["gpu_model"]
-        saved[model] += move["gpus"] * (price[model, move["region"]] - price[model, move["target_region"]])
-        taken[model, move["target_region"]] += move["gpus"]
-        moved[move["pool_id"]] += move["gpus"]
-    assert taken <= free and moved <= Counter({pool["pool_id"]: pool["gpus"] for pool in pools})
-    for model in models:
-        cards = "".join(pool["region"] * pool["gpus"] for pool in pools if pool["gpu_model"] == model)
-        assert saved[model] == best_saving(model, cards, "".join(region * free[model, region] for region in "abcd"))
+def in_days(days: int) -> date:
+    return TODAY + timedelta(days)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_flows_save_as_much_as_the_best_of_all_assignments(seed):
+    chance = random.Random(seed)
+    for _ in range(100):
+        offers = {region: Offer(chance.randint(0, 4), chance.randint(1, 6)) for region in "abcd"}
+        targets = [tuple(chance.sample("abcd", chance.randint(0, 3))) for _ in range(5)]
+        demands = [Demand(chance.randint(1, 3), chance.randint(1, 9), allowed) for allowed in targets]
+        cards = [demand for demand in demands for _ in range(demand.gpus)]
+
+        @cache
+        def best_saving(placed: int, room: str) -> float:
+            """Try staying, and every allowed region with room, for the next card. ``room`` has a letter per card."""
+            if placed == len(cards):
+                return 0
+            moving = [
+                cards[placed].price - offers[target].price + best_saving(placed + 1, room.replace(target, "", 1))
+                for target in set(room) & set(cards[placed].targets)
+            ]
+            return max([best_saving(placed + 1, room), *moving])
+
+        moved = list(Counter(cheapest_flows(demands, offers)).elements())
+
+        free = Counter({region: offer.free for region, offer in offers.items()})
+        assert all(region in demands[index].targets for index, region in moved)
+        assert Counter(region for _, region in moved) <= free
+        assert Counter(demands[index] for index, _ in moved) <= Counter(cards)
+        saved = sum(demands[index].price - offers[region].price for index, region in moved)
+        assert saved == best_saving(0, "".join(free.elements()))
 
 
 @pytest.fixture(scope="module")
 def fleet_dir(tmp_path_factory) -> str:
-    """Pools of eight cards, half of them busy, each named for its case. South has ten cards free; west is short."""
-    running = {
+    """Pools named for their cases. Each has eight cards at $4, four of them busy, and was billed $100 for one day.
+
+    South offers ten cards at $2. West is cheaper still, but has a shortage.
+    """
+    cases = {
         "MOVES": {},
-        "PARTLY": {"environment": "Research"},
+        "PARTLY": {},
         "RESERVED": {"procurement_model": "Reserved", "contract_id": "AGR-1"},
+        "LOCKED": {"procurement_model": "SavingsPlan", "contract_id": "AGR-2"},
         "CRITICAL": {},
-        "STANDBY": {"failover_role": "DR"},
+        "STANDBY": {"failover_role": "DR", "gpu_count": 3},
         "RESIDENT": {},
         "LAUNCHING": {},
-        "UNPRICED": {"gpu_model": None, "effective_hourly_rate_usd": None},
-    }
-    retired = {
-        "OLD-SOUTH": {"region": "south", "gpu_count": 10},
-        "OLD-WEST": {"region": "west", "gpu_count": 50},
-        "OLD-MODEL": {"gpu_model": "G2-24GB", "product_id": "MOVES", "hourly_list_price_usd": 3},
+        "SILENT": {"region": "west"},
+        "UNHEARD": {"gpu_model": None},
     }
-    pools, usage = [], []
-    for name, special in (running | retired).items():
-        price = PRICES[special.get("region", "north")]
-        ids = {"resource_pool_id": name, "team_id": name, "product_id": name}
-        life = {"end_date": on(1)} if name in retired else {}
-        pools.append(pool_row(**ids, **life, hourly_list_price_usd=price, effective_hourly_rate_usd=price) | special)
-        instant = at(days=0 if name in retired else 60)
-        usage.append(usage_row(**ids, timestamp_utc=instant, allocated_gpu_count=pools[-1]["gpu_count"]))
-    rules = [
-        rule_row(team_id=name, product_id=name, region=region, business_owner="platform lead")
-        | ({"priority_tier": "P0"} if (name, region) == ("CRITICAL", "south") else {})
-        for name in running
-        for region in (["north"] if name == "RESIDENT" else ["north", "south"])
+    ids = {name: {"resource_pool_id": name, "team_id": name, "product_id": name} for name in cases}
+    prices = {"hourly_list_price_usd": 4, "effective_hourly_rate_usd": 4}
+    usage = [usage_row(**ids[name], timestamp_utc=at(days=20 if name == "SILENT" else 60)) for name in list(cases)[:-1]]
+    rules = [rule_row(**ids[name], business_owner="platform lead") for name in cases if name != "UNHEARD"]
+    rules += [
+        rule_row(**ids["CRITICAL"], region="south", priority_tier="P0"),
+        rule_row(**ids["RESERVED"], effective_from=on(30), min_spare_capacity_pct=20, priority_tier="P1"),
     ]
-    events = [event_row(event_type="Launch", team_id="LAUNCHING"), event_row(event_type="Capacity", region="west")]
+    terms = [("agr_1", 200, 50.0), ("AGR-1", 200, 1.0), ("AGR-1", -100, 0.0), ("AGR-2", 100, float("nan"))]
+    lots = [("south", 5, 1.0), ("south", 5, 3.0), ("south", -9, 1.0), ("south", 9, None), ("west", 50, 1.0)]
+    estimates = [(None, action, 100.0, 5) for action in ("trim", "migrate", "relocate", "cancel", "expire")]
+    estimates += [("moves", "relocate", 900.0, 1), ("MOVES", "relocate", 300.0, 45), ("MOVES", "relocate", -1.0, 1)]
     return write_tables(
         tmp_path_factory.mktemp("fleet"),
         resource_usage=[*usage, usage[0], usage_row(resource_pool_id=None), usage_row(timestamp_utc=None)],
-        resource_inventory=pools,
+        cloud_billing=[billing_row(**ids[name]) for name in cases],
+        resource_inventory=[pool_row(**ids[name], **prices) | special for name, special in cases.items()],
         team_sla=rules,
-        business_events=events,
+        business_events=[
+            event_row(event_type="Launch", team_id="LAUNCHING"),
+            event_row(event_type="Capacity", region="west"),
+        ],
+        commitment_contracts=[
+            {"term_id": number, "contract_id": contract, "end_date": in_days(days), "cancellation_fee_usd": fee}
+            for number, (contract, days, fee) in enumerate(terms)
+        ],
+        data_residency=[
+            {"team_id": name.lower(), "product_id": name, "allowed_regions": regions}
+            for name in cases
+            for regions in ([["north"], None] if name == "RESIDENT" else [["south", None], ["west", "south"]])
+        ],
+        gpu_supply=[
+            {"region": region, "gpu_model": "G1-40GB", "available_gpus": cards, "hourly_price_usd": price}
+            for region, cards, price in lots
+        ],
+        action_costs=[
+            dict(zip(["estimate_id", "team_id", "action", "engineering_cost_usd", "duration_days"], (number, *row)))
+            for number, row in enumerate(estimates)
+        ],
     )
 
 
-def test_pools_move_within_supply_unless_something_holds_them(spark, fleet_dir):
+def test_pools_are_sized_for_their_peak_and_spare(spark, fleet_dir):
+    sized = queries.pool_capacity_risk(spark, fleet_dir, {"base": 1, "double": 2})
+    some = sized.where("pool_id IN ('RESERVED', 'STANDBY', 'UNHEARD')").drop("team_id", "gpu_count")
+
+    assert tuples_of(some) == [
+        ("RESERVED", "base", "P1", 20, 4, 5, "none", 100),
+        ("RESERVED", "double", "P1", 20, 8, 10, "thin", 100),
+        ("STANDBY", "base", "P2", 0, 4, 4, "overloaded", 100),
+        ("STANDBY", "double", "P2", 0, 8, 8, "overloaded", 100),
+        ("UNHEARD", "base", None, 0, None, None, "unknown", 100),
+        ("UNHEARD", "double", None, 0, None, None, "unknown", 100),
+    ]
+
+
+def test_every_running_pool_is_placed_within_supply_and_a_silent_one_keeps_its_cards(spark, fleet_dir):
     placement = queries.cross_region_placement(spark, fleet_dir)
 
     assert tuples_of(placement, "pool_id", "target_region", "gpus", "decision", "monthly_savings_usd") == [
         ("CRITICAL", "north", 8, "redundancy", 0),
         ("LAUNCHING", "north", 8, "event", 0),
+        ("LOCKED", "north", 8, "committed", 0),
         ("MOVES", "south", 8, "move", 8 * 2 * HOURS_PER_MONTH),
         ("PARTLY", "north", 6, "no_cheaper_supply", 0),
         ("PARTLY", "south", 2, "move", 2 * 2 * HOURS_PER_MONTH),
         ("RESERVED", "north", 8, "committed", 0),
         ("RESIDENT", "north", 8, "residency", 0),
-        ("STANDBY", "north", 8, "redundancy", 0),
-        ("UNPRICED", "north", 8, "no_cheaper_supply", 0),
+        ("SILENT", "west", 8, "silent", 0),
+        ("STANDBY", "north", 3, "redundancy", 0),
+        ("UNHEARD", "north", 8, "silent", 0),
     ]
 
 
-def test_nothing_leaves_a_resident_region(spark, fleet_dir):
-    placement = queries.cross_region_placement(spark, fleet_dir, resident_regions=["north"])
-
-    assert set(tuples_of(placement, "target_region")) == {("north",)}
+def test_options_are_shares_of_the_bill_from_the_day_they_are_ready(spark, fleet_dir):
+    options = queries.action_options(spark, fleet_dir).where("pool_id IN ('LOCKED', 'MOVES', 'RESERVED', 'UNHEARD')")
 
+    assert tuples_of(options) == [
+        ("LOCKED", "expire", 4 / 8, 4, in_days(100), 50 * 265, 100),
+        ("LOCKED", "keep", 0, 8, None, 0, 0),
+        ("MOVES", "keep", 0, 8, None, 0, 0),
+        ("MOVES", "trim", 4 * 4 / 100, 8, in_days(5), 16 * 360, 100),
+        ("RESERVED", "cancel", 3 / 8, 5, in_days(5), 37.5 * 360, 100 + 3 * 50),
+        ("RESERVED", "expire", 3 / 8, 5, in_days(200), 37.5 * 165, 100),
+        ("RESERVED", "keep", 0, 8, None, 0, 0),
+        ("UNHEARD", "keep", 0, 8, None, 0, 0),
+    ]
 
-def test_the_plan_spares_guarded_pools_and_counts_no_saving_twice(spark, fleet_dir):
-    plan = sorted(rows_of(queries.action_plan(spark, fleet_dir)), key=lambda action: action["priority"])
-    cost = 8 * PRICES["north"] * HOURS_PER_MONTH
-
-    # MOVES could also save a quarter by migrating, but moving saves half, and only of what releasing leaves.
-    assert {(action["pool_id"], action["action"]): action["monthly_savings_usd"] / cost for action in plan} == {
-        ("MOVES", "release_surplus"): 1 / 2,
-        ("MOVES", "move_region"): 1 / 2 * 1 / 2,
-        ("PARTLY", "release_surplus"): 1 / 2,
-        ("PARTLY", "move_region"): 1 / 2 * 2 / 8 * 1 / 2,
-        ("RESERVED", "release_surplus"): 1 / 2,
-        ("RESIDENT", "release_surplus"): 1 / 2,
-    }
-    assert [action["priority"] for action in plan] == list(range(1, len(plan) + 1))
-    net_savings = [action["savings_usd"] - action["implementation_cost_usd"] for action in plan]
-    assert net_savings == [action["net_savings_usd"] for action in plan] == sorted(net_savings, reverse=True)
-    assert {action["owner"] for action in plan} == {"platform lead"}
-    (waiting,) = (action for action in plan if "AGR-1" in action["preconditions"])
-    assert waiting["window_start"] > max(action["window_end"] for action in plan if action is not waiting)
 
+def test_the_review_plans_one_action_per_unguarded_pool_and_traces_its_headlines(spark, fleet_dir, tmp_path):
+    inputs = files_below(fleet_dir)
 
-def test_no_pool_saves_more_than_it_costs_on_faulty_tables(spark, rough_dir):
-    plan = rows_of(queries.action_plan(spark, rough_dir))
+    (summary,) = rows_of(management_review_run(spark, fleet_dir, str(tmp_path)))
 
-    assert plan
-    for action in plan:
-        of_pool = [other["monthly_savings_usd"] for other in plan if other["pool_id"] == action["pool_id"]]
-        assert 0 < sum(of_pool) <= action["monthly_cost_usd"]
+    plan = spark.read.parquet(str(tmp_path / "action_plan.parquet"))
+    shown = ["priority", "pool_id", "action", "savings_usd", "service_risk", "holds_in_low", "holds_in_high", "owner"]
+    assert tuples_of(plan, *shown) == [
+        (1, "MOVES", "relocate", 50 * 320, "medium", True, True, "platform lead"),
+        (2, "RESERVED", "cancel", 37.5 * 360, "medium", True, False, "RESERVED"),
+        (3, "LOCKED", "expire", 50 * 265, "low", True, False, "platform lead"),
+        (4, "PARTLY", "trim", 16 * 360, "low", True, False, "platform lead"),
+        (5, "RESIDENT", "trim", 16 * 360, "low", True, False, "platform lead"),
+    ]
+    expected = {"ledger_cost_usd": 1000, "forecast_base_usd": 6000, "achievable_usd": 4 * 16, "pools_at_risk": 1}
+    expected |= {"planned_savings_usd": 54_270, "implementation_cost_usd": 850, "actions_30d": 3, "actions_90d": 4}
+    assert expected.items() <= summary.items()
+    traced = tuples_of(read_csv(spark, str(tmp_path / "headline_figures.csv")))
+    assert {figure: float(value) for figure, value, _, _ in traced} == summary
+    assert ("ledger_cost_usd", "1000.0", "team_chargeback", "fact") in traced
+    assert read_csv(spark, str(tmp_path / "assumptions.csv")).count() == 12
+    assert len(list(tmp_path.glob("*.parquet"))) == 10
+    assert files_below(fleet_dir) == inputs
+
+
+def test_no_pool_saves_more_than_it_is_billed_under_assumptions_from_the_command_line(spark, rough_dir, tmp_path):
+    saved = str(tmp_path / "plan.parquet")
+    settings = ["--set", "horizon_days=200", "--set", 'scenarios={"base": 1, "boom": 3}']
+    assert main(["run", "action_plan", rough_dir, *settings, "--save", saved]) == 0
+
+    cost, days = Counter(), defaultdict(set)
+    columns = ["pool_id", "net_cost_usd", "usage_start_date", "usage_end_date"]
+    for pool, net, first, last in tuples_of(sql_result("ledger_lines", rough_dir), *columns):
+        if None not in (net, first, last) and first <= last:
+            cost[pool] += net
+            days[pool].update(range(first.toordinal(), last.toordinal() + 1))
+    plan = tuples_of(spark.read.parquet(saved), "pool_id", "savings_usd", "holds_in_boom")
+    assert len({pool for pool, _, _ in plan}) == len(plan) > 0
+    assert all(0 < savings <= 200 * cost[pool] / len(days[pool]) for pool, savings, _ in plan)

@@ -6,8 +6,8 @@ import re
 import pytest
 
 from rackledger.catalog import all_queries
-from rackledger.cleaning import usage as usage_rules
-from tests.support import assert_same_rows, plan_of, session_settings, sql_result
+from rackledger.session import temporary_settings
+from tests.support import assert_same_rows, plan_of, sql_result
 from tests.tables import at, billing_row, pool_row, rule_row, usage_row, write_tables
 
 # As on a cluster where no lookup fits a broadcast, with Spark's idea of a hot partition scaled down to these tables.
@@ -45,9 +45,8 @@ def skewed_dir(tmp_path_factory) -> str:
     ("name", "join_keys"),
     [("usage_sla_match", {"timestamp_utc", "pool_id", "team_id"}), ("clean_billing", {"resource_pool_id_normalized"})],
 )
-def test_every_join_splits_a_hot_key(spark, skewed_dir, monkeypatch, name, join_keys):
-    monkeypatch.setattr(usage_rules, "MAX_BROADCAST_IDS", -1)
-    with session_settings(spark, LARGE_CLUSTER):
+def test_every_join_splits_a_hot_key(spark, skewed_dir, name, join_keys):
+    with temporary_settings(spark, LARGE_CLUSTER):
         result = all_queries()[name](spark, skewed_dir)
 
         assert_same_rows(result, sql_result(name, skewed_dir))

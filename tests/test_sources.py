@@ -10,11 +10,10 @@ from rackledger import Fleet
 from rackledger.audit.queries import fleet_orientation
 from rackledger.errors import HeaderError
 from rackledger.sources import files, stored_table
-from rackledger.sources.csv import read_csv, read_csv_by_header, write_csv
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
 from rackledger.sources.workspace import for_each, materialize, scratch_scope, shared_folder
-from tests.support import Crash, assert_same_rows, files_below, session_settings, tuples_of
+from tests.support import Crash, assert_same_rows, files_below, tuples_of
 from tests.tables import text_table
 
 # Made-up values that CSV readers and writers tend to damage.
@@ -57,27 +56,6 @@ def test_typed_values_survive_a_csv_file(spark, rough_dir, tmp_path):
     assert tuples_of(written) == tuples_of(billing)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
-def test_a_file_with_byte_order_mark_and_windows_line_ends_is_read(spark, tmp_path, whole_file_bytes):
-    path = tmp_path / "export.csv"
-    path.write_bytes('\ufeffa,b\r\n1,"x,y"\r\n,z\r\n'.encode())
-
-    assert read_csv_by_header(spark, str(path)).columns == ["a", "b"]
-    assert tuples_of(read_csv(spark, str(path), "a string, b string", whole_file_bytes)) == [("1", "x,y"), (None, "z")]
-
-
-@pytest.mark.parametrize(("value", "is_split"), [('say "a,b"', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, value, is_split):
-    frame = spark.range(0, 5000, numPartitions=1).withColumn("text", F.lit(value))
-    write_csv(frame, str(tmp_path / "large"))
-
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        read = read_csv(spark, str(tmp_path / "large"), frame.schema, whole_file_bytes=1000)
-
-        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_same_rows(read, frame)
-
-
 def test_the_audit_refuses_a_header_that_differs_from_the_dictionary(spark, tmp_path):
     (tmp_path / "resource_inventory.csv").write_text("team_id,resource_pool_id\nTEAM-A,POOL-1\n")
 
@@ -141,7 +119,7 @@ class TestStoredTable:
         assert before.items() <= files_below(tmp_path).items()
 
     def test_a_month_that_is_appended_to_often_is_gathered(self, rows, reopen, monkeypatch):
-        monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_MONTH", 2)
+        monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PERIOD", 2)
 
         for amount in range(3):
             reopen().append(rows((1, amount)))

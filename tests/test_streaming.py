@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rackledger.catalog import queries_of
+from rackledger.errors import DataError
 from rackledger.schema import EVENTS, USAGE
 from rackledger.sources import files
 from rackledger.sources.stored_table import StoredTable
@@ -84,6 +85,42 @@ class Inbox:
         os.utime(path, (dated, dated))
 
 
+def test_a_single_file_that_has_changed_is_not_taken_for_the_old_one(spark, tmp_path):
+    def totals_of(lines: int):
+        folder = write_tables(tmp_path, cloud_billing=[billing_row() for _ in range(lines)])
+        return queries.stream_ledger_totals(spark, folder, str(tmp_path / "out"))
+
+    assert tuples_of(totals_of(1), "ledger_rows") == [(1,)]
+    with pytest.raises(DataError, match="has changed"):
+        totals_of(3)
+
+
+@pytest.mark.parametrize(
+    ("name", "days"),
+    [
+        ("stream_clean_usage", {15}),
+        ("stream_saturation_sessions", {15}),
+        ("stream_rolling_utilization", {14, 15}),
+        ("stream_incident_telemetry", {14, 15, 16}),
+    ],
+)
+def test_a_late_row_reads_and_rewrites_only_the_days_it_reaches(spark, tmp_path, monkeypatch, name, days):
+    inbox, output = Inbox(tmp_path / "inbox"), tmp_path / "out"
+    year = {*range(0, 366, 30), *range(162, 171)}
+    inbox.deliver(USAGE, *(usage_row(timestamp_utc=at(12, day), gpu_utilization_pct=95) for day in year))
+    STREAMS[name](spark, str(inbox.folder), str(output))
+    stored, read, read_periods = set(output.glob("*/*/day=*")), set(), StoredTable.read
+    monkeypatch.setattr(
+        StoredTable, "read", lambda table, periods=None: read.update(periods or ()) or read_periods(table, periods)
+    )
+
+    inbox.deliver(USAGE, usage_row(timestamp_utc="2024-06-15T13:00:00Z", gpu_utilization_pct=95))
+    STREAMS[name](spark, str(inbox.folder), str(output))
+
+    written = {folder.name.removeprefix("day=") for folder in set(output.glob("*/*/day=*")) - stored}
+    assert {"2024-06-15"} <= written <= read == {f"2024-06-{day}" for day in days}
+
+
 def test_a_late_reading_joins_two_sessions_across_a_months_end(spark, tmp_path):
     inbox = Inbox(tmp_path / "inbox")
 
