@@ -49,5 +49,5 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 def part_count(spark: SparkSession, total: int | None, per_part: int) -> int:
-    """Enough parts to keep each near ``per_part`` items, and no fewer than the session's shuffle partitions."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(total or 0) // per_part))
+    """Enough parts to keep each near ``per_part`` items, and to keep every core busy."""
+    return max(2 * spark.sparkContext.defaultParallelism, -(-(total or 0) // per_part))
