@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.arrays import GOLDEN
-from rackledger.llm.runtime import prepare, stage
+from rackledger.llm.runtime import prepare, stage, staged
 from rackledger.llm.shingles import HASH_BITS, shingle_sets
 from rackledger.operators.components import connected_components
 from rackledger.operators.joins import as_lookup, join_null_safe
@@ -155,6 +155,7 @@ def _label_sets(sets: DataFrame, percent: int) -> DataFrame:
             labels, postings = _relabel(labels, merged), _relabel(postings, merged)
 
 
+@staged
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, orders: int = 3) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links lead to.
 

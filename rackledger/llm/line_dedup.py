@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rackledger.llm.arrays import offsets_of, ranges, row_of, run_offsets, run_starts
-from rackledger.llm.runtime import prepare, stage
+from rackledger.llm.runtime import prepare, stage, staged
 from rackledger.llm.texts import chunks
 from rackledger.operators.joins import join_null_safe
 
@@ -87,6 +87,7 @@ def _block(position: Column) -> Column:
     return F.shiftright(position, _BLOCK_BITS)
 
 
+@staged
 def keep_bitmaps(
     documents: DataFrame, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False
 ) -> DataFrame:
@@ -125,7 +126,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     columns pass through, unless they have one of the two new names.
     """
     documents = documents.drop("n_lines", "n_dropped")
-    rows = join_null_safe(_identified(documents, F.struct("*").alias("document")), stage(bitmaps), _DOCUMENT, "left")
+    rows = join_null_safe(_identified(documents, F.struct("*").alias("document")), bitmaps, _DOCUMENT, "left")
     text, keep = F.col("document.text"), F.col("keep")
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
 

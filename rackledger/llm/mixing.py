@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.llm.runtime import stage
+from rackledger.llm.runtime import stage, staged
 from rackledger.operators.joins import join_null_safe, with_totals
 from rackledger.operators.running import with_running_counts
 from rackledger.session import configure
@@ -117,6 +117,7 @@ def pivotal_winners(claims: DataFrame, fan_in: int, seed: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
+@staged
 def plan_mix(
     documents: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, fan_in: int = 256, seed: int = 0
 ) -> DataFrame:

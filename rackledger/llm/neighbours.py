@@ -26,7 +26,7 @@ from rackledger.llm.arrays import (
     run_offsets,
     runs,
 )
-from rackledger.llm.runtime import prepare, stage
+from rackledger.llm.runtime import prepare, stage, staged
 from rackledger.llm.stable_hashing import StableHashes
 
 _log = logging.getLogger(__name__)
@@ -162,6 +162,7 @@ def _search(rows: DataFrame, queries: DataFrame, index: StableHashes, k: int, ti
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
+@staged
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,

@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from functools import cache
+from collections.abc import Callable
+from functools import cache, wraps
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.session import configure, set_defaults, temporary_settings
 from rackledger.sources import files
-from rackledger.sources.workspace import materialize, shared_folder
+from rackledger.sources.workspace import materialize, materialize_alone, shared_folder
 
 # Spark's batches are counted in rows, and a row here is a whole document.
 _BATCH_SIZES = {
@@ -48,6 +49,17 @@ def stage(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For an operator of several steps: ``stage`` its result, and discard the tables of the steps before."""
+
+    @wraps(operator)
+    def run(frame: DataFrame, /, *arguments, **options) -> DataFrame:
+        with temporary_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+            return materialize_alone(frame.sparkSession, lambda: operator(frame, *arguments, **options))
+
+    return run
+
+
 def part_count(spark: SparkSession, total: int | None, per_part: int) -> int:
     """Enough parts to keep each near ``per_part`` items, and to keep every core busy."""
     return max(2 * spark.sparkContext.defaultParallelism, -(-(total or 0) // per_part))
