@@ -4,15 +4,16 @@ Two similar sets must share one of their first few tokens, whatever the order of
 token of the first order, must share one under each further order too, and only then are their sets compared. All the
 orders put rare tokens first, and differ among tokens that are about equally rare.
 
-A group of near copies has far too many links to list, and the result needs only those that connect it. So the sets
-of a token are compared with a few pivots at a time, and never with a set that they are already known to reach. A
-token is done when all its sets reach each other or have been pivots, so no link between two groups is missed.
+A large group of near copies has far too many links to list, and components need only those that connect it. For them,
+the sets of a token are compared with a few pivots at a time, and never with a set that they are already known to
+reach. A token is done when all its sets reach each other or have been pivots, so no link between groups is missed.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,13 @@ _PIVOT_GROWTH = 64
 _SIGNATURE = "prefixes array<array<long>>, rarer array<long>, parity array<long>"
 
 
+class JaccardJoin(NamedTuple):
+    """``members``: each row's doc_id and ``set_id``. ``pairs``: the linked ``set_id_a`` and ``set_id_b``, once each."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def _with_signatures(shared: DataFrame, percent: int, orders: int) -> DataFrame:
     """The sets that share enough to have a partner, each as a ``node`` with what the filters need.
 
@@ -128,12 +136,12 @@ def _beside(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
 
 
 def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The labels of the candidates whose prefixes meet under every order, and whose sets then prove similar."""
+    """The candidates whose prefixes meet under every order and whose sets then prove similar, with ``similarity``."""
     meets = F.zip_with("prefixes_a", "prefixes_b", lambda a, b: F.size(F.array_intersect(a, b)) > 0)
     filtered = _beside(candidates, sets, "prefixes").where(F.array_min(meets)).select(candidates.columns)
-    overlap = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
-    similar = _reaches(overlap, F.col("size_a") + F.col("size_b"), percent)
-    return _beside(filtered, sets, "size", "tokens").where(similar).select("label_a", "label_b")
+    overlap, sizes = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long"), F.col("size_a") + F.col("size_b")
+    similar = _beside(filtered, sets, "set_id", "size", "tokens").where(_reaches(overlap, sizes, percent))
+    return similar.withColumn("similarity", overlap / (sizes - overlap))
 
 
 def _relabel(frame: DataFrame, merged: DataFrame) -> DataFrame:
@@ -149,12 +157,32 @@ def _label_sets(sets: DataFrame, percent: int) -> DataFrame:
         if contested.isEmpty():
             return labels
         postings = contested.where("NOT pivot").drop("pivot")
-        links = stage(_links(_candidates(contested, percent), sets, percent))
+        links = stage(_links(_candidates(contested, percent), sets, percent).select("label_a", "label_b"))
         if not links.isEmpty():
             merged = stage(connected_components(links))
             labels, postings = _relabel(labels, merged), _relabel(postings, merged)
 
 
+def _members_and_sets(documents: DataFrame, words: int, percent: int, orders: int) -> tuple[DataFrame, DataFrame]:
+    if words < 1 or orders < 1 or not 0 < percent <= 100:
+        raise ValueError("words and orders must be positive, and percent from 1 to 100")
+    prepare(documents.sparkSession)
+    members, shared = shingle_sets(documents, words)
+    return members, stage(_with_signatures(shared, percent, orders))
+
+
+def jaccard_join(documents: DataFrame, words: int = 5, percent: int = 80, orders: int = 3) -> JaccardJoin:
+    """Every link between two different shingle sets, with its ``similarity``, and the set of each row.
+
+    Copies share a set and add no pairs, but a group of near copies has as many as it has links. Where only the groups
+    matter, use ``jaccard_components``, whose rules for texts and rows hold here too.
+    """
+    members, sets = _members_and_sets(documents, words, percent, orders)
+    links = _links(_candidates(_postings(sets).withColumn("pivot", F.lit(True)), percent), sets, percent)
+    ends = F.least("set_id_a", "set_id_b").alias("set_id_a"), F.greatest("set_id_a", "set_id_b").alias("set_id_b")
+    return JaccardJoin(members, links.select(*ends, "similarity"))
+
+
 @staged
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, orders: int = 3) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links lead to.
@@ -164,11 +192,8 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     Repeated rows each keep a row. A row with a null id links like any other, but gives no component its name. Other
     columns are ignored.
     """
-    if words < 1 or orders < 1 or not 0 < percent <= 100:
-        raise ValueError("words and orders must be positive, and percent from 1 to 100")
-    prepare(documents.sparkSession)
-    members, shared = shingle_sets(documents, words)
-    labels = _label_sets(stage(_with_signatures(shared, percent, orders)), percent)
+    members, sets = _members_and_sets(documents, words, percent, orders)
+    labels = _label_sets(sets, percent)
 
     group = F.coalesce(F.concat(F.lit("label "), "label"), F.hex("set_id")).alias("group")
     grouped = stage(members.join(labels, "set_id", "left").select("doc_id", "n_shingles", group))

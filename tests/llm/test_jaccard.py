@@ -7,17 +7,19 @@ import pytest
 
 from rackledger.llm import jaccard, shingles
 from rackledger.llm.definitions import NEAR_DUPLICATE_GROUPS
-from rackledger.llm.jaccard import drop_near_duplicates, jaccard_components
+from rackledger.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from rackledger.llm.queries import near_duplicate_groups, read_table
 from tests.llm.support import ODD_TEXTS, by_sql, documents_of, prose, with_clashes, words
 from tests.support import assert_same_rows, tuples_of
 
 
+def shingles_of(text: str | None, width: int) -> frozenset:
+    found = words(text)
+    return frozenset(tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found))))
+
+
 def components_of_all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
-    sets = [
-        {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))}
-        for found in map(words, texts)
-    ]
+    sets = [shingles_of(text, width) for text in texts]
     component = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -56,6 +58,18 @@ def test_groups_and_chains_around_the_threshold(spark, monkeypatch, width, perce
     assert tuples_of(jaccard_components(documents, width, percent)) == components_of_all_pairs(texts, width, percent)
 
 
+def test_the_join_lists_every_link_between_different_sets_once(spark):
+    source = random.Random(2)
+    texts = [" ".join(source.sample("abcdefghijkl", source.randint(0, 8))) for _ in range(200)]
+
+    members, pairs = jaccard_join(documents_of(spark, texts), words=1, percent=60, orders=4)
+
+    sets = {set_id: shingles_of(texts[doc_id], 1) for set_id, doc_id in tuples_of(members, "set_id", "doc_id")}
+    assert len(sets) == len({shingles_of(text, 1) for text in texts})
+    all_pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    assert tuples_of(pairs) == [pair for pair in all_pairs if pair[2] >= 0.6]
+
+
 def test_a_large_group_of_near_copies_needs_about_one_comparison_each(spark, monkeypatch):
     compared, links = [], jaccard._links
     monkeypatch.setattr(jaccard, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
