@@ -28,6 +28,7 @@ from rackledger.operators.joins import as_lookup, join_null_safe
 
 _PARITY_WORDS = 8
 _PIVOT_GROWTH = 64
+_LINKS_PER_TASK = 500_000
 _SIGNATURE = "prefixes array<array<long>>, rarer array<long>, parity array<long>"
 
 
@@ -39,7 +40,7 @@ class JaccardJoin(NamedTuple):
 
 
 def _with_signatures(shared: DataFrame, percent: int, orders: int) -> DataFrame:
-    """The sets that share enough to have a partner, each as a ``node`` with what the filters need.
+    """Each set as a ``node``, with what the filters need.
 
     That is its ``prefixes`` under each order, how many shingles are ``rarer`` than each token of the first prefix, and
     a ``parity`` bitmap of its tokens. The shingles that it shares with no set count as first in every order.
@@ -59,8 +60,7 @@ def _with_signatures(shared: DataFrame, percent: int, orders: int) -> DataFrame:
             added = map(pa.array, zip(*map(signature, tokens, batch["size"].to_pylist())))
             yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "prefixes", "rarer", "parity"])
 
-    hopeful = shared.where(100 * F.size("tokens").cast("long") >= percent * F.col("size"))
-    signed = hopeful.mapInArrow(sign, f"set_id binary, size long, tokens array<long>, {_SIGNATURE}")
+    signed = shared.mapInArrow(sign, f"set_id binary, size long, tokens array<long>, {_SIGNATURE}")
     return signed.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -144,6 +144,26 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return similar.withColumn("similarity", overlap / (sizes - overlap))
 
 
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Links that connect the same, with each task's chains flattened by union-find, which spares distributed steps."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent = {}
+
+        def root(node: int) -> int:
+            while (above := parent.setdefault(node, node)) != node:
+                parent[node], node = parent[above], parent[above]
+            return node
+
+        for batch in batches:
+            for a, b in zip(*batch.to_pydict().values()):
+                kept, merged = sorted((root(a), root(b)))
+                parent[merged] = kept
+        yield pa.record_batch({"a": pa.array(parent, pa.int64()), "b": pa.array(map(root, parent), pa.int64())})
+
+    return links.mapInArrow(flatten, "a long, b long")
+
+
 def _relabel(frame: DataFrame, merged: DataFrame) -> DataFrame:
     relabelled = frame.join(merged.toDF("label", "component"), "label", "left")
     return relabelled.withColumn("label", F.coalesce("component", "label")).drop("component")
@@ -157,9 +177,13 @@ def _label_sets(sets: DataFrame, percent: int) -> DataFrame:
         if contested.isEmpty():
             return labels
         postings = contested.where("NOT pivot").drop("pivot")
-        links = stage(_links(_candidates(contested, percent), sets, percent).select("label_a", "label_b"))
-        if not links.isEmpty():
-            merged = stage(connected_components(links))
+        candidates = stage(_candidates(contested, percent))
+        if candidates.isEmpty():
+            continue
+        nodes = candidates.select(F.explode(F.array("node_a", "node_b")).alias("node"))
+        links = stage(_links(candidates, stage(sets.join(nodes, "node", "semi")), percent).select("label_a", "label_b"))
+        if link_count := links.count():
+            merged = stage(connected_components(_as_stars(links.coalesce(link_count // _LINKS_PER_TASK + 1))))
             labels, postings = _relabel(labels, merged), _relabel(postings, merged)
 
 
@@ -167,7 +191,7 @@ def _members_and_sets(documents: DataFrame, words: int, percent: int, orders: in
     if words < 1 or orders < 1 or not 0 < percent <= 100:
         raise ValueError("words and orders must be positive, and percent from 1 to 100")
     prepare(documents.sparkSession)
-    members, shared = shingle_sets(documents, words)
+    members, shared = shingle_sets(documents, words, percent)
     return members, stage(_with_signatures(shared, percent, orders))
 
 

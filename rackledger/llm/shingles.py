@@ -1,7 +1,8 @@
 """Sets of word shingles, and for each set the shingles that it shares with any other.
 
-A shingle that only one set has is never part of an intersection. Most shingles are like that, so counting them all
-in one shuffle leaves little for a similarity join to do. Shingles are known by 64-bit hashes.
+A shingle that only one text has is never part of an intersection. Most shingles are like that, so counting them all
+leaves little for a similarity join to do. Each batch of texts sends its 64-bit shingle hashes to the buckets that count
+them, and gets back those that are shared.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from rackledger.llm.arrays import (
@@ -29,12 +31,16 @@ from rackledger.llm.arrays import (
 from rackledger.llm.runtime import part_count, stage
 from rackledger.llm.texts import chunks, words_of
 
-# A token is a shingle's hash in its low bits, below the binary logarithm of the number of sets that have it.
+# A token is a shingle's hash in its low bits, below the binary logarithm of the number of texts that have it.
 HASH_BITS = 58
 
 _SET_ID = np.dtype([("digest", "<u8"), ("size", "<u4")])
 _SHINGLES_PER_BUCKET = 1_500_000
 _MAX_HOT_SHINGLES = 1 << 20
+_PARCEL = pa.schema(
+    {"bucket": pa.int32(), "batch": pa.int64(), "sent": pa.int32()}
+    | dict.fromkeys(["owners", "values", "set_ids"], pa.binary())
+)
 
 
 class ShingleSets(NamedTuple):
@@ -106,8 +112,19 @@ def _hot_shingles(survey: DataFrame, total: int) -> _HotShingles:
     return _HotShingles(hashes[order], hot["rows"].to_numpy()[order])
 
 
-def _parcels(column: pa.Array, width: int, buckets: int, hot: _HotShingles) -> pa.RecordBatch:
-    """A batch's shingles with their sets, packed by bucket. Hot ones need no counting, and are spread by their set."""
+def _pack(owners: np.ndarray, values: np.ndarray) -> dict:
+    """A parcel's ``values``, and the ascending numbers of their ``owners`` within the batch, as compressed steps."""
+    steps = np.diff(owners, prepend=0).astype(np.uint32)
+    return {"owners": pa.compress(steps, "zstd", asbytes=True), "values": values.tobytes()}
+
+
+def _owners(parcel: dict) -> np.ndarray:
+    steps = pa.decompress(parcel["owners"], len(parcel["values"]) // 2, "zstd")
+    return np.cumsum(np.frombuffer(steps, np.uint32), dtype=np.int64)
+
+
+def _send(column: pa.Array, width: int, buckets: int, hot: _HotShingles) -> list[dict]:
+    """A batch's shingles as one parcel per bucket, and a slip that names its sets. Hot shingles are spread by set."""
     sets = list(_shingle_sets(column, width))
     set_ids, examples = np.unique(_as_bytes(_set_ids(sets)), return_index=True)
     set_ids = set_ids.view(_SET_ID)
@@ -116,49 +133,49 @@ def _parcels(column: pa.Array, width: int, buckets: int, hot: _HotShingles) -> p
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     shingles, owner = shingles[order], owner[order]
 
-    parcels = []
-    for number, part in runs(bucket[order]):
-        offsets = run_offsets(owner[part])
-        packed = set_ids[owner[part][offsets[:-1]]], np.diff(offsets).astype(np.uint32), shingles[part]
-        parcels.append((number, *(values.tobytes() for values in packed)))
-    fields = {"bucket": pa.int32(), "set_ids": pa.binary(), "counts": pa.binary(), "shingles": pa.binary()}
-    return pa.RecordBatch.from_struct_array(pa.array(parcels, pa.struct(fields)))
-
-
-def _shared_in_bucket(parcels: pa.Table, hot: _HotShingles) -> pa.Table:
-    set_ids, counts, shingles = (
-        np.frombuffer(b"".join(parcels[name].to_pylist()), kind)
-        for name, kind in (("set_ids", _SET_ID), ("counts", np.uint32), ("shingles", np.uint64))
-    )
-    examples, shingle = distinct(shingles)
-    hashes = shingles[examples]
-    hot_counts = look_up(*hot, hashes)
-    repeated = np.flatnonzero(((np.bincount(shingle) > 1) | (hot_counts > 0))[shingle])
-
-    # Copies of a text arrive from many batches, and count as one set.
-    senders, sender = np.unique(np.searchsorted(offsets_of(counts), repeated, "right") - 1, return_inverse=True)
-    owners, owner = np.unique(_as_bytes(set_ids[senders]), return_inverse=True)
-    pairs = np.sort(owner[sender] * len(hashes) + shingle[repeated])
-    owner, shingle = np.divmod(pairs[run_starts(pairs)], len(hashes))
-
-    sets = np.where(hot_counts > 0, hot_counts, np.bincount(shingle, minlength=len(hashes)))[shingle]
-    owner, shingle, sets = owner[sets > 1], shingle[sets > 1], sets[sets > 1]
-    tokens = np.log2(sets).astype(np.int64) << HASH_BITS | (hashes[shingle] >> 64 - HASH_BITS).view(np.int64)
-    offsets = run_offsets(owner)
-    owners = owners[owner[offsets[:-1]]]
-    return pa.table(
-        {
-            "set_id": pa.array(owners.tolist(), pa.binary()),
-            "size": owners.view(_SET_ID)["size"].astype(np.int64),
-            "tokens": list_array(tokens, offsets),
-        }
-    )
-
-
-def shingle_sets(documents: DataFrame, width: int) -> ShingleSets:
+    batch = xxh3_64_intdigest(set_ids.tobytes()) >> 1
+    parcels = [{"bucket": to, "batch": batch} | _pack(owner[part], shingles[part]) for to, part in runs(bucket[order])]
+    return [*parcels, {"bucket": batch % buckets, "batch": batch, "set_ids": set_ids.tobytes(), "sent": len(parcels)}]
+
+
+def _keep_shared(arrived: list[dict], hot: _HotShingles) -> list[dict]:
+    """Count a bucket's shingles, and answer each parcel with the tokens of those that occur elsewhere too."""
+    # Two batches of the very same sets have the same name, and count as one.
+    slips = {row["batch"]: row for row in arrived if row["set_ids"]}.values()
+    parcels = {row["batch"]: row for row in arrived if not row["set_ids"]}.values()
+    shingles = np.frombuffer(b"".join(parcel["values"] for parcel in parcels), np.uint64)
+    examples, ranks = distinct(shingles)
+    hot_counts = look_up(*hot, shingles[examples])
+    counts = np.where(hot_counts > 0, hot_counts, np.bincount(ranks))[ranks]
+
+    answers, first = [], 0
+    for parcel in parcels:
+        owners = _owners(parcel)
+        shared = first + np.flatnonzero(counts[first : first + len(owners)] > 1)
+        tokens = np.log2(counts[shared]).astype(np.uint64) << HASH_BITS | shingles[shared] >> 64 - HASH_BITS
+        answers.append(parcel | _pack(owners[shared - first], tokens))
+        first += len(owners)
+    return [*slips, *answers]
+
+
+def _gather(answers: list[dict], percent: int) -> pa.Table:
+    """The sets of one batch that share at least ``percent`` of their shingles, each with those tokens."""
+    slips, parcels = ([row for row in answers if bool(row["set_ids"]) == is_slip] for is_slip in (True, False))
+    if [slip["sent"] for slip in slips] != [len(parcels)]:
+        raise RuntimeError("a retried task read other documents than before; write them to a table first")
+    set_ids = np.frombuffer(slips[0]["set_ids"], _SET_ID)
+    owner = np.concatenate([np.zeros(0, np.int64), *map(_owners, parcels)])
+    tokens = np.frombuffer(b"".join(parcel["values"] for parcel in parcels), np.int64)[np.argsort(owner)]
+    sizes, counts = set_ids["size"].astype(np.int64), np.bincount(owner, minlength=len(set_ids))
+    sets = {"set_id": _as_bytes(set_ids).tolist(), "size": sizes, "tokens": list_array(tokens, offsets_of(counts))}
+    return pa.table(sets).filter((sizes > 0) & (100 * counts >= percent * sizes))
+
+
+def shingle_sets(documents: DataFrame, width: int, percent: int) -> ShingleSets:
     """Take the distinct runs of ``width`` words of every ``text``, or all its words as one if it has fewer.
 
-    Sorting a set's tokens puts the rare ones first. Sets that share nothing have no row in ``shared``.
+    Sorting a set's tokens puts the rare ones first. A set that shares less than ``percent`` of its shingles can't be
+    that similar to any other, and has no row in ``shared``.
     """
     spark = documents.sparkSession
     survey = stage(_survey(documents.select(F.col("doc_id").cast("long"), "text"), width))
@@ -167,18 +184,21 @@ def shingle_sets(documents: DataFrame, width: int) -> ShingleSets:
     hot = spark.sparkContext.broadcast(_hot_shingles(survey, total))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(batch["text"], width, buckets, hot.value) for batch in batches)
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(_send(batch["text"], width, buckets, hot.value), _PARCEL)
+
+    def answer(arrived: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_keep_shared(arrived.to_pylist(), hot.value), _PARCEL)
 
-    def keep_shared(parcels: pa.Table) -> pa.Table:
-        return _shared_in_bucket(parcels, hot.value)
+    def gather(answers: pa.Table) -> pa.Table:
+        return _gather(answers.to_pylist(), percent)
 
     shared = (
         documents.select("text")
-        .mapInArrow(send, "bucket int, set_ids binary, counts binary, shingles binary")
+        .mapInArrow(send, from_arrow_schema(_PARCEL))
         .groupBy("bucket")
-        .applyInArrow(keep_shared, "set_id binary, size long, tokens array<long>")
-        .repartition("set_id")
-        .groupBy("set_id", "size")
-        .agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+        .applyInArrow(answer, from_arrow_schema(_PARCEL))
+        .groupBy("batch")
+        .applyInArrow(gather, "set_id binary, size long, tokens array<long>")
     )
-    return ShingleSets(survey.drop("recur"), shared)
+    return ShingleSets(survey.drop("recur"), shared.dropDuplicates(["set_id"]))
