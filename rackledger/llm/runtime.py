@@ -18,7 +18,12 @@ _BATCH_SIZES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks send sums per batch. If a rerun after a lost executor cuts its batches otherwise, all their readers rerun.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 @cache
@@ -45,7 +50,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it right away."""
-    with temporary_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+    with temporary_settings(frame.sparkSession, _WHILE_STAGING):
         return materialize(frame)
 
 
@@ -54,7 +59,7 @@ def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(operator)
     def run(frame: DataFrame, /, *arguments, **options) -> DataFrame:
-        with temporary_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        with temporary_settings(frame.sparkSession, _WHILE_STAGING):
             return materialize_alone(frame.sparkSession, lambda: operator(frame, *arguments, **options))
 
     return run
