@@ -1,6 +1,7 @@
 """The forecast on histories whose true future is known."""
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def test_an_incident_with_an_unreadable_end_or_without_any_ordinary_day_sets_no_
     assert forecast[team, 1]["lasting_changes"] == 0
 
 
-def test_on_held_out_months_it_errs_less_than_the_plain_trend(spark, data_dir):
+def test_on_held_out_months_it_errs_less_than_the_plain_trend_and_than_repeating_the_last_month(spark, data_dir):
     fleet = Fleet.open(spark, data_dir)
     first_half = fleet.usage_span.withColumn("last_day", F.last_day(F.add_months("last_day", -6)))
     actual = Counter()
@@ -107,7 +108,9 @@ def test_on_held_out_months_it_errs_less_than_the_plain_trend(spark, data_dir):
 
     forecasts = rows_of(event_adjusted(fleet.ledger, fleet.usage, fleet.pools, fleet.events, first_half))
 
-    def error(column: str) -> float:
-        return sum(abs(row[column] - actual[row["team_id"], row["forecast_month"]]) for row in forecasts)
+    def error(predict) -> float:
+        return sum(abs(predict(row) - actual[row["team_id"], row["forecast_month"]]) for row in forecasts)
 
-    assert error("forecast_cost_usd") < error("unadjusted_cost_usd")
+    last_known = f"{first_half.first().last_day:%Y-%m}"
+    assert error(itemgetter("forecast_cost_usd")) < error(itemgetter("unadjusted_cost_usd"))
+    assert error(itemgetter("forecast_cost_usd")) < error(lambda row: actual[row["team_id"], last_known])
