@@ -79,7 +79,7 @@ def _as_bytes(set_ids: np.ndarray) -> np.ndarray:
     return set_ids.view(f"V{_SET_ID.itemsize}")
 
 
-def _survey(documents: DataFrame, width: int) -> DataFrame:
+def _census(documents: DataFrame, width: int) -> DataFrame:
     """Each row's set. The first row of a batch also tells which shingles ``recur`` within the batch, and how often."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +103,9 @@ def _survey(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(describe, schema)
 
 
-def _hot_shingles(survey: DataFrame, total: int) -> _HotShingles:
+def _hot_shingles(census: DataFrame, total: int) -> _HotShingles:
     """The shingles that each make up more than a fixed share of all, of which there can only be so many."""
-    counts = survey.select(F.inline("recur")).groupBy("shingle").agg(F.sum("rows").alias("rows"))
+    counts = census.select(F.inline("recur")).groupBy("shingle").agg(F.sum("rows").alias("rows"))
     hot = counts.where(F.col("rows") > total / _MAX_HOT_SHINGLES).toArrow()
     hashes = hot["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
@@ -178,10 +178,10 @@ def shingle_sets(documents: DataFrame, width: int, percent: int) -> ShingleSets:
     that similar to any other, and has no row in ``shared``.
     """
     spark = documents.sparkSession
-    survey = stage(_survey(documents.select(F.col("doc_id").cast("long"), "text"), width))
-    total = survey.agg(F.sum("n_shingles")).first()[0] or 0
+    census = stage(_census(documents.select(F.col("doc_id").cast("long"), "text"), width))
+    total = census.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = part_count(spark, total, _SHINGLES_PER_BUCKET)
-    hot = spark.sparkContext.broadcast(_hot_shingles(survey, total))
+    hot = spark.sparkContext.broadcast(_hot_shingles(census, total))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,4 +201,4 @@ def shingle_sets(documents: DataFrame, width: int, percent: int) -> ShingleSets:
         .groupBy("batch")
         .applyInArrow(gather, "set_id binary, size long, tokens array<long>")
     )
-    return ShingleSets(survey.drop("recur"), shared.dropDuplicates(["set_id"]))
+    return ShingleSets(census.drop("recur"), shared.dropDuplicates(["set_id"]))

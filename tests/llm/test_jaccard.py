@@ -9,33 +9,19 @@ from rackledger.llm import jaccard, shingles
 from rackledger.llm.definitions import NEAR_DUPLICATE_GROUPS
 from rackledger.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from rackledger.llm.queries import near_duplicate_groups, read_table
-from tests.llm.support import ODD_TEXTS, by_sql, documents_of, prose, with_clashes, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_sql,
+    components_of_all_pairs,
+    documents_of,
+    edited,
+    prose,
+    shingles_of,
+    with_clashes,
+)
 from tests.support import assert_same_rows, tuples_of
 
 
-def shingles_of(text: str | None, width: int) -> frozenset:
-    found = words(text)
-    return frozenset(tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found))))
-
-
-def components_of_all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
-    sets = [shingles_of(text, width) for text in texts]
-    component = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            kept, merged = sorted((component[a], component[b]))
-            component = [kept if label == merged else label for label in component]
-    return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in range(len(texts))]
-
-
-def edited(source: random.Random, text: str, edits: int) -> str:
-    found = text.split()
-    for _ in range(edits):
-        at = source.randrange(len(found))
-        found[at : at + 1] = source.choice([[], ["x"], ["y"], [found[at], "x"]])
-    return " ".join(found)
-
-
 def test_the_query_agrees_with_its_sql(spark, data_dir):
     expected = by_sql(NEAR_DUPLICATE_GROUPS, read_table(spark, data_dir, "documents"))
 

@@ -2,7 +2,6 @@
 
 import random
 import zlib
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -12,8 +11,7 @@ from pyspark.errors import PySparkException
 
 from rackledger.llm.packing import assemble_sequences, best_fit, cut_into_pieces, lower_bound, pack_pieces
 from rackledger.llm.queries import packed_pieces
-from tests.llm.support import ODD_TEXTS, documents_of, stored_rows, with_clashes
-from tests.llm.test_tokens import ids_of
+from tests.llm.support import ODD_TEXTS, count_valid_sequences, documents_of, ids_of, stored_rows, with_clashes
 from tests.support import rows_of, tuples_of
 
 
@@ -25,15 +23,6 @@ def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ())
     return min(fewest_bins(rest, capacity, option) for option in placed if max(option) <= capacity)
 
 
-def count_valid_sequences(pieces: list[dict], capacity: int) -> int:
-    filled = defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: (piece["offset"], piece["length"] or 0)):
-        assert piece["offset"] == filled[piece["sequence_id"]]
-        filled[piece["sequence_id"]] += piece["length"] or 0
-    assert max(filled.values()) <= capacity
-    return len(filled)
-
-
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 24), min_size=1, max_size=7))
 def test_the_bound_lies_between_the_total_length_and_the_optimum(lengths):

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rackledger.llm.queries import read_table
 from rackledger.llm.runtime import stage
-from tests.llm.support import ODD_TEXTS, documents_of, stored_rows, with_clashes
-from tests.llm.test_jaccard import components_of_all_pairs, edited
-from tests.llm.test_packing import count_valid_sequences
-from tests.llm.test_tokens import ids_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    components_of_all_pairs,
+    count_valid_sequences,
+    documents_of,
+    edited,
+    ids_of,
+    stored_rows,
+    with_clashes,
+)
 from tests.support import rows_of
 
 

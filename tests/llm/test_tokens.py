@@ -7,26 +7,20 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from rackledger.llm import pretokens
 from rackledger.llm.pretokens import CachedEncoder, read_tokenizer
 from rackledger.llm.queries import token_counts
 from rackledger.llm.token_counts import count_tokens
-from tests.llm.support import ODD_TEXTS, documents_of, stored_rows, with_clashes
+from tests.llm.support import ODD_TEXTS, documents_of, ids_of, stored_rows, with_clashes
 from tests.support import plan_of, tuples_of
 
 DEFINITION = read_tokenizer()
-TOKENIZER = Tokenizer.from_str(DEFINITION)
 ENCODER = CachedEncoder(DEFINITION)
 WIDE_BLANKS = [chr(code) for code in (0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000)]
 FRAGMENTS = [*" \n\n\t\r\x0b\x1c\x00\x7f'',.!<|_@[1a", "  ", "s", "re", "ll", "The", "é", "漢", "<|endoftext|>"]
 
 
-def ids_of(text: str | None) -> list[int]:
-    return TOKENIZER.encode(text or "", add_special_tokens=False).ids
-
-
 def encode(encoder: CachedEncoder, texts: list[str]) -> list[list[int]]:
     ids, offsets = encoder.encode([text.encode() for text in texts])
     return [part.tolist() for part in np.split(ids, offsets[1:-1])]
