@@ -7,7 +7,7 @@ from rackledger.audit.issues import GRADES
 from rackledger.cleaning.billing import is_ledger_line
 from rackledger.cleaning.usage import trace_rules
 from rackledger.functions.dates import month_label
-from rackledger.functions.numeric import NEGLIGIBLE, or_zero, total
+from rackledger.functions.numeric import NEGLIGIBLE, or_zero
 from rackledger.operators.reshape import fan_out, literal_rows, stack
 
 # The issues whose treatment changes figures. The others are blanks that are right, and stay null.

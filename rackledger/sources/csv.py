@@ -59,39 +59,56 @@ def _records(lines: DataFrame) -> DataFrame:
     return counted.where(~within_quote).select("file", "text").unionByName(joined.select("file", "text"))
 
 
+def _header_fields(text: Column) -> Column:
+    return csv_fields(without_byte_order_mark(_without_return(text)))
+
+
+def _first_header(lines: DataFrame) -> list[str]:
+    found = lines.where(F.col("block") == 0).select(_header_fields(F.col("text"))).first()
+    if not found or not found[0] or any("\r" in name for name in found[0]):
+        raise HeaderError("a CSV table has no readable header")
+    return found[0]
+
+
+def _has_quoted_line_breaks(lines: DataFrame, columns: Sequence[str]) -> bool:
+    """Find that out, and on the way that every file begins with the header and closes its quotes."""
+    line = F.when(F.col("block") == 0, F.col("line"))
+    by_file = lines.groupBy("file").agg(
+        F.min(line).eqNullSafe(F.min(F.when(F.col("is_header"), line))).alias("headed"),
+        F.sum("toggles").alias("toggles"),
+    )
+    headless, unclosed, toggles = by_file.agg(
+        F.min(F.when(~F.col("headed"), F.col("file"))),
+        F.min(F.when(F.col("toggles") % 2 == 1, F.col("file"))),
+        F.sum("toggles"),
+    ).first()
+    if headless:
+        raise HeaderError(f"{headless} doesn't begin with the header {','.join(columns)}")
+    if unclosed:
+        raise MalformedCsvError(f"{unclosed} has a quote that is never closed")
+    return bool(toggles)
+
+
 def parse_csv(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Parse ``csv_lines`` once, into a scratch table of text with the ``columns`` that every file's header must name.
 
     Lines may end in LF or CRLF, in any mix. Blank lines and repeats of the header are no rows. An unclosed or stray
     quote, or a wrong number of fields, is an error, so that no row is ever lost or altered unnoticed.
     """
-    text = F.col("text")
-    toggles = F.when(text.contains('"'), F.regexp_count(text, F.lit('"')) % 2).otherwise(0)
-    lines = lines.withColumns({"line": F.monotonically_increasing_id(), "toggles": toggles})
-    first_line = F.min_by(text, F.struct("block", "line"))
-    header = csv_fields(without_byte_order_mark(_without_return(first_line)))
-    by_file = lines.groupBy("file").agg(header.alias("header"), F.sum("toggles").alias("toggles"))
-    found = by_file.agg(
-        F.min(F.struct("header", "file")).alias("least"),
-        F.max(F.struct("header", "file")).alias("greatest"),
-        F.min(F.when(F.col("toggles") % 2 == 1, F.col("file"))).alias("unclosed"),
-        F.sum("toggles").alias("toggles"),
-    ).first()
-    if found.unclosed:
-        raise MalformedCsvError(f"{found.unclosed} has a quote that is never closed")
-    if not (columns := columns or found.least and found.least.header):
-        raise HeaderError("a CSV table has no readable header")
-    for names, file in filter(None, [found.least, found.greatest]):
-        if names != list(columns) or any("\r" in name for name in names):
-            raise HeaderError(f"{file} has the header {str(names)[:_QUOTED_CHARS]}, which doesn't fit the table")
+    columns, text, fields = list(columns or _first_header(lines)), F.col("text"), F.col("fields")
+    lines = lines.withColumns(
+        {
+            "line": F.monotonically_increasing_id(),
+            "toggles": F.when(text.contains('"'), F.regexp_count(text, F.lit('"')) % 2).otherwise(0),
+        }
+    )
+    is_header = text.contains(columns[0]) & _header_fields(text).eqNullSafe(F.lit(columns))
+    records = _records(lines) if _has_quoted_line_breaks(lines.withColumn("is_header", is_header), columns) else lines
 
-    record = _without_return(text)
-    fields = F.col("fields")
     fault = F.when(~F.array_size(fields).eqNullSafe(len(columns)), F.struct("file", F.left(text, F.lit(_QUOTED_CHARS))))
     values = [F.nullif(F.get(fields, position), F.lit("")).alias(name) for position, name in enumerate(columns)]
-    is_header = text.contains(columns[0]) & csv_fields(without_byte_order_mark(record)).eqNullSafe(F.lit(list(columns)))
-    rows = (_records(lines) if found.toggles else lines).where((record != "") & ~is_header)
-    parsed = materialize(rows.withColumn("fields", csv_fields(record)).select(*values, fault.alias("_fault")))
+    rows = records.where(~text.isin("", "\r") & ~is_header).withColumn("fields", csv_fields(_without_return(text)))
+    parsed = materialize(rows.select(*values, fault.alias("_fault")))
 
     faults, example = parsed.agg(F.count("_fault"), F.min("_fault")).first()
     if faults:

@@ -20,6 +20,30 @@ FEED = pa.schema(
 )
 START = datetime(2024, 1, 1)
 
+# Made-up values that CSV readers and writers tend to damage.
+AWKWARD_TEXTS = [
+    "a,b",
+    'say "hi"',
+    '"',
+    '""',
+    '"quoted"',
+    "line\nbreak",
+    "windows\r\nbreak",
+    "lone\rreturn",
+    "\n",
+    " padded ",
+    " ",
+    "\ttab\t",
+    "back\\slash\\",
+    '\\"',
+    "#no comment",
+    "冷却 ✅ é",
+    "None",
+    "null",
+    "x" * 100_000,
+    None,
+]
+
 _serial = count(1)
 
 _ARROW_TYPES = {"bigint": pa.int64(), "long": pa.int64(), "date": pa.date32(), "array<string>": pa.list_(pa.string())}

@@ -12,8 +12,7 @@ from rackledger.sources import csv, outputs
 from rackledger.sources.csv import read_csv, write_csv
 from rackledger.streaming.queries import stream_ledger_totals
 from tests.support import assert_same_rows, tuples_of
-from tests.tables import billing_row, text_table, usage_row
-from tests.test_sources import AWKWARD_TEXTS
+from tests.tables import AWKWARD_TEXTS, billing_row, text_table, usage_row
 
 
 @pytest.fixture
@@ -42,8 +41,8 @@ def test_joined_exports_with_mixed_line_ends_and_quoted_line_breaks_give_every_r
         (['a,b\n1,"open\n2,x\n'], MalformedCsvError, "0.csv has a quote that is never closed"),
         (["a,b\n1,2,3\n4\n5,6\n"], MalformedCsvError, "2 record.* 2 fields.*'1,2,3'"),
         (['a,b\n1,5" disk\n2,3" disk\n'], MalformedCsvError, "badly quoted"),
-        (["a,b\n1,2\n", "b,a\n1,2\n"], HeaderError, "1.csv has the header"),
-        (["a,b\r1,2\r"], HeaderError, "0.csv has the header"),
+        (["a,b\n1,2\n", "b,a\n1,2\n"], HeaderError, "csv doesn't begin with the header"),
+        (["a,b\r1,2\r"], HeaderError, "no readable header"),
         ([""], HeaderError, "no readable header"),
     ],
 )

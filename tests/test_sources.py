@@ -14,31 +14,7 @@ from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.stored_table import StoredTable
 from rackledger.sources.workspace import for_each, materialize, scratch_scope, shared_folder
 from tests.support import Crash, assert_same_rows, files_below, tuples_of
-from tests.tables import text_table
-
-# Made-up values that CSV readers and writers tend to damage.
-AWKWARD_TEXTS = [
-    "a,b",
-    'say "hi"',
-    '"',
-    '""',
-    '"quoted"',
-    "line\nbreak",
-    "windows\r\nbreak",
-    "lone\rreturn",
-    "\n",
-    " padded ",
-    " ",
-    "\ttab\t",
-    "back\\slash\\",
-    '\\"',
-    "#no comment",
-    "冷却 ✅ é",
-    "None",
-    "null",
-    "x" * 100_000,
-    None,
-]
+from tests.tables import AWKWARD_TEXTS, text_table
 
 
 def test_any_text_survives_a_csv_file(spark, tmp_path):
