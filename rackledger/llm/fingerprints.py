@@ -1,152 +1,87 @@
 """Document fingerprints that tell which paragraphs two versions differ in, without the texts.
 
-A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011) of a text's paragraphs: each is
-added to one cell in each of three rows. Subtracting two tables cancels what they have in common. A cell with a single
-paragraph left reveals it, and taking that out of its other cells reveals more. Tables are first compared folded down
-to a few cells, which is enough for a small edit, and at twice the width whenever the peeling gets stuck.
+A fingerprint is an invertible Bloom lookup table of a text's paragraphs, in Base64. Two of them are first subtracted
+folded down to a few cells, which is enough for a small edit, and at twice the width whenever the peeling gets stuck.
 """
 
 import base64
-from collections import Counter
-from collections.abc import Iterable
-from functools import lru_cache
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
+from rackledger.llm.arrays import GOLDEN, list_array, mix, offsets_of, row_of, row_sums, run_offsets
+from rackledger.llm.bloom_tables import CELL_WORDS, ROWS, Keys, Tables
 from rackledger.llm.runtime import prepare
-from rackledger.llm.texts import as_bytes
-
-# A paragraph's key is its 64-bit digest above its length. Its entry is the key, a checksum and a count of 1, and a
-# cell is the sum of its entries.
-_ROWS = 3
-_LENGTH_BITS, _CHECK_BITS, _COUNT_BITS, _COLUMN_BITS = 32, 48, 16, 26
-_KEY_BYTES, _CELL_BYTES = 12, 20
-_CELL_MODULUS = 1 << 8 * _CELL_BYTES
-_FIRST_WIDTH = 2
-
-_CHANGES = pa.struct({"likeness": pa.float64(), "removed": pa.list_(pa.string()), "added": pa.list_(pa.string())})
-
-
-@lru_cache(maxsize=1 << 14)
-def _entry_and_columns(key: int) -> tuple[int, list[int]]:
-    columns, checksum = divmod(xxh3_128_intdigest(key.to_bytes(_KEY_BYTES, "big")), 1 << _CHECK_BITS)
-    entry = (key << _CHECK_BITS | checksum) << _COUNT_BITS | 1
-    return entry, [(columns >> row * _COLUMN_BITS) % (1 << _COLUMN_BITS) for row in range(_ROWS)]
-
-
-def _table(keys: Iterable[int], width: int) -> list[list[int]]:
-    rows = [[0] * width for _ in range(_ROWS)]
-    for entry, columns in map(_entry_and_columns, keys):
-        for row, column in zip(rows, columns):
-            row[column % width] += entry
-    return rows
-
-
-def _peel(rows: list[list[int]]) -> tuple[list[int], list[int]] | None:
-    """The keys that were added to a table and those that were subtracted, or None if it is too full to tell."""
-    rows, width = [row.copy() for row in rows], len(rows[0])
-    found = {1: [], -1: []}
-    waiting = [(row, column) for row in rows for column in range(width) if row[column]]
-    while waiting:
-        row, column = waiting.pop()
-        sign = (row[column] + 1) % (1 << _COUNT_BITS) - 1
-        if sign not in found:
-            continue
-        cell = sign * row[column] % _CELL_MODULUS
-        key = cell >> _CHECK_BITS + _COUNT_BITS
-        entry, columns = _entry_and_columns(key)
-        if entry == cell:
-            found[sign].append(key)
-            for row, column in zip(rows, columns):
-                row[column % width] -= sign * entry
-                waiting.append((row, column % width))
-    return None if any(cell % _CELL_MODULUS for row in rows for cell in row) else (found[1], found[-1])
-
-
-def paragraph_keys(text: bytes) -> list[int]:
-    """A key for each line. A repeated one gets a new digest each time, and a length includes the line's end."""
-    seen, keys = Counter(), []
-    for paragraph in text.split(b"\n"):
-        digest = xxh3_64_intdigest(paragraph, seed=seen[paragraph])
-        keys.append(digest << _LENGTH_BITS | len(paragraph.decode(errors="replace")) + 1)
-        seen[paragraph] += 1
-    return keys
-
-
-def digests_of(keys: Iterable[int]) -> list[str]:
-    return sorted(f"{key >> _LENGTH_BITS:016x}" for key in keys)
-
-
-def _length(keys: Iterable[int]) -> int:
-    return sum(key % (1 << _LENGTH_BITS) for key in keys)
-
-
-class Sketch(NamedTuple):
-    """A text's total length, and its table at the least power of two in width from which all its keys peel."""
-
-    length: int
-    rows: list[list[int]]
-
-    @classmethod
-    def of(cls, text: bytes) -> "Sketch":
-        keys = paragraph_keys(text)
-        width = 1 << (len(keys) // _ROWS).bit_length()
-        while _peel(rows := _table(keys, width)) is None:
-            width *= 2
-        return cls(_length(keys), rows)
-
-    @classmethod
-    def parse(cls, printed: str) -> "Sketch":
-        length, encoded = printed.split(":")
-        data = base64.b64decode(encoded)
-        cells = [int.from_bytes(data[at : at + _CELL_BYTES], "big") for at in range(0, len(data), _CELL_BYTES)]
-        width = len(cells) // _ROWS
-        return cls(int(length), [cells[row * width : (row + 1) * width] for row in range(_ROWS)])
-
-    def __str__(self) -> str:
-        data = b"".join((cell % _CELL_MODULUS).to_bytes(_CELL_BYTES, "big") for row in self.rows for cell in row)
-        return f"{self.length}:{base64.b64encode(data).decode()}"
-
-    def at_width(self, width: int) -> list[list[int]]:
-        if width <= len(self.rows[0]):
-            return [[sum(row[column::width]) for column in range(width)] for row in self.rows]
-        if (peeled := _peel(self.rows)) is None:
-            raise ValueError("a fingerprint is damaged")
-        return _table(peeled[0], width)
-
-    def minus(self, other: "Sketch") -> tuple[list[int], list[int]]:
-        """The keys that only this text has, and those that only the other has."""
-        width = _FIRST_WIDTH
-        while True:
-            rows = zip(self.at_width(width), other.at_width(width))
-            if keys := _peel([[own - theirs for own, theirs in zip(*pair)] for pair in rows]):
-                return keys
-            width *= 2
-
-
-def _changes(old: str | None, new: str | None) -> tuple[float, list[str], list[str]] | None:
-    if old is None or new is None:
-        return None
-    before = Sketch.parse(old)
-    removed, added = before.minus(Sketch.parse(new))
-    return (before.length - _length(removed)) / (before.length + _length(added)), digests_of(removed), digests_of(added)
+from rackledger.llm.texts import as_bytes, chunks, hash_spans
+
+# Base64 takes four characters for three bytes.
+_CELL_CHARS = 8 * CELL_WORDS * 4 // 3
+
+
+def paragraph_keys(texts: list[bytes]) -> Keys:
+    """A digest and a length in bytes for each line, its end included. A repeated line gets a new digest each time."""
+    buffer = b"\n".join([*texts, b""])
+    ends = np.flatnonzero(np.frombuffer(buffer, np.uint8) == ord("\n")) + 1
+    lengths, text = np.diff(ends, prepend=0), row_of(offsets_of([text.count(b"\n") + 1 for text in texts]))
+    hashes = hash_spans(buffer, ends - lengths, lengths)
+
+    order = np.lexsort([hashes, text])
+    equal = run_offsets(text[order], hashes[order])
+    hashes[order] += (np.arange(len(order)) - equal[row_of(equal)]).view(np.uint64) * GOLDEN
+    return Keys(text, mix(hashes), lengths, np.ones_like(lengths))
+
+
+def _printed(tables: Tables) -> list[bytes]:
+    encoded, bounds = base64.b64encode(tables.cells.T.astype("<u8").tobytes()), (tables.offsets * _CELL_CHARS).tolist()
+    return [encoded[first:end] for first, end in zip(bounds, bounds[1:])]
+
+
+def _parsed(printed: list[bytes]) -> Tables:
+    widths, rest = np.divmod(np.fromiter(map(len, printed), np.int64), ROWS * _CELL_CHARS)
+    if rest.any() or (np.bitwise_count(widths) != 1).any():
+        raise ValueError("a fingerprint is damaged")
+    return Tables(widths, np.frombuffer(base64.b64decode(b"".join(printed)), "<u8").reshape(-1, CELL_WORDS).T.copy())
+
+
+def _changes(old: Tables, new: Tables) -> pa.StructArray:
+    keys = old.minus(new)
+    keys = keys.take(np.lexsort([keys.digest.view(np.int64), keys.table]))
+    digests, lengths = {}, {}
+    for name, sign in {"removed": 1, "added": -1}.items():
+        side = keys.take(keys.sign == sign)
+        offsets = offsets_of(np.bincount(side.table, minlength=len(old.widths)))
+        digests[name], lengths[name] = list_array(side.digest.view(np.int64), offsets), row_sums(side.length, offsets)
+    old_length = row_sums((old.cells[1] >> 32).view(np.int64), old.offsets) // ROWS
+    likeness = (old_length - lengths["removed"]) / (old_length + lengths["added"])
+    return pa.StructArray.from_arrays([pa.array(likeness), *digests.values()], ["likeness", *digests])
 
 
 def fingerprint(text: Column | str) -> Column:
-    """A whole text's fingerprint, of some 70 characters per paragraph. Null counts as empty: one empty paragraph."""
+    """A whole text's fingerprint, of some 80 characters per paragraph. Null counts as empty: one empty paragraph."""
     prepare(SparkSession.active())
 
     @F.arrow_udf("string")
-    def sketch(texts: pa.Array) -> pa.Array:
-        return pa.array([str(Sketch.of(one)) for one in as_bytes(texts)], pa.string())
+    def sketch(column: pa.Array) -> pa.Array:
+        tables = (Tables.smallest_for(paragraph_keys(texts)) for _, texts in chunks(column))
+        return pa.array([printed for some in tables for printed in _printed(some)], pa.string())
 
     return sketch(text)
 
 
+def paragraph_digests(text: Column | str) -> Column:
+    """The digests of a text's lines in their order, by which to find those that ``changes`` names."""
+    prepare(SparkSession.active())
+
+    @F.arrow_udf("array<long>")
+    def digests(column: pa.Array) -> pa.Array:
+        keys = paragraph_keys(as_bytes(column))
+        return list_array(keys.digest.view(np.int64), run_offsets(keys.table))
+
+    return digests(text)
+
+
 def changes(old: Column | str, new: Column | str) -> Column:
     """Compare two fingerprints: a struct of the digests of ``removed`` and ``added`` paragraphs, and the ``likeness``.
 
@@ -155,9 +90,11 @@ def changes(old: Column | str, new: Column | str) -> Column:
     """
     prepare(SparkSession.active())
 
-    @F.arrow_udf("likeness double, removed array<string>, added array<string>")
+    @F.arrow_udf("likeness double, removed array<long>, added array<long>")
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        return pa.array(list(map(_changes, olds.to_pylist(), news.to_pylist())), _CHANGES)
+        given = np.array(olds.is_valid()) & np.array(news.is_valid())
+        found = _changes(*(_parsed(as_bytes(side.filter(given))) for side in (olds, news)))
+        return found.take(pa.array(np.cumsum(given) - 1, mask=~given))
 
     return compare(old, new)
 

@@ -5,48 +5,58 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
-from rackledger.llm.fingerprints import Sketch, changes, compare_versions, digests_of, fingerprint, paragraph_keys
+from rackledger.llm.bloom_tables import Keys, Tables
+from rackledger.llm.fingerprints import changes, compare_versions, fingerprint, paragraph_digests, paragraph_keys
 from tests.llm.support import ODD_TEXTS, documents_of, with_clashes
 from tests.support import tuples_of
 
-PARAGRAPHS = st.lists(st.text("abé ", max_size=4), min_size=1, max_size=80)
+PARAGRAPHS = st.lists(st.text("abé ", max_size=4), min_size=1, max_size=60)
 
 
-@settings(max_examples=300, deadline=None)
-@given(PARAGRAPHS, PARAGRAPHS)
-def test_peeling_recovers_the_difference_of_printed_sketches(old, new):
-    texts = ["\n".join(paragraphs).encode() for paragraphs in (old, new)]
-    before, after = (Sketch.parse(str(Sketch.of(text))) for text in texts)
+def as_set(keys: Keys, sign: int = 1) -> set[tuple]:
+    return set(zip(*keys.take(keys.sign == sign)[:3]))
 
-    removed, added = before.minus(after)
 
-    old_keys, new_keys = (set(paragraph_keys(text)) for text in texts)
-    assert (sorted(removed), sorted(added)) == (sorted(old_keys - new_keys), sorted(new_keys - old_keys))
-    assert len(removed) == (Counter(old) - Counter(new)).total()
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(PARAGRAPHS, PARAGRAPHS), min_size=1, max_size=5))
+def test_peeling_recovers_the_difference_of_each_pair(pairs):
+    old, new = (paragraph_keys(["\n".join(lines).encode() for lines in side]) for side in zip(*pairs))
+
+    found = Tables.smallest_for(old).minus(Tables.smallest_for(new))
+
+    assert (as_set(found), as_set(found, -1)) == (as_set(old) - as_set(new), as_set(new) - as_set(old))
+    unmatched = [(Counter(a) - Counter(b)).total() + (Counter(b) - Counter(a)).total() for a, b in pairs]
+    assert len(found.table) == sum(unmatched)
 
 
 @pytest.mark.parametrize(("changed", "widths"), [(1, range(2, 9)), (300, range(256, 1025))])
 def test_the_table_grows_with_the_edit_and_not_with_the_text(monkeypatch, changed, widths):
-    tried, at_width = [], Sketch.at_width
-    monkeypatch.setattr(Sketch, "at_width", lambda sketch, width: tried.append(width) or at_width(sketch, width))
-    old, new = (Sketch.of(b"\n".join(b"%d" % n for n in range(first, first + 5000))) for first in (0, changed))
+    tried, at_width = [], Tables.at_width
+    monkeypatch.setattr(Tables, "at_width", lambda tables, width: tried.append(width) or at_width(tables, width))
+    texts = [b"\n".join(b"%d" % line for line in range(first, first + 5000)) for first in (0, changed)]
+    old, new = (Tables.smallest_for(paragraph_keys([text])) for text in texts)
 
-    assert list(map(len, old.minus(new))) == [changed, changed]
+    assert Counter(old.minus(new).sign) == {1: changed, -1: changed}
     assert tried[0] == 2 and tried[-1] in widths
 
 
 def test_two_snapshots_are_compared_by_their_fingerprints(spark):
     same = list(enumerate(ODD_TEXTS))
     old = documents_of(spark, [*same, *[(20, "kept\ngone")] * 2, (21, None), (22, "only old"), (None, "a")])
-    new = documents_of(spark, [*same, (20, "kept\nnew théme"), (21, ""), (None, "a")])
+    new = documents_of(spark, [*same, (20, "kept\nnew café"), (21, ""), (None, "a")])
 
     found = tuples_of(compare_versions(with_clashes(old, "old", "changes"), new))
 
-    gone, added = (digests_of(paragraph_keys(text.encode())) for text in ("gone", "new théme"))
+    gone, added = (side.where("doc_id = 20").select(paragraph_digests("text")).first()[0][1:] for side in (old, new))
     assert found == [*((doc_id, 1, [], []) for doc_id, _ in same), (20, 5 / 20, gone, added), (21, 1, [], [])]
     assert compare_versions(documents_of(spark, []), new).collect() == []
 
 
-def test_a_missing_fingerprint_compares_as_null(spark):
-    assert documents_of(spark, [None]).select(changes(fingerprint("text"), "text")).first()[0] is None
+def test_a_missing_fingerprint_compares_as_null_and_a_damaged_one_fails(spark):
+    against_the_text_itself = changes(fingerprint("text"), "text")
+
+    assert documents_of(spark, [None]).select(against_the_text_itself).first()[0] is None
+    with pytest.raises(PythonException, match="damaged"):
+        documents_of(spark, ["no fingerprint"]).select(against_the_text_itself).collect()
