@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.functions.dates import HOURS_PER_DAY
+from rackledger.functions.numeric import varies
 from rackledger.models.training import UNTIL_CONVERGED
 from rackledger.operators.series import array_sum
 from rackledger.sources.workspace import materialize
@@ -30,7 +31,8 @@ def daily_profiles(usage: DataFrame) -> DataFrame:
 def group_profiles(profiles: DataFrame, clusters: int = 6) -> DataFrame:
     """Add each profile's ``group``. K-means runs until its centres no longer move."""
     points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if not (count := points.count()):
+    count, differ = points.agg(F.count("*"), varies("profile")).first()
+    if not differ:
         return points.drop("features").withColumn("group", F.lit(0))
     # The first centres are drawn partition by partition. A layout that follows from the pools alone fixes them.
     laid_out = points.repartition(count // _PROFILES_PER_TASK + 1, "pool_id").sortWithinPartitions("pool_id")
