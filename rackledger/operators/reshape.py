@@ -30,7 +30,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> D
 def empty_like(frame: DataFrame) -> DataFrame:
     """A batch frame without rows and with the columns of ``frame``, which may be a stream."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in frame.schema]
-    return frame.sparkSession.range(0).select(nulls).limit(0)
+    return frame.sparkSession.range(1).select(nulls).where(F.lit(False))
 
 
 def measure(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.reshape import empty_like
+from rackledger.session import temporary_settings
 from rackledger.sources import files
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -16,6 +17,8 @@ Transform = Callable[[DataFrame], DataFrame]
 MAX_FOLDERS_PER_PERIOD = 100
 
 _LABELS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+# A few rows for each of many days take their time in opening files, which one task shouldn't do alone.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class StoredTable:
@@ -71,7 +74,8 @@ class StoredTable:
         path = files.join(self._folder, folder)
         # Without this, every task would write a file of its own into every period.
         balanced = rows.select(*self._like.columns, self._period).hint("rebalance", self._by)
-        balanced.write.parquet(path, partitionBy=self._by)
+        with temporary_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            balanced.write.parquet(path, partitionBy=self._by)
 
         kept = [part for part in self._commit["parts"] if part["period"] not in periods]
         added = [

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -6,14 +7,21 @@ import pytest
 from rackledger import build_session
 from tests.tables import roughen, write_tables
 
+JVM_OPTIONS = [
+    # The tests' queries are over before the JVM's optimizing compiler would pay off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=" + ("vfork" if sys.platform == "linux" else "posix_spawn"),
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests' queries are over before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
