@@ -144,8 +144,8 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return similar.withColumn("similarity", overlap / (sizes - overlap))
 
 
-def _as_stars(links: DataFrame) -> DataFrame:
-    """Links that connect the same, with each task's chains flattened by union-find, which spares distributed steps."""
+def _roots_within_tasks(links: DataFrame) -> DataFrame:
+    """Each ``node`` of a task's links, with the ``root`` that union-find gives it there."""
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
@@ -159,16 +159,24 @@ def _as_stars(links: DataFrame) -> DataFrame:
             for a, b in zip(*batch.to_pydict().values()):
                 kept, merged = sorted((root(a), root(b)))
                 parent[merged] = kept
-        yield pa.record_batch({"a": pa.array(parent, pa.int64()), "b": pa.array(map(root, parent), pa.int64())})
+        yield pa.record_batch({"node": pa.array(parent, pa.int64()), "root": pa.array(map(root, parent), pa.int64())})
 
-    return links.mapInArrow(flatten, "a long, b long")
+    return links.mapInArrow(flatten, "node long, root long")
 
 
 def _relabel(frame: DataFrame, merged: DataFrame) -> DataFrame:
-    relabelled = frame.join(merged.toDF("label", "component"), "label", "left")
+    relabelled = frame.join(merged.withColumnRenamed("node", "label"), "label", "left")
     return relabelled.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
+def _merge(links: DataFrame) -> DataFrame:
+    """The ``component`` of each linked ``node``. Only nodes that several tasks have are left to connect their roots."""
+    roots = stage(_roots_within_tasks(links.repartition(links.count() // _LINKS_PER_TASK + 1)))
+    least = as_lookup(roots.groupBy("node").agg(F.min("root").alias("label")), "node")
+    across_tasks = connected_components(roots.join(least, "node").select("root", "label"))
+    return stage(_relabel(least, across_tasks).withColumnRenamed("label", "component"))
+
+
 def _label_sets(sets: DataFrame, percent: int) -> DataFrame:
     """A ``label`` for each ``set_id``, which is the same for two sets just if links lead from one to the other."""
     labels, postings = sets.select("set_id", F.col("node").alias("label")), _postings(sets)
@@ -182,8 +190,8 @@ def _label_sets(sets: DataFrame, percent: int) -> DataFrame:
             continue
         nodes = candidates.select(F.explode(F.array("node_a", "node_b")).alias("node"))
         links = stage(_links(candidates, stage(sets.join(nodes, "node", "semi")), percent).select("label_a", "label_b"))
-        if link_count := links.count():
-            merged = stage(connected_components(_as_stars(links.coalesce(link_count // _LINKS_PER_TASK + 1))))
+        if not links.isEmpty():
+            merged = _merge(links)
             labels, postings = _relabel(labels, merged), _relabel(postings, merged)
 
 

@@ -29,8 +29,9 @@ def test_the_query_agrees_with_its_sql(spark, data_dir):
     assert_same_rows(near_duplicate_groups(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("width", "percent", "hot_shingles"), [(4, 85, 2000), (1, 60, 1)])
-def test_groups_and_chains_around_the_threshold(spark, monkeypatch, width, percent, hot_shingles):
+@pytest.mark.parametrize(("width", "percent", "hot_shingles", "task_links"), [(4, 85, 2000, 10_000), (1, 60, 1, 50)])
+def test_groups_and_chains_around_the_threshold(spark, monkeypatch, width, percent, hot_shingles, task_links):
+    monkeypatch.setattr(jaccard, "_LINKS_PER_TASK", task_links)
     monkeypatch.setattr(shingles, "_MAX_HOT_SHINGLES", hot_shingles)
     source = random.Random(width)
     original, chain = prose(source, 90), [prose(source, 70)]
