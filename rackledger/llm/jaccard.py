@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.arrays import GOLDEN
-from rackledger.llm.runtime import prepare, stage, staged
+from rackledger.llm.runtime import join_decisions, prepare, stage, staged
 from rackledger.llm.shingles import HASH_BITS, shingle_sets
 from rackledger.operators.components import connected_components
-from rackledger.operators.joins import as_lookup, join_null_safe
+from rackledger.operators.joins import as_lookup
 
 _PARITY_WORDS = 8
 _PIVOT_GROWTH = 64
@@ -242,7 +242,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     rows = documents.select("doc_id", F.struct("*").alias("document"))
 
     def rows_of(ids: DataFrame) -> DataFrame:
-        return join_null_safe(rows, ids.select("doc_id"), ["doc_id"], "semi")
+        return join_decisions(rows, ids.select("doc_id"), ["doc_id"], "semi")
 
     result = rows_of(kept.where("rows = 1"))
     if not (repeated := kept.where("rows > 1")).isEmpty():

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rackledger.llm.arrays import offsets_of, ranges, row_of, run_offsets, run_starts
-from rackledger.llm.runtime import prepare, stage, staged
+from rackledger.llm.runtime import join_decisions, prepare, stage, staged
 from rackledger.llm.texts import chunks
-from rackledger.operators.joins import join_null_safe
 
 _KEY = ["key_high", "key_low"]
 # The hash of the text tells apart rows that have the same id.
@@ -126,7 +125,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     columns pass through, unless they have one of the two new names.
     """
     documents = documents.drop("n_lines", "n_dropped")
-    rows = join_null_safe(_identified(documents, F.struct("*").alias("document")), bitmaps, _DOCUMENT, "left")
+    rows = join_decisions(_identified(documents, F.struct("*").alias("document")), bitmaps, _DOCUMENT, "left")
     text, keep = F.col("document.text"), F.col("keep")
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.llm.runtime import stage, staged
+from rackledger.llm.runtime import join_decisions, stage, staged
 from rackledger.operators.joins import join_null_safe, with_totals
 from rackledger.operators.running import with_running_counts
 from rackledger.session import configure
@@ -153,4 +153,4 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     taken = plan.where(F.col("copies") > 0).select("source", "doc_id", "copies").distinct()
     rows = documents.select("source", "doc_id", F.struct("*").alias("document"))
     repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return join_null_safe(rows, taken, ["source", "doc_id"]).select("document", repeats).select("document.*")
+    return join_decisions(rows, taken, ["source", "doc_id"], "inner").select("document", repeats).select("document.*")

@@ -2,13 +2,14 @@
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, wraps
 from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from rackledger.operators.joins import join_null_safe
 from rackledger.session import configure, set_defaults, temporary_settings
 from rackledger.sources import files
 from rackledger.sources.workspace import materialize, materialize_alone, shared_folder
@@ -65,6 +66,14 @@ def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def join_decisions(texts: DataFrame, decisions: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join texts with a narrow table that has a row per document, by hashing it in each partition.
+
+    The texts aren't sorted, and a table that grows with the corpus is never broadcast, however well its files compress.
+    """
+    return join_null_safe(texts, decisions.hint("shuffle_hash"), keys, how)
+
+
 def part_count(spark: SparkSession, total: int | None, per_part: int) -> int:
     """Enough parts to keep each near ``per_part`` items, and to keep every core busy."""
     return max(2 * spark.sparkContext.defaultParallelism, -(-(total or 0) // per_part))
