@@ -16,6 +16,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 MAX_FOLDERS_PER_PERIOD = 100
 
+_FOLDERS_PER_TASK = 32
 _LABELS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 # A few rows for each of many days take their time in opening files, which one task shouldn't do alone.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -113,4 +114,7 @@ class StoredTable:
         if not parts:
             return empty_like(self._like)
         paths = [files.join(self._folder, part["path"]) for part in parts]
-        return self._spark.read.schema(self._like.schema).parquet(*paths)
+        # Spark would start a task for every folder just to list it.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(len(paths) // _FOLDERS_PER_TASK + 1)}
+        with temporary_settings(self._spark, listing):
+            return self._spark.read.schema(self._like.schema).parquet(*paths)
