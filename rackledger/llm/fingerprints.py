@@ -2,16 +2,20 @@
 
 A fingerprint is an invertible Bloom lookup table of a text's paragraphs, in Base64. Two of them are first subtracted
 folded down to a few cells, which is enough for a small edit, and at twice the width whenever the peeling gets stuck.
+
+A paragraph is a line. Some texts have lost their line breaks, and any edit would change their only paragraph. So a
+long line is cut into several, at places that depend only on the bytes nearby and that an edit elsewhere doesn't move.
 """
 
 import base64
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.llm.arrays import GOLDEN, list_array, mix, offsets_of, row_of, row_sums, run_offsets
+from rackledger.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges, row_of, row_sums, run_offsets
 from rackledger.llm.bloom_tables import CELL_WORDS, ROWS, Keys, Tables
 from rackledger.llm.runtime import prepare
 from rackledger.llm.texts import as_bytes, chunks, hash_spans
@@ -19,12 +23,38 @@ from rackledger.llm.texts import as_bytes, chunks, hash_spans
 # Base64 takes four characters for three bytes.
 _CELL_CHARS = 8 * CELL_WORDS * 4 // 3
 
+_LONG_LINE_BYTES = 512
+# A cut ranks first among this many places on either side, so cuts are about twice as far apart. A power of two.
+_CUT_REACH = 128
+_RANKED_BYTES = 8
+
+
+def _cuts_within(buffer: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places in some lines that rank before all nearby: starts of words, then of characters, and then by hash."""
+    data, at = np.frombuffer(buffer, np.uint8), ranges(starts, lengths)
+    ahead = np.ndarray(len(buffer), "<u8", buffer + bytes(_RANKED_BYTES), strides=(1,))
+    awkwardness = (data[at - 1] != ord(" ")).astype(np.uint32) + (data[at] >> 6 == 0b10)
+    ranks = awkwardness << 30 | (ahead[at] * GOLDEN >> 34).astype(np.uint32)
+
+    least, reach = ranks, 1
+    while reach < _CUT_REACH:
+        least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
+    middle = ranks[reach:-reach]
+    cuts = at[reach + np.flatnonzero((middle < least[: -reach - 1]) & (middle <= least[reach + 1 :]))]
+
+    line = np.searchsorted(starts, cuts, "right") - 1
+    into_line = cuts - starts[line]
+    return cuts[(into_line >= reach) & (into_line + reach + _RANKED_BYTES <= lengths[line])]
+
 
 def paragraph_keys(texts: list[bytes]) -> Keys:
-    """A digest and a length in bytes for each line, its end included. A repeated line gets a new digest each time."""
+    """Each paragraph's digest, and its bytes with a line's end counted. A repeat gets a new digest each time."""
     buffer = b"\n".join([*texts, b""])
-    ends = np.flatnonzero(np.frombuffer(buffer, np.uint8) == ord("\n")) + 1
-    lengths, text = np.diff(ends, prepend=0), row_of(offsets_of([text.count(b"\n") + 1 for text in texts]))
+    line_ends = np.flatnonzero(np.frombuffer(buffer, np.uint8) == ord("\n")) + 1
+    sizes = np.diff(line_ends, prepend=0)
+    long = sizes > _LONG_LINE_BYTES
+    ends = np.union1d(line_ends, _cuts_within(buffer, (line_ends - sizes)[long], sizes[long]))
+    lengths, text = np.diff(ends, prepend=0), np.searchsorted(offsets_of([len(text) + 1 for text in texts]), ends) - 1
     hashes = hash_spans(buffer, ends - lengths, lengths)
 
     order = np.lexsort([hashes, text])
@@ -35,7 +65,7 @@ def paragraph_keys(texts: list[bytes]) -> Keys:
 
 def _printed(tables: Tables) -> list[bytes]:
     encoded, bounds = base64.b64encode(tables.cells.T.astype("<u8").tobytes()), (tables.offsets * _CELL_CHARS).tolist()
-    return [encoded[first:end] for first, end in zip(bounds, bounds[1:])]
+    return [encoded[first:end] for first, end in pairwise(bounds)]
 
 
 def _parsed(printed: list[bytes]) -> Tables:
@@ -70,16 +100,19 @@ def fingerprint(text: Column | str) -> Column:
     return sketch(text)
 
 
-def paragraph_digests(text: Column | str) -> Column:
-    """The digests of a text's lines in their order, by which to find those that ``changes`` names."""
+def paragraphs(text: Column | str) -> Column:
+    """A text's paragraphs in their order, each with the ``digest`` by which ``changes`` names it and its ``text``."""
     prepare(SparkSession.active())
 
-    @F.arrow_udf("array<long>")
-    def digests(column: pa.Array) -> pa.Array:
-        keys = paragraph_keys(as_bytes(column))
-        return list_array(keys.digest.view(np.int64), run_offsets(keys.table))
+    @F.arrow_udf("array<struct<digest: long, text: string>>")
+    def split(column: pa.Array) -> pa.Array:
+        texts = as_bytes(column)
+        keys, buffer = paragraph_keys(texts), b"\n".join(texts)
+        parts = [buffer[first:end].removesuffix(b"\n") for first, end in pairwise(offsets_of(keys.length).tolist())]
+        fields = [pa.array(keys.digest.view(np.int64)), pa.array(parts, pa.string())]
+        return list_array(pa.StructArray.from_arrays(fields, ["digest", "text"]), run_offsets(keys.table))
 
-    return digests(text)
+    return split(text)
 
 
 def changes(old: Column | str, new: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Subtracted fingerprints give back exactly the paragraphs in which two texts differ."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -8,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from rackledger.llm.bloom_tables import Keys, Tables
-from rackledger.llm.fingerprints import changes, compare_versions, fingerprint, paragraph_digests, paragraph_keys
-from tests.llm.support import ODD_TEXTS, documents_of, with_clashes
+from rackledger.llm.fingerprints import changes, compare_versions, fingerprint, paragraph_keys, paragraphs
+from tests.llm.support import ODD_TEXTS, documents_of, prose, with_clashes
 from tests.support import tuples_of
 
 PARAGRAPHS = st.lists(st.text("abé ", max_size=4), min_size=1, max_size=60)
@@ -49,11 +50,36 @@ def test_two_snapshots_are_compared_by_their_fingerprints(spark):
 
     found = tuples_of(compare_versions(with_clashes(old, "old", "changes"), new))
 
-    gone, added = (side.where("doc_id = 20").select(paragraph_digests("text")).first()[0][1:] for side in (old, new))
+    digests = paragraphs("text")["digest"]
+    gone, added = (side.where("doc_id = 20").select(digests).first()[0][1:] for side in (old, new))
     assert found == [*((doc_id, 1, [], []) for doc_id, _ in same), (20, 5 / 20, gone, added), (21, 1, [], [])]
     assert compare_versions(documents_of(spark, []), new).collect() == []
 
 
+@pytest.mark.parametrize("space", [" ", "漢"])
+def test_an_edit_in_a_text_without_line_breaks_is_narrowed_down(spark, space):
+    text = prose(random.Random(0), 5000).replace(" ", space)
+    revised = f"{text[:9000]}INSERTED{text[9000:]}"
+    old, new = (documents_of(spark, [version]) for version in (text, revised))
+
+    found, parts = compare_versions(old, new).first(), new.select(paragraphs("text")).first()[0]
+
+    assert 0.95 < found.likeness < 1
+    assert "".join(part.text for part in parts) == revised
+    assert "INSERTED" in "".join(part.text for part in parts if part.digest in found.added)
+
+
+def test_a_text_is_cut_alike_whatever_stands_beside_it_and_never_into_crumbs():
+    source = random.Random(1)
+    texts = [b"w" * 9000, b"again " * 2000, *(prose(source, source.randint(30, 400)).encode() for _ in range(300))]
+
+    together = paragraph_keys(texts)
+
+    assert together.length.min() >= 128
+    for number, text in enumerate(texts):
+        assert together.digest[together.table == number].tolist() == paragraph_keys([text]).digest.tolist()
+
+
 def test_a_missing_fingerprint_compares_as_null_and_a_damaged_one_fails(spark):
     against_the_text_itself = changes(fingerprint("text"), "text")
 
