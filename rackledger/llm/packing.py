@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.arrays import distinct, offsets_of, ranges, row_of
-from rackledger.llm.pretokens import read_tokenizer, worker_encoder
+from rackledger.llm.pretokens import worker_encoder
 from rackledger.llm.runtime import prepare, stage
 from rackledger.llm.texts import chunks
+from rackledger.llm.vocabularies import read_tokenizer
 
 _ID_BYTES = 4
 _STAIRCASES = 12

@@ -1,23 +1,15 @@
-"""Byte-level BPE by pre-token. A text's ids are those of its pre-tokens, so a worker encodes each of them only once."""
+"""Encoding by pre-token. A text's ids are those of its pre-tokens, so a worker encodes each of them only once."""
 
-import json
-import os
 import re
 from functools import lru_cache
 from itertools import chain
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-from tokenizers import Tokenizer
 
 from rackledger.llm.arrays import distinct, offsets_of, ranges
-from rackledger.llm.texts import hash_spans, is_blank
-
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-
-# The first UTF-8 bytes of all white space beyond ASCII.
-_WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+from rackledger.llm.texts import hash_spans
+from rackledger.llm.vocabularies import load_vocabulary
 
 _CACHE_SLOT_BITS = 22
 _CACHE_IDS = 1 << 23
@@ -40,59 +32,22 @@ class PreTokens(NamedTuple):
         return [self.buffer[start : start + size].decode(errors="replace") for start, size in spans]
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a ``tokenizers`` file, by default the 50k vocabulary in the folder ``TOKENIZER_DIR``.
-
-    It has to be a byte-level BPE with the standard split pattern, since that tells where a text may be cut.
-    """
-    path = Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
-    definition = json.loads(path.read_text(encoding="utf-8"))
-    splitter = definition["pre_tokenizer"] or {}
-    standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    reaching = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
-    if not standard or splitter["add_prefix_space"] or definition["normalizer"] or reaching:
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return json.dumps(definition | {"truncation": None, "padding": None})
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """The bytes before which the split pattern certainly ends a pre-token, and where a cut changes neither side.
-
-    Bytes don't reveal every such place. A span between two cuts may therefore hold several pre-tokens.
-    """
-    blank = is_blank(data)
-    solid = data > 0x20
-    for lead in _WIDE_BLANK_LEADS:
-        solid &= data != lead
-    visible_ascii = solid & (data < 0x7F)
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-
-    cuts = np.zeros(len(data) + 1, bool)
-    last_blank = blank[:-1] & solid[1:]
-    cuts[:-2] = last_blank
-    cuts[1:-1] |= last_blank & (data[:-1] != 0x20)
-    cuts[1:-1] |= visible_ascii[:-1] & blank[1:]
-    cuts[1:-1] |= letter[:-1] & visible_ascii[1:] & ~letter[1:]
-    return cuts
-
-
 class CachedEncoder:
     """A tokenizer behind a cache of fixed size, in which a pre-token's hash picks its only slot."""
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._specials = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, definition: str | bytes):
+        self._vocabulary = load_vocabulary(definition)
         self._slots = np.zeros(1 << _CACHE_SLOT_BITS, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
         self._ids = np.zeros(_CACHE_IDS, "<u4")
         self._used = 0
 
     def split(self, texts: list[bytes]) -> tuple[PreTokens, np.ndarray]:
         """The pre-tokens of all texts, and the offsets at which each text's begin."""
+        texts = [text and self._vocabulary.prefix + text for text in texts]
         buffer = b"".join(texts)
-        cuts = _safe_cuts(np.frombuffer(buffer, np.uint8))
+        cuts = self._vocabulary.cuts(np.frombuffer(buffer, np.uint8))
         # White space is split differently at the end of a text, and a special token is such an end too.
-        for special in self._specials:
+        for special in self._vocabulary.specials:
             for match in re.finditer(re.escape(special), buffer):
                 cuts[max(match.start() - 1, 0) : match.end()] = False
         bounds = offsets_of([len(text) for text in texts])
@@ -129,8 +84,7 @@ class CachedEncoder:
     def _add(self, pretokens: PreTokens) -> np.ndarray:
         texts, encoded = pretokens.texts(), []
         for first in range(0, len(texts), _ENCODED_AT_ONCE):
-            batch = self._tokenizer.encode_batch_fast(texts[first : first + _ENCODED_AT_ONCE], add_special_tokens=False)
-            encoded += [encoding.ids for encoding in batch]
+            encoded += self._vocabulary.encode(texts[first : first + _ENCODED_AT_ONCE])
         offsets = self._used + offsets_of([len(ids) for ids in encoded])
         if offsets[-1] > len(self._ids):
             self._ids = np.resize(self._ids, offsets[-1])
@@ -143,6 +97,6 @@ class CachedEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> CachedEncoder:
+def worker_encoder(definition: str | bytes) -> CachedEncoder:
     """This process's encoder. Spark reuses its Python workers, so the cache stays warm from task to task."""
     return CachedEncoder(definition)

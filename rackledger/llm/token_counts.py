@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.arrays import distinct, row_sums
-from rackledger.llm.pretokens import CachedEncoder, read_tokenizer, worker_encoder
+from rackledger.llm.pretokens import CachedEncoder, worker_encoder
 from rackledger.llm.runtime import prepare
 from rackledger.llm.texts import chunks
+from rackledger.llm.vocabularies import read_tokenizer
 
 # A slot takes nine bytes, so the table that is broadcast always has 4.7 MB.
 _SLOT_BITS = 19
@@ -89,8 +90,9 @@ def _count(texts: list[bytes], table: LengthTable, encoder: CachedEncoder) -> np
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None, sample_documents: int = 10_000) -> DataFrame:
     """Add ``n_tokens``: what the tokenizer makes of the whole ``text``, without tokens for its beginning or end.
 
-    A special token's string in a text counts as that token. Null and empty texts have 0 tokens. Every row is counted
-    by itself, repeated ones too; other columns pass through, and an earlier ``n_tokens`` is replaced.
+    A special token's string in a text counts as the tokenizer's library has it. Null and empty texts have 0 tokens.
+    Every row is counted by itself, repeated ones too; other columns pass through, and an earlier ``n_tokens`` is
+    replaced.
     """
     context = prepare(documents.sparkSession).sparkContext
     tokenizer = context.broadcast(read_tokenizer(tokenizer_path))

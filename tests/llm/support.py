@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rackledger.llm.pretokens import read_tokenizer
+from rackledger.llm.vocabularies import read_tokenizer
 
 TOKENIZER = Tokenizer.from_str(read_tokenizer())
 

@@ -7,14 +7,18 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from rackledger.llm import pretokens
-from rackledger.llm.pretokens import CachedEncoder, read_tokenizer
+from rackledger.llm.pretokens import CachedEncoder
 from rackledger.llm.queries import token_counts
 from rackledger.llm.token_counts import count_tokens
+from rackledger.llm.vocabularies import read_tokenizer
 from tests.llm.support import ODD_TEXTS, documents_of, ids_of, stored_rows, with_clashes
 from tests.support import plan_of, tuples_of
 
+TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = read_tokenizer()
 ENCODER = CachedEncoder(DEFINITION)
 WIDE_BLANKS = [chr(code) for code in (0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000)]
@@ -26,8 +30,12 @@ def encode(encoder: CachedEncoder, texts: list[str]) -> list[list[int]]:
     return [part.tolist() for part in np.split(ids, offsets[1:-1])]
 
 
+def texts_of(fragments: list[str]) -> st.SearchStrategy:
+    return st.lists(st.lists(st.sampled_from(fragments)).map("".join) | st.text(), min_size=1, max_size=4)
+
+
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + WIDE_BLANKS)).map("".join) | st.text(), min_size=1, max_size=4))
+@given(texts_of(FRAGMENTS + WIDE_BLANKS))
 def test_cutting_at_pre_tokens_never_changes_the_ids(texts):
     assert encode(ENCODER, texts) == list(map(ids_of, texts))
 
@@ -57,6 +65,39 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     assert count_tokens(documents_of(spark, [])).collect() == []
 
 
-def test_a_tokenizer_that_splits_otherwise_is_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        read_tokenizer(str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"))
+@pytest.fixture(scope="module", params=["piece_bpe_32k.model", "word_bpe_49k.json"])
+def other_tokenizer(request):
+    """A file's path, our encoder for it, and its own library's ids of a whole text."""
+    path = str(TOKENIZERS / request.param)
+    encoder = CachedEncoder(read_tokenizer(path))
+    if path.endswith(".model"):
+        return path, encoder, SentencePieceProcessor(model_file=path).encode
+    tokenizer = Tokenizer.from_file(path)
+    return path, encoder, lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts_of([*FRAGMENTS, *WIDE_BLANKS, "\N{LOWER ONE EIGHTH BLOCK}", "</s>"]))
+def test_other_kinds_of_tokenizer_give_their_own_ids(other_tokenizer, texts):
+    _, encoder, whole = other_tokenizer
+
+    assert encode(encoder, texts) == list(map(whole, texts))
+
+
+def test_other_kinds_of_tokenizer_count_odd_texts(spark, other_tokenizer):
+    path, _, whole = other_tokenizer
+
+    counted = count_tokens(documents_of(spark, ODD_TEXTS), path)
+
+    assert tuples_of(counted, "doc_id", "n_tokens") == list(enumerate(len(whole(text or "")) for text in ODD_TEXTS))
+
+
+def test_sentencepiece_is_looked_up_word_by_word():
+    found, _ = CachedEncoder(read_tokenizer(str(TOKENIZERS / "piece_bpe_32k.model"))).split([b"to be  or to be"])
+
+    assert found.texts() == [" to", " be", "  or", " to", " be"]
+
+
+def test_a_file_of_another_format_is_refused():
+    with pytest.raises(ValueError, match="neither"):
+        read_tokenizer(str(TOKENIZERS / "byte_bpe_50k.tiktoken"))
