@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.functions.csv import csv_fields, without_byte_order_mark
+from rackledger.functions.csv import csv_fields, csv_value, without_byte_order_mark
 from rackledger.functions.text import is_blank
 from rackledger.schema import USAGE
 
@@ -18,8 +18,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     )
 
     def value(position: int) -> Column:
-        field = F.get("fields", position)
-        return F.when((F.col("status") == "ok") & (field != ""), field)
+        return F.when(F.col("status") == "ok", csv_value("fields", position))
 
     return (
         feed.withColumn("line", without_byte_order_mark(F.col("line_text")))

@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field is wholly quoted, with two quotes standing for one, or holds no quote at all.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_WITHIN_QUOTES}"|[^",]*+'
+_CONTENT_OF_FIELD = rf'"?+((?<="){_WITHIN_QUOTES}|[^",]*+)"?,'
 _WHOLE_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
@@ -12,13 +14,16 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def csv_fields(record: Column) -> Column:
+    """A record's fields for ``csv_value``, or null if it is badly quoted. Most have no quote and need no pattern.
 
+    Quotes within a field stay doubled here, since a lambda over the array would keep Spark from compiling the scan.
+    """
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CONTENT_OF_FIELD))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WHOLE_RECORD), quoted)
 
-def csv_fields(record: Column) -> Column:
-    """A record's fields, or null if it is badly quoted. Most records have no quote and need no pattern."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    well_quoted = F.when(record.rlike(_WHOLE_RECORD), F.transform(as_written, _unquoted))
-    return F.when(record.contains('"'), well_quoted).otherwise(F.split(record, ","))
+
+def csv_value(fields: Column | str, position: int) -> Column:
+    """The text of one of the ``csv_fields``, or null if it is empty."""
+    field = F.get(fields, position)
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -7,14 +7,13 @@ can share, and lines are joined again where a quote is open.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rackledger.errors import HeaderError, MalformedCsvError
-from rackledger.functions.csv import csv_fields, without_byte_order_mark
-from rackledger.operators.running import with_running_counts
+from rackledger.functions.csv import csv_fields, csv_value, without_byte_order_mark
 from rackledger.sources.workspace import materialize
 
 _DIALECT = {
@@ -25,6 +24,7 @@ _DIALECT = {
 }
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _QUOTED_CHARS = 200
+_BLOCK = ["file", "block"]
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -49,14 +49,23 @@ def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines from each one that opens a quote to the next one that closes it."""
-    counted = with_running_counts(lines, ["file"], ["block", "line"], ["toggles"])
-    within_quote = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join the lines from each one that opens a quote to the next one that closes it.
+
+    Only the blocks that have such lines are shuffled, so one quoted line break doesn't move a whole table.
+    """
+    toggles, before = F.col("toggles"), F.col("before")
+    in_earlier_blocks = F.sum(toggles).over(Window.partitionBy("file").orderBy("block")) - toggles
+    tangled = blocks.withColumn("before", in_earlier_blocks).where((toggles > 0) | (before % 2 == 1))
+    tangled = tangled.select(*_BLOCK, before)
+
+    in_earlier_lines = F.sum(toggles).over(Window.partitionBy(_BLOCK).orderBy("line")) - toggles
+    counted = lines.join(tangled, _BLOCK).withColumn("before", before + in_earlier_lines)
+    alone = F.when((toggles == 0) & (before % 2 == 0), F.struct("block", "line"))
     parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = counted.where(within_quote).groupBy("file", F.shiftright("toggles_before", 1))
+    joined = counted.groupBy("file", F.shiftright(before, 1), alone)
     joined = joined.agg(F.array_join(parts["text"], "\n").alias("text"))
-    return counted.where(~within_quote).select("file", "text").unionByName(joined.select("file", "text"))
+    return lines.join(tangled, _BLOCK, "left_anti").select("file", "text").unionByName(joined.select("file", "text"))
 
 
 def _header_fields(text: Column) -> Column:
@@ -67,16 +76,18 @@ def _first_header(lines: DataFrame) -> list[str]:
     found = lines.where(F.col("block") == 0).select(_header_fields(F.col("text"))).first()
     if not found or not found[0] or any("\r" in name for name in found[0]):
         raise HeaderError("a CSV table has no readable header")
-    return found[0]
+    return [name.replace('""', '"') for name in found[0]]
+
 
+def _summarize_blocks(lines: DataFrame, is_header: Column) -> DataFrame:
+    """For each block, whether it is ``headed`` and how many of its lines open or close a quote."""
+    figures = F.min_by(is_header, "line").alias("headed"), F.sum("toggles").alias("toggles")
+    return materialize(lines.groupBy(_BLOCK).agg(*figures))
 
-def _has_quoted_line_breaks(lines: DataFrame, columns: Sequence[str]) -> bool:
+
+def _has_quoted_line_breaks(blocks: DataFrame, columns: Sequence[str]) -> bool:
     """Find that out, and on the way that every file begins with the header and closes its quotes."""
-    line = F.when(F.col("block") == 0, F.col("line"))
-    by_file = lines.groupBy("file").agg(
-        F.min(line).eqNullSafe(F.min(F.when(F.col("is_header"), line))).alias("headed"),
-        F.sum("toggles").alias("toggles"),
-    )
+    by_file = blocks.groupBy("file").agg(F.min_by("headed", "block").alias("headed"), F.sum("toggles").alias("toggles"))
     headless, unclosed, toggles = by_file.agg(
         F.min(F.when(~F.col("headed"), F.col("file"))),
         F.min(F.when(F.col("toggles") % 2 == 1, F.col("file"))),
@@ -102,11 +113,13 @@ def parse_csv(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFra
             "toggles": F.when(text.contains('"'), F.regexp_count(text, F.lit('"')) % 2).otherwise(0),
         }
     )
-    is_header = text.contains(columns[0]) & _header_fields(text).eqNullSafe(F.lit(columns))
-    records = _records(lines) if _has_quoted_line_breaks(lines.withColumn("is_header", is_header), columns) else lines
+    header = [name.replace('"', '""') for name in columns]
+    is_header = text.contains(header[0]) & _header_fields(text).eqNullSafe(F.lit(header))
+    blocks = _summarize_blocks(lines, is_header)
+    records = _records(lines, blocks) if _has_quoted_line_breaks(blocks, columns) else lines
 
     fault = F.when(~F.array_size(fields).eqNullSafe(len(columns)), F.struct("file", F.left(text, F.lit(_QUOTED_CHARS))))
-    values = [F.nullif(F.get(fields, position), F.lit("")).alias(name) for position, name in enumerate(columns)]
+    values = [csv_value(fields, position).alias(name) for position, name in enumerate(columns)]
     rows = records.where(~text.isin("", "\r") & ~is_header).withColumn("fields", csv_fields(_without_return(text)))
     parsed = materialize(rows.select(*values, fault.alias("_fault")))
 

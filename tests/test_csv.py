@@ -65,6 +65,22 @@ def test_a_large_file_is_shared_among_tasks_wherever_its_line_breaks_are(spark,
     assert_same_rows(table, frame)
 
 
+def test_quotes_in_names_and_values_are_undoubled(read):
+    table = read('"say ""a""",b\n"""",""\n"x"",y",""""""\n')
+
+    assert table.columns == ['say "a"', "b"]
+    assert sorted(map(tuple, table.collect())) == [('"', None), ('x",y', '""')]
+
+
+def test_a_value_may_span_many_blocks_among_others_that_have_no_quote(spark, read):
+    plain, value = "1,plain\n" * 2000, "2,looks like a row\n" * 1000
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
+        table = read(f'a,b\n{plain}3,"{value}"\n{plain}')
+
+    assert tuples_of(table.groupBy("a", "b").count()) == [("1", "plain", 4000), ("3", value, 1)]
+
+
 def test_a_stream_reads_and_refuses_the_same_files(spark, folder_of, tmp_path):
     def line(**changes) -> str:
         return ",".join(str(billing_row(**changes).get(column, "")) for column in BILLING.columns)
