@@ -10,7 +10,7 @@ from rackledger.costs.periods import PERIOD, days_within, period_days, priced
 from rackledger.events.scopes import PLACE, in_every_scope, scoped_events
 from rackledger.functions.dates import TICK
 from rackledger.functions.numeric import total
-from rackledger.operators.joins import join_null_safe
+from rackledger.operators.joins import as_lookup, join_null_safe
 from rackledger.operators.reshape import fan_out, stack
 from rackledger.sources.workspace import materialize
 
@@ -30,11 +30,30 @@ def _phases(events: DataFrame, margin: timedelta) -> DataFrame:
     )
 
 
+def _with_stretches(usage: DataFrame, phases: DataFrame) -> DataFrame:
+    """Number the ``stretch`` of each row's day between the hours in which a phase of its team begins or ends.
+
+    Those hours are the bits of a mask. Only a row within one of them needs its ``own_instant`` to be told apart.
+    """
+    boundary = F.explode(F.array("first", "last")).alias("boundary")
+    boundaries = phases.select("scope.team_id", boundary).withColumn("day", F.to_date("boundary"))
+    hours = F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("boundary")))
+    of_team = boundaries.groupBy("team_id", "day").agg(hours.alias("team_hours"))
+    of_all = boundaries.where(F.col("team_id").isNull()).groupBy("day").agg(hours.alias("common_hours"))
+
+    mask = F.coalesce("team_hours", F.lit(0)).bitwiseOR(F.coalesce("common_hours", F.lit(0)))
+    from_here = F.call_function("shiftright", mask, F.hour("timestamp_utc"))
+    marked = usage.join(as_lookup(of_team, "day"), ["team_id", "day"], "left").join(of_all, "day", "left")
+    return marked.withColumns(
+        {"stretch": F.bit_count(from_here), "own_instant": F.when(from_here % 2 == 1, F.col("timestamp_utc"))}
+    )
+
+
 def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame, margin_days: int = 7) -> DataFrame:
     """Mean metrics in each event's scope before, during and after it.
 
     A phase takes the days that it covers whole from daily totals of its scope. Only its first and last day are
-    looked at instant by instant, again as totals of the scope, so no event is ever paired with usage rows.
+    looked at stretch by stretch, again as totals of the scope, so no event is ever paired with usage rows.
     """
     phases = _phases(events, timedelta(days=margin_days))
     partials = {
@@ -46,13 +65,13 @@ def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame,
     of_partials = [F.sum(name).alias(name) for name in partials]
 
     day, instant = F.col("day"), F.col("timestamp_utc")
-    place_instants = materialize(
-        usage.where(instant.isNotNull())
+    stretches = materialize(
+        _with_stretches(usage.where(instant.isNotNull()), phases)
         .join(pools.select("pool_id", "region"), "pool_id", "left")
-        .groupBy(*PLACE, day, instant)
-        .agg(*of_rows)
+        .groupBy(*PLACE, day, "stretch", "own_instant")
+        .agg(F.min(instant).alias("timestamp_utc"), *of_rows)
     )
-    place_days = in_every_scope(place_instants.groupBy(*PLACE, "day").agg(*of_partials))
+    place_days = in_every_scope(stretches.groupBy(*PLACE, "day").agg(*of_partials))
     whole_days = (
         place_days.groupBy("scope", "day")
         .agg(*of_partials)
@@ -62,8 +81,8 @@ def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame,
 
     edges = phases.withColumn("day", F.explode(F.array_distinct(F.array("first_day", "last_day"))))
     wanted = place_days.select(*PLACE, "day", "scope").join(edges, ["scope", "day"], "left_semi")
-    edge_instants = (
-        join_null_safe(place_instants, wanted, [*PLACE, "day"])
+    edge_stretches = (
+        join_null_safe(stretches, wanted, [*PLACE, "day"])
         .groupBy("scope", "day", instant)
         .agg(*of_partials)
         .join(edges, ["scope", "day"])
@@ -71,7 +90,7 @@ def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame,
     )
 
     means = [F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(f"avg_{name}") for name in METRICS]
-    parts = stack([phases, whole_days, edge_instants])
+    parts = stack([phases, whole_days, edge_stretches])
     return parts.groupBy("event_id", "phase").agg(total("usage_rows").alias("usage_rows"), *means)
 
 

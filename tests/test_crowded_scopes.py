@@ -66,3 +66,21 @@ def test_result_equals_that_of_pairing_everything(spark, crowded_dir, name):
 
     assert expected.num_rows > 1
     assert_same_rows(all_queries()[name](spark, crowded_dir), expected)
+
+
+def test_phases_that_begin_and_end_at_any_minute_part_the_rows_of_a_day(spark, folder_of):
+    chance = random.Random(6)
+    quarters = [quarter / 4 for quarter in range(3 * 24 * 4)]
+    usage = [
+        usage_row(team_id=team, timestamp_utc=at(hour), p95_latency_ms=chance.randrange(300))
+        for team in ("A", "B", None)
+        for hour in quarters
+    ]
+    events = [
+        event_row(team_id=team, start_timestamp_utc=at(start), end_timestamp_utc=at(end))
+        for team in ("A", "A", "A", "B", None, None)
+        for start, end in [sorted(chance.sample(quarters, 2))]
+    ]
+    folder = folder_of(resource_usage=usage, resource_inventory=[pool_row()], business_events=events)
+
+    assert_same_rows(all_queries()["event_impact"](spark, folder), sql_result("event_impact", folder))
