@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rackledger.errors import HeaderError, MalformedCsvError
-from rackledger.functions.csv import csv_fields, csv_value, without_byte_order_mark
+from rackledger.functions.csv import csv_fields, without_byte_order_mark
 from rackledger.sources.workspace import materialize
 
 _DIALECT = {
@@ -76,7 +76,7 @@ def _first_header(lines: DataFrame) -> list[str]:
     found = lines.where(F.col("block") == 0).select(_header_fields(F.col("text"))).first()
     if not found or not found[0] or any("\r" in name for name in found[0]):
         raise HeaderError("a CSV table has no readable header")
-    return [name.replace('""', '"') for name in found[0]]
+    return found[0]
 
 
 def _summarize_blocks(lines: DataFrame, is_header: Column) -> DataFrame:
@@ -113,13 +113,12 @@ def parse_csv(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFra
             "toggles": F.when(text.contains('"'), F.regexp_count(text, F.lit('"')) % 2).otherwise(0),
         }
     )
-    header = [name.replace('"', '""') for name in columns]
-    is_header = text.contains(header[0]) & _header_fields(text).eqNullSafe(F.lit(header))
+    is_header = text.contains(columns[0].replace('"', '""')) & _header_fields(text).eqNullSafe(F.lit(columns))
     blocks = _summarize_blocks(lines, is_header)
     records = _records(lines, blocks) if _has_quoted_line_breaks(blocks, columns) else lines
 
     fault = F.when(~F.array_size(fields).eqNullSafe(len(columns)), F.struct("file", F.left(text, F.lit(_QUOTED_CHARS))))
-    values = [csv_value(fields, position).alias(name) for position, name in enumerate(columns)]
+    values = [F.nullif(F.get(fields, position), F.lit("")).alias(name) for position, name in enumerate(columns)]
     rows = records.where(~text.isin("", "\r") & ~is_header).withColumn("fields", csv_fields(_without_return(text)))
     parsed = materialize(rows.select(*values, fault.alias("_fault")))
 
