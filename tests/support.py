@@ -1,12 +1,16 @@
-"""Running the SQL definitions, and comparing results."""
+"""Running the SQL definitions, comparing results, and disturbing jobs."""
 
 import math
+import threading
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.catalog import sql_definition
 from rackledger.schema import FEED_NAME, PLANNING_SCHEMAS, TABLES
@@ -72,3 +76,32 @@ def files_below(folder: str | Path) -> dict[Path, bytes]:
 
 class Crash(Exception):
     """Stands for a run that is stopped from outside."""
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output under the jobs of a block, as it does for an executor that it has lost.
+
+    Spark gives a stage up after four losses in a row, so no job suffers more than one. The block fails if the losses
+    made no stage run again.
+    """
+    context, done = spark.sparkContext, threading.Event()
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+
+    def lose() -> set[int]:
+        struck = set()
+        while not done.wait(0.001):
+            if (running := set(status.getActiveJobsIds())) and not running & struck:
+                outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+                struck |= running
+        return struck
+
+    with ThreadPoolExecutor(1) as thread:
+        losses = thread.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    jobs = filter(None, map(status.getJobInfo, losses.result()))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId for stage in stages), "no stage had to run again"
