@@ -6,6 +6,7 @@ as one compressed bitmap of kept lines per document.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,25 +49,35 @@ def _line_hashes(documents: DataFrame, min_chars: int) -> DataFrame:
     return _identified(documents, "text").mapInArrow(hash_lines, _LINE)
 
 
-def _scan(lines: pa.RecordBatch, min_documents: int, keep_first: bool) -> pa.RecordBatch:
-    """The lines of a sorted stretch that go, and those that are ``pending`` because their key may reach beyond it.
+def _dense_ranks(offsets: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """Number the distinct sorted values from 1 within each run."""
+    changes = np.cumsum(run_starts(*values))
+    return changes - changes[offsets[row_of(offsets)]] + 1
 
-    Only the stretch's first and last key can, and only the lines of their first few documents stay in doubt.
-    """
-    key = [lines[name].to_numpy() for name in _KEY]
-    doc_id = lines["doc_id"]
-    document = [doc_id.is_null().to_numpy(zero_copy_only=False), doc_id.fill_null(0).to_numpy()]
-    offsets = run_offsets(*key)
-    run = row_of(offsets)
 
-    documents_before = offsets_of(run_starts(*key, *document))
-    document_rank = documents_before[1:] - documents_before[offsets[run]]
-    recurring = np.diff(documents_before[offsets])[run] >= min_documents
-    places_before = offsets_of(run_starts(*key, *document, lines["version"].to_numpy(), lines["position"].to_numpy()))
-    spared = keep_first & (places_before[1:] - places_before[offsets[run]] == 1)
+def _scan(batches: Iterator[pa.RecordBatch], min_documents: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """The lines of a sorted range that go, and those that are ``pending`` as their key may reach beyond their batch.
 
-    pending = ((run == 0) | (run == len(offsets) - 2)) & (document_rank <= min_documents)
-    return lines.append_column("pending", pa.array(pending)).filter(pending | recurring & ~spared)
+    Only a batch's first and last key can, and only the lines of their first few documents in the range stay in doubt.
+    """
+    last_key, finished_documents = None, 0
+    for lines in batches:
+        key = [lines[name].to_numpy() for name in _KEY]
+        doc_id = lines["doc_id"]
+        document = [doc_id.is_null().to_numpy(zero_copy_only=False), doc_id.fill_null(0).to_numpy()]
+        place = [lines[name].to_numpy() for name in ("version", "position")]
+        offsets = run_offsets(*key)
+        run = row_of(offsets)
+
+        document_rank, place_rank = _dense_ranks(offsets, *document), _dense_ranks(offsets, *document, *place)
+        if last_key == [half[0] for half in key]:
+            document_rank[run == 0] += finished_documents
+        last_key, finished_documents = [half[-1] for half in key], document_rank[-1] - 1
+
+        recurring = document_rank[offsets[1:] - 1][run] >= min_documents
+        spared = keep_first & (document_rank == 1) & (place_rank == 1)
+        pending = ((run == 0) | (run == run[-1])) & (document_rank <= min_documents)
+        yield lines.append_column("pending", pa.array(pending)).filter(pending | recurring & ~spared)
 
 
 def _settle(pending: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
@@ -101,10 +112,7 @@ def keep_bitmaps(
     prepare(documents.sparkSession)
     order = [*_KEY, *_DOCUMENT, "position"]
     ordered = stage(_line_hashes(documents, min_chars)).repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_scan(batch, min_documents, keep_first) for batch in batches)
-
+    scan = partial(_scan, min_documents=min_documents, keep_first=keep_first)
     found = stage(ordered.mapInArrow(scan, f"{_LINE}, pending boolean"))
     settled = _settle(found.where("pending"), min_documents, keep_first)
     dropped = found.where("NOT pending").unionByName(settled.select(found.columns))

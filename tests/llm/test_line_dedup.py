@@ -3,10 +3,11 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from rackledger.llm.definitions import RECURRING_LINES_REMOVED
-from rackledger.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from rackledger.llm.line_dedup import _scan, apply_bitmaps, keep_bitmaps
 from rackledger.llm.queries import read_table, recurring_lines_removed
 from rackledger.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, by_sql, documents_of, with_clashes
@@ -50,6 +51,15 @@ def test_runs_that_cross_batches_and_ranges_are_judged_whole(spark, batch_rows,
     assert set(tuples_of(cleaned, "keep", "version")) == {("mine", "mine")}
 
 
+def test_a_line_that_fills_a_range_leaves_only_its_first_documents_in_doubt():
+    same = dict.fromkeys(["key_high", "key_low", "version", "position"], [0] * 1000)
+    batches = pa.table(same | {"doc_id": range(1000)}).to_batches(max_chunksize=20)
+
+    found = pa.Table.from_batches(_scan(iter(batches), min_documents=10, keep_first=True))
+
+    assert found["pending"].to_pylist() == [True] * 10 + [False] * 990
+
+
 def test_rows_with_one_id_are_one_document_and_short_keys_stay(spark):
     rows = [(1, "own\nall\néé"), (1, "own\nall\néé"), (1, "all\nown"), (None, "éé\nall"), (0, "all\nown\néé")]
     documents = documents_of(spark, rows)
