@@ -20,6 +20,7 @@ from rackledger.llm.pretokens import worker_encoder
 from rackledger.llm.runtime import prepare, stage
 from rackledger.llm.texts import chunks
 from rackledger.llm.vocabularies import read_tokenizer
+from rackledger.operators.running import with_running_counts
 
 _ID_BYTES = 4
 _STAIRCASES = 12
@@ -137,6 +138,15 @@ def _checked_length(capacity: int) -> Column:
     return F.when(length.between(0, capacity), length).otherwise(F.raise_error(f"a length is outside 0..{capacity}"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Each ``row``'s ``length``, and a ``piece_id`` that follows from the rows' values and not from where they lie."""
+    # As text, since Spark doesn't hash maps.
+    values = F.xxhash64(F.col("piece").cast("string")).alias("values")
+    hashed = rows.select("row", "length", values, F.lit(1).alias("pieces"))
+    ranked = with_running_counts(hashed, [], ["values", "row"], ["pieces"])
+    return stage(ranked.select("row", "length", F.col("pieces_before").alias("piece_id")))
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int = 1024, pieces_per_partition: int = 20_000, least_gain: float = 1e-4
 ) -> Packing:
@@ -145,18 +155,21 @@ def pack_pieces(
     Exchanges go on until every partition is certified, or a step saves less than the share ``least_gain`` of the
     sequences that it repacks. Repeated rows are packed like any others, a null length takes no room, and one beyond
     the capacity is an error. Other columns pass through, unless they have one of the two new names.
+
+    The same rows give the same sequences under the same numbers, in whatever order and partitions they come.
     """
     prepare(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
-    numbered = stage(
+    rows = stage(
         pieces.select(
-            F.monotonically_increasing_id().alias("piece_id"),
+            F.monotonically_increasing_id().alias("row"),
             _checked_length(capacity).alias("length"),
             F.struct("*").alias("piece"),
         )
     )
+    numbered = _numbered(rows)
     alone = {"sequence_id": F.col("piece_id"), "offset": F.lit(0).cast("long")}
-    loose = numbered.drop("piece").where(F.col("length") < capacity).withColumns(alone)
+    loose = numbered.where(F.col("length") < capacity).withColumns(alone)
     loose_pieces = loose_sequences = loose.count()
 
     in_doubt = (F.col("bins") > F.col("bound")) & (F.col("fill") < capacity)
@@ -177,7 +190,7 @@ def pack_pieces(
         loose = packed.where(in_doubt)
 
     places = reduce(DataFrame.unionByName, settled).select("piece_id", *alone)
-    placed = numbered.join(places, "piece_id", "left").select(
+    placed = rows.join(numbered.join(places, "piece_id", "left").hint("shuffle_hash"), "row").select(
         "piece.*", *(F.coalesce(name, default).alias(name) for name, default in alone.items())
     )
     proofs = reduce(DataFrame.unionByName, certificates).toDF("step", "partition", "sequences", "lower_bound")

@@ -69,6 +69,18 @@ def test_partitions_with_gaps_save_sequences_by_exchanging_pieces(spark):
     assert count_valid_sequences(placed, 100) < at_first
 
 
+def test_sequences_do_not_depend_on_how_the_pieces_are_ordered_and_partitioned(spark):
+    source = random.Random(6)
+    rows = [(doc_id, source.randint(20, 80), {"lang": "en"}) for doc_id in range(200)] + [(7, 30, None)] * 100
+
+    def places(pieces: list[tuple], partitions: int) -> list[tuple]:
+        frame = spark.createDataFrame(pieces, "doc_id long, length long, tags map<string, string>")
+        packing = pack_pieces(frame.repartition(partitions), capacity=100, pieces_per_partition=60)
+        return tuples_of(packing.pieces, "sequence_id", "offset", "doc_id", "length")
+
+    assert places(rows, 1) == places(rows[::-1], 5)
+
+
 def test_odd_and_repeated_documents_come_back_out_of_the_sequences(spark):
     rows = [*enumerate(ODD_TEXTS), (4, "One"), (None, "no id")]
     pieces = cut_into_pieces(with_clashes(documents_of(spark, rows), "ids", "length"), capacity=512)
