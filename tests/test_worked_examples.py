@@ -7,37 +7,11 @@ import pytest
 from rackledger.catalog import all_queries
 from rackledger.sources.csv import read_csv
 from tests.support import tuples_of
-from tests.tables import at, billing_row, on, pool_row, rule_row, usage_row
+from tests.tables import at, billing_row, line, on, pool, pool_row, reading, rule_row, usage_row
 
 MONTH_STARTS = [0, 31, 60, 91, 121]
 MONTH_DAYS = [31, 29, 31, 30, 31]
 
-
-@pytest.fixture
-def run(spark, folder_of):
-    """A query's rows, or those that meet a condition, with fractions rounded."""
-
-    def rows(name: str, where: str = "true", **tables) -> list[tuple]:
-        found = tuples_of(all_queries()[name](spark, folder_of(**tables)).where(where))
-        return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in found]
-
-    return rows
-
-
-def line(pool: str | None, team: str | None, net: float | None, first: int = 0, last: int | None = None, **changes):
-    period = {"usage_start_date": on(first), "usage_end_date": on(first if last is None else last)}
-    return billing_row(resource_pool_id=pool, team_id=team, net_cost_usd=net, **period) | changes
-
-
-def pool(name: str, team: str, product: str, **changes):
-    return pool_row(resource_pool_id=name, team_id=team, product_id=product) | changes
-
-
-def reading(name: str, team: str | None, product: str, active: float | None, hour: int = 0, day: int = 0, **changes):
-    place = {"resource_pool_id": name, "team_id": team, "product_id": product}
-    return usage_row(**place, active_gpu_count=active, timestamp_utc=at(hour, day)) | changes
-
-
 SHARING = {
     "resource_inventory": [pool("P", "A", "X"), pool("Q", "B", "Y"), pool("S", "OPS", "PRD-SHARED")],
     "resource_usage": [reading("P", "A", "X", 6), reading("Q", "B", "Y", 2), reading("S", "OPS", "PRD-SHARED", 5)],
@@ -65,6 +39,25 @@ def test_shared_cost_goes_to_products_by_their_hours_and_the_rest_stays_apart(ru
     ]
 
 
+def test_each_driver_divides_the_same_shared_cost(run):
+    assert run("allocation_sensitivity", **SHARING) == [
+        ("2024-01", "X", 60, 40, 50, 40, 20),
+        ("2024-01", "Y", 20, 40, 30, 40, 20),
+    ]
+
+
+def test_every_dollar_of_the_ledger_falls_into_one_class(run):
+    assert run("cost_split_direct_shared", **SHARING) == [
+        ("2024-01", "A", "direct", 100, 40.48583),
+        ("2024-01", "B", "direct", 60, 24.291498),
+        ("2024-01", "B", "shared_overhead", 20, 8.097166),
+        ("2024-01", "OPS", "shared_platform", 60, 24.291498),
+        ("2024-01", None, "unattributable", 7, 2.834008),
+        ("2024-02", "OPS", "shared_platform", 30, 100),
+        (None, "A", "direct", 5, 100),
+    ]
+
+
 def test_teams_share_a_contracts_idle_cost_by_the_hours_they_used(run):
     # A used 20 of the contract's 80 used hours, so it keeps a quarter of its $80 of idle cost.
     assert run("team_chargeback", **SHARING) == [
