@@ -81,7 +81,7 @@ class Fleet:
 
     def cleaned_once(self) -> "Fleet":
         """The same tables as a cleaned layer in scratch space, for a job of many analyses."""
-        cleaned = {USAGE: self.clean_usage, BILLING: self.clean_billing}
+        cleaned = {USAGE: self.clean_usage, BILLING: self.clean_billing, EVENTS: self.clean_events}
         cleaned |= {table: self.typed(table) for table in TABLES if table not in cleaned}
         return CleanedFleet(dict(zip(cleaned, for_each(SparkSession.active(), materialize, cleaned.values()))).get)
 
@@ -103,6 +103,11 @@ class Fleet:
     def clean_billing(self) -> DataFrame:
         return clean_billing(self.typed(BILLING), self.pool_records)
 
+    @cached_property
+    def clean_events(self) -> DataFrame:
+        """An event is ``open_ended`` if its end was left blank, and not if that is merely unreadable."""
+        return prepare(self._read(EVENTS).withColumn("open_ended", is_blank("end_timestamp_utc")), EVENTS)
+
     @cached_property
     def pool_records(self) -> DataFrame:
         return pool_records(self.typed(INVENTORY))
@@ -165,9 +170,8 @@ class Fleet:
 
     @cached_property
     def events(self) -> DataFrame:
-        """Every event. It is ``open_ended`` if its end was left blank, and not if that is merely unreadable."""
-        marked = self._read(EVENTS).withColumn("open_ended", is_blank("end_timestamp_utc"))
-        return for_analysis(prepare(marked, EVENTS), EVENTS)
+        """Every event."""
+        return for_analysis(self.clean_events, EVENTS)
 
 
 class CleanedFleet(Fleet):
@@ -195,6 +199,7 @@ class CleanedFleet(Fleet):
         return self.usage
 
     @cached_property
-    def events(self) -> DataFrame:
-        """The layer doesn't keep why an end is missing, so no event is known to be ``open_ended``."""
-        return for_analysis(self.typed(EVENTS), EVENTS).withColumn("open_ended", F.lit(False))
+    def clean_events(self) -> DataFrame:
+        """A CSV layer doesn't keep why an end is missing, so none of its events is known to be ``open_ended``."""
+        events = self._read(EVENTS)
+        return events if "open_ended" in events.columns else events.withColumn("open_ended", F.lit(False))

@@ -77,7 +77,10 @@ def publish_layer(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     }
     passes = F.col("disposition") == PUBLISHED
     layer = {table: rows.where(passes).drop("copies", "disposition") for table, rows in judged.items()}
-    layer |= {table: fleet.typed(table) for table in (SLA, EVENTS) if has_table(spark, input_dir, table.name)}
+    if has_table(spark, input_dir, SLA.name):
+        layer[SLA] = fleet.typed(SLA)
+    if has_table(spark, input_dir, EVENTS.name):
+        layer[EVENTS] = fleet.clean_events
     review(find_violations(layer[USAGE], layer[BILLING], layer[INVENTORY]), strict=True)
 
     def publish(table: Table) -> DataFrame:

@@ -41,6 +41,11 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_dir(data_dir, tmp_path_factory) -> str:
     """The tables of ``data_dir`` out of order, and with further nulls, unreadable values and repeated rows."""

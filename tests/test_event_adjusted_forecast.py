@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rackledger import Fleet
 from rackledger.forecast.adjusted import event_adjusted
 from rackledger.forecast.queries import event_adjusted_forecast
+from rackledger.plans.publish import publish_layer
 from tests.support import rows_of, sql_result, tuples_of
 from tests.tables import at, billing_row, event_row, on, pool_row, usage_row, write_tables
 
@@ -99,6 +100,16 @@ def test_an_incident_with_an_unreadable_end_or_without_any_ordinary_day_sets_no_
     assert forecast[team, 1]["lasting_changes"] == 0
 
 
+def test_a_published_layer_still_tells_an_open_end_from_an_unreadable_one(spark, folder_of, tmp_path):
+    events = [event_row(event_id="open"), event_row(event_id="vague", end_timestamp_utc="soon")]
+    raw = folder_of(resource_usage=[usage_row()], resource_inventory=[pool_row()], business_events=events)
+
+    publish_layer(spark, raw, str(tmp_path))
+
+    for fleet in (Fleet.open(spark, str(tmp_path)), Fleet.open(spark, raw).cleaned_once()):
+        assert tuples_of(fleet.events, "event_id", "open_ended") == [("open", True), ("vague", False)]
+
+
 def test_on_held_out_months_it_errs_less_than_the_plain_trend_and_than_repeating_the_last_month(spark, data_dir):
     fleet = Fleet.open(spark, data_dir)
     first_half = fleet.usage_span.withColumn("last_day", F.last_day(F.add_months("last_day", -6)))
