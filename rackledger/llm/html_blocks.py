@@ -76,6 +76,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [_Element("", Zone.UNMARKED, 0)]
         self._open_tags = Counter()
+        self._unnamed = Counter()
         self._parts: list[str] = []
         self._linked_chars = 0
         self._owner = self._open[0]
@@ -104,7 +105,7 @@ class _BlockParser(HTMLParser):
             hidden |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
         _, outer, container = self._open[-1]
         if tag in _CONTAINERS:
-            container = crc32(re.sub(r"\d+", "", tag + names).encode(errors="replace"), container)
+            container = self._container_within(container, tag, names)
         self._open.append(_Element(tag, Zone.UNSEEN if hidden else _zone_within(outer, tag, names), container))
         self._open_tags[tag] += 1
 
@@ -128,6 +129,12 @@ class _BlockParser(HTMLParser):
         super().close()
         self._end_block()
 
+    def _container_within(self, outer: int, tag: str, names: str) -> int:
+        """Known by its names without their numbers or, if it has none, by its place among its like."""
+        self._unnamed[outer, tag] += not names
+        mark = re.sub(r"\d+", "", names) or self._unnamed[outer, tag]
+        return crc32(f"{tag}{mark}".encode(errors="replace"), outer)
+
     def _close(self, tag: str) -> None:
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(remaining, 0):

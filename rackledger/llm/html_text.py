@@ -2,15 +2,19 @@
 
 The token streams of a host's pages are concatenated and their suffixes sorted. Suffixes that begin alike then stand
 together, which shows on how many distinct pages each long substring occurs. Blocks covered by such repeats are the
-site's template and go, and the runs of unique blocks between them stay.
+site's template and go, and the runs of unique blocks between them stay. Where one place in the layout often holds a
+repeat, it is a slot for adverts or notices, and what a single page shows there goes too.
 
-Repetition alone can't tell a reader's comment or a changing advert from an article, since they are unique too, nor a
-template from a passage that a few articles share. So markup has a say where there is any: it rules out marked
-furniture, and within the article a block goes only if nearly every page has it.
+Repetition alone can't tell a reader's comment from an article, since it is unique too, nor a template from a passage
+that a few articles share. So markup has a say where there is any: it rules out marked furniture, and within the
+article a block goes only if nearly every page has it.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +33,15 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 class TemplateRules:
     """A block is repeated if substrings of ``min_tokens`` that several pages have cover the share ``covered`` of it.
 
-    It is site-wide if they are on the share ``site_share`` of the pages, and on at least ``site_pages``.
+    It is site-wide if they are on the share ``site_share`` of the pages, and on at least ``site_pages``. A container on
+    that many pages is a slot if the share ``slot_share`` of its blocks is repeated.
     """
 
     min_tokens: int = 5
     covered: float = 0.8
     site_share: float = 0.8
     site_pages: int = 5
+    slot_share: float = 0.5
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,43 +70,73 @@ def pages_repeating(tokens: np.ndarray, page: np.ndarray, min_tokens: int) -> np
     return covering
 
 
-def _main_text(blocks: tuple[Block, ...], repeated: list[bool], site_wide: list[bool]) -> bytes:
-    zone = max([Zone.UNMARKED, *(block.zone for block in blocks)])
-    inside = [judged for judged in zip(blocks, repeated, site_wide) if judged[0].zone == zone]
-    if all(is_site_wide for _, _, is_site_wide in inside) and zone == Zone.ARTICLE:
-        return b"\n".join(block.text for block, _, _ in inside)
+class _Judged(NamedTuple):
+    block: Block
+    repeated: bool
+    site_wide: bool
 
-    # Without a marked article, the container with the most text beyond the template stands in for it.
-    own_text = Counter()
-    for block, _, is_site_wide in inside:
-        own_text[block.container] += 0 if is_site_wide or block.linked else len(block.text)
-    body = max(own_text, key=own_text.get, default=None)
-
-    def stays(block: Block, is_repeated: bool, is_site_wide: bool) -> bool:
-        in_article = zone == Zone.ARTICLE or block.container == body
-        return not (is_site_wide if in_article else is_repeated or block.linked)
-
-    return b"\n".join(judged[0].text for judged in inside if stays(*judged))
 
-
-def _main_texts(htmls: list[bytes], rules: TemplateRules) -> list[bytes]:
-    """The main text of each page of one host. Pages that show the same count as one."""
-    parsed = [tuple(visible_blocks(html.decode(errors="replace"))) for html in htmls]
-    pages = list(dict.fromkeys(parsed))
-    page_offsets = offsets_of([len(blocks) for blocks in pages])
+def _judge(pages: list[tuple[Block, ...]], rules: TemplateRules) -> Iterator[list[_Judged]]:
+    """For each page, the blocks in its likeliest zone with what the host's suffix array says about them."""
+    blocks, page_offsets = list(chain.from_iterable(pages)), offsets_of([len(page) for page in pages])
 
     # A block's start and end are tokens too, so that a run of short menu entries makes a long substring.
-    stream = words_of([b"<%d %b >" % (block.container, block.text) for blocks in pages for block in blocks])
+    stream = words_of([b"<%d %b >" % (block.container, block.text) for block in blocks])
     repeats = pages_repeating(stream.hashes, row_of(stream.offsets[page_offsets]), rules.min_tokens)
     repeated, site_wide = (
         (row_sums(repeats >= least, stream.offsets) >= rules.covered * np.diff(stream.offsets)).tolist()
         for least in (2, max(rules.site_pages, rules.site_share * len(pages)))
     )
-    texts = {
-        blocks: _main_text(blocks, repeated[first:end], site_wide[first:end])
-        for blocks, first, end in zip(pages, page_offsets, page_offsets[1:])
+    judged = list(map(_Judged, blocks, repeated, site_wide))
+    for page, (first, end) in zip(pages, pairwise(page_offsets)):
+        zone = max([Zone.UNMARKED, *(block.zone for block in page)])
+        yield [one for one in judged[first:end] if one.block.zone == zone]
+
+
+def _body(page: list[_Judged]) -> int | None:
+    """The container with the most text beyond the template. It stands in for an article that isn't marked."""
+    own_text = Counter()
+    for block, _, site_wide in page:
+        own_text[block.container] += 0 if site_wide or block.linked else len(block.text)
+    return max(own_text, key=own_text.get, default=None)
+
+
+def _slots(pages: list[list[_Judged]], rules: TemplateRules) -> set[int]:
+    """The containers that a host fills from a stock, as with adverts: often with a repeat, and seldom with the body."""
+    blocks = Counter(one.block.container for page in pages for one in page)
+    repeats = Counter(one.block.container for page in pages for one in page if one.repeated)
+    pages_with = Counter(container for page in pages for container in {one.block.container for one in page})
+    bodies = Counter(map(_body, pages))
+    return {
+        container
+        for container, count in pages_with.items()
+        if count >= max(rules.site_pages, 2 * bodies[container] + 1)
+        and repeats[container] >= rules.slot_share * blocks[container]
     }
-    return [texts[blocks] for blocks in parsed]
+
+
+def _main_blocks(page: list[_Judged], slots: set[int]) -> list[Block]:
+    if page and page[0].block.zone == Zone.ARTICLE:
+        return [one.block for one in page if not one.site_wide] or [one.block for one in page]
+
+    page = [one for one in page if one.block.container not in slots]
+    body = _body(page)
+    return [
+        block
+        for block, repeated, site_wide in page
+        if not (site_wide if block.container == body else repeated or block.linked)
+    ]
+
+
+def _main_texts(htmls: list[bytes], rules: TemplateRules) -> list[bytes]:
+    """The main text of each page of one host. Pages that show the same count as one."""
+    parsed = [tuple(visible_blocks(html.decode(errors="replace"))) for html in htmls]
+    pages = list(dict.fromkeys(parsed))
+    judged = list(_judge(pages, rules))
+    slots = _slots(judged, rules)
+    # A page that has nothing outside the slots is laid out differently from the rest.
+    kept = {page: _main_blocks(own, slots) or _main_blocks(own, set()) for page, own in zip(pages, judged)}
+    return [b"\n".join(block.text for block in kept[page]) for page in parsed]
 
 
 def _host() -> Column:

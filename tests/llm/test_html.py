@@ -65,16 +65,41 @@ def test_no_markup_is_too_broken(fragments):
     assert all(block.text == block.text.strip() != b"" for block in visible_blocks("".join(fragments)))
 
 
+def article_of(page: str) -> str:
+    blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", one)).split()) for one in blocks)))
+
+
 def test_every_page_gives_its_article(spark, data_dir):
     expected = []
     for page in stored_rows(data_dir, "pages"):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", one)).split()) for one in blocks)))
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
 
     assert tuples_of(page_texts(spark, data_dir)) == sorted(expected)
 
 
+def test_repeats_alone_find_nearly_every_article_once_the_telling_markup_is_gone(spark, large_dir):
+    pages = stored_rows(large_dir, "pages")
+    telling = re.compile(r'(</?)(?:nav|article|footer|div class="ad")>')
+    plain = [(page["page_id"], page["url"], telling.sub(r"\1div>", page["html"])) for page in pages]
+
+    found = dict(tuples_of(extract_main_text(pages_of(spark, plain)), "page_id", "text"))
+
+    assert sum(found[page["page_id"]] == article_of(page["html"]) for page in pages) >= 0.95 * len(pages)
+
+
+def test_a_slots_rare_advert_goes_while_copied_articles_and_other_layouts_stay():
+    source = random.Random(1)
+    adverts = [prose(source, 9) for _ in range(3)] * 5 + [prose(source, 90)]
+    stories = [prose(source, 40) for _ in range(8)] * 2
+    pages = [f"<div>{advert}</div><div>{story}</div>" for advert, story in zip(adverts, stories)]
+
+    found = _main_texts([page.encode() for page in [*pages, "<div>A page of its own kind</div>"]], TemplateRules())
+
+    assert [text.decode() for text in found] == [*stories, "A page of its own kind"]
+
+
 def test_a_template_without_telling_markup_goes_in_every_slice_and_shared_passages_stay(spark):
     source = random.Random(0)
     quotation = prose(source, 60)
