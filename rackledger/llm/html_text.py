@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from rackledger.llm.arrays import distinct, offsets_of, row_of, row_sums, run_starts
 from rackledger.llm.html_blocks import Block, Zone, visible_blocks
-from rackledger.llm.runtime import prepare, stage
+from rackledger.llm.runtime import part_count, prepare, stage
 from rackledger.llm.texts import as_bytes, words_of
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -156,13 +157,15 @@ def extract_main_text(
     """
     prepare(pages.sparkSession)
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
-    slices = F.ceil(F.greatest(F.count("*") / slice_pages, F.sum(F.octet_length("html")) / slice_bytes))
-    large_hosts = stage(pages.groupBy("host").agg(slices.alias("slices")).where("slices > 1"))
+    hosts = stage(pages.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.octet_length("html")).alias("bytes")))
+    slices = F.ceil(F.greatest(F.col("pages") / slice_pages, F.col("bytes") / slice_bytes))
+    large_hosts = stage(hosts.select("host", slices.alias("slices")).where("slices > 1"))
+    tasks = part_count(pages.sparkSession, hosts.agg(F.sum("bytes")).first()[0], _BYTES_PER_TASK)
     part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("slices", F.lit(1)))
 
     def extract(table: pa.Table) -> pa.Table:
         texts = _main_texts(as_bytes(table["html"]), rules)
         return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    sliced = pages.join(large_hosts, "host", "left").withColumn("slice", part)
+    sliced = pages.join(large_hosts, "host", "left").withColumn("slice", part).repartition(tasks, "host", "slice")
     return sliced.groupBy("host", "slice").applyInArrow(extract, "page_id long, url string, text string")
