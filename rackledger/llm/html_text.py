@@ -8,10 +8,12 @@ repeat, it is a slot for adverts or notices, and what a single page shows there
 Repetition alone can't tell a reader's comment from an article, since it is unique too, nor a template from a passage
 that a few articles share. So markup has a say where there is any: it rules out marked furniture, and within the
 article a block goes only if nearly every page has it.
+
+A host that is too large for one task is judged by the same rules, on counts that are summed over all of its slices.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -20,14 +22,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rackledger.llm.arrays import distinct, offsets_of, row_of, row_sums, run_starts
 from rackledger.llm.html_blocks import Block, Zone, visible_blocks
-from rackledger.llm.runtime import part_count, prepare, stage
-from rackledger.llm.texts import as_bytes, words_of
+from rackledger.llm.html_slices import Slice, each_row, parsed_slices, token_stream, window_totals
+from rackledger.llm.runtime import part_count, prepare, stage, staged
+from rackledger.llm.texts import Words, as_bytes
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _BYTES_PER_TASK = 16 << 20
+_TEXTS = "page_id long, url string, text string"
+_TALLIED = ("pages", "bodies", "blocks", "repeats")
+_TALLY = pa.struct({"host": pa.string(), **dict.fromkeys(("container", *_TALLIED), pa.int64())})
+_FLAGS = pa.list_(pa.bool_())
+_VERDICTS = pa.schema({"slice": pa.int64(), "repeated": _FLAGS, "site_wide": _FLAGS, "tallies": pa.list_(_TALLY)})
 
 
 @dataclass(frozen=True)
@@ -64,7 +73,10 @@ def pages_repeating(tokens: np.ndarray, page: np.ndarray, min_tokens: int) -> np
     within_page = np.append(page, np.full(min_tokens, -1))[min_tokens - 1 :][: len(page)] == page
     suffixes = suffixes[within_page[suffixes]]
     pages = np.bincount(ranks[suffixes][run_starts(ranks[suffixes], page[suffixes])], minlength=len(ranks))
-    starting_here = pages[ranks] * within_page
+    return _covering(pages[ranks] * within_page, min_tokens)
+
+
+def _covering(starting_here: np.ndarray, min_tokens: int) -> np.ndarray:
     covering = starting_here.copy()
     for back in range(1, min_tokens):
         np.maximum(covering[back:], starting_here[:-back], out=covering[back:])
@@ -77,23 +89,30 @@ class _Judged(NamedTuple):
     site_wide: bool
 
 
-def _judge(pages: list[tuple[Block, ...]], rules: TemplateRules) -> Iterator[list[_Judged]]:
-    """For each page, the blocks in its likeliest zone with what the host's suffix array says about them."""
-    blocks, page_offsets = list(chain.from_iterable(pages)), offsets_of([len(page) for page in pages])
+def _flags(
+    repeats: np.ndarray, stream: Words, host_pages: int | np.ndarray, rules: TemplateRules
+) -> Iterator[list[bool]]:
+    """Which blocks are repeated, and which are site-wide, given the pages that repeat each token."""
+    for least in (2, np.maximum(rules.site_pages, rules.site_share * host_pages)):
+        yield (row_sums(repeats >= least, stream.offsets) >= rules.covered * np.diff(stream.offsets)).tolist()
 
-    # A block's start and end are tokens too, so that a run of short menu entries makes a long substring.
-    stream = words_of([b"<%d %b >" % (block.container, block.text) for block in blocks])
-    repeats = pages_repeating(stream.hashes, row_of(stream.offsets[page_offsets]), rules.min_tokens)
-    repeated, site_wide = (
-        (row_sums(repeats >= least, stream.offsets) >= rules.covered * np.diff(stream.offsets)).tolist()
-        for least in (2, max(rules.site_pages, rules.site_share * len(pages)))
-    )
-    judged = list(map(_Judged, blocks, repeated, site_wide))
-    for page, (first, end) in zip(pages, pairwise(page_offsets)):
+
+def _likeliest(pages: list[tuple[Block, ...]], repeated: list[bool], site_wide: list[bool]) -> Iterator[list[_Judged]]:
+    """For each page, the blocks in its likeliest zone with their flags."""
+    judged = list(map(_Judged, chain.from_iterable(pages), repeated, site_wide))
+    for page, (first, end) in zip(pages, pairwise(offsets_of([len(page) for page in pages]))):
         zone = max([Zone.UNMARKED, *(block.zone for block in page)])
         yield [one for one in judged[first:end] if one.block.zone == zone]
 
 
+def _judge(pages: list[tuple[Block, ...]], rules: TemplateRules) -> Iterator[list[_Judged]]:
+    """For each page, the blocks in its likeliest zone with what the host's suffix array says about them."""
+    page_offsets = offsets_of([len(page) for page in pages])
+    stream = token_stream((block.container, block.text) for page in pages for block in page)
+    repeats = pages_repeating(stream.hashes, row_of(stream.offsets[page_offsets]), rules.min_tokens)
+    return _likeliest(pages, *_flags(repeats, stream, len(pages), rules))
+
+
 def _body(page: list[_Judged]) -> int | None:
     """The container with the most text beyond the template. It stands in for an article that isn't marked."""
     own_text = Counter()
@@ -102,18 +121,23 @@ def _body(page: list[_Judged]) -> int | None:
     return max(own_text, key=own_text.get, default=None)
 
 
-def _slots(pages: list[list[_Judged]], rules: TemplateRules) -> set[int]:
-    """The containers that a host fills from a stock, as with adverts: often with a repeat, and seldom with the body."""
+def _tallies(pages: list[list[_Judged]]) -> dict[int, tuple[int, int, int, int]]:
+    """For each container: the pages that have it, those whose body it is, its blocks, and the repeated ones."""
     blocks = Counter(one.block.container for page in pages for one in page)
     repeats = Counter(one.block.container for page in pages for one in page if one.repeated)
     pages_with = Counter(container for page in pages for container in {one.block.container for one in page})
     bodies = Counter(map(_body, pages))
-    return {
-        container
-        for container, count in pages_with.items()
-        if count >= max(rules.site_pages, 2 * bodies[container] + 1)
-        and repeats[container] >= rules.slot_share * blocks[container]
-    }
+    return {key: (count, bodies[key], blocks[key], repeats[key]) for key, count in pages_with.items()}
+
+
+def _is_slot(tally: Iterable[int] | Iterable[Column], rules: TemplateRules) -> bool | Column:
+    pages, bodies, blocks, repeats = tally
+    return (pages >= rules.site_pages) & (pages > 2 * bodies) & (repeats >= rules.slot_share * blocks)
+
+
+def _slots(pages: list[list[_Judged]], rules: TemplateRules) -> set[int]:
+    """The containers that a host fills from a stock, as with adverts: often with a repeat, and seldom with the body."""
+    return {container for container, tally in _tallies(pages).items() if _is_slot(tally, rules)}
 
 
 def _main_blocks(page: list[_Judged], slots: set[int]) -> list[Block]:
@@ -129,15 +153,69 @@ def _main_blocks(page: list[_Judged], slots: set[int]) -> list[Block]:
     ]
 
 
+def _main_text(page: list[_Judged], slots: set[int]) -> bytes:
+    # A page that has nothing outside the slots is laid out differently from the rest.
+    return b"\n".join(block.text for block in _main_blocks(page, slots) or _main_blocks(page, set()))
+
+
 def _main_texts(htmls: list[bytes], rules: TemplateRules) -> list[bytes]:
     """The main text of each page of one host. Pages that show the same count as one."""
     parsed = [tuple(visible_blocks(html.decode(errors="replace"))) for html in htmls]
     pages = list(dict.fromkeys(parsed))
     judged = list(_judge(pages, rules))
     slots = _slots(judged, rules)
-    # A page that has nothing outside the slots is laid out differently from the rest.
-    kept = {page: _main_blocks(own, slots) or _main_blocks(own, set()) for page, own in zip(pages, judged)}
-    return [b"\n".join(block.text for block in kept[page]) for page in parsed]
+    texts = {page: _main_text(own, slots) for page, own in zip(pages, judged)}
+    return [texts[page] for page in parsed]
+
+
+@staged
+def _verdicts(slices: DataFrame, html_bytes: int, tasks: int, rules: TemplateRules) -> DataFrame:
+    """For each slice, its blocks' flags by the counts of whole hosts, and the tallies of its counted pages."""
+
+    def judge(stored: pa.Table, sums: pa.Table) -> pa.Table:
+        [row] = stored.to_pylist()
+        own = Slice(row["uri"])
+        stream, starts, hashes, _ = own.windows(rules.min_tokens)
+        counts = sums.sort_by("bucket")["pages"].combine_chunks().flatten().to_numpy()[distinct(hashes)[1]]
+        starting_here = np.zeros(len(stream.hashes), np.int64)
+        starting_here[starts], host_pages = np.split(counts, [len(starts)])
+
+        pages = own.pages()
+        page = row_of(stream.offsets[offsets_of([len(page) for page in pages])])
+        repeated, site_wide = _flags(_covering(starting_here, rules.min_tokens), stream, host_pages[page], rules)
+        judged, hosts = list(_likeliest(pages, repeated, site_wide)), own.rows["host"].to_pylist()
+        by_host = defaultdict(list)
+        for at in row["counted"]:
+            by_host[hosts[at]].append(judged[at])
+        tallies = [(host, key, *tally) for host, some in by_host.items() for key, tally in _tallies(some).items()]
+        return pa.table([[row["slice"]], [repeated], [site_wide], [tallies]], schema=_VERDICTS)
+
+    totals = window_totals(slices.repartition(tasks), rules.min_tokens, html_bytes)
+    left, right = (side.repartition(tasks, "slice").groupBy("slice") for side in (slices, totals))
+    return left.cogroup(right).applyInArrow(judge, from_arrow_schema(_VERDICTS))
+
+
+def _sliced_texts(slices: DataFrame, html_bytes: int, rules: TemplateRules) -> DataFrame:
+    """The main text of each page in the slices, as if one task had seen all pages of its host."""
+    tasks = part_count(slices.sparkSession, html_bytes, _BYTES_PER_TASK)
+    verdicts = _verdicts(slices, html_bytes, tasks, rules)
+    tallies = verdicts.select("slice", F.inline("tallies"))
+    summed = tallies.groupBy("host", "container").agg(_is_slot(map(F.sum, _TALLIED), rules).alias("slot"))
+    in_slots = tallies.join(summed.where("slot"), ["host", "container"])
+    slots = in_slots.groupBy("slice").agg(F.collect_list(F.struct("host", "container")).alias("slots"))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            own, slots_of = Slice(row["uri"]), defaultdict(set)
+            for slot in row["slots"] or ():
+                slots_of[slot["host"]].add(slot["container"])
+            judged = _likeliest(own.pages(), row["repeated"], row["site_wide"])
+            texts = [_main_text(page, slots_of[host]) for page, host in zip(judged, own.rows["host"].to_pylist())]
+            yield own.rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    decisions = verdicts.drop("tallies").join(slots.hint("shuffle_hash"), "slice", "left")
+    decided = decisions.join(slices.select("slice", "uri").hint("shuffle_hash"), "slice")
+    return decided.repartition(tasks).mapInArrow(extract, _TEXTS)
 
 
 def _host() -> Column:
@@ -149,8 +227,8 @@ def extract_main_text(
 ) -> DataFrame:
     """Each row's ``page_id``, ``url`` and the main ``text`` of its ``html``, with one line per block.
 
-    A large host is dealt at random into slices of about ``slice_pages`` and at most about ``slice_bytes``. Its template
-    shows in each of them, so each gets its own suffix array and task.
+    A host of up to ``slice_pages`` and ``slice_bytes`` is read in one task. Larger ones are cut into slices of about
+    that size, whose counts are summed before any block is judged. So the texts don't depend on these two sizes.
 
     Null html gives an empty text. Pages without a host count as one host, and a host's only page is judged by its
     markup alone. Repeated rows each keep a row and don't make a template of each other. Other columns are ignored.
@@ -158,14 +236,19 @@ def extract_main_text(
     prepare(pages.sparkSession)
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
     hosts = stage(pages.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.octet_length("html")).alias("bytes")))
-    slices = F.ceil(F.greatest(F.col("pages") / slice_pages, F.col("bytes") / slice_bytes))
-    large_hosts = stage(hosts.select("host", slices.alias("slices")).where("slices > 1"))
-    tasks = part_count(pages.sparkSession, hosts.agg(F.sum("bytes")).first()[0], _BYTES_PER_TASK)
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("slices", F.lit(1)))
+    is_large = (F.col("pages") > slice_pages) | (F.col("bytes") > slice_bytes)
+    large_hosts = stage(hosts.where(is_large).select("host"))
+    totals = hosts.agg(F.sum("bytes"), F.sum(F.when(is_large, F.col("bytes"))), F.count_if(is_large)).first()
+    all_bytes, large_bytes, any_large = (total or 0 for total in totals)
+    tasks = part_count(pages.sparkSession, all_bytes - large_bytes, _BYTES_PER_TASK)
 
     def extract(table: pa.Table) -> pa.Table:
         texts = _main_texts(as_bytes(table["html"]), rules)
         return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    sliced = pages.join(large_hosts, "host", "left").withColumn("slice", part).repartition(tasks, "host", "slice")
-    return sliced.groupBy("host", "slice").applyInArrow(extract, "page_id long, url string, text string")
+    small = pages.join(large_hosts, "host", "left_anti").repartition(tasks, "host")
+    texts = small.groupBy("host").applyInArrow(extract, _TEXTS)
+    if not any_large:
+        return texts
+    slices = parsed_slices(pages.join(large_hosts, "host", "left_semi"), slice_pages, slice_bytes)
+    return texts.unionByName(_sliced_texts(slices, large_bytes, rules))

@@ -45,3 +45,19 @@ def map_shard(folder: str, name: str) -> dict[str, np.ndarray]:
     with pa.memory_map(_mappable_path(folder, name)) as source:
         row = pa.ipc.open_file(source).get_batch(0)
     return {key: row[key].values.to_numpy() for key in row.column_names}
+
+
+def write_rows(folder: str, rows: pa.RecordBatch) -> str:
+    """Write a new compressed Arrow file below the URI ``folder``, and return its URI. It is read whole, not mapped."""
+    uri = f"{folder}/{uuid.uuid4().hex}.arrow"
+    system, path = _store(uri)
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with system.open_output_stream(path) as sink, pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    return uri
+
+
+def read_rows(uri: str) -> pa.RecordBatch:
+    system, path = _store(uri)
+    with system.open_input_stream(path) as source:
+        return pa.ipc.open_stream(source.read()).read_next_batch()

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rackledger.llm import html_slices
 from rackledger.llm.html_blocks import visible_blocks
 from rackledger.llm.html_text import TemplateRules, _main_texts, extract_main_text, pages_repeating, suffix_array
 from rackledger.llm.queries import page_texts
@@ -114,6 +115,39 @@ def test_a_template_without_telling_markup_goes_in_every_slice_and_shared_passag
     assert tuples_of(found, "page_id", "text") == [(n, "\n".join(own.values())) for n, own in enumerate(parts)]
 
 
+@pytest.mark.parametrize("sizes", [{}, {"slice_pages": 4}, {"slice_bytes": 2000}])
+def test_rare_notices_and_their_slot_go_in_one_slice_and_in_many(spark, sizes):
+    source = random.Random(2)
+    notices = [prose(source, 12) for _ in range(20)] * 2 + [prose(source, 12) for _ in range(20)]
+    stories = [prose(source, 40) for _ in notices]
+    pages = [f"<div>{notice}</div><div>{story}</div>" for notice, story in zip(notices, stories)]
+
+    found = extract_main_text(pages_of(spark, [(n, "//a.example.org", page) for n, page in enumerate(pages)]), **sizes)
+
+    assert tuples_of(found, "page_id", "text") == list(enumerate(stories))
+
+
+def test_slices_count_copies_once_and_keep_hosts_apart_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(html_slices, "_BYTES_PER_PASS", 10_000)
+    source = random.Random(3)
+    news = [
+        UNMARKED.format(number=n, title=prose(source, 4), first=prose(source, 40), second=prose(source, 30))
+        for n in range(12)
+    ]
+    hosts = {
+        "a": [*news, *(f"<p>Not found<!-- {n} -->" for n in range(9))],
+        "b": [f"{news[0]}<!-- {n} -->" for n in range(9)],
+        "c": [None] * 7 + ["", "x"],
+        "d": news[:2],
+    }
+    pages = [(f"//{host}.example.org", page) for host, own in hosts.items() for page in own]
+    whole = [_main_texts([(page or "").encode() for page in own], TemplateRules()) for own in hosts.values()]
+
+    found = extract_main_text(pages_of(spark, [(n, *page) for n, page in enumerate(pages)]), slice_pages=3)
+
+    assert tuples_of(found, "page_id", "text") == list(enumerate(text.decode() for own in whole for text in own))
+
+
 def test_nulls_copies_long_pages_and_clashing_columns(spark):
     story, long_text = "the same story on many pages of the site", prose(random.Random(0), 60_000)
     copies = [(n, "http://a.example.org", f"<nav>{n}</nav><article>{story}</article>") for n in range(6)]
