@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rackledger.llm.jaccard import drop_near_duplicates
 from rackledger.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from rackledger.llm.mixing import apply_mix, cyclic_weights, plan_mix
+from rackledger.llm.packing import cut_into_pieces, pack_pieces
 from rackledger.llm.quality import fit_quality_model, score_quality
-from rackledger.llm.queries import MIN_QUALITY, packing_manifest, read_table, training_labels
+from rackledger.llm.queries import CONTEXT_TOKENS, MIN_QUALITY, read_table, training_labels
 from rackledger.llm.runtime import stage
 
 
@@ -43,8 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats too, in a training sequence. A null text counts as empty."""
-    return packing_manifest(docs)
+    """Place every piece of every row, repeats too, in a training sequence. A null text counts as empty.
+
+    Each piece keeps its token ``ids``, so ``assemble_sequences`` needs nothing but this result.
+    """
+    return pack_pieces(cut_into_pieces(docs, CONTEXT_TOKENS), CONTEXT_TOKENS).pieces
 
 
 STAGES = [

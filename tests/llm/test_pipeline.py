@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rackledger.llm.packing import assemble_sequences
 from rackledger.llm.queries import read_table
 from rackledger.llm.runtime import stage
 from tests.llm.support import (
@@ -55,6 +57,21 @@ def test_stages_on_a_corpus_with_planted_copies_odd_rows_and_clashing_columns(sp
     assert count_valid_sequences(packed, 1024) < len(packed)
 
 
+def test_the_training_sequences_can_be_built_from_the_last_stages_result_alone(spark, small_dir):
+    rows = [(1, "a short text"), (1, "a short text"), (2, None), (3, " ".join(map(str, range(1500))))]
+    _, pack = corpus_pipeline.STAGES[-1]
+
+    packed = stage(pack(spark, documents_of(spark, rows), small_dir))
+
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    expected = {doc_id: [*ids_of(text), 2] for doc_id, text in rows}
+    for piece in packed.collect():
+        found = sequences[piece.sequence_id][piece.offset :][: piece.length]
+        assert found.tolist() == expected[piece.doc_id][piece.start :][: piece.length]
+    assert sum(map(len, sequences.values())) == sum(len(expected[doc_id]) for doc_id, _ in rows)
+    assert max(map(len, sequences.values())) == 1024
+
+
 def test_an_empty_corpus_runs_through(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
