@@ -24,7 +24,7 @@ def _delivered_files(spark: SparkSession, data_dir: str, *tables: Table) -> pass
 
 @scratch_scope()
 def _run_pass(spark: SparkSession, data_dir: str, output_dir: str | None, audit: Callable, *tables: Table) -> DataFrame:
-    reports = audit(_delivered_files(spark, data_dir, *tables))
+    reports = audit(passes.AuditedTables(_delivered_files(spark, data_dir, *tables)))
     result, *_ = OutputFolder.at(spark, output_dir, "audit").csv_reports(reports).values()
     return result
 

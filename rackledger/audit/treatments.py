@@ -49,7 +49,7 @@ def _usage_figures(typed_usage: DataFrame, local_zone: str) -> DataFrame:
     team, instant = F.col("team_id_normalized"), F.col("timestamp_utc")
     months = month_label(instant).alias("utc"), month_label(F.from_utc_timestamp(instant, local_zone)).alias("local")
     sums = (
-        trace_rules(typed_usage)
+        stack(trace_rules(typed_usage))
         .groupBy("team_id", team, *months, "volume_unit", "superseded", "copies")
         .agg(
             F.count("*").alias("rows"),

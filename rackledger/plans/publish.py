@@ -19,7 +19,7 @@ PUBLISHED = "published"
 
 
 def _usage_dispositions(typed: DataFrame) -> DataFrame:
-    distinct = materialize(trace_rules(typed))
+    distinct = materialize(stack(trace_rules(typed)))
     contested = materialize(contested_usage_keys(distinct.where(~F.col("superseded"))))
     disposition = (
         F.when(F.col("superseded"), "removed")

@@ -2,7 +2,7 @@
 
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -69,6 +69,15 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What the jobs of an action write to shuffles, by the counter of a local session's executor."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = counter.getCount()
+    action()
+    return counter.getCount() - before
+
+
 def files_below(folder: str | Path) -> dict[Path, bytes]:
     """Every file below a folder with its content, to show that something was left alone."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
