@@ -14,6 +14,9 @@ class Parts(NamedTuple):
     settled: DataFrame
     rest: DataFrame
 
+    def select(self, *columns: Column | str) -> "Parts":
+        return Parts(self.settled.select(*columns), self.rest.select(*columns))
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name. A column that a frame lacks is null in its rows."""

@@ -8,11 +8,13 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.operators.reshape import empty_like
+from rackledger.operators.reshape import Parts, empty_like
 from rackledger.session import temporary_settings
 from rackledger.sources import files
+from rackledger.sources.folders import write_in_folders
 
 Transform = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame | Parts]
 
 MAX_FOLDERS_PER_PERIOD = 100
 
@@ -66,17 +68,16 @@ class StoredTable:
         """All the rows that the latest update wrote."""
         return self._read_parts([part for part in self._commit["parts"] if part["version"] == self.version])
 
-    def replace(self, periods: Collection[str], rows: DataFrame, step: int | None = None) -> None:
+    def replace(self, periods: Collection[str], rows: DataFrame | Parts, step: int | None = None) -> None:
         """Drop what ``periods`` hold and add ``rows``, in one commit."""
         if self.has_applied(step):
             return
         version = self.version + 1
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         path = files.join(self._folder, folder)
-        # Without this, every task would write a file of its own into every period.
-        balanced = rows.select(*self._like.columns, self._period).hint("rebalance", self._by)
-        with temporary_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            balanced.write.parquet(path, partitionBy=self._by)
+        session = (rows.settled if isinstance(rows, Parts) else rows).sparkSession
+        with temporary_settings(session, _SPREAD_SMALL_WRITES):
+            write_in_folders(rows.select(*self._like.columns), path, self._by, self._period)
 
         kept = [part for part in self._commit["parts"] if part["period"] not in periods]
         added = [
@@ -94,7 +95,7 @@ class StoredTable:
         scattered = [period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD]
         self.replace(scattered, rows.select(self._like.columns).unionByName(self.read(scattered)), step)
 
-    def merge(self, increment: DataFrame, combine: Transform, step: int | None = None) -> None:
+    def merge(self, increment: DataFrame, combine: Combine, step: int | None = None) -> None:
         """Upsert: store what ``combine`` makes of the increment together with the stored rows of its periods."""
         if not self.has_applied(step):
             periods = self.periods_of(increment)

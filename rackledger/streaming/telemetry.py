@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import prepare
-from rackledger.cleaning.usage import clean_usage, is_revision
+from rackledger.cleaning.usage import clean_usage_parts, is_revision
 from rackledger.fleet import usage_for_analysis
 from rackledger.functions.dates import hour_number
 from rackledger.functions.text import fingerprint
@@ -40,7 +40,7 @@ def clean_usage_job(raw: TableStream, output: OutputFolder) -> StreamJob:
     table = StoredTable(output.path_of(USAGE.name), prepare(raw.like, USAGE), "timestamp_utc", by="day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(materialize(prepare(batch, USAGE)), clean_usage, batch_id)
+        table.merge(materialize(prepare(batch, USAGE)), clean_usage_parts, batch_id)
 
     return StreamJob(output, raw, apply_batch, table.read)
 

@@ -3,8 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rackledger.catalog import all_queries
+from rackledger.operators.reshape import Parts
+from rackledger.sources.folders import write_in_folders
 from tests.support import assert_same_rows, bytes_shuffled_by, sql_result
 from tests.tables import at, billing_row, event_row, feed_row, pool_row, rule_row, usage_row, write_tables
 
@@ -43,7 +46,18 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
     "name",
     [
         "raw_to_reports_run",
+        "stream_clean_usage",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
     assert_same_rows(run_without_moving_the_usage(spark, name, heavy_dir), sql_result(name, heavy_dir))
+
+
+def test_settled_rows_that_are_scattered_over_all_folders_are_gathered(spark, tmp_path):
+    rows = Parts(settled=spark.range(0, 600, numPartitions=20), rest=spark.range(600, 610))
+
+    write_in_folders(rows, str(tmp_path), "day", F.col("id") % 3)
+
+    written = spark.read.parquet(str(tmp_path))
+    assert len(written.inputFiles()) == 3
+    assert_same_rows(written.select("id"), spark.range(610))
