@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rackledger.errors import HeaderError, MalformedCsvError
 from rackledger.functions.csv import csv_fields, without_byte_order_mark
+from rackledger.schema import USAGE
 from rackledger.sources.workspace import materialize
 
 _DIALECT = {
@@ -22,14 +23,18 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Tasks can't share a compressed file, so each is kept small.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 250_000}
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _QUOTED_CHARS = 200
 _BLOCK = ["file", "block"]
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of CSV files, each with a header."""
-    frame.write.csv(path, mode=mode, timestampFormat=_INSTANT_FORMAT, **_DIALECT)
+    """Write a folder of CSV files, each with a header. Those of the usage table, by far the largest, are gzipped."""
+    is_usage = path.rstrip("/").rpartition("/")[2] == f"{USAGE.name}.csv"
+    writer = frame.write.options(**_COMPRESSED) if is_usage else frame.write
+    writer.csv(path, mode=mode, timestampFormat=_INSTANT_FORMAT, **_DIALECT)
 
 
 def read_written_csv(spark: SparkSession, path: str, types: StructType | Mapping[str, str]) -> DataFrame:

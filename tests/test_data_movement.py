@@ -1,5 +1,7 @@
 """Jobs move few of the usage rows between tasks, and little to disk."""
 
+import csv
+import gzip
 import random
 
 import pytest
@@ -47,6 +49,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
     [
         "raw_to_reports_run",
         "stream_clean_usage",
+        "clean_tables_run",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
@@ -61,3 +64,15 @@ def test_settled_rows_that_are_scattered_over_all_folders_are_gathered(spark, tm
     written = spark.read.parquet(str(tmp_path))
     assert len(written.inputFiles()) == 3
     assert_same_rows(written.select("id"), spark.range(610))
+
+
+def assert_compressed_usage(folder) -> None:
+    parts = list(folder.glob("resource_usage.csv/part-*"))
+    rows = [row for part in parts for row in csv.DictReader(gzip.decompress(part.read_bytes()).decode().splitlines())]
+    assert len(rows) == len({row["usage_record_id"] for row in rows}) == ROWS
+
+
+def test_cleaned_usage_is_written_as_compressed_headed_csv(spark, heavy_dir, tmp_path):
+    all_queries()["clean_tables_run"](spark, heavy_dir, str(tmp_path))
+
+    assert_compressed_usage(tmp_path)
