@@ -50,6 +50,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "raw_to_reports_run",
         "stream_clean_usage",
         "clean_tables_run",
+        "dashboard_star_schema",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
