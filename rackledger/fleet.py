@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from rackledger.cleaning.billing import clean_billing, is_ledger_line
 from rackledger.cleaning.convert import normalized, prepare
 from rackledger.cleaning.inventory import pool_records
-from rackledger.cleaning.usage import apply_revisions, clean_usage
+from rackledger.cleaning.usage import apply_revisions, clean_usage_parts
 from rackledger.errors import DataError
 from rackledger.functions.dates import hour_number, month_label
 from rackledger.functions.text import empty_to_null, is_blank
+from rackledger.operators.reshape import Parts, empty_like, stack
 from rackledger.schema import BILLING, EVENTS, INVENTORY, SLA, TABLES, USAGE, Kind, Table
 from rackledger.session import configure
 from rackledger.sources.tables import has_cleaned_layer, read_cleaned, read_raw, require_raw_folder
@@ -42,7 +43,7 @@ def billing_for_analysis(cleaned: DataFrame) -> DataFrame:
 class Fleet:
     """Views of a fleet's tables. A table is opened only when a view needs it.
 
-    The first use of a CSV table parses it, and that of a cleaned usage view finds the revisions. These results are
+    The first use of a CSV table parses it, and that of a cleaned usage view finds the repeats. These results are
     kept, so run many analyses on one ``Fleet``, and open a new one when the files have changed.
     """
 
@@ -95,9 +96,13 @@ class Fleet:
         for table, frame in self.raw_tables().items():
             frame.createOrReplaceTempView(table.name)
 
+    @cached_property
+    def clean_usage_parts(self) -> Parts:
+        return clean_usage_parts(self.typed(USAGE))
+
     @cached_property
     def clean_usage(self) -> DataFrame:
-        return clean_usage(self.typed(USAGE))
+        return stack(self.clean_usage_parts)
 
     @cached_property
     def clean_billing(self) -> DataFrame:
@@ -186,6 +191,10 @@ class CleanedFleet(Fleet):
     def cleaned_once(self) -> Fleet:
         return self
 
+    @cached_property
+    def clean_usage_parts(self) -> Parts:
+        return Parts(self.clean_usage, empty_like(self.clean_usage))
+
     @cached_property
     def clean_usage(self) -> DataFrame:
         return self._read(USAGE)

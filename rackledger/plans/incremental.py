@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import prepare
 from rackledger.cleaning.feed import malformed_lines, parse_feed, usable_rows
-from rackledger.cleaning.usage import clean_usage
+from rackledger.cleaning.usage import clean_usage_parts
 from rackledger.fleet import Fleet, usage_for_analysis
 from rackledger.functions.numeric import total
 from rackledger.operators.joins import with_totals
@@ -25,7 +25,7 @@ def open_usage_table(output: OutputFolder, fleet: Fleet) -> StoredTable:
     """The stored cleaned usage. The first run starts it from the fleet's usage, which later ones don't read."""
     table = StoredTable(output.path_of(USAGE.name), fleet.typed(USAGE), "timestamp_utc")
     if table.version == 0:
-        table.append(fleet.clean_usage)
+        table.replace([], fleet.clean_usage_parts)
     return table
 
 
@@ -57,7 +57,7 @@ def merge_deliveries(table: StoredTable, feed: DataFrame, output: OutputFolder,
     StoredTable(output.path_of("quarantine"), broken, "received_at").merge(broken, lambda lines: lines.distinct())
     for increment in due:
         this_one = F.col("increment") == increment
-        table.merge(prepare(usable_rows(parsed.where(this_one)), USAGE), clean_usage)
+        table.merge(prepare(usable_rows(parsed.where(this_one)), USAGE), clean_usage_parts)
         applied.append(pending.where(this_one))
 
 

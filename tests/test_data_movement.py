@@ -51,6 +51,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "stream_clean_usage",
         "clean_tables_run",
         "dashboard_star_schema",
+        "usage_incremental_merge",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
