@@ -9,7 +9,7 @@ from rackledger.cleaning.billing import has_valid_period
 from rackledger.costs.periods import PERIOD, days_within, period_days, priced
 from rackledger.events.scopes import PLACE, in_every_scope, scoped_events
 from rackledger.functions.dates import TICK
-from rackledger.functions.numeric import total
+from rackledger.functions.numeric import or_zero, total
 from rackledger.operators.joins import as_lookup, join_null_safe
 from rackledger.operators.reshape import fan_out, stack
 from rackledger.sources.workspace import materialize
@@ -30,20 +30,23 @@ def _phases(events: DataFrame, margin: timedelta) -> DataFrame:
     )
 
 
-def _with_stretches(usage: DataFrame, phases: DataFrame) -> DataFrame:
-    """Number the ``stretch`` of each row's day between the hours in which a phase of its team begins or ends.
+def _with_stretches(usage: DataFrame, regions: DataFrame, phases: DataFrame) -> DataFrame:
+    """Number the ``stretch`` of each row's day between the hours in which a phase of its place begins or ends.
 
     Those hours are the bits of a mask. Only a row within one of them needs its ``own_instant`` to be told apart.
     """
     boundary = F.explode(F.array("first", "last")).alias("boundary")
-    boundaries = phases.select("scope.team_id", boundary).withColumn("day", F.to_date("boundary"))
+    boundaries = phases.select("scope", boundary).withColumn("day", F.to_date("boundary"))
     hours = F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("boundary")))
-    of_team = boundaries.groupBy("team_id", "day").agg(hours.alias("team_hours"))
-    of_all = boundaries.where(F.col("team_id").isNull()).groupBy("day").agg(hours.alias("common_hours"))
+    of_scope = boundaries.groupBy("scope", "day").agg(hours.alias("hours"))
 
-    mask = F.coalesce("team_hours", F.lit(0)).bitwiseOR(F.coalesce("common_hours", F.lit(0)))
-    from_here = F.call_function("shiftright", mask, F.hour("timestamp_utc"))
-    marked = usage.join(as_lookup(of_team, "day"), ["team_id", "day"], "left").join(of_all, "day", "left")
+    pool_days = usage.select("pool_id", "team_id", "product_id", "day").distinct()
+    place_days = pool_days.join(regions, "pool_id", "left").select(*PLACE, "day").distinct()
+    reached = in_every_scope(place_days).join(as_lookup(of_scope, "day"), ["scope", "day"])
+    masks = materialize(reached.groupBy(*PLACE, "day").agg(F.bit_or("hours").alias("hours")))
+
+    from_here = F.call_function("shiftright", or_zero("hours"), F.hour("timestamp_utc"))
+    marked = join_null_safe(usage.join(regions, "pool_id", "left"), masks, [*PLACE, "day"], "left")
     return marked.withColumns(
         {"stretch": F.bit_count(from_here), "own_instant": F.when(from_here % 2 == 1, F.col("timestamp_utc"))}
     )
@@ -66,8 +69,7 @@ def metrics_around_events(usage: DataFrame, pools: DataFrame, events: DataFrame,
 
     day, instant = F.col("day"), F.col("timestamp_utc")
     stretches = materialize(
-        _with_stretches(usage.where(instant.isNotNull()), phases)
-        .join(pools.select("pool_id", "region"), "pool_id", "left")
+        _with_stretches(usage.where(instant.isNotNull()), materialize(pools.select("pool_id", "region")), phases)
         .groupBy(*PLACE, day, "stretch", "own_instant")
         .agg(F.min(instant).alias("timestamp_utc"), *of_rows)
     )

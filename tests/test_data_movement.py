@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackledger.catalog import all_queries
+from rackledger.events import impact
 from rackledger.operators.reshape import Parts
 from rackledger.sources.folders import write_in_folders
 from tests.support import assert_same_rows, bytes_shuffled_by, sql_result
@@ -52,6 +53,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "clean_tables_run",
         "dashboard_star_schema",
         "usage_incremental_merge",
+        "event_impact",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
@@ -78,3 +80,17 @@ def test_cleaned_usage_is_written_as_compressed_headed_csv(spark, heavy_dir, tmp
     all_queries()["clean_tables_run"](spark, heavy_dir, str(tmp_path))
 
     assert_compressed_usage(tmp_path)
+
+
+def test_events_of_other_products_do_not_cut_a_day_into_single_readings(spark, folder_of, monkeypatch):
+    stored, materialize = [], impact.materialize
+    monkeypatch.setattr(impact, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    events = [event_row(product_id="PRD-B", start_timestamp_utc=at(hour)) for hour in range(48)]
+    folder = folder_of(
+        resource_usage=[usage_row(timestamp_utc=at(hour)) for hour in range(48)],
+        resource_inventory=[pool_row()],
+        business_events=[*events, event_row(product_id="PRD-A", start_timestamp_utc=at(5))],
+    )
+
+    assert_same_rows(all_queries()["event_impact"](spark, folder), sql_result("event_impact", folder))
+    assert max(table.count() for table in stored) == 5, "hours 0 to 3, 4, 5 and 6 to 23, and the second day"
