@@ -54,6 +54,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "dashboard_star_schema",
         "usage_incremental_merge",
         "event_impact",
+        "loaded_unit_cost",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
