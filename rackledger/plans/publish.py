@@ -9,7 +9,7 @@ from rackledger.cleaning.validation import contested_usage_keys, find_violations
 from rackledger.fleet import Fleet
 from rackledger.functions.dates import month_label
 from rackledger.functions.numeric import total
-from rackledger.operators.reshape import labelled, stack
+from rackledger.operators.reshape import Parts, labelled, stack
 from rackledger.schema import BILLING, EVENTS, INVENTORY, SLA, USAGE, Table
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.tables import has_table, writing_cleaned_layer
@@ -18,8 +18,10 @@ from rackledger.sources.workspace import for_each, materialize, scratch_scope
 PUBLISHED = "published"
 
 
-def _usage_dispositions(typed: DataFrame) -> DataFrame:
-    distinct = materialize(stack(trace_rules(typed)))
+def _usage_dispositions(typed: DataFrame) -> Parts:
+    settled, traced = trace_rules(typed)
+    settled = settled.withColumn("disposition", F.when(has_business_key(), PUBLISHED).otherwise("no_key"))
+    distinct = materialize(traced)
     contested = materialize(contested_usage_keys(distinct.where(~F.col("superseded"))))
     disposition = (
         F.when(F.col("superseded"), "removed")
@@ -33,7 +35,7 @@ def _usage_dispositions(typed: DataFrame) -> DataFrame:
     further_copies = distinct.where(F.col("copies") > 1).withColumns(
         {"copies": F.col("copies") - 1, "disposition": F.lit("removed")}
     )
-    return stack([first_copies, further_copies]).select(*typed.columns, "copies", "disposition")
+    return Parts(settled, stack([first_copies, further_copies])).select(*typed.columns, "copies", "disposition")
 
 
 def _billing_dispositions(billing: DataFrame, records: DataFrame) -> DataFrame:
@@ -70,8 +72,9 @@ def publish_layer(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     for folder in (output, held_back_folder):
         folder.require_apart_from(input_dir)
     fleet = Fleet.open(spark, input_dir)
+    usage = _usage_dispositions(fleet.typed(USAGE))
     judged = {
-        USAGE: _usage_dispositions(fleet.typed(USAGE)),
+        USAGE: stack(usage),
         BILLING: _billing_dispositions(fleet.clean_billing, fleet.pool_records),
         INVENTORY: _inventory_dispositions(fleet.typed(INVENTORY), fleet.pool_records),
     }
@@ -85,8 +88,8 @@ def publish_layer(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
 
     def publish(table: Table) -> DataFrame:
         if table is USAGE:
-            by_month = layer[USAGE].withColumn("usage_month", month_label("timestamp_utc"))
-            return output.parquet(table.name, by_month, partition_by="usage_month")
+            passed = Parts(*(part.where(passes) for part in usage)).select(*layer[USAGE].columns)
+            return output.parquet_in_folders(table.name, passed, "usage_month", month_label("timestamp_utc"))
         return output.parquet(table.name, layer[table])
 
     def quarantine(table: Table) -> DataFrame:

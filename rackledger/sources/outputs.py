@@ -5,10 +5,12 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from rackledger.operators.reshape import Parts
 from rackledger.sources import files
 from rackledger.sources.csv import read_written_csv, write_csv
+from rackledger.sources.folders import write_in_folders
 from rackledger.sources.workspace import for_each, shared_folder
 
 log = logging.getLogger(__name__)
@@ -42,11 +44,15 @@ class OutputFolder:
         if files.canonical(self.spark, input_dir) == files.canonical(self.spark, self.path):
             raise ValueError(f"input and output folder must differ, but both are {self.path}")
 
-    def parquet(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def parquet(self, name: str, frame: DataFrame) -> DataFrame:
         path = self.path_of(f"{name}.parquet")
-        balanced = frame.hint("rebalance", partition_by) if partition_by else frame
-        balanced.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-        return self.spark.read.schema(frame.schema).parquet(path).select(frame.columns)
+        frame.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def parquet_in_folders(self, name: str, rows: Parts, by: str, label: Column) -> DataFrame:
+        path = self.path_of(f"{name}.parquet")
+        write_in_folders(rows, path, by, label)
+        return self.spark.read.schema(rows.rest.withColumn(by, label).schema).parquet(path)
 
     def csv(self, name: str, frame: DataFrame) -> DataFrame:
         path = self.path_of(f"{name}.csv")

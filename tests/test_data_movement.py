@@ -55,6 +55,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "usage_incremental_merge",
         "event_impact",
         "loaded_unit_cost",
+        "clean_with_quarantine",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
