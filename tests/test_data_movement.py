@@ -56,6 +56,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "event_impact",
         "loaded_unit_cost",
         "clean_with_quarantine",
+        "business_overview_run",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
@@ -96,3 +97,9 @@ def test_events_of_other_products_do_not_cut_a_day_into_single_readings(spark, f
 
     assert_same_rows(all_queries()["event_impact"](spark, folder), sql_result("event_impact", folder))
     assert max(table.count() for table in stored) == 5, "hours 0 to 3, 4, 5 and 6 to 23, and the second day"
+
+
+def test_the_overview_compresses_the_usage_of_the_layer_that_it_writes(spark, heavy_dir, tmp_path):
+    all_queries()["business_overview_run"](spark, heavy_dir, str(tmp_path))
+
+    assert_compressed_usage(tmp_path / "cleaned")
