@@ -105,3 +105,13 @@ def test_the_overview_compresses_the_usage_of_the_layer_that_it_writes(spark, he
     all_queries()["business_overview_run"](spark, heavy_dir, str(tmp_path))
 
     assert_compressed_usage(tmp_path / "cleaned")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "management_review_run",
+    ],
+)
+def test_planning_leaves_the_usage_where_it_is_read(spark, heavy_dir, name):
+    run_without_moving_the_usage(spark, name, heavy_dir)
