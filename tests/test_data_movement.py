@@ -59,6 +59,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "business_overview_run",
         "monthly_usage_refresh",
         "id_normalization",
+        "usage_inventory_conflicts",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
