@@ -113,6 +113,7 @@ def test_the_overview_compresses_the_usage_of_the_layer_that_it_writes(spark, he
     [
         "management_review_run",
         "event_adjusted_forecast",
+        "action_plan",
     ],
 )
 def test_planning_leaves_the_usage_where_it_is_read(spark, heavy_dir, name):
