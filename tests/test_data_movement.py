@@ -62,6 +62,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "usage_inventory_conflicts",
         "action_options",
         "audit_treatment_impact",
+        "clean_usage",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
