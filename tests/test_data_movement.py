@@ -64,6 +64,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "audit_treatment_impact",
         "clean_usage",
         "unit_cost",
+        "demand_capacity_scenarios",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
