@@ -65,6 +65,7 @@ def run_without_moving_the_usage(spark, name: str, folder: str):
         "clean_usage",
         "unit_cost",
         "demand_capacity_scenarios",
+        "seasonal_demand_smoothing",
     ],
 )
 def test_rows_that_are_alone_with_their_key_are_not_shuffled(spark, heavy_dir, name):
