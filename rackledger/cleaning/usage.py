@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import add_normalized_ids, normalized
-from rackledger.operators.repeats import split_by_repeats
+from rackledger.operators.repeats import split_by_repeats, split_readings_by_repeats
 from rackledger.operators.reshape import Parts, stack
 from rackledger.schema import REVISION_SUFFIX, USAGE, Kind
 from rackledger.sources.workspace import materialize
@@ -64,7 +64,7 @@ def trace_rules(typed: DataFrame) -> Parts:
 
 def clean_usage_parts(typed: DataFrame) -> Parts:
     """``clean_usage``, with the rows that no rule had to look at apart from the rest."""
-    settled, rest = split_by_repeats(typed, BUSINESS_KEY)
+    settled, rest = split_readings_by_repeats(typed, *BUSINESS_KEY)
     # The rules commute. In this order one shuffle serves both: repeats collapse within the join's partitions.
     return Parts(settled, drop_exact_repeats(apply_revisions(rest)))
 

@@ -3,6 +3,7 @@
 Only a hash of each key is shuffled. The hashes that repeat go into a Bloom filter, against which every row is
 tested where it is read. The filter misses no repeat. It does catch a few other rows, and more of them once it has
 reached its largest size, so it decides which rows are compared and never what the comparison finds.
+Hourly readings need less still: one row for a whole day, with a small count for each of its hours.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.dates import HOURS_PER_DAY, MICROS_PER_HOUR, hour_number
+from rackledger.functions.numeric import or_zero
 from rackledger.operators.reshape import Parts
 from rackledger.sources.workspace import materialize, materialize_alone
 
@@ -34,11 +37,11 @@ def _bits_by(position: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, "bits")))["bits"]
 
 
-def _filter_of_repeats(hashed: DataFrame) -> DataFrame:
+def _filter_of_repeats(hashes: DataFrame) -> DataFrame:
     """One row: the words of the Bloom filter."""
-    repeats = materialize(hashed.groupBy(_HASH).count().where(F.col("count") > 1).select(_HASH))
+    repeats = materialize(hashes)
     words = min(repeats.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    blank = hashed.sparkSession.range(0, words, numPartitions=1).withColumn("bits", F.lit(0))
+    blank = hashes.sparkSession.range(0, words, numPartitions=1).withColumn("bits", F.lit(0))
     return (
         repeats.select(_word(words).alias("word"), _bits().alias("bits"))
         .union(blank)
@@ -52,14 +55,47 @@ def _filter_of_repeats(hashed: DataFrame) -> DataFrame:
     )
 
 
+def _with_hash(rows: DataFrame, *key: Column | str) -> DataFrame:
+    # Spark pushes no filter below a value that depends on the task. Below it, every use would parse the key again.
+    return rows.withColumn(_HASH, F.when(F.spark_partition_id() >= 0, F.xxhash64(*key)))
+
+
+def _split(hashed: DataFrame, repeats: DataFrame) -> Parts:
+    words = materialize_alone(hashed.sparkSession, lambda: _filter_of_repeats(repeats.select(_HASH)))
+    word = F.get(words.scalar(), _word(words.select(F.size("words")).first()[0]))
+    caught = _bits().bitwiseAND(F.bitwise_not(word)) == 0
+    return Parts(hashed.where(~caught).drop(_HASH), materialize(hashed.where(caught).drop(_HASH)))
+
+
 def split_by_repeats(rows: DataFrame, key: Sequence[Column | str]) -> Parts:
     """Rows that are ``settled`` as the only ones of their key, and the ``rest``, which is computed now.
 
     All rows of a key are in the same part, and a null equals a null, as in ``groupBy``.
     """
-    # Spark pushes no filter below a value that depends on the task. Below it, every use would parse the key again.
-    hashed = rows.withColumn(_HASH, F.when(F.spark_partition_id() >= 0, F.xxhash64(*key)))
-    words = materialize_alone(rows.sparkSession, lambda: _filter_of_repeats(hashed))
-    word = F.get(words.scalar(), _word(words.select(F.size("words")).first()[0]))
-    caught = _bits().bitwiseAND(F.bitwise_not(word)) == 0
-    return Parts(hashed.where(~caught).drop(_HASH), materialize(hashed.where(caught).drop(_HASH)))
+    hashed = _with_hash(rows, *key)
+    return _split(hashed, hashed.groupBy(_HASH).count().where(F.col("count") > 1))
+
+
+def split_readings_by_repeats(rows: DataFrame, instant: str, source: str) -> Parts:
+    """``split_by_repeats`` for the key of an ``instant`` and its ``source``.
+
+    A source's readings of one day share a shuffled row if they are whole hours apart. Others get a row of their own.
+    """
+    hour, seen, again = F.col("hour"), F.col("seen"), F.col("again")
+    # Each hour counts its further readings in two bits. If a count overflows, readings are missing from their total,
+    # and the whole day is caught.
+    one = F.expr("shiftleft(1L, 2 * hour)")
+    counted = F.bit_count(seen) + F.bit_count(again) + F.bit_count(again.bitwiseAND(F.shiftleft(seen, 1)))
+    repeated = F.when(counted == F.col("readings"), again.bitwiseOR(F.shiftright(again, 1))).otherwise(seen)
+    repeats = (
+        rows.select(F.col(instant).alias("instant"), F.col(source).alias("source"))
+        .withColumn("hour", or_zero(F.pmod(hour_number("instant"), F.lit(HOURS_PER_DAY))).cast("int"))
+        .groupBy("source", (F.unix_micros("instant") - hour * MICROS_PER_HOUR).alias("start"))
+        .agg(F.count("*").alias("readings"), F.bit_or(one).alias("seen"), F.try_sum(one).alias("counts"))
+        .where(F.col("readings") > F.bit_count(seen))
+        .withColumn("again", F.col("counts") - seen)
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        .where(F.getbit(repeated, 2 * hour) == 1)
+        .withColumn("instant", F.timestamp_micros(F.col("start") + hour * MICROS_PER_HOUR))
+    )
+    return _split(_with_hash(rows, instant, source), _with_hash(repeats, "instant", "source"))

@@ -69,15 +69,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """What the jobs of an action write to shuffles, by the counter of a local session's executor."""
+def counted_during(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
+    """What the jobs of an action add to a counter of a local session's executor."""
     executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    counter = executor.metricRegistry().counter("shuffleBytesWritten")
+    counter = executor.metricRegistry().counter(metric)
     before = counter.getCount()
     action()
     return counter.getCount() - before
 
 
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What the jobs of an action write to shuffles."""
+    return counted_during(spark, "shuffleBytesWritten", action)
+
+
 def files_below(folder: str | Path) -> dict[Path, bytes]:
     """Every file below a folder with its content, to show that something was left alone."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -11,10 +11,11 @@ from rackledger.catalog import all_queries
 from rackledger.events import impact
 from rackledger.operators.reshape import Parts
 from rackledger.sources.folders import write_in_folders
-from tests.support import assert_same_rows, bytes_shuffled_by, sql_result
+from tests.support import assert_same_rows, bytes_shuffled_by, counted_during, sql_result
 from tests.tables import at, billing_row, event_row, feed_row, pool_row, rule_row, usage_row, write_tables
 
 ROWS, ID_BYTES = 2400, 2000
+READINGS = 20_000
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +125,37 @@ def test_the_overview_compresses_the_usage_of_the_layer_that_it_writes(spark, he
 )
 def test_planning_leaves_the_usage_where_it_is_read(spark, heavy_dir, name):
     run_without_moving_the_usage(spark, name, heavy_dir)
+
+
+@pytest.fixture(scope="module")
+def hourly_dir(tmp_path_factory) -> str:
+    """Almost three months of hourly readings with a few retries and revisions, from pools that resize every hour."""
+    pools = [f"POOL-{number}" for number in range(10)]
+    usage = [
+        usage_row(timestamp_utc=at(hour), resource_pool_id=pool, allocated_gpu_count=hour % 25)
+        for hour in range(READINGS // len(pools))
+        for pool in pools
+    ]
+    revisions = [row | {"usage_record_id": f"FIX-{number}-R"} for number, row in enumerate(usage[::700])]
+    return write_tables(
+        tmp_path_factory.mktemp("hourly"),
+        resource_usage=[*usage, *usage[::900], *revisions[1:]],
+        cloud_billing=[billing_row(resource_pool_id=pool) for pool in pools],
+        resource_inventory=[pool_row(resource_pool_id=pool) for pool in pools],
+        usage_feed=[feed_row(revisions[0], 1)],
+    )
+
+
+def counted_for_right_result(spark, metric: str, name: str, folder: str) -> int:
+    expected = sql_result(name, folder)
+    return counted_during(spark, metric, lambda: assert_same_rows(all_queries()[name](spark, folder), expected))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dashboard_star_schema",
+    ],
+)
+def test_far_fewer_rows_are_shuffled_than_there_are_readings(spark, hourly_dir, name):
+    assert 0 < counted_for_right_result(spark, "shuffleRecordsWritten", name, hourly_dir) < READINGS / 3

@@ -1,5 +1,7 @@
 """Setting apart the rows that share a key loses no row and misses no repeat."""
 
+from pyspark.sql import functions as F
+
 from rackledger.cleaning.queries import clean_usage
 from rackledger.operators import repeats
 from rackledger.operators.reshape import stack
@@ -29,3 +31,25 @@ def test_cleaning_is_exact_although_the_filter_is_far_too_small(spark, rough_dir
     monkeypatch.setattr(repeats, "MAX_FILTER_WORDS", 64)
 
     assert_same_rows(clean_usage(spark, rough_dir), sql_result("clean_usage", rough_dir))
+
+
+def test_readings_are_set_apart_however_often_and_whenever_they_repeat(spark):
+    hourly = [(pool, 3600 * hour) for pool in ("A", "B", None) for hour in range(-480, 480)]
+    storms = [("A", 3600 * 25 * copies) for copies in range(1, 10) for _ in range(copies)]
+    odd = [("B", 90), ("B", -1), ("B", None), (None, None)]
+    again = [*storms, *[("B", 3600 * 23)] * 300, ("B", -3600), ("B", -7200), (None, 0), *odd, *odd]
+    rows = spark.createDataFrame([*hourly, *again, ("A", 90)], "pool string, second bigint")
+    rows = rows.withColumn("at", F.timestamp_seconds("second"))
+
+    parts = repeats.split_readings_by_repeats(rows, "at", "pool")
+
+    settled = set(tuples_of(parts.settled, "pool", "second"))
+    assert not settled & set(again)
+    assert len(settled) > 0.9 * len(hourly)
+    assert_same_rows(stack(parts), rows)
+
+
+def test_a_storm_of_retries_too_large_to_count_by_hour_is_set_apart(spark):
+    storm = spark.range(300_000).select(F.timestamp_seconds(F.lit(3600 * 23)).alias("at"), F.lit("A").alias("pool"))
+
+    assert repeats.split_readings_by_repeats(storm, "at", "pool").rest.count() == 300_000
