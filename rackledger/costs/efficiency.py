@@ -48,6 +48,14 @@ def cost_per_unit(ledger: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
+def monthly_work(usage: DataFrame) -> DataFrame:
+    """Usage as one row per month, product and unit, with its first instant and the sums of its positive figures."""
+    figures = ("allocated_gpu_count", "active_gpu_count", "business_volume")
+    return usage.groupBy("usage_month", "product_id", "volume_unit").agg(
+        F.min("timestamp_utc").alias("timestamp_utc"), *(F.sum(positive(name)).alias(name) for name in figures)
+    )
+
+
 def loaded_cost_per_unit(allocation: DataFrame, usage: DataFrame) -> DataFrame:
     """Each product's monthly cost per unit of work, without and with the shared cost that it is allocated.
 

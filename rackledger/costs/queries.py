@@ -7,6 +7,7 @@ from rackledger.costs import attribution, chargeback, commitments, efficiency, l
 from rackledger.fleet import Fleet
 from rackledger.operators.reconcile import reconcile
 from rackledger.sources.outputs import OutputFolder
+from rackledger.sources.workspace import materialize
 
 
 def _allocation_basis(fleet: Fleet) -> DataFrame:
@@ -125,8 +126,9 @@ def unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly cost per unit of work including its part of the shared cost, which a price must cover."""
     fleet = Fleet.open(spark, data_dir)
-    allocation = attribution.allocate_shared(_allocation_basis(fleet))
-    return efficiency.loaded_cost_per_unit(allocation, fleet.usage)
+    work = materialize(efficiency.monthly_work(fleet.usage))
+    allocation = attribution.allocate_shared(attribution.allocation_basis(fleet.ledger_charges, work, fleet.pools))
+    return efficiency.loaded_cost_per_unit(allocation, work)
 
 
 def cost_driver_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,14 @@ def counted_for_right_result(spark, metric: str, name: str, folder: str) -> int:
     "name",
     [
         "dashboard_star_schema",
+        "loaded_unit_cost",
     ],
 )
 def test_far_fewer_rows_are_shuffled_than_there_are_readings(spark, hourly_dir, name):
     assert 0 < counted_for_right_result(spark, "shuffleRecordsWritten", name, hourly_dir) < READINGS / 3
+
+
+def test_allocation_and_volumes_come_from_one_pass_over_the_cleaned_usage(spark, hourly_dir):
+    read = counted_for_right_result(spark, "recordsRead", "loaded_unit_cost", hourly_dir)
+
+    assert read // READINGS == 3, "two passes to find the repeats, and one to sum"
