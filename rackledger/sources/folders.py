@@ -34,5 +34,7 @@ def write_in_folders(rows: DataFrame | Parts, path: str, by: str, label: Column)
         else:
             in_place.append(settled)
     arranged = stack([*in_place, moved.hint("rebalance", by)])
+    # Snappy, Spark's default, does little for the record ids that are most of a usage table's bytes.
+    codec = arranged.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
     with temporary_settings(arranged.sparkSession, _WITHOUT_SORTING if in_place else {}):
-        arranged.write.parquet(path, mode="overwrite", partitionBy=by)
+        arranged.write.parquet(path, mode="overwrite", partitionBy=by, compression=codec)

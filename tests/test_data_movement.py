@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rackledger.catalog import all_queries
 from rackledger.events import impact
 from rackledger.operators.reshape import Parts
+from rackledger.session import temporary_settings
 from rackledger.sources.folders import write_in_folders
 from tests.support import assert_same_rows, bytes_shuffled_by, counted_during, sql_result
 from tests.tables import at, billing_row, event_row, feed_row, pool_row, rule_row, usage_row, write_tables
@@ -157,6 +158,7 @@ def counted_for_right_result(spark, metric: str, name: str, folder: str) -> int:
         "dashboard_star_schema",
         "loaded_unit_cost",
         "business_overview_run",
+        "monthly_usage_refresh",
     ],
 )
 def test_far_fewer_rows_are_shuffled_than_there_are_readings(spark, hourly_dir, name):
@@ -167,3 +169,11 @@ def test_allocation_and_volumes_come_from_one_pass_over_the_cleaned_usage(spark,
     read = counted_for_right_result(spark, "recordsRead", "loaded_unit_cost", hourly_dir)
 
     assert read // READINGS == 3, "two passes to find the repeats, and one to sum"
+
+
+@pytest.mark.parametrize(("settings", "codec"), [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, "gz")])
+def test_stored_rows_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, tmp_path, settings, codec):
+    with temporary_settings(spark, settings):
+        write_in_folders(spark.range(6), str(tmp_path), "day", F.col("id") % 3)
+
+    assert len(list(tmp_path.glob(f"day=*/part-*.{codec}.parquet"))) == 3
