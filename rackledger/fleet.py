@@ -1,6 +1,6 @@
 """One data folder seen at every stage: raw text, typed, cleaned, and ready for analysis."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +80,14 @@ class Fleet:
         """Every source row with its declared types and normalized ids."""
         return prepare(self._read(table), table)
 
-    def cleaned_once(self) -> "Fleet":
-        """The same tables as a cleaned layer in scratch space, for a job of many analyses."""
+    def cleaned_once(self, columns: Mapping[Table, Sequence[str]] | None = None) -> "Fleet":
+        """The same tables as a cleaned layer in scratch space, for a job of many analyses.
+
+        Where the job names the ``columns`` that it reads of a table, the others aren't stored.
+        """
         cleaned = {USAGE: self.clean_usage, BILLING: self.clean_billing, EVENTS: self.clean_events}
         cleaned |= {table: self.typed(table) for table in TABLES if table not in cleaned}
+        cleaned |= {table: cleaned[table].select(*kept) for table, kept in (columns or {}).items()}
         return CleanedFleet(dict(zip(cleaned, for_each(SparkSession.active(), materialize, cleaned.values()))).get)
 
     def create_views(self) -> None:
@@ -188,7 +192,7 @@ class CleanedFleet(Fleet):
     def typed(self, table: Table) -> DataFrame:
         return self._read(table)
 
-    def cleaned_once(self) -> Fleet:
+    def cleaned_once(self, columns: Mapping[Table, Sequence[str]] | None = None) -> Fleet:
         return self
 
     @cached_property

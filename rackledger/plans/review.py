@@ -19,7 +19,8 @@ from rackledger.operators.reconcile import reconcile
 from rackledger.operators.reshape import fan_out, labelled, literal_rows, stack
 from rackledger.planning import Planning
 from rackledger.savings.procurement import procurement_outlook
-from rackledger.savings.review import SavingsReview
+from rackledger.savings.review import USAGE_COLUMNS, SavingsReview
+from rackledger.schema import USAGE
 from rackledger.sources.outputs import OutputFolder
 from rackledger.sources.workspace import for_each, scratch_scope
 
@@ -78,7 +79,8 @@ def management_review(
     """
     output = OutputFolder(spark, output_dir)
     output.require_apart_from(input_dir)
-    fleet, planning = Fleet.open(spark, input_dir).cleaned_once(), Planning(spark, planning_dir or input_dir)
+    fleet = Fleet.open(spark, input_dir).cleaned_once({USAGE: USAGE_COLUMNS})
+    planning = Planning(spark, planning_dir or input_dir)
     savings = SavingsReview(fleet, planning)
     usage, ledger, pools, span = fleet.usage, fleet.ledger, savings.pools, savings.span
 

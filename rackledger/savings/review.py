@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from rackledger.cleaning.convert import normalized
 from rackledger.fleet import Fleet
 from rackledger.planning import Planning
 from rackledger.savings.actions import plan_actions
@@ -18,6 +19,13 @@ from rackledger.savings.surplus import pool_surplus, price_surplus
 from rackledger.service.rules import judge_usage
 from rackledger.sources.workspace import for_each, materialize
 
+# What planning reads of the cleaned usage.
+USAGE_COLUMNS = (
+    *map(normalized, ("resource_pool_id", "team_id", "product_id")),
+    *("timestamp_utc", "workload_type", "allocated_gpu_count", "active_gpu_count", "memory_utilization_pct"),
+    *("business_volume", "volume_unit", "p95_latency_ms", "queue_time_seconds"),
+)
+
 
 @dataclass
 class SavingsReview:

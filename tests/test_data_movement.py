@@ -177,3 +177,15 @@ def test_stored_rows_are_compressed_with_zstd_unless_the_session_names_a_codec(s
         write_in_folders(spark.range(6), str(tmp_path), "day", F.col("id") % 3)
 
     assert len(list(tmp_path.glob(f"day=*/part-*.{codec}.parquet"))) == 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "management_review_run",
+    ],
+)
+def test_planning_stores_no_copy_of_the_record_ids(spark, heavy_dir, name):
+    written = counted_during(spark, "bytesWritten", lambda: all_queries()[name](spark, heavy_dir).toArrow())
+
+    assert 0 < written < ROWS * ID_BYTES / 3
