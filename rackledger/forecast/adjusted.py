@@ -27,14 +27,17 @@ UNKNOWN_DURATION_DAYS = 7
 DAYS_PER_OBSERVATION = 90
 
 _FIGURES = ("cost_usd", "gpu_hours")
+_FLAGS = ("one_off", "change")
 
 
 def _daily_facts(ledger: DataFrame, usage: DataFrame, pools: DataFrame, span: DataFrame) -> DataFrame:
     costs = daily_cost(ledger.join(pools.select("pool_id", "product_id", "region"), "pool_id", "left"), PLACE)
     hours = (
-        usage.join(pools.select("pool_id", "region"), "pool_id", "left")
-        .groupBy(*PLACE, "day")
+        usage.groupBy("pool_id", "team_id", "product_id", "day")
         .agg(F.sum(positive("active_gpu_count")).alias("gpu_hours"))
+        .join(pools.select("pool_id", "region"), "pool_id", "left")
+        .groupBy(*PLACE, "day")
+        .agg(F.sum("gpu_hours").alias("gpu_hours"))
     )
     return with_scalars(stack([costs, hours]), span).where(F.col("day").between(F.col("first_day"), F.col("last_day")))
 
@@ -58,14 +61,26 @@ def _event_days(events: DataFrame, span: DataFrame) -> DataFrame:
 def _history(facts: DataFrame, event_days: DataFrame) -> DataFrame:
     """Every day of every series, as ``x`` days from the last one, with its figures and its ``level``'s number."""
     places = facts.select(*PLACE, "first_day", "last_day").distinct()
-    calendar = places.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     flags = in_every_scope(places).join(event_days, "scope")
-    return (
-        stack([facts, calendar, flags])
-        .groupBy(*PLACE, "last_day", F.datediff("day", "last_day").alias("x"))
+    known = (
+        stack([facts, flags])
+        .groupBy(*PLACE, "first_day", "last_day", "day")
         .agg(
             *(total(figure).alias(figure) for figure in _FIGURES),
-            *((F.count_if(flag) > 0).alias(flag) for flag in ("one_off", "change")),
+            *((F.count_if(flag) > 0).alias(flag) for flag in _FLAGS),
+        )
+    )
+    # Most days of a series are empty. They are filled in once the series is in its task, and so are never shuffled.
+    by_day, is_known = Window.partitionBy(*PLACE).orderBy("day"), F.col("each_day") == F.col("day")
+    since = F.when(F.lag("day").over(by_day).isNull(), F.col("first_day")).otherwise(F.col("day"))
+    until = F.coalesce(F.lead("day").over(by_day) - 1, "last_day")
+    return (
+        known.withColumns({"since": since, "until": until})
+        .withColumn("each_day", F.explode(F.sequence("since", "until")))
+        .select(
+            *(*PLACE, "last_day", F.datediff("each_day", "last_day").alias("x")),
+            *(F.when(is_known, F.col(figure)).otherwise(0.0).alias(figure) for figure in _FIGURES),
+            *((is_known & F.col(flag)).alias(flag) for flag in _FLAGS),
         )
         .withColumn("level", F.count_if("change").over(Window.partitionBy(*PLACE).orderBy("x")))
     )

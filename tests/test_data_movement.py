@@ -190,3 +190,19 @@ def test_planning_stores_no_copy_of_the_record_ids(spark, heavy_dir, name):
     written = counted_during(spark, "bytesWritten", lambda: all_queries()[name](spark, heavy_dir).toArrow())
 
     assert 0 < written < ROWS * ID_BYTES / 3
+
+
+def rows_shuffled_by_the_event_forecast(spark, folder: str) -> int:
+    forecast = all_queries()["event_adjusted_forecast"]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return counted_during(spark, "shuffleRecordsWritten", lambda: forecast(spark, folder).toArrow())
+
+
+def test_readings_are_summed_before_they_meet_an_inventory_too_large_to_broadcast(spark, hourly_dir):
+    assert 0 < rows_shuffled_by_the_event_forecast(spark, hourly_dir) < READINGS / 3
+
+
+def test_the_empty_days_of_a_series_are_not_shuffled(spark, folder_of):
+    folder = folder_of(resource_usage=[usage_row(timestamp_utc=at(days=day)) for day in (0, 1000)])
+
+    assert 0 < rows_shuffled_by_the_event_forecast(spark, folder) < 200
