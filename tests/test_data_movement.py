@@ -184,6 +184,7 @@ def test_stored_rows_are_compressed_with_zstd_unless_the_session_names_a_codec(s
     "name",
     [
         "management_review_run",
+        "action_plan",
     ],
 )
 def test_planning_stores_no_copy_of_the_record_ids(spark, heavy_dir, name):
