@@ -10,9 +10,9 @@ from rackledger.savings import commitments, surplus
 from rackledger.savings.migration import cheaper_models
 from rackledger.savings.options import HORIZON_DAYS
 from rackledger.savings.placement import SILENT_DAYS, place_workloads
-from rackledger.savings.review import USAGE_COLUMNS, SavingsReview
+from rackledger.savings.review import BILLING_COLUMNS, USAGE_COLUMNS, SavingsReview
 from rackledger.savings.sizing import size_pools
-from rackledger.schema import USAGE
+from rackledger.schema import BILLING, USAGE
 from rackledger.service.rules import judge_usage
 from rackledger.sources.workspace import materialize_alone
 
@@ -77,7 +77,7 @@ def cross_region_placement(
 
 
 def _review(spark: SparkSession, data_dir: str, planning_dir: str | None, **assumptions) -> SavingsReview:
-    fleet = Fleet.open(spark, data_dir).cleaned_once({USAGE: USAGE_COLUMNS})
+    fleet = Fleet.open(spark, data_dir).cleaned_once({USAGE: USAGE_COLUMNS, BILLING: BILLING_COLUMNS})
     return SavingsReview(fleet, Planning(spark, planning_dir or data_dir), **assumptions)
 
 

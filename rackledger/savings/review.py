@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from rackledger.cleaning.convert import normalized
+from rackledger.costs.periods import PERIOD
 from rackledger.fleet import Fleet
 from rackledger.planning import Planning
 from rackledger.savings.actions import plan_actions
@@ -25,6 +26,8 @@ USAGE_COLUMNS = (
     *("timestamp_utc", "workload_type", "allocated_gpu_count", "active_gpu_count", "memory_utilization_pct"),
     *("business_volume", "volume_unit", "p95_latency_ms", "queue_time_seconds"),
 )
+# What pricing a pool's options reads of the cleaned bills.
+BILLING_COLUMNS = (normalized("resource_pool_id"), *PERIOD, "charge_type", "net_cost_usd")
 
 
 @dataclass

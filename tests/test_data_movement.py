@@ -207,3 +207,15 @@ def test_the_empty_days_of_a_series_are_not_shuffled(spark, folder_of):
     folder = folder_of(resource_usage=[usage_row(timestamp_utc=at(days=day)) for day in (0, 1000)])
 
     assert 0 < rows_shuffled_by_the_event_forecast(spark, folder) < 200
+
+
+def test_options_are_priced_without_a_copy_of_the_record_and_line_ids(spark, folder_of):
+    # Made-up ids, so long that any copy of them shows.
+    ids = [random.Random(number).randbytes(ID_BYTES // 2).hex() for number in range(ROWS)]
+    folder = folder_of(
+        resource_usage=[usage_row(usage_record_id=text, timestamp_utc=at(hour)) for hour, text in enumerate(ids)],
+        cloud_billing=[billing_row(billing_line_id=text) for text in ids],
+        resource_inventory=[pool_row()],
+    )
+
+    assert 0 < counted_for_right_result(spark, "bytesWritten", "action_options", folder) < ROWS * ID_BYTES / 3
