@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.cleaning.convert import add_normalized_ids, normalized
-from rackledger.operators.repeats import split_by_repeats, split_readings_by_repeats
+from rackledger.operators.repeats import split_readings_by_repeats
 from rackledger.operators.reshape import Parts, stack
 from rackledger.schema import REVISION_SUFFIX, USAGE, Kind
 from rackledger.sources.workspace import materialize
@@ -57,7 +57,7 @@ def drop_exact_repeats(typed: DataFrame) -> DataFrame:
 
 def trace_rules(typed: DataFrame) -> Parts:
     """Every distinct row with what the rules make of it: its number of ``copies``, and whether it is ``superseded``."""
-    settled, rest = split_by_repeats(typed, BUSINESS_KEY)
+    settled, rest = split_readings_by_repeats(typed, *BUSINESS_KEY)
     untouched = {"superseded": F.lit(False), "copies": F.lit(1).cast("bigint")}
     return Parts(settled.withColumns(untouched), _count_copies(_mark_superseded(rest)))
 
