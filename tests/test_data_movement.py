@@ -161,6 +161,7 @@ def counted_for_right_result(spark, metric: str, name: str, folder: str) -> int:
         "monthly_usage_refresh",
         "usage_inventory_conflicts",
         "audit_treatment_impact",
+        "clean_usage",
     ],
 )
 def test_far_fewer_rows_are_shuffled_than_there_are_readings(spark, hourly_dir, name):
