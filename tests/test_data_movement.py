@@ -162,6 +162,7 @@ def counted_for_right_result(spark, metric: str, name: str, folder: str) -> int:
         "usage_inventory_conflicts",
         "audit_treatment_impact",
         "clean_usage",
+        "unit_cost",
     ],
 )
 def test_far_fewer_rows_are_shuffled_than_there_are_readings(spark, hourly_dir, name):
