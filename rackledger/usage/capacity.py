@@ -30,9 +30,9 @@ def run_rate(pools: DataFrame) -> DataFrame:
     )
 
 
-def pool_demand() -> Column:
+def pool_demand(active: Column | str = "active_gpu_count") -> Column:
     """Aggregate over rows of one pool: the most active GPUs that it reported."""
-    return at_least_zero(F.max("active_gpu_count"))
+    return at_least_zero(F.max(active))
 
 
 def hourly_demand(usage: DataFrame, pools: DataFrame) -> DataFrame:
@@ -42,8 +42,20 @@ def hourly_demand(usage: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def simultaneous_demand(usage: DataFrame, pools: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``demand`` per ``hour``, summed over the pools that share ``keys``."""
-    return hourly_demand(usage, pools).groupBy(*keys, "hour").agg(F.sum("demand").alias("demand"))
+    """``demand`` per ``hour``, summed over the pools that share ``keys``. A day's hours are shuffled as one row."""
+    of_day, midnight, active = F.col("hour_of_day"), F.col("midnight"), F.col("active_gpu_count")
+    peaks = {f"demand_{hour}": pool_demand(F.when(of_day == hour, active)) for hour in range(HOURS_PER_DAY)}
+    return (
+        usage.withColumn("hour_of_day", F.pmod("hour", F.lit(HOURS_PER_DAY)))
+        .groupBy("pool_id", (F.col("hour") - of_day).alias("midnight"))
+        .agg(*(peak.alias(name) for name, peak in peaks.items()))
+        .join(pools, "pool_id")
+        .groupBy(*keys, midnight)
+        .agg(F.array(*map(F.sum, peaks)).alias("demands"))
+        .select(*keys, midnight, F.posexplode("demands").alias("hour_of_day", "demand"))
+        .dropna(subset="demand")
+        .select(*keys, (midnight + of_day).alias("hour"), "demand")
+    )
 
 
 def _installed_by_day(pools: DataFrame, span: DataFrame) -> DataFrame:
